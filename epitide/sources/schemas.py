@@ -1,0 +1,119 @@
+"""The declared shape of every input and of the fact table."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import DataFrame
+
+PLACE_NAMES = ("region", "province", "district")
+PLACE = (*PLACE_NAMES, "geo_code")
+CLIMATE_MEASURES = ("temperature", "humidity", "precipitation")
+
+# What a notification must state for a case to be built from it.
+REQUIRED_FIELDS = (
+    *PLACE,
+    "health_office",
+    "disease",
+    "diagnosis_code",
+    "year",
+    "week",
+    "age",
+    "age_unit",
+    "sex",
+)
+
+# Column names used by Spanish-language exports of notifications and of climate readings.
+HEADER_ALIASES = {
+    "departamento": "region",
+    "provincia": "province",
+    "distrito": "district",
+    "ubigeo": "geo_code",
+    "diresa": "health_office",
+    "enfermedad": "disease",
+    "diagnostic": "diagnosis_code",
+    "ano": "year",
+    "semana": "week",
+    "edad": "age",
+    "tipo_edad": "age_unit",
+    "sexo": "sex",
+    "aniomes": "year_month",
+    "t2m": "temperature",
+    "rh2m": "humidity",
+    "prec": "precipitation",
+}
+
+NOTIFICATION = dict.fromkeys(REQUIRED_FIELDS, "string")
+
+FEED = {"report_id": "bigint", "reported_at": "timestamp_ntz", **NOTIFICATION}
+
+CORRECTION = {
+    "correction_id": "bigint",
+    "report_id": "bigint",
+    "corrected_at": "timestamp_ntz",
+    "change_kind": "string",
+    **NOTIFICATION,
+}
+
+EXPORT_LINE = {"file_id": "bigint", "line_no": "int", "line_text": "string"}
+
+FACT = {
+    "period_key": "string",
+    "year": "int",
+    "week": "int",
+    "region": "string",
+    "province": "string",
+    "district": "string",
+    "geo_code": "string",
+    "health_office": "string",
+    "severity": "string",
+    "diagnosis_code": "string",
+    "is_severe": "int",
+    "sex": "string",
+    "age_years": "double",
+    "age_band": "string",
+    "cases": "int",
+}
+
+CLIMATE = {"region": "string", "year_month": "int", **dict.fromkeys(CLIMATE_MEASURES, "double")}
+
+CLIMATE_PANEL = {**CLIMATE, "source_rows": "bigint"}
+
+VISIT = {
+    "visit_id": "bigint",
+    "patient_id": "bigint",
+    "seen_at": "timestamp_ntz",
+    "age": "int",
+    "bmi": "double",
+    "glucose": "double",
+    "hba1c": "double",
+    "systolic": "double",
+    "creatinine": "double",
+    "adverse_outcome": "int",
+}
+
+ACCIDENT = {
+    "accident_id": "bigint",
+    "occurred_on": "string",
+    "state_name": "string",
+    "deaths": "string",
+    "injured": "string",
+}
+
+
+class MissingColumnsError(ValueError):
+    """An input lacks columns that a job needs."""
+
+
+def ddl(columns: Mapping[str, str]) -> str:
+    """A mapping of column names to types as the schema string that Spark's readers take."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+
+
+def require_columns(df: DataFrame, names: Iterable[str], what: str) -> DataFrame:
+    """Return ``df``, or fail before any work is done if it lacks one of ``names``."""
+    present = {column.lower() for column in df.columns}
+    missing = [name for name in names if name not in present]
+    if missing:
+        raise MissingColumnsError(f"Missing in {what}: {', '.join(missing)}")
+    return df
