@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-REPLACEMENT_CHARACTER = "�"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 _DECIMAL = r"^\s*([+-]?[0-9]+)\.[0-9]*\s*\z"
 _YEAR_FIRST_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"

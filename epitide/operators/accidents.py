@@ -30,8 +30,9 @@ def clean_accidents(raw: DataFrame) -> DataFrame:
     require_columns(raw, ACCIDENT, "the accident export")
     state = tidy("state_name")
     return (
-        raw.groupBy(
-            F.unhex(F.sha2(F.to_json(F.struct("*")), 256)).alias("digest"),
+        raw.withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct("*")), 256)))
+        .groupBy(
+            "digest",
             "accident_id",
             parse_date(F.col("occurred_on")).alias("accident_date"),
             F.when(state != "", state).alias("state_name"),

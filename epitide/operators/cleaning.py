@@ -75,3 +75,10 @@ def build_fact(
     Notifications have no identifier, so equal rows are separate cases and all of them stay.
     """
     return standardize(parse_periods(raw).filter(has_valid_period(study)), carry)
+
+
+def rejected_rows(raw: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The notifications that :func:`build_fact` leaves out, as written, with the ``reason``."""
+    parsed = parse_periods(raw.withColumn("as_written", F.struct("*")))
+    reason = discard_reason(study)
+    return parsed.filter(reason.isNotNull()).select("as_written.*", reason.alias("reason"))

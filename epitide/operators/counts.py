@@ -35,10 +35,12 @@ def located(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def case_counts(fact: DataFrame, *by: str | Column) -> DataFrame:
-    """``cases`` and ``severe_cases`` for each observed group. Null is a group like any other."""
-    return fact.groupBy(*by).agg(
-        F.sum("cases").alias("cases"), F.sum("is_severe").alias("severe_cases")
-    )
+    """``cases`` for each observed group, and ``severe_cases`` if the fact has ``is_severe``.
+
+    Null is a group like any other.
+    """
+    sums = {"cases": "cases", "is_severe": "severe_cases"}
+    return fact.groupBy(*by).agg(*(F.sum(m).alias(sums[m]) for m in sums if m in fact.columns))
 
 
 def weekly_counts(fact: DataFrame, keys: Sequence[str] = NATION) -> DataFrame:
@@ -56,10 +58,14 @@ def case_month() -> Column:
     return week_to_month(F.col("year"), F.col("week")).alias("year_month")
 
 
-def condense(fact: DataFrame, *grain: str) -> DataFrame:
+def condense(fact: DataFrame, *grain: str, severity: bool = False) -> DataFrame:
     """The fact table summed to a coarser grain and computed once.
 
     The measures keep their names, so the result stands in for the fact table in every operator
     that needs no finer column. A job with several such operators then scans the cases once.
+
+    Args:
+        severity: Whether to keep ``is_severe``. Without it the disease text is never read.
     """
-    return materialize(case_counts(fact, *grain).withColumnRenamed("severe_cases", "is_severe"))
+    measures = ("cases", "is_severe") if severity else ("cases",)
+    return materialize(fact.groupBy(*grain).agg(*(F.sum(name).alias(name) for name in measures)))

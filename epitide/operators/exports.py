@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epitide.functions.parsing import split_fields
+from epitide.functions.parsing import BYTE_ORDER_MARK, split_fields
 from epitide.operators.cleaning import build_fact, discard_reason, has_valid_period, parse_periods
 from epitide.operators.relational import compute_once
 from epitide.runtime import BROADCAST_ROW_LIMIT, fits_broadcast
@@ -32,7 +32,7 @@ def _layouts(headers: DataFrame) -> DataFrame:
         once = F.size(names) - F.size(F.array_remove(names, field)) == 1
         return F.when(once, F.array_position(names, field)).otherwise(0).cast("int")
 
-    header = F.lower(F.regexp_replace("line_text", "^﻿", ""))
+    header = F.lower(F.regexp_replace("line_text", f"^{BYTE_ORDER_MARK}", ""))
     return compute_once(headers, names=split_fields(header)).select(
         "file_id",
         F.size(names).alias("width"),
@@ -96,15 +96,21 @@ def export_cases(laid_out: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame
 
 
 def export_rejects(laid_out: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Every record that yields no case, as delivered, with the ``reason``."""
+    """All lines of rejected files and the records that yield no case, with the ``reason``."""
     reason = F.when(F.col("accepted"), discard_reason(study)).otherwise(REJECTED_FILE)
     return (
-        parse_periods(_with_fields(laid_out.filter(_is_record())))
+        parse_periods(_with_fields(laid_out.filter(_is_record() | ~F.col("accepted"))))
         .select(*EXPORT_LINE, reason.alias("reason"))
         .filter(F.col("reason").isNotNull())
     )
 
 
+def header_verdicts(laid_out: DataFrame) -> DataFrame:
+    """One row per file: whether it is ``accepted``, and the ``bad_columns`` of its header."""
+    files = laid_out.select("file_id", "accepted", "positions").distinct()
+    return files.select("file_id", "accepted", _bad_columns())
+
+
 def export_audit(laid_out: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """One row per file: what is wrong with its header and its lines, and the cases it yields."""
     accepted, record = F.col("accepted"), _is_record()

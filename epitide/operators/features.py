@@ -20,7 +20,7 @@ from epitide.functions.periods import (
 from epitide.operators.climate import blended_climate
 from epitide.operators.counts import NATION, REGION, monthly_counts
 from epitide.operators.leaders import region_weights
-from epitide.operators.series import along, with_lags
+from epitide.operators.series import along, monthly_series, with_lags
 from epitide.sources.schemas import CLIMATE_MEASURES
 from epitide.study import DEFAULT_STUDY, Study
 
@@ -132,6 +132,28 @@ def regional_monthly_inputs(
     return with_month_split(rows, study)
 
 
+def gap_free_regional_inputs(
+    fact: DataFrame, panel: DataFrame, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Every month of each region that has cases and climate, for models that allow no gaps.
+
+    A missing reading is filled with the region's mean for that calendar month in the training
+    years, and stays null if there is none.
+    """
+    same_month = Window.partitionBy("region", month_of(F.col("year_month")))
+    filled = {
+        name: F.coalesce(name, F.avg(F.when(is_train(), F.col(name))).over(same_month))
+        for name in CLIMATE_MEASURES
+    }
+    months = (
+        with_month_split(monthly_series(fact, REGION, study, whole_study=True), study)
+        .join(panel.select("region").distinct(), "region", "left_semi")
+        .join(panel, ["region", "year_month"], "left")
+        .withColumns(filled)
+    )
+    return with_lags(months, along(REGION, "year_month"), {"precipitation": (1, 2)})
+
+
 def keep_eligible(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of the series that are long enough to train and test a model of their own."""
     series = Window.partitionBy(*keys)

@@ -49,37 +49,72 @@ def peak_of(label: str, measure: str = "cases") -> Column:
     return F.min_by(label, F.struct((-F.col(measure)).alias("falling"), *nulls_last(label)))
 
 
+def _cut_into_ranges(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Sort rows into ranges, adding their ``range_id`` and a ``row_id`` that counts up in each.
+
+    Range bounds are sampled, so the cut is checkpointed: a retried task must see the same
+    ranges as the others did.
+    """
+    ids = {"range_id": F.spark_partition_id(), "row_id": F.monotonically_increasing_id()}
+    return materialize(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(ids))
+
+
+def _stretches(ranges: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group and range: its first row, its rows, and the rows it has in earlier ranges."""
+    so_far = F.sum("rows").over(Window.partitionBy(*group).orderBy("range_id"))
+    return (
+        ranges.groupBy(*group, "range_id")
+        .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("rows"))
+        .withColumn("rows_before", so_far - F.col("rows"))
+    )
+
+
 def number_rows(
     df: DataFrame, order: Sequence[str | Column], **numberings: Sequence[str]
 ) -> DataFrame:
     """Number rows from 1 without bringing a whole group to one task.
 
     The rows are cut into ranges of ``order`` and numbered inside each range. Each number is
-    then shifted by the rows that its group has in earlier ranges. Range bounds are sampled, so
-    the cut is checkpointed: a retried task must see the same ranges as the others did.
+    then shifted by the rows that its group has in earlier ranges.
 
     Args:
         order: A total order of the rows.
         numberings: For each new column, the columns within whose groups it counts.
     """
-    numbered = ranges = materialize(
-        df.repartitionByRange(*order).withColumn("range_id", F.spark_partition_id())
-    )
+    numbered = ranges = _cut_into_ranges(df, order)
     for name, group in numberings.items():
-        so_far = F.sum("count").over(Window.partitionBy(*group).orderBy("range_id"))
-        offsets = (
-            ranges.groupBy(*group, "range_id")
-            .count()
-            .select(*group, "range_id", (so_far - F.col("count")).alias("rows_before"))
-            .filter(F.col("rows_before") > 0)
-        )
-        in_range = F.row_number().over(Window.partitionBy("range_id", *group).orderBy(*order))
+        offsets = _stretches(ranges, group).select(*group, "range_id", "rows_before")
+        in_range = F.row_number().over(Window.partitionBy("range_id", *group).orderBy("row_id"))
         numbered = (
-            join_null_safe(numbered, offsets, ["range_id", *group], "left")
-            .withColumn(name, F.coalesce("rows_before", F.lit(0)) + in_range)
+            join_null_safe(numbered, offsets, ["range_id", *group])
+            .withColumn(name, F.col("rows_before") + in_range)
             .drop("rows_before")
         )
-    return numbered.drop("range_id")
+    return numbered.drop("range_id", "row_id")
+
+
+def rows_past_limit(
+    df: DataFrame, group: Sequence[str], order: Sequence[str], limits: DataFrame
+) -> DataFrame:
+    """Per group with more rows than its ``limit``: the first row past it, and the group's size.
+
+    Only the sizes of the sorted ranges are compared with the limits. They tell the id of the
+    wanted row, so a huge group is never sorted or searched by one task.
+
+    Args:
+        limits: The ``limit`` of each group. That of any other group is 0.
+    """
+    ranges = _cut_into_ranges(df, [*group, *order])
+    limit = F.coalesce("limit", F.lit(0))
+    skipped = limit - F.col("rows_before")
+    wanted = (
+        _stretches(ranges, group)
+        .withColumn("group_rows", F.sum("rows").over(Window.partitionBy(*group)))
+        .join(limits, list(group), "left")
+        .filter((skipped >= 0) & (skipped < F.col("rows")))
+        .select((F.col("first_row_id") + skipped).alias("row_id"), limit.alias("limit"), "group_rows")
+    )
+    return ranges.join(wanted, "row_id").drop("range_id", "row_id")
 
 
 def compute_once(df: DataFrame, **columns: Column) -> DataFrame:

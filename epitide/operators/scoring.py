@@ -14,17 +14,21 @@ SCORE_DIGITS = {"rmse": 1, "mae": 1, "r2": 3}
 
 
 def scores(rounded: bool = False, over: WindowSpec | None = None) -> list[Column]:
-    """Aggregates for ``rmse``, ``mae`` and ``r2``, which is null if the actuals never vary."""
+    """Aggregates for ``rmse``, ``mae`` and ``r2``, which is null if the actuals never vary.
+
+    Rows without a prediction do not count.
+    """
 
     def pooled(aggregate: Column) -> Column:
         return aggregate if over is None else aggregate.over(over)
 
     error = (F.col("actual") - F.col("predicted")).cast("double")
     mean_square = pooled(F.avg(error * error))
+    variance = pooled(F.var_pop(F.when(error.isNotNull(), F.col("actual"))))
     values = {
         "rmse": F.sqrt(mean_square),
         "mae": pooled(F.avg(F.abs(error))),
-        "r2": drop_noise(1 - F.try_divide(mean_square, pooled(F.var_pop("actual")))),
+        "r2": drop_noise(1 - F.try_divide(mean_square, variance)),
     }
     return [
         (F.bround(value, SCORE_DIGITS[name]) if rounded else value).alias(name)

@@ -34,7 +34,7 @@ def peak_season(
             start.alias("season_start"),
             (start + length - 1).alias("season_end"),
             F.max("stretch").alias("season_cases"),
-            (F.max("stretch") / F.sum("cases")).alias("season_share"),
+            F.try_divide(F.max("stretch"), F.sum("cases")).alias("season_share"),
             peak_of("week").alias("peak_week"),
         )
     )

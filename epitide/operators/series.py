@@ -23,7 +23,9 @@ from epitide.operators.counts import (
 from epitide.runtime import spread
 from epitide.study import DEFAULT_STUDY, Study
 
-_MEASURES = ("cases", "severe_cases")
+
+def _measures(counts: DataFrame) -> list[str]:
+    return [name for name in ("cases", "severe_cases") if name in counts.columns]
 
 
 def along(keys: Sequence[str], *period: str) -> WindowSpec:
@@ -44,6 +46,12 @@ def fill_gaps(
     emits the gap that follows it, so no join with a calendar is needed, and the result stays
     partitioned by ``keys`` for the windows that usually come next.
     """
+    if not keys and first is not None:
+        # The nation has a series even if it has no cases.
+        calendar = counts.sparkSession.range(first, last + 1, numPartitions=1)
+        positions = calendar.select(F.col("id").cast("int").alias(position))
+        return positions.join(counts.select(position, *_measures(counts)), position, "left").fillna(0)
+
     here, series = F.col(position), along(keys, position)
     start = here
     if first is not None:
@@ -57,7 +65,7 @@ def fill_gaps(
         .select(
             *keys,
             position,
-            *(F.when(observed, F.col(name)).otherwise(0).alias(name) for name in _MEASURES),
+            *(F.when(observed, F.col(name)).otherwise(0).alias(name) for name in _measures(counts)),
         )
     )
 
@@ -82,7 +90,7 @@ def monthly_series(
     first = study.first_year * MONTHS_PER_YEAR if whole_study else None
     last = (study.last_year + 1) * MONTHS_PER_YEAR - 1
     return fill_gaps(counts, keys, "ordinal", last, first).select(
-        *keys, month_key_at(F.col("ordinal")).alias("year_month"), *_MEASURES
+        *keys, month_key_at(F.col("ordinal")).alias("year_month"), *_measures(counts)
     )
 
 
@@ -104,7 +112,7 @@ def weekly_series(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     counts = weekly_counts(fact, keys).join(calendar, ["year", "week"])
     filled = fill_gaps(counts, keys, "ordinal", F.col("last_ordinal"))
-    return filled.join(calendar, "ordinal").select(*keys, "year", "week", *_MEASURES)
+    return filled.join(calendar, "ordinal").select(*keys, "year", "week", *_measures(counts))
 
 
 def national_and_regional_months(fact: DataFrame) -> DataFrame:

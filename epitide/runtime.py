@@ -4,26 +4,28 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROW_LIMIT = 500_000
 
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
 
-def open_session(app_name: str = "epitide") -> SparkSession:
+
+def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .getOrCreate()
-    )
+    chosen = {**SESSION_DEFAULTS, **(settings or {})}
+    return SparkSession.builder.appName("epitide").config(map=chosen).getOrCreate()
 
 
 def _checkpoint_root(spark: SparkSession) -> str:

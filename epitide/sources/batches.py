@@ -8,6 +8,7 @@ One writer at a time is assumed, as with a streaming checkpoint.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 
 from epitide.operators.relational import latest_rows, matching_rows
 from epitide.sources import files, schemas
+from epitide.sources.readers import read_stream
+
+LATEST = sys.maxsize
 
 
 @dataclass(frozen=True)
@@ -37,13 +41,13 @@ class AppendTable:
         """Whether the batch was written to its end."""
         return files.is_complete(self.spark, self._folder(batch_id))
 
-    def batch_ids(self, after: int = -1) -> list[int]:
-        """The finished batches later than ``after``, ascending."""
-        return [n for n in self._started() if n > after and self.has_batch(n)]
+    def batch_ids(self, after: int = -1, as_of: int = LATEST) -> list[int]:
+        """The finished batches later than ``after`` and up to ``as_of``, ascending."""
+        return [n for n in self._started() if after < n <= as_of and self.has_batch(n)]
 
-    def last_batch_id(self) -> int:
-        """The latest finished batch, or -1 for a new table."""
-        return next((n for n in reversed(self._started()) if self.has_batch(n)), -1)
+    def last_batch_id(self, as_of: int = LATEST) -> int:
+        """The latest finished batch up to ``as_of``, or -1 if there is none."""
+        return next((n for n in reversed(self._started()) if n <= as_of and self.has_batch(n)), -1)
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Write a batch, in place of any earlier attempt at it."""
@@ -66,6 +70,10 @@ class AppendTable:
         """All rows of the finished batches."""
         return self.read_batches(self.batch_ids()).drop("batch")
 
+    def read_stream(self) -> DataFrame:
+        """The rows as a stream. Run it between the writer's runs, when every batch is finished."""
+        return read_stream(self.spark, f"{self.path}/batch=*", self.columns)
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -73,26 +81,40 @@ class KeyedTable:
 
     Readers take the latest snapshot and lay the later changes over it. After ``compact_every``
     batches of changes a new snapshot is written, which keeps reads short. Folders older than
-    the latest snapshot are no longer read and are left to the storage's retention rules.
+    the latest snapshot are left to the storage's retention rules.
+
+    Attributes:
+        version: Columns whose highest values mark a key's current row, whenever it was merged.
+            Among equals, or without any, the latest batch wins.
     """
 
     spark: SparkSession
     path: str
     columns: Mapping[str, str]
     key: Sequence[str]
+    version: Sequence[str] = ()
     compact_every: int = 16
 
     def _log(self, name: str) -> AppendTable:
         columns = {**self.columns, "deleted": "boolean"}
         return AppendTable(self.spark, f"{self.path}/{name}", columns)
 
+    @property
+    def changes(self) -> AppendTable:
+        """The merged batches as they came, for the tables that follow this one."""
+        return self._log("changes")
+
+    @property
+    def _snapshots(self) -> AppendTable:
+        return self._log("snapshots")
+
     def last_batch_id(self) -> int:
         """The latest batch applied, or -1 for a new table."""
-        return max(self._log("snapshots").last_batch_id(), self._log("changes").last_batch_id())
+        return max(self._snapshots.last_batch_id(), self.changes.last_batch_id())
 
     def replace(self, batch_id: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, unless the batch is already applied."""
-        self._log("snapshots").append(batch_id, rows.withColumn("deleted", F.lit(False)))
+        self._snapshots.append(batch_id, rows.withColumn("deleted", F.lit(False)))
 
     def merge(self, batch_id: int, rows: DataFrame, delete_when: Column | None = None) -> None:
         """Upsert ``rows``, one per key, unless the batch is already applied.
@@ -101,25 +123,29 @@ class KeyedTable:
         """
         if batch_id <= self.last_batch_id():
             return
-        changes = self._log("changes")
         deleted = F.lit(False) if delete_when is None else delete_when
-        changes.write(batch_id, rows.withColumn("deleted", deleted))
-        if len(changes.batch_ids(self._log("snapshots").last_batch_id())) >= self.compact_every:
-            self.replace(batch_id, self.read())
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``only``, just those that match it on its key columns.
-
-        Stored rows are matched before their versions are compared, so a lookup for a small
-        batch shuffles only the rows it finds.
+        self.changes.write(batch_id, rows.withColumn("deleted", deleted))
+        if len(self.changes.batch_ids(self._snapshots.last_batch_id())) >= self.compact_every:
+            # A versioned deletion stays, to outrank older versions that are yet to arrive.
+            current = self._current(None, batch_id)
+            self._snapshots.write(batch_id, current if self.version else current.filter("NOT deleted"))
+
+    def read(self, only: DataFrame | None = None, as_of: int = LATEST) -> DataFrame:
+        """The current rows, or those that were current after the batch ``as_of``.
+
+        Args:
+            only: Values of some key columns. Stored rows are matched with them before their
+                versions are compared, so a lookup for a small batch shuffles only what it finds.
         """
-        snapshots, changes = self._log("snapshots"), self._log("changes")
-        snapshot_id = snapshots.last_batch_id()
+        return self._current(only, as_of).filter("NOT deleted").select(*self.columns)
+
+    def _current(self, only: DataFrame | None, as_of: int) -> DataFrame:
+        snapshot_id = self._snapshots.last_batch_id(as_of)
         snapshot_ids = [snapshot_id] if snapshot_id >= 0 else []
-        change_ids = changes.batch_ids(after=snapshot_id)
-        rows = snapshots.read_batches(snapshot_ids).unionByName(changes.read_batches(change_ids))
-        if only is not None:
+        change_ids = self.changes.batch_ids(snapshot_id, as_of)
+        rows = self._snapshots.read_batches(snapshot_ids).union(self.changes.read_batches(change_ids))
+        if only is not None and (snapshot_ids or change_ids):
             rows = matching_rows(rows, only)
         if len(snapshot_ids) + len(change_ids) > 1:
-            rows = latest_rows(rows, self.key, ["batch"])
-        return rows.filter(~F.col("deleted")).select(*self.columns)
+            rows = latest_rows(rows, self.key, [*self.version, "batch"])
+        return rows

@@ -56,10 +56,11 @@ class OutputFolder:
         """The path of the output ``name``."""
         return f"{self.path}/{name}"
 
-    def write_table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Write a Parquet table of any size, from all tasks at once."""
+    def write_table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write a Parquet table of any size, from all tasks at once, and return it as stored."""
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*partition_by).parquet(self.location(name))
+        return self.read_table(name, dict(df.dtypes))
 
     def read_table(self, name: str, columns: Mapping[str, str]) -> DataFrame:
         """Read a Parquet table with declared types, refusing one that was not fully written."""
@@ -68,21 +69,22 @@ class OutputFolder:
         stored = self.spark.read.schema(schemas.ddl(columns)).parquet(self.location(name))
         return stored.select(*columns)
 
-    def write_fact(self, fact: DataFrame) -> None:
+    def write_fact(self, fact: DataFrame) -> DataFrame:
         """Store the fact table by year, so that a slice of years reads only their files."""
-        self.write_table(FACT_TABLE, fact, partition_by=["year"])
+        return self.write_table(FACT_TABLE, fact, partition_by=["year"])
 
     def read_fact(self) -> DataFrame:
         """The stored fact table."""
         return self.read_table(FACT_TABLE, schemas.FACT)
 
-    def write_csv(self, name: str, df: DataFrame, order: Sequence[str | Column]) -> None:
-        """Write ``<name>.csv`` as one headed file, for a report with a row per period or label."""
+    def write_csv(self, name: str, df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+        """Write a report with a row per period or label as one headed file; return it as stored."""
         with files.staging_folder(self.spark, self.path) as staging:
             parts = f"{staging}/parts"
             df.repartition(1).sortWithinPartitions(*order).write.csv(parts, **_CSV_WRITE)
             (part,) = (n for n in files.child_names(self.spark, parts) if n.startswith("part-"))
             files.publish_file(self.spark, f"{parts}/{part}", self.location(f"{name}.csv"))
+        return self.read_csv(name, dict(df.dtypes))
 
     def write_csv_parts(self, name: str, df: DataFrame, order: Sequence[str | Column]) -> None:
         """Write ``<name>.csv`` as a folder of headed files in order, for a table that grows."""

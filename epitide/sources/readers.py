@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from epitide.functions.parsing import BYTE_ORDER_MARK
 from epitide.sources import files, schemas
 
 _CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2", ".txt")
@@ -15,14 +16,10 @@ _CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2", ".txt")
 MICRO_BATCH_BYTES = 32 * 1024**3
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where the input table ``name`` lies in a data folder."""
-    return f"{data_dir}/{name}.parquet"
-
-
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table ``name`` of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where an input lies in a data folder: at ``<name>.parquet``, or else at ``<name>.csv``."""
+    parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
+    return csv if not files.exists(spark, parquet) and files.exists(spark, csv) else parquet
 
 
 def read_declared(
@@ -52,7 +49,7 @@ def read_declared(
         raw = spark.read.table(path)
     else:
         raw = spark.read.format(file_format).load(path)
-    names = [name.lstrip("﻿").lower() for name in raw.columns]
+    names = [name.lstrip(BYTE_ORDER_MARK).lower() for name in raw.columns]
     named = raw.toDF(*(schemas.HEADER_ALIASES.get(name, name) for name in names))
     found = dict(schemas.require_columns(named, columns, path).dtypes)
     casts = {c: F.col(c).try_cast(kind) for c, kind in columns.items() if found[c] != kind}
