@@ -75,9 +75,13 @@ def band_order(band: Column) -> Column:
 
 
 def classify_severity(disease: Column, phrases: Mapping[str, str] = SEVERITY_PHRASES) -> Column:
-    """The severity that an upper-case disease text states."""
-    rules = ((disease.contains(phrase), severity) for phrase, severity in phrases.items())
-    return first_match(rules, UNKNOWN_SEVERITY)
+    """The severity that a disease text states, in any letter case.
+
+    Most texts hold the first phrase just as it is listed, and are settled without upper-casing.
+    """
+    first_phrase, first_severity = next(iter(phrases.items()))
+    rules = ((F.upper(disease).contains(phrase), severity) for phrase, severity in phrases.items())
+    return first_match([(disease.contains(first_phrase), first_severity), *rules], UNKNOWN_SEVERITY)
 
 
 def severe_flag(severity: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
-_DECIMAL = r"^\s*([+-]?[0-9]+)\.[0-9]*\s*\z"
+_NUMBER = r"^\s*+([+-]?[0-9]++)(?:\.[0-9]*+)?\s*+\z"
 _YEAR_FIRST_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _MONTH_FIRST_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 
@@ -18,12 +18,15 @@ def tidy(text: Column | str) -> Column:
     return F.upper(F.trim(text))
 
 
-def parse_int(text: Column) -> Column:
+def parse_int(text: Column, usual: range = range(100)) -> Column:
     """Read ``7``, `` 7 ``, ``07``, ``+7`` or ``7.9`` as the 32-bit integer 7.
 
-    Only the rare values with a decimal point pay for a regular expression.
+    Args:
+        usual: Numbers that, written plainly, skip the regular expression. This affects speed
+            only. Junk never reaches the cast, where each value would cost an exception.
     """
-    whole = F.when(text.contains("."), F.regexp_extract(text, _DECIMAL, 1)).otherwise(text)
+    is_usual = text.isin([str(number) for number in usual])
+    whole = F.when(is_usual, text).when(text.rlike(_NUMBER), F.regexp_extract(text, _NUMBER, 1))
     return whole.try_cast("int")
 
 

@@ -48,7 +48,7 @@ def _measured(visits: DataFrame) -> DataFrame:
 
 
 def fit_risk_model(
-    visits: DataFrame, study: Study = DEFAULT_STUDY, trees: int = 50, depth: int = 7
+    visits: DataFrame, study: Study = DEFAULT_STUDY, trees: int = 24, depth: int = 6
 ) -> PipelineModel | None:
     """A forest that learns the outcome from the labelled visits before the current year."""
     train = _measured(visits.filter(~_is_recent(study) & _is_labelled())).select(

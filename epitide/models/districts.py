@@ -24,7 +24,7 @@ from epitide.operators.scoring import SCORE_DIGITS, scores
 from epitide.runtime import materialize
 from epitide.study import DEFAULT_STUDY, Study
 
-POOLED_FOREST = Forest("pooled_forest", BASE_INPUTS, 30, depth=8, inputs_per_split="all", bins=128)
+POOLED_FOREST = Forest("pooled_forest", BASE_INPUTS, 16, depth=8, inputs_per_split="0.5", bins=128)
 MIN_ARIMA_MONTHS = 36
 
 # How many months ahead of its latest input each model predicts.

@@ -21,7 +21,7 @@ class Forest:
     """A forest that learns ``ln(1 + cases)``, so that epidemic peaks do not swamp the error.
 
     Attributes:
-        inputs_per_split: MLlib's name for how many inputs each split may choose from.
+        inputs_per_split: The share of the inputs that each split may choose from, in MLlib's terms.
         bins: How many thresholds are tried per input.
     """
 

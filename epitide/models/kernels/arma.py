@@ -17,7 +17,6 @@ import numpy as np
 PERIOD = 12
 ERROR_TERMS = 3
 
-_START = (0.5, 0.0, 0.0)
 _STABLE = 0.99
 _ITERATIONS = 30
 
@@ -51,7 +50,9 @@ def _errors_and_shocks(
 def fit(series: np.ndarray, regressors: np.ndarray) -> np.ndarray:
     """Per series: ar, seasonal_ar, ma and the regression slopes, by damped Gauss-Newton steps."""
     _, count, width = regressors.shape
-    coefficients = np.tile([*_START, *[0.0] * width], (count, 1))
+    coefficients = np.zeros((count, ERROR_TERMS + width))
+    # Starting at the series' own autocorrelation avoids the false optimum where ar cancels ma.
+    coefficients[:, 0] = (series * _back(series, 1)).sum(axis=0) / ((series**2).sum(axis=0) + 1e-9)
     damping, identity = np.full((count, 1, 1), 0.01), np.eye(ERROR_TERMS + width)
     errors, shocks = _errors_and_shocks(series, regressors, coefficients)
     for _ in range(_ITERATIONS):

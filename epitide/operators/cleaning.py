@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,15 +18,44 @@ from epitide.study import DEFAULT_STUDY, Study
 DISCARD_REASONS = ("year_unreadable", "year_out_of_range", "week_unreadable", "week_out_of_range")
 
 # The district code and the reporting office are identifiers, so they are left as written.
-_CATEGORICAL_FIELDS = (*PLACE_NAMES, "disease", "diagnosis_code", "sex", "age_unit")
+_CATEGORICAL_FIELDS = (*PLACE_NAMES, "diagnosis_code", "sex", "age_unit")
+
+
+@cache
+def _periods() -> dict[str, Column]:
+    usual = {"year": range(1980, 2050), "week": range(1, LAST_WEEK + 1)}
+    return {name: parse_int(F.col(name), numbers) for name, numbers in usual.items()}
+
+
+@cache
+def _derivations() -> tuple[dict[str, Column], ...]:
+    """The fact columns in three steps, each reading the one before.
+
+    Every plan starts with these expressions, and building one takes several calls into the JVM
+    for each of its parts. They are therefore built once.
+    """
+    return (
+        {name: tidy(name) for name in _CATEGORICAL_FIELDS},
+        {
+            "period_key": period_key(F.col("year"), F.col("week")),
+            "severity": labels.classify_severity(F.col("disease")),
+            "sex": labels.recode(F.col("sex"), labels.SEX_LABELS, labels.UNKNOWN_SEX),
+            "age_years": labels.age_in_years(parse_int(F.col("age")), F.col("age_unit")),
+        },
+        {
+            "is_severe": labels.severe_flag(F.col("severity")),
+            "age_band": labels.age_band(F.col("age_years")),
+            "cases": F.lit(1),
+        },
+    )
 
 
 def parse_periods(raw: DataFrame) -> DataFrame:
     """Check that the notifications have all required columns, and read year and week."""
-    require_columns(raw, REQUIRED_FIELDS, "the notifications")
-    return compute_once(raw, year=parse_int(F.col("year")), week=parse_int(F.col("week")))
+    return compute_once(require_columns(raw, REQUIRED_FIELDS, "the notifications"), **_periods())
 
 
+@cache
 def has_valid_period(study: Study = DEFAULT_STUDY) -> Column:
     """Whether a parsed notification can be placed in time. No other field can disqualify it."""
     in_study = F.col("year").between(study.first_year, study.last_year)
@@ -46,25 +76,9 @@ def discard_reason(study: Study = DEFAULT_STUDY) -> Column:
 
 def standardize(parsed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Derive the fact columns from parsed notifications, after the columns in ``carry``."""
-    return (
-        parsed.withColumns({name: tidy(name) for name in _CATEGORICAL_FIELDS})
-        .withColumns(
-            {
-                "period_key": period_key(F.col("year"), F.col("week")),
-                "severity": labels.classify_severity(F.col("disease")),
-                "sex": labels.recode(F.col("sex"), labels.SEX_LABELS, labels.UNKNOWN_SEX),
-                "age_years": labels.age_in_years(parse_int(F.col("age")), F.col("age_unit")),
-            }
-        )
-        .withColumns(
-            {
-                "is_severe": labels.severe_flag(F.col("severity")),
-                "age_band": labels.age_band(F.col("age_years")),
-                "cases": F.lit(1),
-            }
-        )
-        .select(*carry, *FACT)
-    )
+    for columns in _derivations():
+        parsed = parsed.withColumns(columns)
+    return parsed.selectExpr(*carry, *FACT)
 
 
 def build_fact(

@@ -152,36 +152,46 @@ def outbreak_attribution(
     lead: int = 1,
     era_years: int = 5,
 ) -> DataFrame:
-    """Per region, the outbreak cases that are owed to warm, wet spells, with a 95% interval.
+    """Per region, the outbreak cases owed to warm, wet spells, with a rough 95% interval.
 
     A month follows a spell if, ``lead`` months earlier, temperature and rain were both above
     normal. It is compared only with the same calendar month in the same era of ``era_years``,
-    so that neither the season nor the long rise in cases is taken for weather. ``rate_ratio``
-    pools those comparisons (Mantel and Haenszel, 1959). Its variance comes from the scatter
-    between them, because outbreaks vary far more than Poisson counts do.
+    allowing for the yearly growth of the months without a spell. So neither the season nor the
+    long rise in cases is taken for weather. ``rate_ratio`` pools those comparisons (Mantel and
+    Haenszel, 1959). Its variance comes from the scatter between them, because outbreaks vary
+    far more than Poisson counts do.
 
     The fraction ``1 - 1 / rate_ratio`` of the outbreak cases that follow a spell is attributed
     to it, and none if the ratio is below 1. Estimates are null where nothing can be compared.
     Months with unknown weather are left out. This measures association, not proven cause.
     """
     exposed, outbreak, year_month = F.col("exposed"), F.col("outbreak"), F.col("year_month")
-    era = whole_quotient(year_of(year_month) - study.first_year, era_years)
+    elapsed = year_of(year_month) - study.first_year
     tallies = {
         "months": F.count("*"),
         "spell_months": F.count_if(exposed),
         "outbreak_cases": cases_where(outbreak),
         "outbreak_cases_after_spell": cases_where(outbreak & exposed),
     }
+    region = Window.partitionBy("region")
+    # Years are centred within each calendar month, or the season would blur the growth.
+    calm_year = F.when(~exposed, elapsed)
+    same_month = Window.partitionBy("region", month_of(year_month))
+    growth = F.regr_slope(F.log1p("cases"), "centred_year").over(region)
+    trend = F.col("trend")
+    spell_weight = F.sum(F.when(exposed, trend).otherwise(0.0)) / F.sum(trend)
     strata = (
         _months_after_weather(fact, panel, study, ("temperature", "precipitation"), lead)
-        .groupBy("region", month_of(year_month), era)
+        .withColumn("centred_year", calm_year - F.avg(calm_year).over(same_month))
+        .withColumn("trend", F.exp(F.coalesce(growth, F.lit(0.0)) * elapsed))
+        .groupBy("region", month_of(year_month), whole_quotient(elapsed, era_years))
         .agg(
             *(tally.alias(name) for name, tally in tallies.items()),
-            (cases_where(exposed) * F.count_if(~exposed) / F.count("*")).alias("after"),
-            (cases_where(~exposed) * F.count_if(exposed) / F.count("*")).alias("other"),
+            (cases_where(exposed) * (1 - spell_weight)).alias("after"),
+            (cases_where(~exposed) * spell_weight).alias("other"),
         )
     )
-    after, other, region = F.col("after"), F.col("other"), Window.partitionBy("region")
+    after, other = F.col("after"), F.col("other")
     influence = F.try_divide(after, F.sum(after).over(region)) - F.try_divide(
         other, F.sum(other).over(region)
     )

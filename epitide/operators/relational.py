@@ -124,6 +124,6 @@ def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
     down. It pushes no filter through the output of a generator, so here each expression is
     evaluated once per row.
     """
-    kept = [name for name in df.columns if name.lower() not in columns]
+    others = df.colRegex(f"`(?!(?:{'|'.join(columns)})$).*`")
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return df.select(*(f"`{name}`" for name in kept), F.inline(F.array(values)))
+    return df.select(others, F.inline(F.array(values)))

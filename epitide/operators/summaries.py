@@ -13,7 +13,7 @@ from epitide.functions.numeric import trend_ratio
 from epitide.operators.counts import REGION, case_counts
 from epitide.operators.relational import join_null_safe
 from epitide.operators.series import along, yearly_series
-from epitide.runtime import materialize, spread
+from epitide.runtime import materialize, shuffle_width, spread
 from epitide.sources.schemas import FACT
 from epitide.study import DEFAULT_STUDY, Study
 
@@ -66,21 +66,28 @@ def filter_cube(fact: DataFrame, filters: Sequence[str] = CUBE_FILTERS) -> DataF
 
     ``grouped_by`` names the subset, which tells a null value from a subtotal.
 
-    ``cube`` with a distinct count would shuffle one copy of each row per subset. Here the counts
-    are partitioned by district first and copied afterwards. A district's copies then merge
-    inside its task, and only subtotals cross the network.
+    ``cube`` with a distinct count would shuffle one copy of each row per subset. Here districts
+    are dealt into shards and packed, 64 to a number, as bits. Only the packed rows are copied,
+    their copies merge inside the shard's task, and only subtotals cross the network.
     """
     subset = F.col("subset")
     chosen = {name: F.getbit(subset, F.lit(bit)) == 1 for bit, name in enumerate(filters)}
     names = F.concat_ws(",", *(F.when(is_chosen, name) for name, is_chosen in chosen.items()))
+    shard = F.pmod(F.xxhash64("geo_code"), F.lit(4 * shuffle_width(fact.sparkSession)))
+    number = F.dense_rank().over(Window.partitionBy("shard").orderBy("geo_code"))
+    merged = [*_sums(), F.bit_or("bits").alias("bits")]
     return (
-        spread(case_counts(fact, "geo_code", *filters), "geo_code")
+        spread(case_counts(fact, "geo_code", *filters).withColumn("shard", shard), "shard")
+        .withColumn("number", number)
+        .withColumn("bits", F.expr("if(geo_code IS NULL, 0, shiftleft(1L, number % 64))"))
+        .groupBy("shard", F.expr("number DIV 64").alias("word"), *filters)
+        .agg(*merged)
         .withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(filters) - 1))))
         .withColumns({name: F.when(is_chosen, F.col(name)) for name, is_chosen in chosen.items()})
-        .groupBy("geo_code", "subset", *filters)
-        .agg(*_sums())
+        .groupBy("shard", "word", "subset", *filters)
+        .agg(*merged)
         .groupBy("subset", *filters)
-        .agg(*_sums(), F.count("geo_code").alias("districts"))
+        .agg(*_sums(), F.sum(F.bit_count("bits")).alias("districts"))
         .select(
             F.when(subset == 0, "total").otherwise(names).alias("grouped_by"),
             *filters,

@@ -6,6 +6,8 @@ all the same: it has one row per week of the study, or per region and week.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +25,22 @@ from epitide.study import DEFAULT_STUDY, Study
 BULLETIN_DAYS = 28
 
 
+def _follow(
+    totals: DataFrame, mode: str, store: Callable[[int, DataFrame], None], out: OutputFolder, name: str
+) -> None:
+    """Pass each batch of a streaming aggregate to ``store``.
+
+    The batch is computed first. A table skips a batch that is replayed after a stop, but Spark
+    commits the aggregate's state only for a batch that was computed in full.
+    """
+    writer = totals.writeStream.outputMode(mode)
+    catch_up(writer.foreachBatch(lambda rows, number: store(number, materialize(rows))), out, name)
+
+
 def _keep_current(totals: DataFrame, out: OutputFolder, name: str, key: list[str]) -> KeyedTable:
     """Upsert the groups of a streaming aggregate into a table whenever they change."""
     table = KeyedTable(out.spark, out.location(name), dict(totals.dtypes), key)
-    updates = totals.writeStream.outputMode("update")
-    catch_up(updates.foreachBatch(lambda rows, batch_id: table.merge(batch_id, rows)), out, name)
+    _follow(totals, "update", table.merge, out, name)
     return table
 
 
@@ -72,12 +85,11 @@ def follow_risk_ranking(
     history = condense(archive, "region", "year", severity=True)
     season = study.next_season()
 
-    def publish(totals: DataFrame, batch_id: int) -> None:
+    def publish(batch_id: int, totals: DataFrame) -> None:
         reported = totals.withColumnRenamed("severe_cases", "is_severe")
         table.replace(batch_id + 1, rank_regions(reported.unionByName(history), season))
 
-    totals = case_counts(reports, "region", "year").writeStream.outputMode("complete")
-    catch_up(totals.foreachBatch(publish), out, "risk_ranking")
+    _follow(case_counts(reports, "region", "year"), "complete", publish, out, "risk_ranking")
     if table.last_batch_id() < 0:
         table.replace(0, rank_regions(history, season))
     return table

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitide.operators.cleaning import build_fact, rejected_rows
-from epitide.operators.relational import matching_rows
+from epitide.operators.relational import latest_rows, matching_rows
 from epitide.runtime import materialize, run_together
 from epitide.sources import schemas
 from epitide.sources.batches import AppendTable
@@ -36,7 +36,7 @@ def quarantine_table(out: OutputFolder) -> AppendTable:
 def _append_unseen(table: AppendTable, batch_id: int, rows: DataFrame) -> None:
     if table.has_batch(batch_id):
         return
-    rows = rows.dropDuplicates(["report_id"])
+    rows = latest_rows(rows, ["report_id"], ["reported_at"])
     if table.last_batch_id() >= 0:
         rows = materialize(rows)
         # Ids rise over time, so their range lets the scan skip most of the stored files.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epitide.operators.cleaning import build_fact
 from epitide.plans import sql
+from epitide.plans.catalog import PLANS
 from epitide.plans.folders import INPUT_TABLES
 
 _ARROW_TYPES = {
@@ -84,12 +86,22 @@ def data_folder(data_dir: Path, **tables: Iterable[Mapping]) -> str:
 def by_sql(name: str, data_dir: str | Path) -> pa.Table:
     """The result of a SQL statement of the library on a data folder, from DuckDB."""
     with duckdb.connect() as database:
-        for table in COLUMNS:
-            path = Path(data_dir, f"{table}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in COLUMNS:
+                files = path / "*.parquet" if path.is_dir() else path
+                database.read_parquet(str(files)).to_view(path.stem)
         return database.sql(sql.statement(name)).to_arrow_table()
 
 
+def run_plans(spark: SparkSession, names: Iterable[str], data_dir: str) -> dict[str, Future]:
+    """Run plans a few at a time. Each future holds a plan's Arrow table or its exception."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {
+            name: pool.submit(lambda plan: plan(spark, data_dir).toArrow(), PLANS[name])
+            for name in names
+        }
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in an order that floating-point noise does not change."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
