@@ -53,7 +53,8 @@ def publish_decision_report(out: OutputFolder, study: Study = DEFAULT_STUDY) ->
     def ranking() -> dict[str, Any]:
         table = out.write_csv(RANKING, rank_regions(fact, study), ["risk_rank"])
         ranked = records(table, ["risk_rank"])
-        return {"top_regions": [row["region"] for row in ranked[:PRIORITY_REGIONS]], RANKING: ranked}
+        top_regions = [row["region"] for row in ranked[:PRIORITY_REGIONS]]
+        return {"top_regions": top_regions, RANKING: ranked}
 
     def projection() -> dict[str, Any]:
         table = out.write_csv(PROJECTION, project_by_arima(fact, NATION, study), ["year_month"])

@@ -5,10 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from epitide.operators import exports
-from epitide.runtime import fits_broadcast, run_together
+from epitide.runtime import broadcast_if_small, run_together
 from epitide.sources import schemas
 from epitide.sources.batches import AppendTable
 from epitide.sources.outputs import OutputFolder
@@ -55,8 +54,8 @@ class ExportLoad:
         cases, quarantine, listed = map(self._table, _TABLES)
         load_id = listed.last_batch_id() + 1
         if load_id > 0:
-            seen = self.files().select("file_id")
-            lines = lines.join(F.broadcast(seen) if fits_broadcast(seen) else seen, "file_id", "anti")
+            seen = broadcast_if_small(self.files().select("file_id"))
+            lines = lines.join(seen, "file_id", "left_anti")
         laid_out = exports.attach_layouts(lines)
         run_together(
             self.out.spark,

@@ -64,10 +64,13 @@ def run_stages(
     def load() -> None:
         star_schema.publish_star_schema(read_notifications(out.spark, source), out, study)
 
+    def forecast() -> None:
+        weekly_forecast.publish_weekly_forecast(out, study)
+
     damaged = not files.is_complete(out.spark, out.location(FACT_TABLE))
     loaded = _run_stage(out, ETL, f"{source} {study}", load, redo or damaged)
     if stop_after != ETL:
-        _run_stage(out, FORECAST, loaded, lambda: weekly_forecast.publish_weekly_forecast(out, study))
+        _run_stage(out, FORECAST, loaded, forecast)
 
 
 def inventory(out: OutputFolder) -> DataFrame:

@@ -35,7 +35,7 @@ def publish_fact(raw: DataFrame, out: OutputFolder, study: Study = DEFAULT_STUDY
     parsed = parse_periods(raw).observe(audit, *audit_counts(study))
     fact = out.write_fact(standardize(parsed.filter(has_valid_period(study))))
     out.write_json(AUDIT, audit.get)
-    _log.info("Read %(rows_read)d rows: %(rows_kept)d kept, %(rows_discarded)d discarded", audit.get)
+    _log.info("%(rows_read)d rows: %(rows_kept)d kept, %(rows_discarded)d discarded", audit.get)
     return fact
 
 
@@ -47,7 +47,7 @@ def publish_time_dimension(fact: DataFrame, out: OutputFolder) -> DataFrame:
 def publish_geography_dimension(fact: DataFrame, out: OutputFolder) -> DataFrame:
     """Write the observed places in order of their names, in as many files as they need."""
     places = dimensions.geography_dimension(fact)
-    out.write_csv_parts(GEOGRAPHY_DIMENSION, places, PLACE)
+    out.write_csv_parts(GEOGRAPHY_DIMENSION, places.orderBy(*PLACE))
     return places
 
 
@@ -56,7 +56,9 @@ def publish_conformed_geography(fact: DataFrame, out: OutputFolder) -> DataFrame
     return out.write_table(CONFORMED_GEOGRAPHY, dimensions.conformed_geography(fact))
 
 
-def publish_indicators(fact: DataFrame, out: OutputFolder, study: Study = DEFAULT_STUDY) -> DataFrame:
+def publish_indicators(
+    fact: DataFrame, out: OutputFolder, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Write the headline indicators as one document."""
     out.write_json(INDICATORS, record(national_indicators(fact, study)))
     return out.read_json_row(INDICATORS, KPI_COLUMNS)
@@ -89,7 +91,7 @@ def publish_star_schema(raw: DataFrame, out: OutputFolder, study: Study = DEFAUL
         partial(publish_time_dimension, weeks, out),
         partial(publish_geography_dimension, places, out),
         partial(publish_conformed_geography, places, out),
-        partial(publish_indicators, places, out, study),
+        lambda: out.write_csv(INDICATORS, publish_indicators(places, out, study), KPI_COLUMNS),
         *(partial(_publish_summary, name, source, out) for name, source in summaries),
     )
 

@@ -15,7 +15,7 @@ from epitide.operators.counts import NATION, weekly_counts
 from epitide.operators.features import weekly_inputs
 from epitide.operators.scoring import SCORE_DIGITS, scores, with_scores
 from epitide.runtime import materialize, run_together
-from epitide.sources.outputs import OutputFolder, record
+from epitide.sources.outputs import OutputFolder, record, records
 from epitide.study import DEFAULT_STUDY, Study
 
 PREDICTIONS = "weekly_predictions"
@@ -49,11 +49,12 @@ def publish_weekly_forecast(
         lambda: record(weekly.random_holdout(features, forest).agg(*scores(rounded=True))),
     )
     out.write_csv(PREDICTIONS, forecasts.select(*WEEK, "actual", weekly.whole_cases()), WEEK)
+    tested = weekly.score_with_baselines(forecasts)
     document = {
         "model": asdict(forest),
         "train_years": [study.first_year, study.last_year - 1],
         "test_year": study.last_year,
-        "out_of_time": record(forecasts.agg(*scores(rounded=True))),
+        **{row.pop("model"): row for row in records(tested, ["model"])},
         "random_holdout": {"test_share": weekly.HOLDOUT_SHARE, **interpolation},
         "importances": forest.importances(model, weekly.IMPORTANCE_DIGITS),
     }

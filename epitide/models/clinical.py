@@ -47,25 +47,29 @@ def _measured(visits: DataFrame) -> DataFrame:
     return visits.withColumns({name: finite(F.col(name)) for name in MEASURES})
 
 
+def _model_inputs(visits: DataFrame) -> DataFrame:
+    return _measured(visits).fillna(_NOT_MEASURED, MEASURES)
+
+
 def fit_risk_model(
     visits: DataFrame, study: Study = DEFAULT_STUDY, trees: int = 24, depth: int = 6
 ) -> PipelineModel | None:
     """A forest that learns the outcome from the labelled visits before the current year."""
-    train = _measured(visits.filter(~_is_recent(study) & _is_labelled())).select(
+    train = _model_inputs(visits.filter(~_is_recent(study) & _is_labelled())).select(
         "visit_id", *MEASURES, F.col(OUTCOME).cast("double").alias("label", metadata=_TWO_CLASSES)
     )
     stages = [
         VectorAssembler(inputCols=list(MEASURES), outputCol="features"),
         RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=10, seed=SEED),
     ]
-    return fit_pipeline(Pipeline(stages=stages), train.fillna(_NOT_MEASURED, MEASURES), ["visit_id"])
+    return fit_pipeline(Pipeline(stages=stages), train, ["visit_id"])
 
 
 def score_visits(
     model: PipelineModel | None, visits: DataFrame, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """The ``risk`` and triage ``priority`` of each recent visit. Works on streams too."""
-    recent = _measured(visits.filter(_is_recent(study))).fillna(_NOT_MEASURED, MEASURES)
+    recent = _model_inputs(visits.filter(_is_recent(study)))
     if model is None:
         scored = recent.withColumn("risk", F.lit(None).cast("double"))
     else:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from epitide.models import SEED
 from epitide.models.training import lay_out
-from epitide.runtime import materialize, run_together
+from epitide.runtime import run_together
 
 # One start in a few ends in a poor local optimum, so the best of several is kept.
 RESTARTS = 3
@@ -28,18 +28,17 @@ def cluster_points(
     only if there are fewer distinct points.
 
     Args:
+        rows: The rows to cluster. They are read twice, so they should be cheap to compute.
         key: The column that tells the rows apart.
         point: The column of coordinates, an array of doubles.
     """
-    rows = materialize(rows)
-    count = rows.count()
-    if not count:
+    laid_out = lay_out(rows, [key])
+    if laid_out is None:
         return rows.withColumns({"cluster": F.lit(1), "distance": F.lit(0.0)})
 
-    points = rows.withColumn("features", array_to_vector(F.col(point)))
-    laid_out = lay_out(points, [key], count)
+    points = laid_out.withColumn("features", array_to_vector(F.col(point)))
     starts = (KMeans(k=clusters, maxIter=_MAX_ITERATIONS, seed=seed + n) for n in range(RESTARTS))
-    models = run_together(rows.sparkSession, *(partial(start.fit, laid_out) for start in starts))
+    models = run_together(rows.sparkSession, *(partial(start.fit, points) for start in starts))
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
     centres = assigned.groupBy("prediction").agg(

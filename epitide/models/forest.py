@@ -44,7 +44,8 @@ class Forest:
             seed=self.seed,
         )
         assembler = VectorAssembler(inputCols=list(self.inputs), outputCol="features")
-        train = rows.filter(is_train()).withColumn("target", F.log1p("cases"))
+        needed = dict.fromkeys([*row_key, *self.inputs])
+        train = rows.filter(is_train()).select(*needed, F.log1p("cases").alias("target"))
         return fit_pipeline(Pipeline(stages=[assembler, regressor]), train, row_key)
 
     def importances(self, model: PipelineModel | None, digits: int) -> dict[str, float]:
@@ -56,7 +57,7 @@ class Forest:
 
 
 def predict_cases(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
-    """Add ``actual`` and ``predicted`` cases to feature rows. Without a model, none is predicted."""
+    """Add ``actual`` and ``predicted`` cases to feature rows, the latter null without a model."""
     rows = rows.withColumn("actual", F.col("cases"))
     if model is None:
         return rows.withColumn("predicted", F.lit(None).cast("double"))

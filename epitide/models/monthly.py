@@ -19,6 +19,7 @@ from epitide.operators.features import (
     BASE_INPUTS,
     CLIMATE_INPUTS,
     EXOGENOUS_INPUTS,
+    LAGGED_CLIMATE_INPUTS,
     REGIONAL_INPUTS,
     is_test,
     is_train,
@@ -35,6 +36,12 @@ BOOSTED = Ensemble("boosted", BASE_INPUTS, trees=400, depth=3, learning_rate=0.0
 BOOSTED_CLIMATE = replace(BOOSTED, name="boosted_climate", inputs=CLIMATE_INPUTS)
 TREE_MODELS = (FOREST, FOREST_CLIMATE, BOOSTED, BOOSTED_CLIMATE)
 
+# The models above see the weather of the month that they predict. These could run a month ahead.
+LAGGED_CLIMATE_MODELS = tuple(
+    replace(model, name=f"{model.name}_lagged_climate", inputs=LAGGED_CLIMATE_INPUTS)
+    for model in (FOREST, BOOSTED)
+)
+
 BACKTEST_FORESTS = (replace(FOREST, trees=200), replace(FOREST_CLIMATE, trees=200))
 REGIONAL_FOREST = Ensemble("regional_forest", REGIONAL_INPUTS, trees=300, depth=8)
 ARIMA_REGRESSORS = {"sarima": (), "sarimax": EXOGENOUS_INPUTS}

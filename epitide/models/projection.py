@@ -11,14 +11,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitide.functions.numeric import drop_noise
-from epitide.functions.periods import MONTHS_PER_YEAR, month_key, month_of, year_of
+from epitide.functions.periods import MONTHS_PER_YEAR, month_key, month_of
 from epitide.models.arima import forecast_seasonal_arima
 from epitide.operators.counts import NATION
 from epitide.operators.features import MONTHLY_LAGS, with_month_split
 from epitide.operators.relational import peak_of
-from epitide.operators.series import along, monthly_series
+from epitide.operators.series import monthly_series
+from epitide.runtime import materialize
 from epitide.study import DEFAULT_STUDY, Study
 
+_MEMORY = max(MONTHLY_LAGS)
+
 
 def project_by_arima(
     fact: DataFrame, keys: Sequence[str] = NATION, study: Study = DEFAULT_STUDY
@@ -79,29 +82,34 @@ def project_by_autoregression(
 ) -> DataFrame:
     """Next year's cases for gap-free monthly series, from one log-linear model shared by all.
 
-    Each month's projection is a lag of the following ones. The twelve steps run as a fold over
-    an array inside each series' row, so they take no further jobs or shuffles.
+    Each series becomes one array of log cases, which serves both the fit and the projection.
+    A month's projection is a lag of the following ones. The twelve steps run as a fold inside
+    the series' row, so they take no further jobs or shuffles.
     """
-    levels = series.withColumn("level", F.log1p("cases"))
-    lags = {f"level{n}": F.lag("level", n).over(along(keys, "year_month")) for n in MONTHLY_LAGS}
-    terms = _terms(month_of(F.col("year_month")), [F.col(name) for name in lags])
-    weights = least_squares(levels.withColumns(lags).dropna(), terms, F.col("level"))
+    levels = F.sort_array(F.collect_list(F.struct("year_month", F.log1p("cases").alias("level"))))
+    past, months_back = F.col("past"), F.col("months_back")
+    paths = materialize(
+        series.groupBy(*keys).agg(levels["level"].alias("past")).filter(F.size(past) >= _MEMORY)
+    )
+
+    # Every series ends in December, so a position counted from the end also tells the month.
+    samples = paths.withColumn("months_back", F.explode(F.sequence(F.lit(1), F.size(past))))
+    weights = least_squares(
+        samples.filter(months_back + _MEMORY <= F.size(past)),
+        _terms(1 - months_back, [F.element_at(past, -months_back - n) for n in MONTHLY_LAGS]),
+        F.element_at(past, -months_back),
+    )
 
     def step(path: Column, month: Column) -> Column:
         known = _terms(month, [F.element_at(path, -n) for n in MONTHLY_LAGS])
         fitted = sum(term * weight for term, weight in zip(known, weights, strict=True))
         return F.concat(path, F.array(F.greatest(fitted, F.lit(0.0))))
 
-    last_year = F.sort_array(F.collect_list(F.struct("year_month", "level")))["level"]
-    path = F.aggregate(F.sequence(F.lit(1), F.lit(MONTHS_PER_YEAR)), F.col("last_year"), step)
-    next_year = F.slice(path, -MONTHS_PER_YEAR, MONTHS_PER_YEAR)
+    extended = F.aggregate(F.sequence(F.lit(1), F.lit(MONTHS_PER_YEAR)), past, step)
+    next_year = F.slice(extended, -MONTHS_PER_YEAR, MONTHS_PER_YEAR)
     horizon = F.col("step") + 1
     return (
-        levels.filter(year_of(F.col("year_month")) == study.last_year)
-        .groupBy(*keys)
-        .agg(last_year.alias("last_year"))
-        .filter(F.size("last_year") == MONTHS_PER_YEAR)
-        .withColumn("cases", F.transform(next_year, lambda level: drop_noise(F.expm1(level))))
+        paths.withColumn("cases", F.transform(next_year, lambda level: drop_noise(F.expm1(level))))
         .withColumn("projected_total", F.aggregate("cases", F.lit(0.0), lambda a, b: a + b))
         .select(*keys, "projected_total", F.posexplode_outer("cases").alias("step", "projected"))
         .select(

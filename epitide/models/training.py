@@ -8,29 +8,33 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame
 
+from epitide.runtime import materialize
 from epitide.sources.outputs import IncompleteOutputError, OutputFolder
 
 
-def lay_out(rows: DataFrame, row_key: Sequence[str], count: int) -> DataFrame:
-    """Partition and order ``count`` rows in a way that depends on nothing but the rows.
+def lay_out(rows: DataFrame, row_key: Sequence[str]) -> DataFrame | None:
+    """Partition and order training rows in a way that depends on nothing but the rows.
 
     MLlib draws its random numbers per partition, so a seed repeats a fit only on the same
     layout. Each partition also sends its own statistics to be merged. A number of partitions
     that grows with the square root of the rows balances that cost against the work per task.
+    The layout is checkpointed, since a fit plans its input several times.
+
+    Returns None if there are no rows.
     """
-    partitions = math.ceil(math.sqrt(count) / 32)
-    return rows.repartition(partitions, *row_key).sortWithinPartitions(*row_key)
+    partitions = math.ceil(math.sqrt(rows.count()) / 32)
+    if not partitions:
+        return None
+    return materialize(rows.repartition(partitions, *row_key).sortWithinPartitions(*row_key))
 
 
 def fit_pipeline(
     pipeline: Pipeline, rows: DataFrame, row_key: Sequence[str]
 ) -> PipelineModel | None:
     """Fit repeatably to rows that ``row_key`` tells apart; None if there are no rows."""
-    count = rows.count()
-    if not count:
-        return None
+    laid_out = lay_out(rows, row_key)
     # The copy lacks the training summary, which holds the session and cannot be sent to tasks.
-    return pipeline.fit(lay_out(rows, row_key, count)).copy()
+    return None if laid_out is None else pipeline.fit(laid_out).copy()
 
 
 def save_model(out: OutputFolder, name: str, model: PipelineModel | None) -> None:

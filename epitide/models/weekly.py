@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from epitide.models import SEED
 from epitide.models.forest import Forest, predict_cases
 from epitide.operators.features import WEEKLY_INPUTS, is_test, random_split
+from epitide.operators.scoring import score_forecasts
 
 WEEKLY_FOREST = Forest("weekly_forest", WEEKLY_INPUTS, trees=150, depth=8)
 HOLDOUT_SHARE = 0.2
@@ -23,6 +24,17 @@ def forecast_weeks(model: PipelineModel | None, features: DataFrame) -> DataFram
     return forecasts.limit(0) if model is None else forecasts
 
 
+def score_with_baselines(forecasts: DataFrame) -> DataFrame:
+    """Score the forest (``out_of_time``) beside repeating last week and repeating last year.
+
+    A forest cannot predict above its training range, so in a record year a baseline may win.
+    """
+    guesses = {"out_of_time": "predicted", "persistence": "lag1", "seasonal_naive": "lag52"}
+    columns = [F.col(column).alias(model) for model, column in guesses.items()]
+    stacked = forecasts.unpivot("actual", columns, "model", "predicted")
+    return score_forecasts(stacked, ["model"], rounded=True)
+
+
 def whole_cases() -> Column:
     """The prediction as it is published: a whole number, with halves rounded up."""
     return F.round("predicted").cast("long").alias("predicted")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from epitide.functions.parsing import BYTE_ORDER_MARK, split_fields
 from epitide.operators.cleaning import build_fact, discard_reason, has_valid_period, parse_periods
 from epitide.operators.relational import compute_once
-from epitide.runtime import BROADCAST_ROW_LIMIT, fits_broadcast
+from epitide.runtime import BROADCAST_ROW_LIMIT, fits_broadcast, materialize
 from epitide.sources.schemas import EXPORT_LINE, REQUIRED_FIELDS, require_columns
 from epitide.study import DEFAULT_STUDY, Study
 
@@ -48,12 +48,12 @@ def attach_layouts(lines: DataFrame, broadcast_files: int = BROADCAST_ROW_LIMIT)
     over many tasks.
     """
     require_columns(lines, EXPORT_LINE, "the export lines")
-    headers = lines.filter(F.col("line_no") == HEADER_LINE)
-    if fits_broadcast(headers, broadcast_files):
-        joined = lines.join(F.broadcast(_layouts(headers)), "file_id", "left")
+    layouts = materialize(_layouts(lines.filter(F.col("line_no") == HEADER_LINE)))
+    if fits_broadcast(layouts, broadcast_files):
+        joined = lines.join(F.broadcast(layouts), "file_id", "left")
     else:
         blocked = lines.withColumn("block", F.floor(F.col("line_no") / LINES_PER_BLOCK))
-        per_block = blocked.select("file_id", "block").distinct().join(_layouts(headers), "file_id")
+        per_block = blocked.select("file_id", "block").distinct().join(layouts, "file_id")
         joined = blocked.join(per_block, ["file_id", "block"], "left").drop("block")
     return joined.withColumn("accepted", F.coalesce(F.array_min("positions") > 0, F.lit(False)))
 

@@ -32,6 +32,7 @@ WEEKLY_INPUTS = ("week", "sin_week", "cos_week", "lag1", "lag2", "lag4", "lag52"
 BASE_INPUTS = ("sin_month", "cos_month", "lag1", "lag2", "lag3", "lag12")
 EXOGENOUS_INPUTS = (*CLIMATE_MEASURES, "precipitation_lag1", "precipitation_lag2")
 CLIMATE_INPUTS = (*BASE_INPUTS, *EXOGENOUS_INPUTS, "temperature_lag1", "humidity_lag1")
+LAGGED_CLIMATE_INPUTS = tuple(name for name in CLIMATE_INPUTS if name not in CLIMATE_MEASURES)
 REGIONAL_INPUTS = (*BASE_INPUTS, *CLIMATE_MEASURES, "precipitation_lag1", "temperature_lag1")
 
 # The least that a series needs for a model of its own.

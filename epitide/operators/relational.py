@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epitide.runtime import fits_broadcast, materialize
+from epitide.runtime import broadcast_if_small, materialize
 
 
 def join_null_safe(
@@ -24,8 +24,7 @@ def matching_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     ``keys`` is counted first. If it is small it is broadcast and ``rows`` is not shuffled.
     """
-    wanted = F.broadcast(keys) if fits_broadcast(keys) else keys
-    return join_null_safe(rows, wanted, keys.columns, "left_semi")
+    return join_null_safe(rows, broadcast_if_small(keys), keys.columns, "left_semi")
 
 
 def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -105,14 +104,14 @@ def rows_past_limit(
         limits: The ``limit`` of each group. That of any other group is 0.
     """
     ranges = _cut_into_ranges(df, [*group, *order])
-    limit = F.coalesce("limit", F.lit(0))
-    skipped = limit - F.col("rows_before")
+    skipped = F.col("limit") - F.col("rows_before")
     wanted = (
         _stretches(ranges, group)
         .withColumn("group_rows", F.sum("rows").over(Window.partitionBy(*group)))
         .join(limits, list(group), "left")
+        .fillna(0, "limit")
         .filter((skipped >= 0) & (skipped < F.col("rows")))
-        .select((F.col("first_row_id") + skipped).alias("row_id"), limit.alias("limit"), "group_rows")
+        .select((F.col("first_row_id") + skipped).alias("row_id"), "limit", "group_rows")
     )
     return ranges.join(wanted, "row_id").drop("range_id", "row_id")
 

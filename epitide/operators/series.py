@@ -50,7 +50,8 @@ def fill_gaps(
         # The nation has a series even if it has no cases.
         calendar = counts.sparkSession.range(first, last + 1, numPartitions=1)
         positions = calendar.select(F.col("id").cast("int").alias(position))
-        return positions.join(counts.select(position, *_measures(counts)), position, "left").fillna(0)
+        filled = positions.join(counts, position, "left")
+        return filled.select(position, *_measures(counts)).fillna(0)
 
     here, series = F.col(position), along(keys, position)
     start = here
@@ -86,7 +87,14 @@ def monthly_series(
     whole_study: bool = False,
 ) -> DataFrame:
     """Gap-free monthly counts, from each series' first case or over the ``whole_study``."""
-    counts = monthly_counts(fact, keys).withColumn("ordinal", month_ordinal(F.col("year_month")))
+    return fill_months(monthly_counts(fact, keys), keys, study, whole_study)
+
+
+def fill_months(
+    counts: DataFrame, keys: Sequence[str], study: Study = DEFAULT_STUDY, whole_study: bool = False
+) -> DataFrame:
+    """Add the months without cases to counts per series and ``year_month``."""
+    counts = counts.withColumn("ordinal", month_ordinal(F.col("year_month")))
     first = study.first_year * MONTHS_PER_YEAR if whole_study else None
     last = (study.last_year + 1) * MONTHS_PER_YEAR - 1
     return fill_gaps(counts, keys, "ordinal", last, first).select(

@@ -19,11 +19,11 @@ from epitide.plans import (
     warehouse,
 )
 
-TOPICS = (warehouse, dashboard, climate, features, forecasts, decisions, season, clinical, accidents)
+_SURVEILLANCE = (warehouse, dashboard, climate, features, forecasts, decisions, season)
 
 PLANS: dict[str, Callable[..., DataFrame]] = {
     name: plan
-    for topic in TOPICS
+    for topic in (*_SURVEILLANCE, clinical, accidents)
     for name, plan in vars(topic).items()
     if inspect.isfunction(plan) and plan.__module__ == topic.__name__ and name[0] != "_"
 }

@@ -8,9 +8,10 @@ from epitide.jobs.decision_report import publish_decision_report
 from epitide.models import projection
 from epitide.models.clustering import cluster_points
 from epitide.operators import channel, risk, seasons
-from epitide.operators.counts import DISTRICT, NATION, condense
+from epitide.operators.counts import DISTRICT, NATION, REGION, condense
 from epitide.operators.series import monthly_series
 from epitide.plans.folders import cases, outputs
+from epitide.runtime import materialize
 from epitide.sources.schemas import PLACE
 from epitide.study import DEFAULT_STUDY, Study
 
@@ -31,6 +32,14 @@ def endemic_channel(spark: SparkSession, data_dir: str, study: Study = DEFAULT_S
     return channel.channel_zones(cases(spark, data_dir, study), NATION, study)
 
 
+def regional_endemic_channel(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Judge each region's weeks against its own channel, and count its epidemic weeks."""
+    zones = channel.channel_zones(cases(spark, data_dir, study), REGION, study)
+    return channel.with_epidemic_weeks(zones, REGION)
+
+
 def district_endemic_channel(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
@@ -87,7 +96,7 @@ def district_season_clusters(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Group districts by the shape of their year, so that each group can share a calendar."""
-    shapes = seasons.seasonal_shapes(cases(spark, data_dir, study), DISTRICT)
+    shapes = materialize(seasons.seasonal_shapes(cases(spark, data_dir, study), DISTRICT))
     clustered = cluster_points(shapes, "geo_code", "shape", SEASON_PATTERNS)
     return clustered.drop("shape").withColumnRenamed("cluster", "season_cluster")
 
@@ -99,10 +108,16 @@ def national_projection(
     return projection.project_by_arima(cases(spark, data_dir, study), NATION, study)
 
 
+def regional_projection(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Project each region's next twelve months, with their total and peak."""
+    return projection.project_by_arima(cases(spark, data_dir, study), REGION, study)
+
+
 def district_recursive_projection(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Project each district's next twelve months by an autoregression fed its own outputs."""
-    fact = condense(cases(spark, data_dir, study), *DISTRICT, "year", "week")
-    series = monthly_series(fact, DISTRICT, study)
+    series = monthly_series(cases(spark, data_dir, study), DISTRICT, study)
     return projection.project_by_autoregression(series, DISTRICT, study)

@@ -12,9 +12,9 @@ from epitide.jobs.climate_load import publish_climate_panel
 from epitide.models import districts, ensembles, monthly, weekly
 from epitide.models.arima import forecast_seasonal_arima
 from epitide.operators import baselines, features
-from epitide.operators.counts import DISTRICT, NATION, REGION, condense
+from epitide.operators.counts import DISTRICT, NATION, REGION, monthly_counts
 from epitide.operators.scoring import score_forecasts, with_scores
-from epitide.operators.series import monthly_series
+from epitide.operators.series import fill_months
 from epitide.plans.features import district_monthly_series
 from epitide.plans.folders import cases, outputs, panel, regional_weeks, table
 from epitide.runtime import materialize, run_together
@@ -76,6 +76,16 @@ def monthly_boosted_forecast(
     return _holdout(months, [monthly.BOOSTED, monthly.BOOSTED_CLIMATE])
 
 
+def monthly_lagged_climate_forecast(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Predict and score the nation's months using only the climate known before each begins."""
+    fact, climate = regional_weeks(spark, data_dir, study), panel(spark, data_dir)
+    months = features.national_monthly_inputs(fact, climate, study, study.last_year - 1)
+    forecasts = _holdout(features.with_month_split(months, study), monthly.LAGGED_CLIMATE_MODELS)
+    return with_scores(forecasts, ["model"])
+
+
 def monthly_prediction_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
@@ -175,5 +185,5 @@ def district_model_comparison(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Rank both baselines, the pooled forest and seasonal ARIMA in every district."""
-    fact = condense(cases(spark, data_dir, study), *DISTRICT, "year", "week")
-    return districts.rank_models(monthly_series(fact, DISTRICT, study), study)
+    counts = monthly_counts(cases(spark, data_dir, study), DISTRICT).drop("severe_cases")
+    return districts.rank_models(fill_months(materialize(counts), DISTRICT, study), study)

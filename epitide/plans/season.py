@@ -57,7 +57,8 @@ def stream_late_reports(
 ) -> DataFrame:
     """Track per region and week how many reports made the bulletin and how many came after it."""
     out = outputs(spark, output_dir)
-    return bulletin.follow_reporting_delays(_reports(data_dir, out, study).read_stream(), out).read()
+    reports = _reports(data_dir, out, study).read_stream()
+    return bulletin.follow_reporting_delays(reports, out).read()
 
 
 def stream_risk_ranking(

@@ -13,6 +13,6 @@ SELECT week,
        max(cases) FILTER (year = 2024) AS current_cases,
        max(cases) FILTER (year = 2023) AS previous_cases,
        CASE WHEN current_cases > p75 THEN 'epidemia' WHEN current_cases > p50 THEN 'alerta'
-            WHEN current_cases > p25 THEN 'seguridad' WHEN current_cases <= p25 THEN 'exito' END AS zone
+            WHEN current_cases > p25 THEN 'seguridad' ELSE 'exito' END AS zone
 FROM weeks
 GROUP BY week

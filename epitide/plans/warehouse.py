@@ -12,6 +12,7 @@ from epitide.operators import dimensions, exports, quality
 from epitide.operators.counts import condense
 from epitide.plans.folders import cases, outputs, table
 from epitide.runtime import run_together
+from epitide.sources.outputs import FACT_TABLE
 from epitide.sources.readers import table_path
 from epitide.sources.schemas import PLACE
 from epitide.study import DEFAULT_STUDY, Study
@@ -44,6 +45,13 @@ def case_fact(
     return star_schema.publish_fact(raw, outputs(spark, output_dir), study)
 
 
+def case_fact_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Publish the fact table as CSV files, for dashboard tools that cannot read Parquet."""
+    return outputs(spark, output_dir).write_csv_parts(FACT_TABLE, cases(spark, data_dir, study))
+
+
 def dim_time(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:

@@ -75,6 +75,11 @@ def fits_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
     return df.count() <= row_limit
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Count a table of narrow rows, and mark it for broadcast if it fits. Otherwise it shuffles."""
+    return df.hint("broadcast") if fits_broadcast(df) else df
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:

@@ -127,8 +127,8 @@ class KeyedTable:
         self.changes.write(batch_id, rows.withColumn("deleted", deleted))
         if len(self.changes.batch_ids(self._snapshots.last_batch_id())) >= self.compact_every:
             # A versioned deletion stays, to outrank older versions that are yet to arrive.
-            current = self._current(None, batch_id)
-            self._snapshots.write(batch_id, current if self.version else current.filter("NOT deleted"))
+            rows = self._current(None, batch_id)
+            self._snapshots.write(batch_id, rows if self.version else rows.filter("NOT deleted"))
 
     def read(self, only: DataFrame | None = None, as_of: int = LATEST) -> DataFrame:
         """The current rows, or those that were current after the batch ``as_of``.
@@ -143,7 +143,8 @@ class KeyedTable:
         snapshot_id = self._snapshots.last_batch_id(as_of)
         snapshot_ids = [snapshot_id] if snapshot_id >= 0 else []
         change_ids = self.changes.batch_ids(snapshot_id, as_of)
-        rows = self._snapshots.read_batches(snapshot_ids).union(self.changes.read_batches(change_ids))
+        snapshot = self._snapshots.read_batches(snapshot_ids)
+        rows = snapshot.union(self.changes.read_batches(change_ids))
         if only is not None and (snapshot_ids or change_ids):
             rows = matching_rows(rows, only)
         if len(snapshot_ids) + len(change_ids) > 1:

@@ -86,9 +86,10 @@ class OutputFolder:
             files.publish_file(self.spark, f"{parts}/{part}", self.location(f"{name}.csv"))
         return self.read_csv(name, dict(df.dtypes))
 
-    def write_csv_parts(self, name: str, df: DataFrame, order: Sequence[str | Column]) -> None:
-        """Write ``<name>.csv`` as a folder of headed files in order, for a table that grows."""
-        df.orderBy(*order).write.csv(self.location(f"{name}.csv"), mode="overwrite", **_CSV_WRITE)
+    def write_csv_parts(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a table of any size as a folder of headed files, and return it as stored."""
+        df.write.csv(self.location(f"{name}.csv"), mode="overwrite", **_CSV_WRITE)
+        return self.read_csv(name, dict(df.dtypes))
 
     def read_csv(self, name: str, columns: Mapping[str, str]) -> DataFrame:
         """Read a CSV report back with declared types."""

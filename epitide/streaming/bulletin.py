@@ -26,7 +26,11 @@ BULLETIN_DAYS = 28
 
 
 def _follow(
-    totals: DataFrame, mode: str, store: Callable[[int, DataFrame], None], out: OutputFolder, name: str
+    totals: DataFrame,
+    mode: str,
+    store: Callable[[int, DataFrame], None],
+    out: OutputFolder,
+    name: str,
 ) -> None:
     """Pass each batch of a streaming aggregate to ``store``.
 

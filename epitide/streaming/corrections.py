@@ -49,9 +49,12 @@ def follow_corrections(
 ) -> KeyedTable:
     """Bring the current reports up to date with the streams of reports and of corrections."""
     table = current_reports(out)
-    for name, stream in (("first_reports", feed), ("corrections", corrections)):
-        writer = stream.writeStream.foreachBatch(lambda rows, _: merge_versions(table, rows, season))
-        catch_up(writer, out, name)
+
+    def merge(batch: DataFrame, _: int) -> None:
+        merge_versions(table, batch, season)
+
+    catch_up(feed.writeStream.foreachBatch(merge), out, "first_reports")
+    catch_up(corrections.writeStream.foreachBatch(merge), out, "corrections")
     return table
 
 
@@ -65,8 +68,9 @@ def district_week_summary(out: OutputFolder, archive: DataFrame) -> KeyedTable:
 
 
 def _contribution(reports: DataFrame, sign: int) -> DataFrame:
-    cases, severe = F.col("cases") * sign, F.col("is_severe") * sign
-    return reports.select(*_SUMMARY_KEY, cases, severe, cases).toDF(*_SUMMARY_KEY, *_SUMMARY_MEASURES)
+    sources = {"cases": "cases", "severe_cases": "is_severe", "feed_cases": "cases"}
+    signed = ((F.col(sources[name]) * sign).alias(name) for name in _SUMMARY_MEASURES)
+    return reports.select(*_SUMMARY_KEY, *signed)
 
 
 def _add_up(rows: DataFrame) -> DataFrame:

@@ -41,8 +41,9 @@ def _append_unseen(table: AppendTable, batch_id: int, rows: DataFrame) -> None:
         rows = materialize(rows)
         # Ids rise over time, so their range lets the scan skip most of the stored files.
         lowest, highest = rows.agg(F.min("report_id"), F.max("report_id")).first()
-        stored = table.read().select("report_id").filter(F.col("report_id").between(lowest, highest))
-        rows = rows.join(matching_rows(stored, rows.select("report_id")), "report_id", "left_anti")
+        stored = table.read().filter(F.col("report_id").between(lowest, highest))
+        seen = matching_rows(stored.select("report_id"), rows.select("report_id"))
+        rows = rows.join(seen, "report_id", "left_anti")
     table.write(batch_id, rows)
 
 

@@ -7,8 +7,8 @@ from random import Random
 
 from epitide.sources.schemas import REQUIRED_FIELDS
 
-REGIONS = ["NORTE", " norte ", "Sur", "Cañón", "CA�ON", "", " ", None, "\tSUR", 'A,"B";', "#1"]
-NAMES = ["ALTA", "alta ", "BAJA", "Peña", "PE�A", "", None]
+REGIONS = ["NORTE", " norte ", "Sur", "Cañón", "CA\ufffdON", "", " ", None, "\tSUR", 'A,"B";', "#1"]
+NAMES = ["ALTA", "alta ", "BAJA", "Peña", "PE\ufffdA", "", None]
 CODES = ["010101"] * 4 + ["10101", "010101 ", "020202", "030303", "040404", "", None]
 LOCALITIES = ["0101010001", "0101010002", "0202020001", "010101001", "0101010001\n", "s/d", None]
 DISEASES = ["x sin signos", " CON SIGNOS ", "no grave", "GRAVE SIN SIGNOS", "otra", "", None]
@@ -45,8 +45,8 @@ def _case(rng: Random, years: list[int]) -> dict[str, str | None]:
 
 def _notifications(rng: Random) -> list[dict]:
     rows = [_case(rng, [*range(1999, 2026), *range(2015, 2025)]) for _ in range(4000)]
-    latecomers = [("LATE", "2024", "50"), ("ONCE", "2003", "53"), ("GONE", "2000", "1")]
-    rows += [{**rows[0], "region": n, "geo_code": n, "year": y, "week": w} for n, y, w in latecomers]
+    loners = [("LATE", "2024", "50"), ("ONCE", "2003", "53"), ("GONE", "2000", "1")]
+    rows += [{**rows[0], "region": n, "geo_code": n, "year": y, "week": w} for n, y, w in loners]
     return rows + rows[:200]
 
 
@@ -85,7 +85,7 @@ def _export_lines(rng: Random) -> list[dict]:
         names = rng.sample([*REQUIRED_FIELDS, "locality_code"], len(REQUIRED_FIELDS) + 1)
         header = ";".join(names)
         headers = {
-            1: "﻿" + header.upper(),
+            1: "\ufeff" + header.upper(),
             2: header.replace(";", ","),
             3: header + ";SEX",
             4: header.replace("week", " week"),
@@ -97,7 +97,8 @@ def _export_lines(rng: Random) -> list[dict]:
             case = _case(rng, [2020, 2024, 2025]) | {"region": rng.choice(["sur", '"A;B"', '""'])}
             fields = [(case[name] or "").replace("\n", "") for name in names]
             line = ";".join(fields)
-            lines.append(rng.choice([line] * 6 + [";".join(fields[:-2]), line + ";;", "", " ", header]))
+            malformed = [";".join(fields[:-2]), line + ";;", "", " ", header]
+            lines.append(rng.choice([line] * 6 + malformed))
         first = 2 if file_id == 8 else 1
         rows += [
             {"file_id": file_id, "line_no": number, "line_text": text}
@@ -118,7 +119,7 @@ def _climate(rng: Random) -> list[dict]:
             "humidity": reading(70),
             "precipitation": reading(8),
         }
-        for region in ["NORTE", "SUR", "CAÑÓN", "CA�ON", "", "\tSUR", 'A,"B";', "#1", "norte"]
+        for region in ["NORTE", "SUR", "CAÑÓN", "CA\ufffdON", "", "\tSUR", 'A,"B";', "#1", "norte"]
         for year in range(1999, 2026)
         for month in range(14)
         for _ in range(rng.choices([0, 1, 2], [1, 200, 10])[0])

@@ -69,7 +69,8 @@ def test_risk_scores_levels_and_ranks(counts):
         )
     )
     assert rows_of(risk.rank_regions(fact)) == [
-        (f"R{n}", now, ever, *shown, n + 1) for n, (ever, _, _, now, *shown) in enumerate(RISK_REGIONS)
+        (f"R{n}", now, ever, *shown, n + 1)
+        for n, (ever, _, _, now, *shown) in enumerate(RISK_REGIONS)
     ]
 
 

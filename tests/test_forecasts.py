@@ -23,6 +23,7 @@ ROWS_WITHOUT_CASES = {
     "walk_forward_backtest": 0,
     "monthly_forest_forecast": 0,
     "monthly_boosted_forecast": 0,
+    "monthly_lagged_climate_forecast": 0,
     "monthly_prediction_table": 0,
     "regional_forest_forecast": 0,
     "regional_seasonal_arimax": 0,
@@ -30,6 +31,7 @@ ROWS_WITHOUT_CASES = {
     "district_seasonal_arima": 0,
     "district_model_comparison": 0,
     "district_recursive_projection": 0,
+    "regional_projection": 0,
     "national_projection": 12,
 }
 
@@ -116,7 +118,17 @@ def test_monthly_trees_beat_the_mean_and_agree_across_plans(result, exact):
     for model, rows in forecasts.items():
         assert shown_scores(comparison[comparison.model == model]) == reported_scores(rows)
     for model in ("forest", "boosted_climate", "persistence"):
-        assert table.sort_values("month")[model].tolist() == forecasts[model].predicted.round().tolist()
+        charted = table.sort_values("month")[model]
+        assert charted.tolist() == forecasts[model].predicted.round().tolist()
+
+
+def test_lagged_climate_alone_still_beats_the_mean(result, exact):
+    level = np.log1p(exact("monthly_features").query("year < 2024").cases).mean()
+    forecasts = result("monthly_lagged_climate_forecast")
+    assert forecasts.groupby("model").size().tolist() == [12, 12]
+    for _, rows in forecasts.groupby("model"):
+        assert shown_scores(rows) == reported_scores(rows)
+        assert error_ratio(rows, level) < 0.6
 
 
 def test_case_lags_drive_both_forests(result):
@@ -211,10 +223,19 @@ def test_the_national_projection_keeps_the_season_and_the_level(result, exact):
     assert np.corrcoef(ahead.projected, season)[0, 1] > 0.5
 
 
+def test_the_regional_projections_add_up_to_about_the_national_one(result, exact):
+    regions = result("regional_projection")
+    assert sorted(regions[regions.is_peak].region) == sorted(exact("region_risk_ranking").region)
+    assert set(regions.groupby("region").size()) == {12} and regions.projected.min() >= 0
+    national = result("national_projection").projected.sum()
+    assert regions.projected.sum() == pytest.approx(national, rel=0.25)
+
+
 def test_plans_run_without_any_cases(spark, empty_dir):
     results = run_plans(spark, ROWS_WITHOUT_CASES, empty_dir)
     assert {name: done.result().num_rows for name, done in results.items()} == ROWS_WITHOUT_CASES
-    assert set(results["monthly_model_comparison"].result()["error"].to_pylist()) == {"no test rows"}
+    errors = results["monthly_model_comparison"].result()["error"]
+    assert set(errors.to_pylist()) == {"no test rows"}
     assert set(results["national_projection"].result()["projected"].to_pylist()) == {0}
 
 

@@ -77,7 +77,8 @@ def test_period_keys_survive_their_ordinal(check):
 
 
 def test_ratios_go_half_to_even_on_the_exact_value(check):
-    pairs = [(a, b) for a in range(40) for b in (8, 40, 200)] + [(107, 40), (10**12 + 1, 2 * 10**14)]
+    pairs = [(a, b) for a in range(40) for b in (8, 40, 200)]
+    pairs += [(107, 40), (10**12 + 1, 2 * 10**14)]
     cases = {pair: float(round(Fraction(*pair), 2)) for pair in pairs}
     check(lambda a, b: numeric.rounded_ratio(a, b, 2), "a long, b long", {**cases, (1, 0): None})
 

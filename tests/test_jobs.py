@@ -114,7 +114,7 @@ def test_a_rerun_replaces_the_star_schema(spark, small_dir, odd_dir, out):
 def test_delivered_files_are_loaded_once_and_the_rest_quarantined(run, out, tmp_path):
     inbox, store = tmp_path / "inbox", ExportLoad(out)
     inbox.mkdir()
-    (inbox / "good.csv").write_text(f"﻿{HEADER}\n{RECORD}\n\n{HEADER}\n{RECORD}\n", "utf-8")
+    (inbox / "good.csv").write_text(f"\ufeff{HEADER}\n{RECORD}\n\n{HEADER}\n{RECORD}\n", "utf-8")
     (inbox / "commas.csv").write_text(f"{HEADER}\n{RECORD}\n".replace(";", ","))
     run("load-exports", "--input", inbox)
     assert rows_of(store.cases().select("line_no")) == [(2,), (5,)]

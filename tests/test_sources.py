@@ -13,7 +13,7 @@ from epitide.sources.outputs import DOCUMENT_ROW_LIMIT, IncompleteOutputError, r
 from tests.support import PLAIN_CASE, assert_same_table, fact_of, notification, rows_of
 
 # Made-up labels that a careless CSV writer or reader would alter.
-AWKWARD_LABELS = [None, "", " a ", "\tb", 'c,"d";', "e\nf", "#g", "Ñ�", "007", "\\", "null"]
+AWKWARD_LABELS = [None, "", " a ", "\tb", 'c,"d";', "e\nf", "#g", "Ñ\ufffd", "007", "\\", "null"]
 VERSIONED = {"id": "int", "version": "int", "text": "string"}
 
 
@@ -56,7 +56,7 @@ def test_a_large_table_is_never_cut_to_fit_a_document(spark):
         records(spark.range(DOCUMENT_ROW_LIMIT + 1))
 
 
-@pytest.mark.parametrize(("encoding", "start"), [("UTF-8", "﻿"), ("ISO-8859-1", "")])
+@pytest.mark.parametrize(("encoding", "start"), [("UTF-8", "\ufeff"), ("ISO-8859-1", "")])
 def test_notifications_are_read_from_csv_with_spanish_headers(spark, tmp_path, encoding, start):
     spanish = {ours: theirs for theirs, ours in schemas.HEADER_ALIASES.items()}
     case = dict(reversed({**PLAIN_CASE, "region": "PEÑA"}.items()))

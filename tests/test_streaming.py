@@ -68,7 +68,7 @@ def test_a_stop_right_after_a_write_neither_loses_nor_repeats(
 
     with monkeypatch.context() as patch:
         patch.setattr(AppendTable, "write", write_and_stop)
-        with pytest.raises((StreamingQueryException, InterruptedError), match="stopped by the test"):
+        with pytest.raises((StreamingQueryException, InterruptedError), match="stopped by"):
             PLANS[name](spark, odd_dir, out.path)
     assert_same_table(PLANS[name](spark, odd_dir, out.path), by_sql(name, odd_dir))
 
