@@ -9,6 +9,8 @@ import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
+
 from epitide.jobs import stages
 from epitide.jobs.climate_load import publish_climate_panel
 from epitide.jobs.decision_report import publish_decision_report
@@ -130,7 +132,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("epitide").setLevel(logging.INFO)
     try:
         args.job(args, OutputFolder(open_session(dict(args.conf)), args.folder), study)
-    except (MissingColumnsError, IncompleteOutputError) as error:
+    except (AnalysisException, IncompleteOutputError, MissingColumnsError) as error:
         print(f"epitide: {error}", file=sys.stderr)
         return 1
     return 0

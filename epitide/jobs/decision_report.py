@@ -42,7 +42,7 @@ def publish_decision_report(out: OutputFolder, study: Study = DEFAULT_STUDY) ->
 
     Each figure that summarises a table is taken from the written file, so the two always agree.
     """
-    cases = out.read_fact()
+    cases = out.read_fact(study.years)
     fact = condense(cases, "region", "year", "week", severity=True)
 
     def channel() -> dict[str, Any]:

@@ -41,7 +41,8 @@ def _scores_by(forecasts: DataFrame, label: str) -> list[dict[str, Any]]:
 
 def publish_monthly_study(out: OutputFolder, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Study the fact table and climate panel in ``out``, and return the model comparison."""
-    fact, panel = condense(out.read_fact(), "region", "year", "week"), read_climate_panel(out)
+    panel = read_climate_panel(out)
+    fact = condense(out.read_fact(study.years), "region", "year", "week")
     features = publish_features(national_monthly_inputs(fact, panel, study), out)
     features = with_month_split(features, study)
 

@@ -6,14 +6,14 @@ import logging
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitide.operators import dimensions
-from epitide.operators.cleaning import has_valid_period, parse_periods, standardize
+from epitide.operators.cleaning import build_fact
 from epitide.operators.counts import condense
 from epitide.operators.indicators import KPI_COLUMNS, national_indicators
-from epitide.operators.quality import audit_counts
+from epitide.operators.quality import load_audit
 from epitide.operators.summaries import SUMMARIES
 from epitide.runtime import run_together
 from epitide.sources.outputs import OutputFolder, record
@@ -30,12 +30,13 @@ _log = logging.getLogger(__name__)
 
 
 def publish_fact(raw: DataFrame, out: OutputFolder, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Store the fact table and, from the same pass, how many rows were kept and discarded."""
-    audit = Observation()
-    parsed = parse_periods(raw).observe(audit, *audit_counts(study))
-    fact = out.write_fact(standardize(parsed.filter(has_valid_period(study))))
-    out.write_json(AUDIT, audit.get)
-    _log.info("%(rows_read)d rows: %(rows_kept)d kept, %(rows_discarded)d discarded", audit.get)
+    """Store the fact table, and report how many rows were read, kept and discarded."""
+    cleaned = build_fact(raw, study)
+    fact, audit = run_together(
+        out.spark, lambda: out.write_fact(cleaned), lambda: record(load_audit(raw, study))
+    )
+    out.write_json(AUDIT, audit)
+    _log.info("Read %(rows_read)d rows: %(rows_kept)d kept, %(rows_discarded)d discarded", audit)
     return fact
 
 

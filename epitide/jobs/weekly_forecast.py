@@ -37,7 +37,7 @@ def publish_weekly_forecast(
 
     Returns the published predictions with their scores.
     """
-    features = national_features(out.read_fact(), study)
+    features = national_features(out.read_fact(study.years), study)
 
     def out_of_time() -> tuple[PipelineModel | None, DataFrame]:
         model = forest.fit(features, WEEK)

@@ -124,24 +124,26 @@ def zone_history(fact: DataFrame, keys: Sequence[str], study: Study = DEFAULT_ST
     Years whose baseline would reach back before the study are left out. All years of a week lie
     in one array, so the replay needs no join and no further shuffle.
     """
-
-    def cases_in(year: int) -> Column:
-        return counts[year - study.first_year]
-
-    counts = F.col("counts")
+    # With the outbreak years moved to the end, every baseline is one slice of the array.
+    years = sorted(study.years, key=lambda year: year in study.outbreak_years)
     replays = [
-        F.struct(
-            F.lit(year).alias("year"),
-            cases_in(year).alias("cases"),
-            F.array(*map(cases_in, study.baseline_years(year))).alias("baseline"),
-        )
+        [year, years.index(year), years.index(oldest) + 1]
         for year in study.years
-        if study.baseline_years(year)[0] >= study.first_year
+        if (oldest := study.baseline_years(year)[0]) >= study.first_year
     ]
     if not replays:
         raise ValueError("The study is too short to give any year a full baseline")
-    weeks = _week_profiles(fact, keys, study.years).select(
-        *keys, "week", F.inline(F.array(*replays))
+    year, position, baseline_start = (F.col("replay")[field] for field in range(3))
+    weeks = (
+        _week_profiles(fact, keys, years)
+        .withColumn("replay", F.explode(F.lit(replays)))
+        .withColumns(
+            {
+                "year": year,
+                "cases": F.col("counts")[position],
+                "baseline": F.slice("counts", baseline_start, study.baseline_length),
+            }
+        )
     )
     tallies = {"epidemic": EPIDEMIC, "alert": ALERT, "safe": SAFE, "success": SUCCESS}
     return (

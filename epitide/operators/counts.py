@@ -58,14 +58,19 @@ def case_month() -> Column:
     return week_to_month(F.col("year"), F.col("week")).alias("year_month")
 
 
-def condense(fact: DataFrame, *grain: str, severity: bool = False) -> DataFrame:
-    """The fact table summed to a coarser grain and computed once.
+def roll_up(fact: DataFrame, *grain: str, severity: bool = False) -> DataFrame:
+    """The fact table summed to a coarser grain.
 
     The measures keep their names, so the result stands in for the fact table in every operator
-    that needs no finer column. A job with several such operators then scans the cases once.
+    that needs no finer column.
 
     Args:
         severity: Whether to keep ``is_severe``. Without it the disease text is never read.
     """
     measures = ("cases", "is_severe") if severity else ("cases",)
-    return materialize(fact.groupBy(*grain).agg(*(F.sum(name).alias(name) for name in measures)))
+    return fact.groupBy(*grain).agg(*(F.sum(name).alias(name) for name in measures))
+
+
+def condense(fact: DataFrame, *grain: str, severity: bool = False) -> DataFrame:
+    """A :func:`roll_up` computed once, so that a job which uses it often scans the cases once."""
+    return materialize(roll_up(fact, *grain, severity=severity))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitide.functions import labels
@@ -14,20 +14,19 @@ from epitide.study import DEFAULT_STUDY, Study
 GEO_CODE_DIGITS = 6
 
 
-def audit_counts(study: Study = DEFAULT_STUDY) -> list[Column]:
-    """Aggregates over parsed notifications that put each row in exactly one class."""
-    reason = discard_reason(study)
-    return [
-        F.count("*").alias("rows_read"),
-        F.count_if(reason.isNull()).alias("rows_kept"),
-        F.count(reason).alias("rows_discarded"),
-        *(F.count_if(reason == name).alias(name) for name in DISCARD_REASONS),
-    ]
-
-
 def load_audit(raw: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """One row: how many notifications were read, kept and discarded for each reason."""
-    return parse_periods(raw).agg(*audit_counts(study))
+    reason = F.col("reason")
+    return (
+        parse_periods(raw)
+        .select(discard_reason(study).alias("reason"))
+        .agg(
+            F.count("*").alias("rows_read"),
+            F.count_if(reason.isNull()).alias("rows_kept"),
+            F.count(reason).alias("rows_discarded"),
+            *(F.count_if(reason == name).alias(name) for name in DISCARD_REASONS),
+        )
+    )
 
 
 def office_quality(fact: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epitide.jobs import weekly_forecast
 from epitide.operators.cleaning import build_fact
-from epitide.operators.counts import condense
+from epitide.operators.counts import roll_up
 from epitide.plans.folders import cases, outputs, stream, table
 from epitide.sources.batches import AppendTable, KeyedTable
 from epitide.sources.outputs import OutputFolder
@@ -39,7 +39,7 @@ def stream_weekly_alerts(
 ) -> DataFrame:
     """Keep each national week of the new season counted and placed in its alert zone."""
     out = outputs(spark, output_dir)
-    reports = _reports(data_dir, out, study).read_stream()
+    reports = _reports(data_dir, out, study)
     return bulletin.follow_weekly_zones(reports, cases(spark, data_dir, study), out, study).read()
 
 
@@ -57,7 +57,7 @@ def stream_late_reports(
 ) -> DataFrame:
     """Track per region and week how many reports made the bulletin and how many came after it."""
     out = outputs(spark, output_dir)
-    reports = _reports(data_dir, out, study).read_stream()
+    reports = _reports(data_dir, out, study)
     return bulletin.follow_reporting_delays(reports, out).read()
 
 
@@ -66,7 +66,7 @@ def stream_risk_ranking(
 ) -> DataFrame:
     """Keep the regional risk ranking current through the new season."""
     out = outputs(spark, output_dir)
-    reports = _reports(data_dir, out, study).read_stream()
+    reports = _reports(data_dir, out, study)
     return bulletin.follow_risk_ranking(reports, cases(spark, data_dir, study), out, study).read()
 
 
@@ -103,7 +103,8 @@ def weekly_forecast_update(
 ) -> DataFrame:
     """Predict each week of the new season with the saved forest, trained first if there is none."""
     out, season = outputs(spark, output_dir), study.next_season()
-    archive = condense(cases(spark, data_dir, study), "year", "week")
+    weeks = roll_up(cases(spark, data_dir, study), "year", "week")
+    archive = out.write_table_once("archive_weeks", weeks)
     if out.read_json(weekly_forecast.MODEL) is None:
         weekly_forecast.publish_weekly_model(archive, out, study)
     reports = build_fact(table(spark, data_dir, "weekly_feed"), season, carry=["report_id"])

@@ -62,6 +62,12 @@ class OutputFolder:
         writer.partitionBy(*partition_by).parquet(self.location(name))
         return self.read_table(name, dict(df.dtypes))
 
+    def write_table_once(self, name: str, df: DataFrame) -> DataFrame:
+        """The stored table ``name``. Only if there is none yet is ``df`` computed and written."""
+        if files.is_complete(self.spark, self.location(name)):
+            return self.read_table(name, dict(df.dtypes))
+        return self.write_table(name, df)
+
     def read_table(self, name: str, columns: Mapping[str, str]) -> DataFrame:
         """Read a Parquet table with declared types, refusing one that was not fully written."""
         if not files.is_complete(self.spark, self.location(name)):
@@ -73,9 +79,10 @@ class OutputFolder:
         """Store the fact table by year, so that a slice of years reads only their files."""
         return self.write_table(FACT_TABLE, fact, partition_by=["year"])
 
-    def read_fact(self) -> DataFrame:
-        """The stored fact table."""
-        return self.read_table(FACT_TABLE, schemas.FACT)
+    def read_fact(self, years: range | None = None) -> DataFrame:
+        """The stored fact table, or only some of its years."""
+        fact = self.read_table(FACT_TABLE, schemas.FACT)
+        return fact if years is None else fact.filter(fact["year"].between(years[0], years[-1]))
 
     def write_csv(self, name: str, df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
         """Write a report with a row per period or label as one headed file; return it as stored."""

@@ -65,7 +65,7 @@ def follow_district_alerts(
     their districts. Holding those reports as stream state would put a whole outbreak in one task.
     """
     table = KeyedTable(out.spark, out.location("district_alerts"), ALERT_COLUMNS, _DISTRICT_WEEK)
-    thresholds = materialize(epidemic_thresholds(archive, study))
+    thresholds = out.write_table_once("archive_thresholds", epidemic_thresholds(archive, study))
 
     def watched(rows: DataFrame) -> DataFrame:
         in_season = (F.col("year") == study.last_year + 1) & (F.col("week") <= WEEKS_PER_YEAR)

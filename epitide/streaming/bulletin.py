@@ -7,16 +7,17 @@ all the same: it has one row per week of the study, or per region and week.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitide.functions.periods import week_start
 from epitide.operators.channel import QUARTILES, channel_zones, zone
-from epitide.operators.counts import NATION, case_counts, condense
+from epitide.operators.counts import NATION, case_counts, roll_up
 from epitide.operators.risk import RANKING_COLUMNS, rank_regions
 from epitide.runtime import materialize
-from epitide.sources.batches import KeyedTable
+from epitide.sources.batches import AppendTable, KeyedTable
 from epitide.sources.outputs import OutputFolder
 from epitide.streaming.progress import catch_up
 from epitide.study import DEFAULT_STUDY, Study
@@ -24,6 +25,19 @@ from epitide.study import DEFAULT_STUDY, Study
 # A week's bulletin closes this many days after the week began.
 BULLETIN_DAYS = 28
 
+STATE_STORES = 2
+
+
+def _arrivals(reports: AppendTable) -> DataFrame:
+    """The reports as a stream, in a session of its own that is set up for a small state.
+
+    Spark keeps one state store per shuffle partition and commits them all with every batch. At
+    a cluster's usual width that would be thousands of stores for a few hundred groups.
+    """
+    session = reports.spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", STATE_STORES)
+    return replace(reports, spark=session).read_stream()
+
 
 def _follow(
     totals: DataFrame,
@@ -49,11 +63,13 @@ def _keep_current(totals: DataFrame, out: OutputFolder, name: str, key: list[str
 
 
 def follow_weekly_zones(
-    reports: DataFrame, archive: DataFrame, out: OutputFolder, study: Study = DEFAULT_STUDY
+    reports: AppendTable, archive: DataFrame, out: OutputFolder, study: Study = DEFAULT_STUDY
 ) -> KeyedTable:
     """Keep the new season's national weeks counted and placed in the archive's endemic channel."""
-    channel = materialize(channel_zones(archive, NATION, study).select("week", *QUARTILES))
-    weeks = case_counts(reports.filter(F.col("year") == study.last_year + 1), "year", "week")
+    quartiles = channel_zones(archive, NATION, study).select("week", *QUARTILES)
+    channel = out.write_table_once("archive_channel", quartiles)
+    in_season = _arrivals(reports).filter(F.col("year") == study.last_year + 1)
+    weeks = case_counts(in_season, "year", "week")
     zones = weeks.join(F.broadcast(channel), "week", "left").select(
         *weeks.columns, *QUARTILES, zone(F.col("cases")).alias("zone")
     )
@@ -71,14 +87,14 @@ def reporting_delays(reports: DataFrame, bulletin_days: int = BULLETIN_DAYS) ->
     )
 
 
-def follow_reporting_delays(reports: DataFrame, out: OutputFolder) -> KeyedTable:
+def follow_reporting_delays(reports: AppendTable, out: OutputFolder) -> KeyedTable:
     """Keep :func:`reporting_delays` current."""
     key = ["region", "year", "week"]
-    return _keep_current(reporting_delays(reports), out, "reporting_delays", key)
+    return _keep_current(reporting_delays(_arrivals(reports)), out, "reporting_delays", key)
 
 
 def follow_risk_ranking(
-    reports: DataFrame, archive: DataFrame, out: OutputFolder, study: Study = DEFAULT_STUDY
+    reports: AppendTable, archive: DataFrame, out: OutputFolder, study: Study = DEFAULT_STUDY
 ) -> KeyedTable:
     """Keep the regions ranked for the new season, on the archive and the reports together.
 
@@ -86,14 +102,15 @@ def follow_risk_ranking(
     therefore replaces the whole ranking.
     """
     table = KeyedTable(out.spark, out.location("risk_ranking"), RANKING_COLUMNS, ["region"])
-    history = condense(archive, "region", "year", severity=True)
+    past_years = roll_up(archive, "region", "year", severity=True)
+    history = out.write_table_once("archive_region_years", past_years)
     season = study.next_season()
 
-    def publish(batch_id: int, totals: DataFrame) -> None:
-        reported = totals.withColumnRenamed("severe_cases", "is_severe")
+    def publish(batch_id: int, reported: DataFrame) -> None:
         table.replace(batch_id + 1, rank_regions(reported.unionByName(history), season))
 
-    _follow(case_counts(reports, "region", "year"), "complete", publish, out, "risk_ranking")
+    totals = roll_up(_arrivals(reports), "region", "year", severity=True)
+    _follow(totals, "complete", publish, out, "risk_ranking")
     if table.last_batch_id() < 0:
         table.replace(0, rank_regions(history, season))
     return table

@@ -10,7 +10,7 @@ from epitide.jobs import stages, star_schema, weekly_forecast
 from epitide.jobs.export_load import ExportLoad
 from epitide.operators import exports
 from epitide.plans.catalog import PLANS
-from tests.support import PLAIN_CASE, assert_same_table, by_sql, rows_of
+from tests.support import PLAIN_CASE, assert_same_table, by_sql, fact_of, notification, rows_of
 
 HEADER, RECORD = ";".join(PLAIN_CASE), ";".join(PLAIN_CASE.values())
 
@@ -57,6 +57,8 @@ def test_commands_refuse_bad_inputs_with_a_message(run, out, tmp_path, capsys):
     (tmp_path / "cases.csv").write_text("region;year\nSUR;2024\n")
     assert run("etl", "--input", tmp_path / "cases.csv") == 1
     assert "week" in capsys.readouterr().err
+    assert run("etl", "--input", tmp_path / "nowhere.csv") == 1
+    assert "does not exist" in capsys.readouterr().err
     assert run("weekly-forecast") == 1
     assert "missing or half-written" in capsys.readouterr().err
     assert not Path(out.path).exists()
@@ -69,6 +71,18 @@ def test_a_plan_runs_from_the_command_line_on_another_span_of_years(run, out, sm
     assert "Count cases per sex." in capsys.readouterr().out
 
 
+def test_a_report_on_an_earlier_year_ignores_the_cases_stored_since(run, spark, out):
+    later = notification(year=2024, week=30, region="SUR", age=70)
+    out.write_fact(fact_of(spark, [notification(year=2022), later, later]))
+    run("decision-report", "--last-year", 2022)
+    report = out.read_json("decision_report")
+    assert [report[name] for name in ("top_regions", "age_18_44_pct")] == [["NORTE"], 100]
+
+
+def test_the_decision_report_has_its_one_row_without_any_cases(spark, empty_dir):
+    assert rows_of(PLANS["decision_report_job"](spark, empty_dir)) == [(0, [], None, 1, 7, 0, 1, 0)]
+
+
 def test_a_restart_keeps_finished_stages_and_redoes_the_others(spark, small_dir, out, monkeypatch):
     def stop(*_):
         raise InterruptedError("stopped by the test")

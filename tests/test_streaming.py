@@ -88,6 +88,8 @@ def test_late_reports_move_a_trigger_and_join_two_streaks(spark, tmp_path, out):
 
     data_dir = data_folder(tmp_path, weekly_feed=[report(1, 9, week=1), report(2, 9, week=3)])
     assert alerts() == [(1, 1, 1, 1), (3, 1, 2, 1)]
+    # These would raise the thresholds if the archive were read again.
+    deliver(tmp_path, "notifications", [notification(year=y, week=1) for y in range(2015, 2023)])
     deliver(tmp_path, "weekly_feed", [report(3, 2, week=1), report(4, 9, week=2)])
     assert alerts() == [(1, 2, 3, 1), (2, 1, 4, 2), (3, 1, 2, 3)]
 
