@@ -38,7 +38,8 @@ def pooled_forecast(
 
     Pooling lets a district with few cases borrow what the others teach about the season.
     """
-    features = materialize(with_month_split(monthly_inputs(series, DISTRICT), study))
+    months = series.select(*DISTRICT, "year_month", "cases")
+    features = materialize(with_month_split(monthly_inputs(months, DISTRICT), study))
     model = forest.fit(features, [*DISTRICT, "year_month"])
     forecasts = predict_cases(model, features.filter(is_test()))
     return forecasts.limit(0) if model is None else forecasts

@@ -30,6 +30,7 @@ from epitide.operators.leaders import region_weights
 from epitide.operators.scoring import SCORE_DIGITS, scores, with_scores
 from epitide.study import DEFAULT_STUDY, Study
 
+# The tree models of the comparison, with their inputs and sizes.
 FOREST = Ensemble("forest", BASE_INPUTS, trees=400, depth=8)
 FOREST_CLIMATE = replace(FOREST, name="forest_climate", inputs=CLIMATE_INPUTS)
 BOOSTED = Ensemble("boosted", BASE_INPUTS, trees=400, depth=3, learning_rate=0.05)

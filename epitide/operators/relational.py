@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epitide.runtime import broadcast_if_small, materialize
+from epitide.runtime import broadcast_if_small, fits_broadcast, materialize
 
 
 def join_null_safe(
@@ -38,6 +38,20 @@ def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return df.groupBy(*keys).agg(latest.alias("latest")).select(*keys, "latest.*")
 
 
+def overlay(
+    base: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The :func:`latest_rows` of a table with one row per key together with changes to it.
+
+    If the changes are few, the rows that they leave alone pass without a shuffle.
+    """
+    if not fits_broadcast(changes):
+        return latest_rows(base.unionByName(changes), keys, order)
+    changed = F.broadcast(changes.select(*keys))
+    contested, untouched = (join_null_safe(base, changed, keys, how) for how in ("semi", "anti"))
+    return untouched.unionByName(latest_rows(contested.unionByName(changes), keys, order))
+
+
 def nulls_last(name: str) -> list[Column]:
     """Struct fields that sort the column ascending, with null after every value."""
     return [F.col(name).isNull().alias(f"{name}_is_null"), F.col(name)]

@@ -8,18 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from epitide.jobs import weekly_forecast
-from epitide.operators.cleaning import build_fact
 from epitide.operators.counts import roll_up
 from epitide.plans.folders import cases, outputs, stream, table
-from epitide.sources.batches import AppendTable, KeyedTable
+from epitide.sources.batches import KeyedTable
 from epitide.sources.outputs import OutputFolder
 from epitide.streaming import alerts, bulletin, corrections, geography, ingest
 from epitide.study import DEFAULT_STUDY, Study
 
 
-def _reports(data_dir: str, out: OutputFolder, study: Study) -> AppendTable:
-    feed = stream(out.spark, data_dir, "weekly_feed")
-    return ingest.ingest_reports(feed, out, study.next_season())
+def _reports(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
+    return ingest.clean_reports(stream(spark, data_dir, "weekly_feed"), study.next_season())
 
 
 def _corrected_reports(data_dir: str, out: OutputFolder, study: Study) -> KeyedTable:
@@ -31,15 +29,16 @@ def stream_case_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Clean arriving reports, store each exactly once, and quarantine the invalid ones."""
-    return _reports(data_dir, outputs(spark, output_dir), study).read().drop("reported_at")
+    feed, out = stream(spark, data_dir, "weekly_feed"), outputs(spark, output_dir)
+    reports, _ = ingest.ingest_reports(feed, out, study.next_season())
+    return reports.read().drop("reported_at")
 
 
 def stream_weekly_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Keep each national week of the new season counted and placed in its alert zone."""
-    out = outputs(spark, output_dir)
-    reports = _reports(data_dir, out, study)
+    reports, out = _reports(spark, data_dir, study), outputs(spark, output_dir)
     return bulletin.follow_weekly_zones(reports, cases(spark, data_dir, study), out, study).read()
 
 
@@ -47,8 +46,7 @@ def stream_district_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Keep one alert per district and week whose reports have passed its epidemic threshold."""
-    out = outputs(spark, output_dir)
-    reports = _reports(data_dir, out, study)
+    reports, out = _reports(spark, data_dir, study), outputs(spark, output_dir)
     return alerts.follow_district_alerts(reports, cases(spark, data_dir, study), out, study).read()
 
 
@@ -56,8 +54,7 @@ def stream_late_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Track per region and week how many reports made the bulletin and how many came after it."""
-    out = outputs(spark, output_dir)
-    reports = _reports(data_dir, out, study)
+    reports, out = _reports(spark, data_dir, study), outputs(spark, output_dir)
     return bulletin.follow_reporting_delays(reports, out).read()
 
 
@@ -65,8 +62,7 @@ def stream_risk_ranking(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Keep the regional risk ranking current through the new season."""
-    out = outputs(spark, output_dir)
-    reports = _reports(data_dir, out, study)
+    reports, out = _reports(spark, data_dir, study), outputs(spark, output_dir)
     return bulletin.follow_risk_ranking(reports, cases(spark, data_dir, study), out, study).read()
 
 
@@ -92,10 +88,9 @@ def dim_geography_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Add new districts to the stored geography, and rename those whose reports say so."""
-    feed = stream(spark, data_dir, "weekly_feed")
-    reports = build_fact(feed, study.next_season(), carry=["report_id", "reported_at"])
-    archive, out = cases(spark, data_dir, study), outputs(spark, output_dir)
-    return geography.follow_geography(reports, archive, out).read().drop("reported_at")
+    reports, out = _reports(spark, data_dir, study), outputs(spark, output_dir)
+    places = geography.follow_geography(reports, cases(spark, data_dir, study), out)
+    return places.read().drop("reported_at")
 
 
 def weekly_forecast_update(
@@ -107,6 +102,6 @@ def weekly_forecast_update(
     archive = out.write_table_once("archive_weeks", weeks)
     if out.read_json(weekly_forecast.MODEL) is None:
         weekly_forecast.publish_weekly_model(archive, out, study)
-    reports = build_fact(table(spark, data_dir, "weekly_feed"), season, carry=["report_id"])
+    reports = ingest.clean_reports(table(spark, data_dir, "weekly_feed"), season)
     once_each = reports.select("report_id", *archive.columns).distinct().drop("report_id")
     return weekly_forecast.publish_season_forecast(archive.union(once_each), out, season)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitide.operators.relational import latest_rows, matching_rows
+from epitide.operators.relational import latest_rows, matching_rows, overlay
 from epitide.sources import files, schemas
 from epitide.sources.readers import read_stream
 
@@ -51,7 +51,7 @@ class AppendTable:
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Write a batch, in place of any earlier attempt at it."""
-        rows.select(*self.columns).write.mode("overwrite").parquet(self._folder(batch_id))
+        files.write_parquet(rows.select(*self.columns), self._folder(batch_id))
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Write a batch unless it is already there."""
@@ -72,7 +72,7 @@ class AppendTable:
 
     def read_stream(self) -> DataFrame:
         """The rows as a stream. Run it between the writer's runs, when every batch is finished."""
-        return read_stream(self.spark, f"{self.path}/batch=*", self.columns)
+        return read_stream(self.spark, f"{self.path}/batch=*", self.columns, batch_bytes=None)
 
 
 @dataclass(frozen=True)
@@ -141,12 +141,16 @@ class KeyedTable:
 
     def _current(self, only: DataFrame | None, as_of: int) -> DataFrame:
         snapshot_id = self._snapshots.last_batch_id(as_of)
-        snapshot_ids = [snapshot_id] if snapshot_id >= 0 else []
-        change_ids = self.changes.batch_ids(snapshot_id, as_of)
-        snapshot = self._snapshots.read_batches(snapshot_ids)
-        rows = snapshot.union(self.changes.read_batches(change_ids))
-        if only is not None and (snapshot_ids or change_ids):
-            rows = matching_rows(rows, only)
-        if len(snapshot_ids) + len(change_ids) > 1:
-            rows = latest_rows(rows, self.key, [*self.version, "batch"])
-        return rows
+        later = self.changes.batch_ids(snapshot_id, as_of)
+        if snapshot_id >= 0:
+            base = self._snapshots.read_batches([snapshot_id])
+        elif later:
+            base = self.changes.read_batches([later.pop(0)])
+        else:
+            return self.changes.read_batches([])
+
+        changes, order = self.changes.read_batches(later), [*self.version, "batch"]
+        if only is None:
+            return overlay(base, changes, self.key, order) if later else base
+        found = matching_rows(base.union(changes), only)
+        return latest_rows(found, self.key, order) if later else found

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from epitide.sources import files, schemas
 
 FACT_TABLE = "fact"
-DOCUMENT_ROW_LIMIT = 10_000
+DOCUMENT_ROW_LIMIT = 100_000
 
 # Outer spaces are data (they tell two district codes apart), and quotes are doubled as
 # spreadsheets expect.
@@ -58,8 +58,7 @@ class OutputFolder:
 
     def write_table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table of any size, from all tasks at once, and return it as stored."""
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(self.location(name))
+        files.write_parquet(df, self.location(name), partition_by)
         return self.read_table(name, dict(df.dtypes))
 
     def write_table_once(self, name: str, df: DataFrame) -> DataFrame:

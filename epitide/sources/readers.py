@@ -12,7 +12,7 @@ from epitide.sources import files, schemas
 
 _CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2", ".txt")
 
-# Bounds the work, and the size of any hot key, in one micro-batch. The rest waits for the next.
+# A backlog is taken in pieces of this size, so that a stop loses the work of one piece at most.
 MICRO_BATCH_BYTES = 32 * 1024**3
 
 
@@ -104,14 +104,18 @@ def read_stream(
     spark: SparkSession,
     path: str,
     columns: Mapping[str, str],
-    files_per_batch: int | None = None,
+    batch_bytes: int | None = MICRO_BATCH_BYTES,
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, or one such file, as a stream."""
+    """The Parquet files that arrive in a folder, or one such file, as a stream.
+
+    Args:
+        batch_bytes: The most that one micro-batch takes, or None for all that has arrived.
+    """
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
     reader = spark.readStream.schema(schemas.ddl(columns))
-    if files_per_batch is None:
-        return reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES).parquet(path)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(path)

@@ -75,8 +75,6 @@ FACT = {
     "cases": "int",
 }
 
-REPORT = {"report_id": "bigint", "reported_at": "timestamp_ntz", **FACT}
-
 CLIMATE = {"region": "string", "year_month": "int", **dict.fromkeys(CLIMATE_MEASURES, "double")}
 
 CLIMATE_PANEL = {**CLIMATE, "source_rows": "bigint"}

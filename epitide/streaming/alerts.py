@@ -11,8 +11,9 @@ from epitide.operators.counts import DISTRICT, located
 from epitide.operators.relational import latest_rows, matching_rows, rows_past_limit
 from epitide.operators.series import run_id
 from epitide.runtime import materialize
-from epitide.sources.batches import AppendTable, KeyedTable
+from epitide.sources.batches import KeyedTable
 from epitide.sources.outputs import OutputFolder
+from epitide.streaming.ingest import store_once
 from epitide.streaming.progress import catch_up
 from epitide.study import DEFAULT_STUDY, Study
 
@@ -56,9 +57,9 @@ def with_streaks(alerts: DataFrame) -> DataFrame:
 
 
 def follow_district_alerts(
-    reports: AppendTable, archive: DataFrame, out: OutputFolder, study: Study = DEFAULT_STUDY
+    reports: DataFrame, archive: DataFrame, out: OutputFolder, study: Study = DEFAULT_STUDY
 ) -> KeyedTable:
-    """Keep one current row per alert of the new season.
+    """Keep one current row per alert of the new season, from a stream of cleaned reports.
 
     A late report can move a week's trigger or join two streaks. Each batch therefore judges
     the weeks that it touches again from their stored reports, and renumbers the streaks of
@@ -66,18 +67,17 @@ def follow_district_alerts(
     """
     table = KeyedTable(out.spark, out.location("district_alerts"), ALERT_COLUMNS, _DISTRICT_WEEK)
     thresholds = out.write_table_once("archive_thresholds", epidemic_thresholds(archive, study))
+    in_season = (F.col("year") == study.last_year + 1) & (F.col("week") <= WEEKS_PER_YEAR)
+    watched = located(reports, DISTRICT).filter(in_season).select(*_DISTRICT_WEEK, *_FILING_ORDER)
+    stored = store_once(watched, out, "district_alerts_reports")
 
-    def watched(rows: DataFrame) -> DataFrame:
-        in_season = (F.col("year") == study.last_year + 1) & (F.col("week") <= WEEKS_PER_YEAR)
-        return located(rows, DISTRICT).filter(in_season).select(*_DISTRICT_WEEK, *_FILING_ORDER)
-
-    def judge(batch: DataFrame, batch_id: int) -> None:
+    def revise(batch: DataFrame, batch_id: int) -> None:
         touched = materialize(batch.select(*_DISTRICT_WEEK).distinct())
-        alerts = raise_alerts(matching_rows(watched(reports.read()), touched), thresholds)
+        alerts = raise_alerts(matching_rows(stored.read(), touched), thresholds)
         standing = table.read(only=touched.select(*DISTRICT).distinct()).drop("streak")
         # Reports are only ever added, so of two rows for a week the fuller one is the newer.
         current = latest_rows(alerts.unionByName(standing), _DISTRICT_WEEK, ["cases"])
         table.merge(batch_id, with_streaks(current))
 
-    catch_up(watched(reports.read_stream()).writeStream.foreachBatch(judge), out, "district_alerts")
+    catch_up(stored.read_stream().writeStream.foreachBatch(revise), out, "district_alerts")
     return table

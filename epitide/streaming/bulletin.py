@@ -1,4 +1,4 @@
-"""The running figures of the weekly bulletin, from a stream of stored reports.
+"""The running figures of the weekly bulletin, from a stream of cleaned reports.
 
 Late reports must still count, so none of these streams has a watermark. Their state stays small
 all the same: it has one row per week of the study, or per region and week.
@@ -17,8 +17,9 @@ from epitide.operators.channel import QUARTILES, channel_zones, zone
 from epitide.operators.counts import NATION, case_counts, roll_up
 from epitide.operators.risk import RANKING_COLUMNS, rank_regions
 from epitide.runtime import materialize
-from epitide.sources.batches import AppendTable, KeyedTable
+from epitide.sources.batches import KeyedTable
 from epitide.sources.outputs import OutputFolder
+from epitide.streaming.ingest import store_once
 from epitide.streaming.progress import catch_up
 from epitide.study import DEFAULT_STUDY, Study
 
@@ -27,16 +28,22 @@ BULLETIN_DAYS = 28
 
 STATE_STORES = 2
 
+WEEKLY_ZONES = "weekly_zones"
+REPORTING_DELAYS = "reporting_delays"
+RISK_RANKING = "risk_ranking"
 
-def _arrivals(reports: AppendTable) -> DataFrame:
-    """The reports as a stream, in a session of its own that is set up for a small state.
+
+def _once_each(reports: DataFrame, out: OutputFolder, name: str, *columns: str) -> DataFrame:
+    """Some columns of the reports as a stream without copies, for the aggregate ``name``.
 
     Spark keeps one state store per shuffle partition and commits them all with every batch. At
-    a cluster's usual width that would be thousands of stores for a few hundred groups.
+    a cluster's usual width that would be thousands of stores for a few hundred groups, so the
+    stream gets a session of its own.
     """
-    session = reports.spark.newSession()
+    stored = store_once(reports.select("report_id", *columns), out, f"{name}_reports")
+    session = out.spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", STATE_STORES)
-    return replace(reports, spark=session).read_stream()
+    return replace(stored, spark=session).read_stream()
 
 
 def _follow(
@@ -63,17 +70,18 @@ def _keep_current(totals: DataFrame, out: OutputFolder, name: str, key: list[str
 
 
 def follow_weekly_zones(
-    reports: AppendTable, archive: DataFrame, out: OutputFolder, study: Study = DEFAULT_STUDY
+    reports: DataFrame, archive: DataFrame, out: OutputFolder, study: Study = DEFAULT_STUDY
 ) -> KeyedTable:
     """Keep the new season's national weeks counted and placed in the archive's endemic channel."""
     quartiles = channel_zones(archive, NATION, study).select("week", *QUARTILES)
     channel = out.write_table_once("archive_channel", quartiles)
-    in_season = _arrivals(reports).filter(F.col("year") == study.last_year + 1)
-    weeks = case_counts(in_season, "year", "week")
+    in_season = reports.filter(F.col("year") == study.last_year + 1)
+    arrivals = _once_each(in_season, out, WEEKLY_ZONES, "year", "week", "cases", "is_severe")
+    weeks = case_counts(arrivals, "year", "week")
     zones = weeks.join(F.broadcast(channel), "week", "left").select(
         *weeks.columns, *QUARTILES, zone(F.col("cases")).alias("zone")
     )
-    return _keep_current(zones, out, "weekly_zones", ["year", "week"])
+    return _keep_current(zones, out, WEEKLY_ZONES, ["year", "week"])
 
 
 def reporting_delays(reports: DataFrame, bulletin_days: int = BULLETIN_DAYS) -> DataFrame:
@@ -87,21 +95,22 @@ def reporting_delays(reports: DataFrame, bulletin_days: int = BULLETIN_DAYS) ->
     )
 
 
-def follow_reporting_delays(reports: AppendTable, out: OutputFolder) -> KeyedTable:
+def follow_reporting_delays(reports: DataFrame, out: OutputFolder) -> KeyedTable:
     """Keep :func:`reporting_delays` current."""
     key = ["region", "year", "week"]
-    return _keep_current(reporting_delays(_arrivals(reports)), out, "reporting_delays", key)
+    arrivals = _once_each(reports, out, REPORTING_DELAYS, *key, "reported_at")
+    return _keep_current(reporting_delays(arrivals), out, REPORTING_DELAYS, key)
 
 
 def follow_risk_ranking(
-    reports: AppendTable, archive: DataFrame, out: OutputFolder, study: Study = DEFAULT_STUDY
+    reports: DataFrame, archive: DataFrame, out: OutputFolder, study: Study = DEFAULT_STUDY
 ) -> KeyedTable:
     """Keep the regions ranked for the new season, on the archive and the reports together.
 
     One report can move every score, because scores are scaled between the extremes. Each batch
     therefore replaces the whole ranking.
     """
-    table = KeyedTable(out.spark, out.location("risk_ranking"), RANKING_COLUMNS, ["region"])
+    table = KeyedTable(out.spark, out.location(RISK_RANKING), RANKING_COLUMNS, ["region"])
     past_years = roll_up(archive, "region", "year", severity=True)
     history = out.write_table_once("archive_region_years", past_years)
     season = study.next_season()
@@ -109,8 +118,9 @@ def follow_risk_ranking(
     def publish(batch_id: int, reported: DataFrame) -> None:
         table.replace(batch_id + 1, rank_regions(reported.unionByName(history), season))
 
-    totals = roll_up(_arrivals(reports), "region", "year", severity=True)
-    _follow(totals, "complete", publish, out, "risk_ranking")
+    arrivals = _once_each(reports, out, RISK_RANKING, *history.columns)
+    totals = roll_up(arrivals, "region", "year", severity=True)
+    _follow(totals, "complete", publish, out, RISK_RANKING)
     if table.last_batch_id() < 0:
         table.replace(0, rank_regions(history, season))
     return table

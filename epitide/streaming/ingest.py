@@ -2,7 +2,7 @@
 
 A copy may be delivered any time later, so no watermark could bound the state of a streaming
 ``dropDuplicates``, which would also send all copies of a report to one task. Copies are instead
-merged before the shuffle, and the stored tables themselves remember the ids already seen.
+merged before the shuffle, and the stored table itself remembers the ids already seen.
 """
 
 from __future__ import annotations
@@ -13,54 +13,49 @@ from pyspark.sql import functions as F
 from epitide.operators.cleaning import build_fact, rejected_rows
 from epitide.operators.relational import latest_rows, matching_rows
 from epitide.runtime import materialize, run_together
-from epitide.sources import schemas
 from epitide.sources.batches import AppendTable
 from epitide.sources.outputs import OutputFolder
 from epitide.streaming.progress import catch_up
 from epitide.study import Study
 
-_FILING = ("report_id", "reported_at")
 
+def clean_reports(feed: DataFrame, season: Study) -> DataFrame:
+    """The valid reports as fact rows with their id and filing time. Copies are still among them.
 
-def report_table(out: OutputFolder) -> AppendTable:
-    """The valid reports as fact rows, with their id and the time they were filed."""
-    return AppendTable(out.spark, out.location("reports"), schemas.REPORT)
+    Args:
+        season: The study that includes the year whose reports are arriving.
+    """
+    return build_fact(feed, season, carry=["report_id", "reported_at"])
 
 
-def quarantine_table(out: OutputFolder) -> AppendTable:
-    """The reports without a valid year and week, as delivered, with the ``reason``."""
-    columns = {**schemas.FEED, "reason": "string"}
-    return AppendTable(out.spark, out.location("quarantined_reports"), columns)
+def _unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    rows = materialize(rows)
+    # Where ids rise over time, their range lets the scan skip most of the stored files.
+    lowest, highest = rows.agg(F.min("report_id"), F.max("report_id")).first()
+    in_range = stored.select("report_id").filter(F.col("report_id").between(lowest, highest))
+    return rows.join(matching_rows(in_range, rows.select("report_id")), "report_id", "left_anti")
 
 
-def _append_unseen(table: AppendTable, batch_id: int, rows: DataFrame) -> None:
-    if table.has_batch(batch_id):
-        return
-    rows = latest_rows(rows, ["report_id"], ["reported_at"])
-    if table.last_batch_id() >= 0:
-        rows = materialize(rows)
-        # Ids rise over time, so their range lets the scan skip most of the stored files.
-        lowest, highest = rows.agg(F.min("report_id"), F.max("report_id")).first()
-        stored = table.read().filter(F.col("report_id").between(lowest, highest))
-        seen = matching_rows(stored.select("report_id"), rows.select("report_id"))
-        rows = rows.join(seen, "report_id", "left_anti")
-    table.write(batch_id, rows)
+def store_once(reports: DataFrame, out: OutputFolder, name: str) -> AppendTable:
+    """Bring the table ``name`` up to date with a stream, keeping one row per ``report_id``."""
+    table = AppendTable(out.spark, out.location(name), dict(reports.dtypes))
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if not table.has_batch(batch_id):
+            rows = latest_rows(batch, ["report_id"], ["report_id"])
+            table.write(batch_id, _unseen(rows, table.read()) if batch_id else rows)
 
-def ingest_reports(feed: DataFrame, out: OutputFolder, season: Study) -> AppendTable:
-    """Bring the stored reports up to date with a stream of raw reports, and return their table.
+    catch_up(reports.writeStream.foreachBatch(store), out, name)
+    return table
 
-    Args:
-        season: The study that includes the year whose reports are arriving.
-    """
-    reports, quarantine = report_table(out), quarantine_table(out)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        run_together(
-            out.spark,
-            lambda: _append_unseen(reports, batch_id, build_fact(batch, season, _FILING)),
-            lambda: _append_unseen(quarantine, batch_id, rejected_rows(batch, season)),
-        )
-
-    catch_up(feed.writeStream.foreachBatch(store), out, "reports")
-    return reports
+def ingest_reports(feed: DataFrame, out: OutputFolder, season: Study) -> list[AppendTable]:
+    """Store the valid reports and, as delivered and with a ``reason``, the invalid ones.
+
+    Returns those two tables.
+    """
+    return run_together(
+        out.spark,
+        lambda: store_once(clean_reports(feed, season), out, "reports"),
+        lambda: store_once(rejected_rows(feed, season), out, "quarantined_reports"),
+    )

@@ -1,4 +1,4 @@
-"""Alert zones, risk scores and seasons, on figures worked out by hand."""
+"""Alert zones, risk scores and seasons, on figures with known answers."""
 
 import pytest
 

@@ -53,6 +53,16 @@ def test_latest_rows_ranks_null_lowest(spark):
     assert {row[2] for row in rows_of(latest)} == {"later", "only", "b"}
 
 
+@pytest.mark.parametrize("few_changes", [True, False])
+def test_overlay_is_the_same_with_and_without_a_broadcast(spark, monkeypatch, few_changes):
+    monkeypatch.setattr(relational, "fits_broadcast", lambda _: few_changes)
+    schema = "id int, version int"
+    base = spark.createDataFrame([(1, 5), (2, 5), (3, 5), (None, 5)], schema)
+    changes = spark.createDataFrame([(1, 4), (2, 6), (2, 7), (4, 1), (None, 6)], schema)
+    current = relational.overlay(base, changes, ["id"], ["version"])
+    assert rows_of(current) == [(1, 5), (2, 7), (3, 5), (4, 1), (None, 6)]
+
+
 def test_matching_rows_treats_null_as_a_key(spark, df, rows):
     keys = spark.createDataFrame([("a",), ("a",), (None,)], "team string")
     matched = relational.matching_rows(df, keys)

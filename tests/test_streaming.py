@@ -9,11 +9,10 @@ from pyspark.errors import StreamingQueryException
 from epitide.plans import season
 from epitide.plans.catalog import PLANS
 from epitide.sources.batches import AppendTable
-from epitide.streaming.ingest import quarantine_table
 from tests import odd_rows
 from tests.support import assert_same_table, by_sql, data_folder, deliver, notification, rows_of
 
-# The plans of a group share one output folder, and with it the tables that they build on.
+# The plans of a group share one output folder.
 SHARING_A_FOLDER = [
     ["stream_case_ingest", "stream_weekly_alerts", "stream_late_reports", "stream_risk_ranking"],
     ["stream_district_alerts", "dim_geography_merge"],
@@ -77,8 +76,8 @@ def test_invalid_reports_are_quarantined_once(spark, tmp_path, out):
     for _ in range(2):
         deliver(tmp_path, "weekly_feed", [report(1, 1), *[report(2, 1, week="x")] * 2])
         assert season.stream_case_ingest(spark, str(tmp_path), out.path).count() == 1
-    quarantined = quarantine_table(out).read().select("report_id", "week", "reason")
-    assert rows_of(quarantined) == [(2, "x", "week_unreadable")]
+    quarantined = spark.read.parquet(out.location("quarantined_reports"))
+    assert rows_of(quarantined["report_id", "week", "reason"]) == [(2, "x", "week_unreadable")]
 
 
 def test_late_reports_move_a_trigger_and_join_two_streaks(spark, tmp_path, out):
