@@ -100,7 +100,7 @@ def patient_profiles(visits: DataFrame, profiles: int = PROFILES) -> DataFrame:
     complete = _measured(visits).select("patient_id", "visit_id", "seen_at", *MEASURES).dropna()
     latest = materialize(latest_rows(complete, ["patient_id"], ["seen_at", "visit_id"]))
     moments = latest.agg(
-        *(F.struct(F.avg(name), F.stddev_samp(name)).alias(name) for name in MEASURES)
+        *(F.struct(F.avg(name), finite(F.stddev_samp(name))).alias(name) for name in MEASURES)
     ).first()
     standardised = (
         (F.col(name) - mean) / deviation if deviation else F.lit(0.0)

@@ -145,77 +145,84 @@ def early_warning_skill(
     )
 
 
-def outbreak_attribution(
-    fact: DataFrame,
-    panel: DataFrame,
-    study: Study = DEFAULT_STUDY,
-    lead: int = 1,
-    era_years: int = 5,
-) -> DataFrame:
-    """Per region, the outbreak cases owed to warm, wet spells, with a rough 95% interval.
+def _with_trend(months: DataFrame) -> DataFrame:
+    """Add ``trend``: the year's relative level, by the region's growth in months without a spell.
 
-    A month follows a spell if, ``lead`` months earlier, temperature and rain were both above
-    normal. It is compared only with the same calendar month in the same era of ``era_years``,
-    allowing for the yearly growth of the months without a spell. So neither the season nor the
-    long rise in cases is taken for weather. ``rate_ratio`` pools those comparisons (Mantel and
-    Haenszel, 1959). Its variance comes from the scatter between them, because outbreaks vary
-    far more than Poisson counts do.
+    Years are centred within each calendar month, or the season would blur that growth.
+    """
+    calm_year = F.when(~F.col("exposed"), F.col("study_year"))
+    same_month = Window.partitionBy("region", month_of(F.col("year_month")))
+    growth = F.regr_slope(F.log1p("cases"), "centred_year").over(Window.partitionBy("region"))
+    centred = months.withColumn("centred_year", calm_year - F.avg(calm_year).over(same_month))
+    return centred.withColumn("trend", F.exp(F.coalesce(growth, F.lit(0.0)) * F.col("study_year")))
 
-    The fraction ``1 - 1 / rate_ratio`` of the outbreak cases that follow a spell is attributed
-    to it, and none if the ratio is below 1. Estimates are null where nothing can be compared.
-    Months with unknown weather are left out. This measures association, not proven cause.
+
+def _spell_rate_ratios(months: DataFrame, era_years: int) -> DataFrame:
+    """Per region: its tallies, the pooled ``rate_ratio``, and the factor of its 95% ``margin``.
+
+    The ratio pools the strata of calendar month and era (Mantel and Haenszel, 1959). Its variance
+    comes from the scatter between them, because outbreaks vary far more than Poisson counts do.
     """
-    exposed, outbreak, year_month = F.col("exposed"), F.col("outbreak"), F.col("year_month")
-    elapsed = year_of(year_month) - study.first_year
+    exposed, outbreak, trend = F.col("exposed"), F.col("outbreak"), F.col("trend")
     tallies = {
         "months": F.count("*"),
         "spell_months": F.count_if(exposed),
         "outbreak_cases": cases_where(outbreak),
         "outbreak_cases_after_spell": cases_where(outbreak & exposed),
     }
-    region = Window.partitionBy("region")
-    # Years are centred within each calendar month, or the season would blur the growth.
-    calm_year = F.when(~exposed, elapsed)
-    same_month = Window.partitionBy("region", month_of(year_month))
-    growth = F.regr_slope(F.log1p("cases"), "centred_year").over(region)
-    trend = F.col("trend")
     spell_weight = F.sum(F.when(exposed, trend).otherwise(0.0)) / F.sum(trend)
-    strata = (
-        _months_after_weather(fact, panel, study, ("temperature", "precipitation"), lead)
-        .withColumn("centred_year", calm_year - F.avg(calm_year).over(same_month))
-        .withColumn("trend", F.exp(F.coalesce(growth, F.lit(0.0)) * elapsed))
-        .groupBy("region", month_of(year_month), whole_quotient(elapsed, era_years))
-        .agg(
-            *(tally.alias(name) for name, tally in tallies.items()),
-            (cases_where(exposed) * (1 - spell_weight)).alias("after"),
-            (cases_where(~exposed) * spell_weight).alias("other"),
-        )
+    era = whole_quotient(F.col("study_year"), era_years)
+    strata = months.groupBy("region", month_of(F.col("year_month")), era).agg(
+        *(tally.alias(name) for name, tally in tallies.items()),
+        (cases_where(exposed) * (1 - spell_weight)).alias("after"),
+        (cases_where(~exposed) * spell_weight).alias("other"),
     )
-    after, other = F.col("after"), F.col("other")
-    influence = F.try_divide(after, F.sum(after).over(region)) - F.try_divide(
-        other, F.sum(other).over(region)
-    )
-    pooled = (
-        strata.withColumn("influence", influence)
+
+    after, other, region = F.col("after"), F.col("other"), Window.partitionBy("region")
+    after_share, other_share = (F.try_divide(x, F.sum(x).over(region)) for x in (after, other))
+    compared = F.count_if(after + other > 0)
+    variance = F.sum(F.col("influence") ** 2) * F.try_divide(compared, compared - 1)
+    return (
+        strata.withColumn("influence", after_share - other_share)
         .groupBy("region")
         .agg(
             *(F.sum(name).alias(name) for name in tallies),
             F.try_divide(F.sum(after), F.sum(other)).alias("rate_ratio"),
-            F.exp(F.sqrt(F.sum(F.col("influence") ** 2)) * _Z_95).alias("margin"),
+            F.exp(F.sqrt(variance) * _Z_95).alias("margin"),
         )
     )
 
+
+def outbreak_attribution(
+    fact: DataFrame,
+    panel: DataFrame,
+    study: Study = DEFAULT_STUDY,
+    lead: int = 1,
+    era_years: int = 5,
+) -> DataFrame:
+    """Per region, the outbreak cases owed to warm, wet spells, with a rough 95% interval.
+
+    A month follows a spell if, ``lead`` months earlier, temperature and rain were both above
+    normal. It is compared only with the same calendar month in the same era of ``era_years``,
+    allowing for the region's growth. So neither the season nor the long rise in cases is taken
+    for weather.
+
+    The fraction ``1 - 1 / rate_ratio`` of the outbreak cases that follow a spell is attributed
+    to it, and none if the ratio is below 1. Estimates are null where too little can be compared.
+    Months with unknown weather are left out. This measures association, not proven cause.
+    """
+    months = _months_after_weather(fact, panel, study, ("temperature", "precipitation"), lead)
+    months = months.withColumn("study_year", year_of(F.col("year_month")) - study.first_year)
+
     def owed(ratio: Column) -> Column:
         fraction = F.when(ratio > 1, 1 - 1 / ratio).when(ratio.isNotNull(), 0.0)
         return fraction * F.col("outbreak_cases_after_spell")
 
     ratio, margin = F.col("rate_ratio"), F.col("margin")
-    return pooled.select(
-        "region",
-        *tallies,
-        "rate_ratio",
-        owed(ratio).alias("attributable_cases"),
-        owed(ratio / margin).alias("attributable_low"),
-        owed(ratio * margin).alias("attributable_high"),
-        F.try_divide(owed(ratio), F.col("outbreak_cases")).alias("attributable_share"),
-    )
+    estimates = {
+        "attributable_cases": owed(ratio),
+        "attributable_low": owed(ratio / margin),
+        "attributable_high": owed(ratio * margin),
+        "attributable_share": F.try_divide(owed(ratio), F.col("outbreak_cases")),
+    }
+    return _spell_rate_ratios(_with_trend(months), era_years).withColumns(estimates).drop("margin")

@@ -101,6 +101,15 @@ def test_a_series_that_repeats_every_year_is_continued_exactly():
     assert ahead.tolist() == year.tolist()
 
 
+def test_absurd_regressors_in_one_series_do_not_stop_its_block():
+    rng = np.random.default_rng(0)
+    history, sound = rng.poisson(20, size=60), rng.normal(size=72 * 2)
+    inputs = [sound, sound * 1e200, np.sign(sound) * 1.7e308, sound * np.nan, sound * 0]
+    together = arma.forecast_counts([history] * len(inputs), inputs, 2)
+    assert together[0] == pytest.approx(arma.forecast_counts([history], [sound], 2)[0])
+    assert np.isfinite(together[3:]).all()
+
+
 def test_series_in_one_block_do_not_affect_each_other():
     rng = np.random.default_rng(0)
     histories = [rng.poisson(20, size=length) for length in (40, 288, 100, 3)]
