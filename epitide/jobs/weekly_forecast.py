@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from epitide.models import weekly
-from epitide.models.forest import Forest
+from epitide.models.forest import Forest, forecast_test_rows
 from epitide.models.training import load_model, save_model
 from epitide.models.weekly import WEEK, WEEKLY_FOREST
 from epitide.operators.counts import NATION, weekly_counts
@@ -41,7 +41,7 @@ def publish_weekly_forecast(
 
     def out_of_time() -> tuple[PipelineModel | None, DataFrame]:
         model = forest.fit(features, WEEK)
-        return model, materialize(weekly.forecast_weeks(model, features))
+        return model, materialize(forecast_test_rows(model, features))
 
     (model, forecasts), interpolation = run_together(
         out.spark,
@@ -77,6 +77,6 @@ def publish_season_forecast(fact: DataFrame, out: OutputFolder, season: Study) -
         fact: The archive together with the reports that have arrived since.
     """
     features = weekly_inputs(weekly_counts(fact), NATION, season)
-    forecasts = weekly.forecast_weeks(load_model(out, MODEL), features)
+    forecasts = forecast_test_rows(load_model(out, MODEL), features)
     published = forecasts.select(*WEEK, "actual", "lag1", "lag52", weekly.whole_cases())
     return out.write_csv(SEASON_PREDICTIONS, published, WEEK)

@@ -1,7 +1,8 @@
-"""Monthly forecasts for every district, and which of them does best where."""
+"""Forecasts for every district, and which of them does best where."""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -10,12 +11,12 @@ from pyspark.sql import functions as F
 from epitide.functions.labels import recode
 from epitide.functions.periods import MONTHS_PER_YEAR
 from epitide.models.arima import forecast_seasonal_arima
-from epitide.models.forest import Forest, predict_cases
+from epitide.models.forest import Forest, forecast_test_rows
 from epitide.operators.baselines import BASELINE_LAGS, baselines_from_lags
 from epitide.operators.counts import DISTRICT
 from epitide.operators.features import (
     BASE_INPUTS,
-    is_test,
+    WEEKLY_INPUTS,
     is_train,
     monthly_inputs,
     with_month_split,
@@ -25,6 +26,7 @@ from epitide.runtime import materialize
 from epitide.study import DEFAULT_STUDY, Study
 
 POOLED_FOREST = Forest("pooled_forest", BASE_INPUTS, 16, depth=8, inputs_per_split="0.5", bins=128)
+POOLED_WEEKLY_FOREST = replace(POOLED_FOREST, name="pooled_weekly_forest", inputs=WEEKLY_INPUTS)
 MIN_ARIMA_MONTHS = 36
 
 # How many months ahead of its latest input each model predicts.
@@ -40,9 +42,13 @@ def pooled_forecast(
     """
     months = series.select(*DISTRICT, "year_month", "cases")
     features = materialize(with_month_split(monthly_inputs(months, DISTRICT), study))
-    model = forest.fit(features, [*DISTRICT, "year_month"])
-    forecasts = predict_cases(model, features.filter(is_test()))
-    return forecasts.limit(0) if model is None else forecasts
+    return forecast_test_rows(forest.fit(features, [*DISTRICT, "year_month"]), features)
+
+
+def pooled_weekly_forecast(features: DataFrame, forest: Forest = POOLED_WEEKLY_FOREST) -> DataFrame:
+    """The test weeks' inputs and predictions, from one forest trained on all districts."""
+    features = materialize(features)
+    return forecast_test_rows(forest.fit(features, [*DISTRICT, "year", "week"]), features)
 
 
 def arima_forecast(series: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from epitide.models import SEED
 from epitide.models.training import fit_pipeline
-from epitide.operators.features import is_train
+from epitide.operators.features import is_test, is_train
 
 
 @dataclass(frozen=True)
@@ -62,3 +62,9 @@ def predict_cases(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     if model is None:
         return rows.withColumn("predicted", F.lit(None).cast("double"))
     return model.transform(rows).select(*rows.columns, F.expm1("prediction").alias("predicted"))
+
+
+def forecast_test_rows(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
+    """Predict each ``test`` row from its actual lags. Without a model there are no rows."""
+    forecasts = predict_cases(model, rows.filter(is_test()))
+    return forecasts.limit(0) if model is None else forecasts

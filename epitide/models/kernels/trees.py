@@ -23,7 +23,7 @@ def grow(
     ranks = np.argsort(ascending, axis=1).astype(np.int32)
     ranked_inputs = np.take_along_axis(inputs.T, ascending, axis=1).ravel()
     ranked_target = target[ascending].ravel()
-    drawn_ranks, drawn_target = ranks[:, draws.ravel()], target[draws.ravel()]
+    drawn_ranks, drawn_target = ranks.take(draws.ravel(), axis=1), target[draws.ravel()]
     slots = np.arange(draws.size)
     node = np.repeat(np.arange(trees, dtype=np.int32)[:, None], rows, axis=1)
     removed = np.zeros(width)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +17,6 @@ IMPORTANCE_DIGITS = 4
 WEEK = ("year", "week")
 
 
-def forecast_weeks(model: PipelineModel | None, features: DataFrame) -> DataFrame:
-    """Predict each ``test`` week from its actual lags. Without a model there are no rows."""
-    forecasts = predict_cases(model, features.filter(is_test()))
-    return forecasts.limit(0) if model is None else forecasts
-
-
 def score_with_baselines(forecasts: DataFrame) -> DataFrame:
     """Score the forest (``out_of_time``) beside repeating last week and repeating last year.
 

@@ -13,7 +13,7 @@ from epitide.functions.numeric import trend_ratio
 from epitide.operators.counts import REGION, case_counts
 from epitide.operators.relational import join_null_safe
 from epitide.operators.series import along, yearly_series
-from epitide.runtime import materialize, shuffle_width, spread
+from epitide.runtime import materialize, shuffle_width
 from epitide.sources.schemas import FACT
 from epitide.study import DEFAULT_STUDY, Study
 
@@ -73,11 +73,13 @@ def filter_cube(fact: DataFrame, filters: Sequence[str] = CUBE_FILTERS) -> DataF
     subset = F.col("subset")
     chosen = {name: F.getbit(subset, F.lit(bit)) == 1 for bit, name in enumerate(filters)}
     names = F.concat_ws(",", *(F.when(is_chosen, name) for name, is_chosen in chosen.items()))
-    shard = F.pmod(F.xxhash64("geo_code"), F.lit(4 * shuffle_width(fact.sparkSession)))
+    shards = shuffle_width(fact.sparkSession)
     number = F.dense_rank().over(Window.partitionBy("shard").orderBy("geo_code"))
     merged = [*_sums(), F.bit_or("bits").alias("bits")]
     return (
-        spread(case_counts(fact, "geo_code", *filters).withColumn("shard", shard), "shard")
+        case_counts(fact, "geo_code", *filters)
+        .withColumn("shard", F.pmod(F.hash("geo_code"), F.lit(shards)))
+        .repartitionById(shards, "shard")
         .withColumn("number", number)
         .withColumn("bits", F.expr("if(geo_code IS NULL, 0, shiftleft(1L, number % 64))"))
         .groupBy("shard", F.expr("number DIV 64").alias("word"), *filters)

@@ -15,7 +15,7 @@ from epitide.operators import baselines, features
 from epitide.operators.counts import DISTRICT, NATION, REGION, monthly_counts
 from epitide.operators.scoring import score_forecasts, with_scores
 from epitide.operators.series import fill_months
-from epitide.plans.features import district_monthly_series
+from epitide.plans.features import district_monthly_series, district_weekly_features
 from epitide.plans.folders import cases, outputs, panel, regional_weeks, table
 from epitide.runtime import materialize, run_together
 from epitide.study import DEFAULT_STUDY, Study
@@ -173,6 +173,15 @@ def district_pooled_forecast(
     return forecasts.select(*DISTRICT, "year_month", "actual", persistence, "predicted")
 
 
+def district_weekly_forecast(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Predict each district's weeks one step ahead by one forest trained on all districts."""
+    forecasts = districts.pooled_weekly_forecast(district_weekly_features(spark, data_dir, study))
+    persistence = F.col("lag1").alias("persistence")
+    return forecasts.select(*DISTRICT, "year", "week", "actual", persistence, "predicted")
+
+
 def district_seasonal_arima(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:

@@ -5,10 +5,13 @@ Run a plan again with the same ``output_dir`` to take in only the files that are
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from epitide.jobs import weekly_forecast
 from epitide.operators.counts import roll_up
+from epitide.operators.delays import nowcast
 from epitide.plans.folders import cases, outputs, stream, table
 from epitide.sources.batches import KeyedTable
 from epitide.sources.outputs import OutputFolder
@@ -20,6 +23,12 @@ def _reports(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
     return ingest.clean_reports(stream(spark, data_dir, "weekly_feed"), study.next_season())
 
 
+def _reports_so_far(spark: SparkSession, data_dir: str, study: Study, *columns: str) -> DataFrame:
+    """Some columns of all valid reports, read as a batch, with each report once."""
+    reports = ingest.clean_reports(table(spark, data_dir, "weekly_feed"), study.next_season())
+    return reports.select("report_id", *columns).distinct().drop("report_id")
+
+
 def _corrected_reports(data_dir: str, out: OutputFolder, study: Study) -> KeyedTable:
     feed, changes = (stream(out.spark, data_dir, n) for n in ("weekly_feed", "feed_corrections"))
     return corrections.follow_corrections(feed, changes, out, study.next_season())
@@ -102,6 +111,15 @@ def weekly_forecast_update(
     archive = out.write_table_once("archive_weeks", weeks)
     if out.read_json(weekly_forecast.MODEL) is None:
         weekly_forecast.publish_weekly_model(archive, out, study)
-    reports = ingest.clean_reports(table(spark, data_dir, "weekly_feed"), season)
-    once_each = reports.select("report_id", *archive.columns).distinct().drop("report_id")
-    return weekly_forecast.publish_season_forecast(archive.union(once_each), out, season)
+    reports = _reports_so_far(spark, data_dir, study, *archive.columns)
+    return weekly_forecast.publish_season_forecast(archive.union(reports), out, season)
+
+
+def weekly_nowcast(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, as_of: date | None = None
+) -> DataFrame:
+    """Estimate the final counts of weeks still being reported, by default as of the year's end."""
+    year = study.last_year + 1
+    needed = ("region", "year", "week", "reported_at", "cases")
+    reports = _reports_so_far(spark, data_dir, study, *needed)
+    return nowcast(reports.filter(reports["year"] == year), as_of or date(year, 12, 31))

@@ -12,9 +12,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitide.functions.periods import week_start
 from epitide.operators.channel import QUARTILES, channel_zones, zone
 from epitide.operators.counts import NATION, case_counts, roll_up
+from epitide.operators.delays import reporting_delays
 from epitide.operators.risk import RANKING_COLUMNS, rank_regions
 from epitide.runtime import materialize
 from epitide.sources.batches import KeyedTable
@@ -23,9 +23,6 @@ from epitide.streaming.ingest import store_once
 from epitide.streaming.progress import catch_up
 from epitide.study import DEFAULT_STUDY, Study
 
-# A week's bulletin closes this many days after the week began.
-BULLETIN_DAYS = 28
-
 STATE_STORES = 2
 
 WEEKLY_ZONES = "weekly_zones"
@@ -84,19 +81,8 @@ def follow_weekly_zones(
     return _keep_current(zones, out, WEEKLY_ZONES, ["year", "week"])
 
 
-def reporting_delays(reports: DataFrame, bulletin_days: int = BULLETIN_DAYS) -> DataFrame:
-    """Per region and week, the reports filed before and after its bulletin closed."""
-    delay = F.datediff("reported_at", week_start(F.col("year"), F.col("week")))
-    return reports.groupBy("region", "year", "week").agg(
-        F.count_if(delay < bulletin_days).alias("on_time"),
-        F.count_if(delay >= bulletin_days).alias("late"),
-        F.max(delay).alias("max_delay_days"),
-        F.avg(delay).alias("mean_delay_days"),
-    )
-
-
 def follow_reporting_delays(reports: DataFrame, out: OutputFolder) -> KeyedTable:
-    """Keep :func:`reporting_delays` current."""
+    """Keep the punctual and the late reports of each region and week counted."""
     key = ["region", "year", "week"]
     arrivals = _once_each(reports, out, REPORTING_DELAYS, *key, "reported_at")
     return _keep_current(reporting_delays(arrivals), out, REPORTING_DELAYS, key)

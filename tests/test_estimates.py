@@ -1,6 +1,6 @@
 """Sketches, clusters, risks and attributed cases, against exact figures and planted effects."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import numpy as np
 import pandas as pd
@@ -44,6 +44,17 @@ def test_locality_sketches_stay_close_to_the_exact_counts(spark, data_dir):
         assert row.localities_so_far == pytest.approx(so_far.nunique(), rel=0.03, abs=1)
 
 
+def test_a_nowcast_is_nearer_to_the_final_counts_than_the_reports_so_far(spark, sample_dir):
+    final = by_sql("stream_weekly_alerts", sample_dir).to_pandas().set_index("week").cases
+    missed = 0
+    for month in (3, 5, 8, 10):
+        weeks = PLANS["weekly_nowcast"](spark, sample_dir, as_of=date(2025, month, 1)).toPandas()
+        assert (weeks[weeks.expected.isna()].age_days < 7).all()
+        weeks = weeks.dropna(subset="expected")
+        missed += (weeks[["reported", "expected"]].sum() - final[weeks.week.unique()].sum()).abs()
+    assert missed.expected < missed.reported / 2
+
+
 def test_districts_are_clustered_by_the_shape_of_their_year(spark, data_dir):
     series = by_sql("district_monthly_series", data_dir).to_pandas()
     months = series.pivot_table("cases", "geo_code", series.year_month % 100, "sum", fill_value=0)

@@ -28,6 +28,7 @@ ROWS_WITHOUT_CASES = {
     "regional_forest_forecast": 0,
     "regional_seasonal_arimax": 0,
     "district_pooled_forecast": 0,
+    "district_weekly_forecast": 0,
     "district_seasonal_arima": 0,
     "district_model_comparison": 0,
     "district_recursive_projection": 0,
@@ -174,6 +175,12 @@ def test_district_models_beat_their_baselines(result, exact):
     assert error_ratio(pooled, np.log1p(pooled.persistence)) < 1
 
 
+def test_the_pooled_weekly_forest_beats_persistence(result, exact):
+    weeks = result("district_weekly_forecast")
+    assert len(weeks) == (exact("district_weekly_features").split == "test").sum()
+    assert error_ratio(weeks, np.log1p(weeks.persistence)) < 1
+
+
 def test_the_district_comparison_ranks_the_other_plans_forecasts(result, exact):
     sarima = result("district_seasonal_arima").assign(model="sarima")
     pooled = result("district_pooled_forecast").assign(model="pooled_forest")
