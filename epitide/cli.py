@@ -20,9 +20,9 @@ from epitide.jobs.star_schema import publish_star_schema
 from epitide.jobs.weekly_forecast import publish_weekly_forecast
 from epitide.plans.catalog import PLANS
 from epitide.runtime import open_session
+from epitide.schemas import MissingColumnsError
 from epitide.sources import readers
 from epitide.sources.outputs import IncompleteOutputError, OutputFolder
-from epitide.sources.schemas import MissingColumnsError
 from epitide.study import DEFAULT_STUDY, Study
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitide.operators.climate import climate_panel, is_calendar_month
+from epitide.schemas import CLIMATE_PANEL
 from epitide.sources.outputs import OutputFolder, record
-from epitide.sources.schemas import CLIMATE_PANEL
 
 PANEL_TABLE = "climate_panel"
 AUDIT = "climate_audit"

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from epitide import schemas
 from epitide.operators import exports
 from epitide.runtime import broadcast_if_small, run_together
-from epitide.sources import schemas
 from epitide.sources.batches import AppendTable
 from epitide.sources.outputs import OutputFolder
 from epitide.study import DEFAULT_STUDY, Study

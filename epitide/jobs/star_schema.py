@@ -16,8 +16,8 @@ from epitide.operators.indicators import KPI_COLUMNS, national_indicators
 from epitide.operators.quality import load_audit
 from epitide.operators.summaries import SUMMARIES
 from epitide.runtime import run_together
+from epitide.schemas import PLACE, PLACE_NAMES
 from epitide.sources.outputs import OutputFolder, record
-from epitide.sources.schemas import PLACE, PLACE_NAMES
 from epitide.study import DEFAULT_STUDY, Study
 
 TIME_DIMENSION = "dim_time"

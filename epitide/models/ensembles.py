@@ -19,7 +19,7 @@ from epitide.functions.numeric import ordered_sum
 from epitide.models import SEED
 from epitide.models.folds import fit_each, holdout_folds, walk_forward_folds
 from epitide.models.kernels.trees import bag, boost
-from epitide.runtime import spread
+from epitide.runtime import shuffle_width
 
 GROVE_TREES = 50
 
@@ -50,7 +50,24 @@ def _all_inputs(models: Sequence[Ensemble]) -> list[str]:
     return list(dict.fromkeys(name for model in models for name in model.inputs))
 
 
-def _fit_groves(folds: DataFrame, models: Sequence[Ensemble]) -> DataFrame:
+def _deal_out(folds: DataFrame, keys: Sequence[str], models: Sequence[Ensemble]) -> DataFrame:
+    """One row per fold, model and grove. A fold's rows go to consecutive tasks."""
+    parts = (
+        F.struct(F.lit(model.name).alias("model"), F.lit(grove).alias("grove"))
+        for model in models
+        for grove in range(len(model.groves()))
+    )
+    tasks = shuffle_width(folds.sparkSession)
+    first_task = F.pmod(F.hash(*keys, "train_rows"), F.lit(tasks))
+    return (
+        folds.filter(F.col("train_rows") > 0)
+        .select("*", F.posexplode(F.array(*parts)).alias("turn", "part"))
+        .repartitionById(tasks, first_task + F.col("turn"))
+        .select(*folds.columns, "part.*")
+    )
+
+
+def _fit_groves(folds: DataFrame, keys: Sequence[str], models: Sequence[Ensemble]) -> DataFrame:
     """One row per fold, model and grove, with the grove's share of the model's ``output``."""
     columns = _all_inputs(models)
     settings = {model.name: (vars(model), model.groves()) for model in models}
@@ -68,27 +85,21 @@ def _fit_groves(folds: DataFrame, models: Sequence[Ensemble]) -> DataFrame:
                 output, removed = boost(inputs, target, trees, depth, rate, rng)
             yield output * trees / model["trees"], list(model["inputs"]), removed
 
-    parts = (
-        F.struct(F.lit(model.name).alias("model"), F.lit(grove).alias("grove"))
-        for model in models
-        for grove in range(len(model.groves()))
-    )
-    work = folds.filter(F.col("train_rows") > 0).select("*", F.inline(F.array(*parts)))
-    return fit_each(
-        spread(work), fit, output="array<double>", feature="array<string>", removed="array<double>"
-    )
+    results = {"output": "array<double>", "feature": "array<string>", "removed": "array<double>"}
+    return fit_each(_deal_out(folds, keys, models), fit, **results)
 
 
 def fit_holdout(rows: DataFrame, keys: Sequence[str], models: Sequence[Ensemble]) -> DataFrame:
     """Fit each model once per series, to the rows whose ``split`` is ``train``."""
-    return _fit_groves(holdout_folds(rows, keys, _all_inputs(models)), models)
+    return _fit_groves(holdout_folds(rows, keys, _all_inputs(models)), keys, models)
 
 
 def fit_walk_forward(
     rows: DataFrame, keys: Sequence[str], models: Sequence[Ensemble], first_year: int
 ) -> DataFrame:
     """Fit each model anew before every month of each series from ``first_year`` on."""
-    return _fit_groves(walk_forward_folds(rows, keys, _all_inputs(models), first_year), models)
+    folds = walk_forward_folds(rows, keys, _all_inputs(models), first_year)
+    return _fit_groves(folds, keys, models)
 
 
 def predictions(fits: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from epitide.functions.periods import year_of
 from epitide.operators.features import MIN_TRAIN_ROWS, is_test, is_train
 from epitide.operators.series import along
-from epitide.sources.schemas import ddl
+from epitide.schemas import ddl
 
 
 def _month(inputs: Sequence[str]) -> Column:

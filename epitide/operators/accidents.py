@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from epitide.functions.parsing import parse_count, parse_date, tidy
 from epitide.operators.counts import total
-from epitide.sources.schemas import ACCIDENT, require_columns
+from epitide.schemas import ACCIDENT, require_columns
 
 REPORT_YEAR = 2022
 

@@ -12,7 +12,7 @@ from epitide.functions import labels
 from epitide.functions.parsing import parse_int, tidy
 from epitide.functions.periods import LAST_WEEK, period_key
 from epitide.operators.relational import compute_once
-from epitide.sources.schemas import FACT, PLACE_NAMES, REQUIRED_FIELDS, require_columns
+from epitide.schemas import FACT, PLACE_NAMES, REQUIRED_FIELDS, require_columns
 from epitide.study import DEFAULT_STUDY, Study
 
 DISCARD_REASONS = ("year_unreadable", "year_out_of_range", "week_unreadable", "week_out_of_range")

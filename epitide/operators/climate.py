@@ -9,7 +9,7 @@ from epitide.functions.numeric import drop_noise, ordered_sum
 from epitide.functions.parsing import finite
 from epitide.functions.periods import MONTHS_PER_YEAR, month_of
 from epitide.operators.counts import REGION, monthly_counts
-from epitide.sources.schemas import CLIMATE, CLIMATE_MEASURES, require_columns
+from epitide.schemas import CLIMATE, CLIMATE_MEASURES, require_columns
 
 
 def is_calendar_month() -> Column:

@@ -15,7 +15,7 @@ from epitide.operators.climate import anomalies
 from epitide.operators.counts import DISTRICT, REGION, cases_where
 from epitide.operators.dimensions import conformed_geography
 from epitide.operators.series import monthly_series
-from epitide.sources.schemas import CLIMATE_MEASURES
+from epitide.schemas import CLIMATE_MEASURES
 from epitide.study import DEFAULT_STUDY, Study
 
 MIN_PAIRS = 3

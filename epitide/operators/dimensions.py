@@ -13,7 +13,7 @@ from epitide.functions.parsing import is_legible
 from epitide.functions.periods import period_key
 from epitide.operators.counts import DISTRICT, case_counts, located
 from epitide.operators.relational import nulls_last
-from epitide.sources.schemas import PLACE, PLACE_NAMES
+from epitide.schemas import PLACE, PLACE_NAMES
 
 TIME_COLUMNS = {"period_key": "string", "year": "int", "week": "int"}
 GEOGRAPHY_COLUMNS = dict.fromkeys(PLACE, "string")

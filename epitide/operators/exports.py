@@ -13,7 +13,7 @@ from epitide.functions.parsing import BYTE_ORDER_MARK, split_fields
 from epitide.operators.cleaning import build_fact, discard_reason, has_valid_period, parse_periods
 from epitide.operators.relational import compute_once
 from epitide.runtime import BROADCAST_ROW_LIMIT, fits_broadcast, materialize
-from epitide.sources.schemas import EXPORT_LINE, REQUIRED_FIELDS, require_columns
+from epitide.schemas import EXPORT_LINE, REQUIRED_FIELDS, require_columns
 from epitide.study import DEFAULT_STUDY, Study
 
 HEADER_LINE = 1

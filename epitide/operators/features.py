@@ -21,7 +21,7 @@ from epitide.operators.climate import blended_climate
 from epitide.operators.counts import NATION, REGION, monthly_counts
 from epitide.operators.leaders import region_weights
 from epitide.operators.series import along, monthly_series, with_lags
-from epitide.sources.schemas import CLIMATE_MEASURES
+from epitide.schemas import CLIMATE_MEASURES
 from epitide.study import DEFAULT_STUDY, Study
 
 WEEKLY_LAGS = (1, 2, 4, 52)

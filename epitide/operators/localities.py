@@ -9,7 +9,7 @@ from epitide.functions.parsing import is_code
 from epitide.operators.cleaning import build_fact
 from epitide.operators.counts import REGION
 from epitide.operators.series import along
-from epitide.sources.schemas import require_columns
+from epitide.schemas import require_columns
 from epitide.study import DEFAULT_STUDY, Study
 
 LOCALITY_CODE_DIGITS = 10

@@ -14,7 +14,7 @@ from epitide.operators.counts import REGION, case_counts
 from epitide.operators.relational import join_null_safe
 from epitide.operators.series import along, yearly_series
 from epitide.runtime import materialize, shuffle_width
-from epitide.sources.schemas import FACT
+from epitide.schemas import FACT
 from epitide.study import DEFAULT_STUDY, Study
 
 CUBE_FILTERS = ("year", "region", "severity", "sex", "age_band")

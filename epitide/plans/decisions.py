@@ -12,7 +12,7 @@ from epitide.operators.counts import DISTRICT, NATION, REGION, condense
 from epitide.operators.series import monthly_series
 from epitide.plans.folders import cases, outputs
 from epitide.runtime import materialize
-from epitide.sources.schemas import PLACE
+from epitide.schemas import PLACE
 from epitide.study import DEFAULT_STUDY, Study
 
 SEASON_PATTERNS = 3

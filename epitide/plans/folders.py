@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epitide import schemas
 from epitide.operators.cleaning import build_fact
 from epitide.operators.climate import climate_panel
 from epitide.operators.counts import condense
 from epitide.runtime import scratch_folder
-from epitide.sources import schemas
 from epitide.sources.outputs import OutputFolder
 from epitide.sources.readers import read_declared, read_notifications, read_stream, table_path
 from epitide.study import Study

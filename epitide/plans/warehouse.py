@@ -12,9 +12,9 @@ from epitide.operators import dimensions, exports, quality
 from epitide.operators.counts import condense
 from epitide.plans.folders import cases, outputs, table
 from epitide.runtime import run_together
+from epitide.schemas import PLACE
 from epitide.sources.outputs import FACT_TABLE
 from epitide.sources.readers import table_path
-from epitide.sources.schemas import PLACE
 from epitide.study import DEFAULT_STUDY, Study
 
 

@@ -62,7 +62,7 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by ``keys``, or evenly without any, at the session's full width.
+    """Shuffle by ``keys`` at the session's full width.
 
     Adaptive execution sizes a stage by the bytes that go in. That starves a stage whose small
     rows fan out or each cost a model fit, so such stages fix their width here.

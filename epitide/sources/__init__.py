@@ -1 +1 @@
-"""Schemas, readers and sinks. Paths may point at any file system that Spark can reach."""
+"""Readers and sinks. Paths may point at any file system that Spark can reach."""

@@ -15,8 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitide import schemas
 from epitide.operators.relational import latest_rows, matching_rows, overlay
-from epitide.sources import files, schemas
+from epitide.sources import files
 from epitide.sources.readers import read_stream
 
 LATEST = sys.maxsize

@@ -9,7 +9,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from epitide.sources import files, schemas
+from epitide import schemas
+from epitide.sources import files
 
 FACT_TABLE = "fact"
 DOCUMENT_ROW_LIMIT = 100_000

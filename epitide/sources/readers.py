@@ -7,8 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from epitide import schemas
 from epitide.functions.parsing import BYTE_ORDER_MARK
-from epitide.sources import files, schemas
+from epitide.sources import files
 
 _CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2", ".txt")
 

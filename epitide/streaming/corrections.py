@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epitide import schemas
 from epitide.operators.cleaning import discard_reason, parse_periods, standardize
 from epitide.operators.counts import case_counts
 from epitide.operators.relational import latest_rows
 from epitide.runtime import materialize
-from epitide.sources import schemas
 from epitide.sources.batches import KeyedTable
 from epitide.sources.outputs import OutputFolder
 from epitide.streaming.progress import catch_up

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from epitide.operators.counts import DISTRICT, located
 from epitide.operators.dimensions import conformed_geography, has_intact_names
 from epitide.operators.relational import latest_rows
+from epitide.schemas import PLACE, PLACE_NAMES
 from epitide.sources.batches import KeyedTable
 from epitide.sources.outputs import OutputFolder
-from epitide.sources.schemas import PLACE, PLACE_NAMES
 from epitide.streaming.progress import catch_up
 
 # The report that a row's names come from. The archive's rows have none, which ranks lowest.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from random import Random
 
-from epitide.sources.schemas import REQUIRED_FIELDS
+from epitide.schemas import REQUIRED_FIELDS
 
 REGIONS = ["NORTE", " norte ", "Sur", "Cañón", "CA\ufffdON", "", " ", None, "\tSUR", 'A,"B";', "#1"]
 NAMES = ["ALTA", "alta ", "BAJA", "Peña", "PE\ufffdA", "", None]

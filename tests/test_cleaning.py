@@ -3,7 +3,7 @@
 import pytest
 
 from epitide.operators.cleaning import build_fact, rejected_rows
-from epitide.sources.schemas import FACT, MissingColumnsError
+from epitide.schemas import FACT, MissingColumnsError
 from epitide.study import Study
 from tests.support import fact_of, frame, notification, rows_of
 

@@ -11,7 +11,7 @@ from epitide.models import clinical
 from epitide.models.clustering import cluster_points
 from epitide.operators.climate_signal import outbreak_attribution
 from epitide.plans.catalog import PLANS
-from epitide.sources.schemas import CLIMATE
+from epitide.schemas import CLIMATE
 from tests.support import assert_same_table, by_sql, frame, rows_of, run_plans
 
 MEASURES = list(clinical.MEASURES)

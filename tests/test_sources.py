@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from epitide import schemas
 from epitide.runtime import scratch_folder
-from epitide.sources import readers, schemas
+from epitide.sources import readers
 from epitide.sources.batches import AppendTable, KeyedTable
 from epitide.sources.outputs import DOCUMENT_ROW_LIMIT, IncompleteOutputError, records
 from tests.support import PLAIN_CASE, assert_same_table, fact_of, notification, rows_of
