@@ -1 +1,4 @@
-"""DataFrame-to-DataFrame operators. They read no paths and publish nothing."""
+"""DataFrame-to-DataFrame operators. They read no paths and publish nothing.
+
+Most only build a plan. The few that use an intermediate result twice checkpoint it when called.
+"""

@@ -12,15 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from epitide.functions.periods import MONTHS_PER_YEAR, month_key_at, month_ordinal
-from epitide.operators.counts import (
-    NATION,
-    case_counts,
-    case_month,
-    located,
-    monthly_counts,
-    weekly_counts,
-)
-from epitide.runtime import spread
+from epitide.operators.counts import NATION, case_counts, case_month, located, monthly_counts
+from epitide.runtime import materialize, spread
 from epitide.study import DEFAULT_STUDY, Study
 
 
@@ -108,8 +101,9 @@ def weekly_series(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
     No rule tells which years have a week 53, so the calendar is the set of weeks with a case
     anywhere. It has at most 53 rows a year and is broadcast.
     """
+    counts = materialize(case_counts(fact, *keys, "year", "week"))
     calendar = F.broadcast(
-        fact.select("year", "week")
+        counts.select("year", "week")
         .distinct()
         .withColumns(
             {
@@ -118,8 +112,8 @@ def weekly_series(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
             }
         )
     )
-    counts = weekly_counts(fact, keys).join(calendar, ["year", "week"])
-    filled = fill_gaps(counts, keys, "ordinal", F.col("last_ordinal"))
+    numbered = located(counts, keys).join(calendar, ["year", "week"])
+    filled = fill_gaps(numbered, keys, "ordinal", F.col("last_ordinal"))
     return filled.join(calendar, "ordinal").select(*keys, "year", "week", *_measures(counts))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epitide.jobs.monthly_study import publish_features
 from epitide.operators import features, series
-from epitide.operators.counts import DISTRICT, NATION, condense, weekly_counts
+from epitide.operators.counts import DISTRICT, NATION, weekly_counts
 from epitide.plans.folders import cases, outputs, panel, regional_weeks
 from epitide.study import DEFAULT_STUDY, Study
 
@@ -20,7 +20,7 @@ def district_weekly_features(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Build the weekly model input of every district, with empty weeks filled in as zeros."""
-    fact = condense(cases(spark, data_dir, study), *DISTRICT, "year", "week")
+    fact = cases(spark, data_dir, study).drop("is_severe")
     return features.weekly_inputs(series.weekly_series(fact, DISTRICT), DISTRICT, study)
 
 
