@@ -1,4 +1,5 @@
 """DataFrame-to-DataFrame operators. They read no paths and publish nothing.
 
-Most only build a plan. The few that use an intermediate result twice checkpoint it when called.
+Most only build a plan. A few start a job when called, to checkpoint an intermediate result or to
+count a table before they broadcast it.
 """

@@ -12,8 +12,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from epitide.functions.periods import MONTHS_PER_YEAR, month_key_at, month_ordinal
-from epitide.operators.counts import NATION, case_counts, case_month, located, monthly_counts
-from epitide.runtime import materialize, spread
+from epitide.operators.counts import (
+    NATION,
+    case_counts,
+    case_month,
+    condense,
+    located,
+    monthly_counts,
+)
+from epitide.runtime import spread
 from epitide.study import DEFAULT_STUDY, Study
 
 
@@ -96,12 +103,13 @@ def fill_months(
 
 
 def weekly_series(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Gap-free weekly counts from each series' first case.
+    """Gap-free weekly ``cases`` from each series' first case. The counts are checkpointed.
 
     No rule tells which years have a week 53, so the calendar is the set of weeks with a case
     anywhere. It has at most 53 rows a year and is broadcast.
     """
-    counts = materialize(case_counts(fact, *keys, "year", "week"))
+    # Cases that belong to no series stay in for now, because their weeks are in the calendar.
+    counts = condense(fact, *keys, "year", "week")
     calendar = F.broadcast(
         counts.select("year", "week")
         .distinct()
