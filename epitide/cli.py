@@ -19,18 +19,20 @@ from epitide.jobs.monthly_study import publish_monthly_study
 from epitide.jobs.star_schema import publish_star_schema
 from epitide.jobs.weekly_forecast import publish_weekly_forecast
 from epitide.plans.catalog import PLANS
+from epitide.plans.folders import OtherStudyError
 from epitide.runtime import open_session
 from epitide.schemas import MissingColumnsError
 from epitide.sources import readers
 from epitide.sources.outputs import IncompleteOutputError, OutputFolder
 from epitide.study import DEFAULT_STUDY, Study
 
+_USER_ERRORS = (AnalysisException, IncompleteOutputError, MissingColumnsError, OtherStudyError)
+
 
 def etl(args: Namespace, out: OutputFolder, study: Study) -> None:
     """Publish raw notifications as a star schema with summaries and indicators."""
-    raw = readers.read_notifications(
-        out.spark, args.input, args.format, args.separator, args.encoding
-    )
+    csv_options = {"sep": args.separator, "encoding": args.encoding, "multiLine": args.multi_line}
+    raw = readers.read_notifications(out.spark, args.input, args.format, **csv_options)
     publish_star_schema(raw, out, study)
 
 
@@ -103,6 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     load = add(etl, "the raw notifications")
     load.add_argument("--separator", default=";", help="of a CSV input")
     load.add_argument("--encoding", default="UTF-8", help="of a CSV input")
+    load.add_argument("--multi-line", action="store_true", help="quoted CSV fields span lines")
     for command in (load, add(load_climate, "the climate readings")):
         command.add_argument("--format", help="csv, parquet or table; by default told by the path")
     add(load_exports, "the folder of delivered files")
@@ -132,7 +135,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("epitide").setLevel(logging.INFO)
     try:
         args.job(args, OutputFolder(open_session(dict(args.conf)), args.folder), study)
-    except (AnalysisException, IncompleteOutputError, MissingColumnsError) as error:
+    except _USER_ERRORS as error:
         print(f"epitide: {error}", file=sys.stderr)
         return 1
     return 0

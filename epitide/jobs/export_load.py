@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from epitide import schemas
 from epitide.operators import exports
-from epitide.runtime import broadcast_if_small, run_together
+from epitide.runtime import broadcast_if_small, materialize, run_together
 from epitide.sources.batches import AppendTable
 from epitide.sources.outputs import OutputFolder
 from epitide.study import DEFAULT_STUDY, Study
@@ -55,7 +55,9 @@ class ExportLoad:
         load_id = listed.last_batch_id() + 1
         if load_id > 0:
             seen = broadcast_if_small(self.files().select("file_id"))
-            lines = lines.join(seen, "file_id", "left_anti")
+            lines = materialize(lines.join(seen, "file_id", "left_anti"))
+            if lines.isEmpty():
+                return
         laid_out = exports.attach_layouts(lines)
         run_together(
             self.out.spark,

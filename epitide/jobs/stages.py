@@ -25,22 +25,17 @@ ETL, FORECAST = "etl", "forecast"
 _log = logging.getLogger(__name__)
 
 
-def _receipt(stage: str) -> str:
-    return f"{stage}_stage"
-
-
 def _run_stage(
-    out: OutputFolder, stage: str, basis: str, work: Callable[[], object], redo: bool = False
+    receipts: OutputFolder, stage: str, basis: str, work: Callable[[], object], redo: bool = False
 ) -> str:
     """Do a stage's work unless it was finished on the same ``basis``; return the id of that run."""
-    receipt = out.read_json(_receipt(stage)) or {}
-    if receipt.get("finished") and receipt["basis"] == basis and not redo:
+    receipt = receipts.read_json(f"_{stage}_finished")
+    if receipt and receipt["basis"] == basis and not redo:
         _log.info("Stage %s is already finished", stage)
-        return receipt["run"]
-    receipt = {"basis": basis, "run": uuid.uuid4().hex}
-    out.write_json(_receipt(stage), {**receipt, "finished": False})
-    work()
-    out.write_json(_receipt(stage), {**receipt, "finished": True})
+    else:
+        work()
+        receipt = {"basis": basis, "run": uuid.uuid4().hex}
+        receipts.write_json(f"_{stage}_finished", receipt)
     return receipt["run"]
 
 
@@ -53,8 +48,8 @@ def run_stages(
 ) -> None:
     """Run the stages that are not finished yet.
 
-    The load is repeated for another source or study, or if its fact table is damaged. The
-    forecast is repeated after every new load.
+    The load is repeated for another source or study, or if its fact table was damaged or
+    replaced. The forecast is repeated after every new load.
 
     Args:
         source: Where the raw notifications are.
@@ -67,8 +62,10 @@ def run_stages(
     def forecast() -> None:
         weekly_forecast.publish_weekly_forecast(out, study)
 
-    damaged = not files.is_complete(out.spark, out.location(FACT_TABLE))
-    loaded = _run_stage(out, ETL, f"{source} {study}", load, redo or damaged)
+    # The load's receipt lies inside the fact table, so it goes when any job replaces the table.
+    fact = OutputFolder(out.spark, out.location(FACT_TABLE))
+    damaged = not files.is_complete(out.spark, fact.path)
+    loaded = _run_stage(fact, ETL, f"{source} {study}", load, redo or damaged)
     if stop_after != ETL:
         _run_stage(out, FORECAST, loaded, forecast)
 

@@ -56,7 +56,9 @@ def compare_models(features: DataFrame, tree_forecasts: DataFrame) -> DataFrame:
     """One row of scores for each of the eight forecasters, or the ``error`` that prevented them.
 
     The baselines and trees see each test month's actual lags. The ARIMA models forecast the whole
-    test year from its start, which is the harder task.
+    test year from its start, which is the harder task. All models get the same rows, and ARIMA
+    takes them as consecutive months. Months dropped for missing climate therefore shift its
+    season, which spoils its scores if they lie in the last two years.
 
     Args:
         features: The national monthly inputs with their ``split``.

@@ -44,6 +44,11 @@ def save_model(out: OutputFolder, name: str, model: PipelineModel | None) -> Non
     out.write_json(name, {"trained": model is not None})
 
 
+def has_model(out: OutputFolder, name: str) -> bool:
+    """Whether a trained model has been published under ``name``."""
+    return out.read_json(name) == {"trained": True}
+
+
 def load_model(out: OutputFolder, name: str) -> PipelineModel | None:
     """The model that :func:`save_model` last published under ``name``."""
     state = out.read_json(name)

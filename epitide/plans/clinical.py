@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epitide.jobs.clinical import RISK_MODEL, publish_profiles, publish_risk_model
 from epitide.models.clinical import MEASURES, fit_risk_model
-from epitide.models.training import load_model, save_model
+from epitide.models.training import has_model, load_model, save_model
 from epitide.plans.folders import outputs, stream, table
 from epitide.streaming.triage import follow_visits
 from epitide.study import DEFAULT_STUDY, Study
@@ -25,7 +25,7 @@ def stream_triage(
 ) -> DataFrame:
     """Give arriving visits a priority by the saved risk model, trained first if there is none."""
     out = outputs(spark, output_dir)
-    if out.read_json(RISK_MODEL) is None:
+    if not has_model(out, RISK_MODEL):
         save_model(out, RISK_MODEL, fit_risk_model(table(spark, data_dir, "clinic_visits"), study))
     visits = stream(spark, data_dir, "clinic_visits")
     return follow_visits(visits, load_model(out, RISK_MODEL), out, study)

@@ -9,8 +9,8 @@ from epitide.operators.cleaning import build_fact
 from epitide.operators.climate import climate_panel
 from epitide.operators.counts import condense
 from epitide.runtime import scratch_folder
+from epitide.sources import readers
 from epitide.sources.outputs import OutputFolder
-from epitide.sources.readers import read_declared, read_notifications, read_stream, table_path
 from epitide.study import Study
 
 INPUT_TABLES = {
@@ -24,17 +24,23 @@ INPUT_TABLES = {
 }
 
 
+class OtherStudyError(ValueError):
+    """An output folder holds running totals that were started under another study."""
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, checked against its declared columns."""
-    path = table_path(spark, data_dir, name)
+    path = readers.table_path(spark, data_dir, name)
     if name == "notifications":
-        return read_notifications(spark, path)
-    return read_declared(spark, path, INPUT_TABLES[name])
+        return readers.read_notifications(spark, path)
+    return readers.read_declared(spark, path, INPUT_TABLES[name])
 
 
 def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The files of an input table as they arrive."""
-    return read_stream(spark, f"{data_dir}/{name}.parquet", INPUT_TABLES[name])
+    path = f"{data_dir}/{name}.parquet"
+    readers.require_stream_columns(spark, path, INPUT_TABLES[name])
+    return readers.read_stream(spark, path, INPUT_TABLES[name])
 
 
 def cases(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
@@ -55,3 +61,14 @@ def panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def outputs(spark: SparkSession, output_dir: str | None) -> OutputFolder:
     """The named output folder, or a fresh one in shared storage."""
     return OutputFolder(spark, output_dir or scratch_folder(spark, "outputs"))
+
+
+def running_outputs(spark: SparkSession, output_dir: str | None, study: Study) -> OutputFolder:
+    """An output folder in which each run builds on the last, so that all must share one study."""
+    out, wanted = outputs(spark, output_dir), {"study": repr(study)}
+    found = out.read_json("running_study")
+    if found is None:
+        out.write_json("running_study", wanted)
+    elif found != wanted:
+        raise OtherStudyError(f"{out.path} follows {found['study']}; use another folder")
+    return out

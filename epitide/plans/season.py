@@ -10,9 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from epitide.jobs import weekly_forecast
+from epitide.models.training import has_model
 from epitide.operators.counts import roll_up
 from epitide.operators.delays import nowcast
-from epitide.plans.folders import cases, outputs, stream, table
+from epitide.plans.folders import cases, running_outputs, stream, table
 from epitide.sources.batches import KeyedTable
 from epitide.sources.outputs import OutputFolder
 from epitide.streaming import alerts, bulletin, corrections, geography, ingest
@@ -38,7 +39,7 @@ def stream_case_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Clean arriving reports, store each exactly once, and quarantine the invalid ones."""
-    feed, out = stream(spark, data_dir, "weekly_feed"), outputs(spark, output_dir)
+    feed, out = stream(spark, data_dir, "weekly_feed"), running_outputs(spark, output_dir, study)
     reports, _ = ingest.ingest_reports(feed, out, study.next_season())
     return reports.read().drop("reported_at")
 
@@ -47,7 +48,7 @@ def stream_weekly_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Keep each national week of the new season counted and placed in its alert zone."""
-    reports, out = _reports(spark, data_dir, study), outputs(spark, output_dir)
+    reports, out = _reports(spark, data_dir, study), running_outputs(spark, output_dir, study)
     return bulletin.follow_weekly_zones(reports, cases(spark, data_dir, study), out, study).read()
 
 
@@ -55,7 +56,7 @@ def stream_district_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Keep one alert per district and week whose reports have passed its epidemic threshold."""
-    reports, out = _reports(spark, data_dir, study), outputs(spark, output_dir)
+    reports, out = _reports(spark, data_dir, study), running_outputs(spark, output_dir, study)
     return alerts.follow_district_alerts(reports, cases(spark, data_dir, study), out, study).read()
 
 
@@ -63,7 +64,7 @@ def stream_late_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Track per region and week how many reports made the bulletin and how many came after it."""
-    reports, out = _reports(spark, data_dir, study), outputs(spark, output_dir)
+    reports, out = _reports(spark, data_dir, study), running_outputs(spark, output_dir, study)
     return bulletin.follow_reporting_delays(reports, out).read()
 
 
@@ -71,7 +72,7 @@ def stream_risk_ranking(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Keep the regional risk ranking current through the new season."""
-    reports, out = _reports(spark, data_dir, study), outputs(spark, output_dir)
+    reports, out = _reports(spark, data_dir, study), running_outputs(spark, output_dir, study)
     return bulletin.follow_risk_ranking(reports, cases(spark, data_dir, study), out, study).read()
 
 
@@ -79,7 +80,7 @@ def feed_corrections_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Keep each report in its latest version, as amendments and withdrawals come in."""
-    reports = _corrected_reports(data_dir, outputs(spark, output_dir), study)
+    reports = _corrected_reports(data_dir, running_outputs(spark, output_dir, study), study)
     return reports.read().drop("corrected_at")
 
 
@@ -87,7 +88,7 @@ def summary_incremental_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Keep the cases per district and week current without reading the archive again."""
-    out = outputs(spark, output_dir)
+    out = running_outputs(spark, output_dir, study)
     summary = corrections.district_week_summary(out, cases(spark, data_dir, study))
     corrections.refresh_summary(summary, _corrected_reports(data_dir, out, study))
     return summary.read()
@@ -97,7 +98,7 @@ def dim_geography_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Add new districts to the stored geography, and rename those whose reports say so."""
-    reports, out = _reports(spark, data_dir, study), outputs(spark, output_dir)
+    reports, out = _reports(spark, data_dir, study), running_outputs(spark, output_dir, study)
     places = geography.follow_geography(reports, cases(spark, data_dir, study), out)
     return places.read().drop("reported_at")
 
@@ -106,10 +107,10 @@ def weekly_forecast_update(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Predict each week of the new season with the saved forest, trained first if there is none."""
-    out, season = outputs(spark, output_dir), study.next_season()
+    out, season = running_outputs(spark, output_dir, study), study.next_season()
     weeks = roll_up(cases(spark, data_dir, study), "year", "week")
     archive = out.write_table_once("archive_weeks", weeks)
-    if out.read_json(weekly_forecast.MODEL) is None:
+    if not has_model(out, weekly_forecast.MODEL):
         weekly_forecast.publish_weekly_model(archive, out, study)
     reports = _reports_so_far(spark, data_dir, study, *archive.columns)
     return weekly_forecast.publish_season_forecast(archive.union(reports), out, season)

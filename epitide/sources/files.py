@@ -17,6 +17,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def url_path(spark: SparkSession, path: str) -> str:
+    """The absolute path as it appears in a file's URL, without scheme or host."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toUri().getRawPath()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, located = _locate(spark, path)

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epitide import schemas
 from epitide.functions.parsing import BYTE_ORDER_MARK
+from epitide.runtime import broadcast_if_small, materialize
 from epitide.sources import files
 
 _CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2", ".txt")
+_HEADED_CSV = {"header": True, "escape": '"', "enforceSchema": False}
 
 # A backlog is taken in pieces of this size, so that a stop loses the work of one piece at most.
 MICRO_BATCH_BYTES = 32 * 1024**3
@@ -28,8 +31,7 @@ def read_declared(
     path: str,
     columns: Mapping[str, str],
     file_format: str | None = None,
-    separator: str = ",",
-    encoding: str = "UTF-8",
+    **csv_options: str | bool,
 ) -> DataFrame:
     """Read an input by column name and give it the declared types. Further columns are kept.
 
@@ -38,14 +40,12 @@ def read_declared(
             type becomes null.
         file_format: ``csv``, ``table`` for a catalog table, or another Spark format. By default
             a path that ends like a CSV file is read as headed CSV and any other as Parquet.
-        separator: The field separator of a CSV input.
-        encoding: The character set of a CSV input.
+        csv_options: Options of Spark's CSV reader, such as ``sep`` and ``encoding``. Quoted
+            fields with line breaks need ``multiLine``, with which each file goes to one task.
     """
     file_format = file_format or ("csv" if path.lower().endswith(_CSV_SUFFIXES) else "parquet")
     if file_format == "csv":
-        raw = spark.read.csv(
-            path, header=True, sep=separator, encoding=encoding, escape='"', enforceSchema=False
-        )
+        raw = spark.read.options(**{**_HEADED_CSV, **csv_options}).csv(path)
     elif file_format == "table":
         raw = spark.read.table(path)
     else:
@@ -58,14 +58,11 @@ def read_declared(
 
 
 def read_notifications(
-    spark: SparkSession,
-    path: str,
-    file_format: str | None = None,
-    separator: str = ";",
-    encoding: str = "UTF-8",
+    spark: SparkSession, path: str, file_format: str | None = None, **csv_options: str | bool
 ) -> DataFrame:
-    """Raw notifications, all columns text, from a table or from headed CSV."""
-    return read_declared(spark, path, schemas.NOTIFICATION, file_format, separator, encoding)
+    """Raw notifications, all columns text, from a table or from headed, ``;``-separated CSV."""
+    options = {"sep": ";", **csv_options}
+    return read_declared(spark, path, schemas.NOTIFICATION, file_format, **options)
 
 
 def read_climate(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
@@ -76,31 +73,54 @@ def read_climate(spark: SparkSession, path: str, file_format: str | None = None)
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of UTF-8 text files as ``file_id``, ``line_no`` and ``line_text``.
 
-    ``file_id`` is ``xxhash64`` of the file's full path. A large file is read in several splits:
-    lines are numbered inside each split and shifted by the lines of the splits before it, so no
-    task ever holds more than a split.
+    ``file_id`` is a hash of a file's header and of its path inside the folder. It stays the same
+    if the folder moves, and changes if a rejected file comes again with a mended header.
+
+    A large file is read in several splits. Lines are counted inside each split and shifted by
+    the lines of the splits before it, so they need no shuffle and no task holds a whole file.
     """
-    lines = spark.read.text(folder).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("line_text"),
-    )
-    earlier_splits = (
-        Window.partitionBy("file_id").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    inside = F.substring_index("_metadata.file_path", f"{files.url_path(spark, folder)}/", -1)
+    lines = materialize(
+        spark.read.text(folder).select(
+            inside.alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("read_order"),
+            F.col("value").alias("line_text"),
+        )
     )
-    offsets = (
-        lines.groupBy("file_id", "split")
-        .count()
-        .select("file_id", "split", F.sum("count").over(earlier_splits).alias("lines_before"))
+    in_file = Window.partitionBy("file").orderBy("split")
+    first_line_no = F.sum("lines").over(in_file) - F.col("lines") + 1
+    splits = materialize(
+        lines.groupBy("file", "split")
+        .agg(
+            F.count("*").alias("lines"),
+            F.min("read_order").alias("start"),
+            F.min_by(F.xxhash64("line_text"), "read_order").alias("first_line"),
+        )
+        .select(
+            "file",
+            "split",
+            F.xxhash64("file", F.first("first_line").over(in_file)).alias("file_id"),
+            (first_line_no - F.col("start")).alias("shift"),
+        )
     )
-    in_split = F.row_number().over(Window.partitionBy("file_id", "split").orderBy("read_order"))
-    line_no = F.coalesce("lines_before", F.lit(0)) + in_split
-    return lines.join(offsets, ["file_id", "split"]).select(
-        "file_id", line_no.cast("int").alias("line_no"), "line_text"
+    line_no = (F.col("read_order") + F.col("shift")).cast("int")
+    return lines.join(broadcast_if_small(splits), ["file", "split"]).select(
+        "file_id", line_no.alias("line_no"), "line_text"
     )
 
 
+def require_stream_columns(spark: SparkSession, path: str, columns: Mapping[str, str]) -> None:
+    """Fail if the files so far lack a declared column, which a stream would read as all null."""
+    try:
+        arrived = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    else:
+        schemas.require_columns(arrived, columns, path)
+
+
 def read_stream(
     spark: SparkSession,
     path: str,
@@ -116,7 +136,8 @@ def read_stream(
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schemas.ddl(columns))
+    # By default Spark skips files dated a week before the newest, as a late copy may well be.
+    reader = spark.readStream.schema(schemas.ddl(columns)).option("maxFileAge", "36500d")
     if batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(path)

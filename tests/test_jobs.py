@@ -1,5 +1,6 @@
 """What the batch jobs publish, and how they behave when run again."""
 
+import shutil
 from pathlib import Path
 
 import pandas as pd
@@ -110,9 +111,13 @@ def test_a_restart_keeps_finished_stages_and_redoes_the_others(spark, small_dir,
     assert metrics["model"]["trees"] == 150 and len(metrics["importances"]) == 7
     assert metrics["out_of_time"]["r2"] > 0 and metrics["random_holdout"]["r2"] > 0
 
+    # A fact table that is damaged, or was replaced by another job, sets the load off again.
     Path(out.location("fact/_SUCCESS")).unlink()
     with pytest.raises(InterruptedError):
         stages.run_stages(source, out)
+    out.write_fact(fact_of(spark, [notification()]))
+    with pytest.raises(InterruptedError):
+        stages.run_stages(source, out)
 
 
 def test_a_rerun_replaces_the_star_schema(spark, small_dir, odd_dir, out):
@@ -146,6 +151,12 @@ def test_delivered_files_are_loaded_once_and_the_rest_quarantined(run, out, tmp_
         (4, "year_unreadable"),
     ]
 
+    mirror = shutil.copytree(inbox, tmp_path / "other inbox")
+    (mirror / "commas.csv").write_text(f"{HEADER}\n{RECORD}\n")
+    for _ in range(2):
+        run("load-exports", "--input", mirror)
+        assert (store.cases().count(), store.files().count()) == (4, 4)
+
 
 def test_too_many_headers_to_broadcast_give_the_same_audit(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(exports, "LINES_PER_BLOCK", 7)

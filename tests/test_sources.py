@@ -68,6 +68,14 @@ def test_notifications_are_read_from_csv_with_spanish_headers(spark, tmp_path, e
     assert raw.first().asDict() == case
 
 
+def test_quoted_fields_may_span_lines_on_request(spark, tmp_path):
+    case = {**PLAIN_CASE, "disease": '"FIEBRE\nGRAVE"'}
+    path = tmp_path / "cases.csv"
+    path.write_text(f"{';'.join(case)}\n{';'.join(case.values())}\n")
+    raw = readers.read_notifications(spark, str(path), multiLine=True)
+    assert rows_of(raw.select("disease", "year")) == [("FIEBRE\nGRAVE", "2024")]
+
+
 def test_climate_csv_gets_its_declared_types(spark, tmp_path):
     path = tmp_path / "climate.csv"
     path.write_text("year_month,region,temperature,humidity,precipitation\n202401,SUR,21.5,n/a,\n")

@@ -1,5 +1,6 @@
 """Streams end where a recount ends, whatever the deliveries, repeats and stops in between."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
@@ -8,9 +9,20 @@ from pyspark.errors import StreamingQueryException
 
 from epitide.plans import season
 from epitide.plans.catalog import PLANS
+from epitide.plans.folders import OtherStudyError
+from epitide.schemas import MissingColumnsError
 from epitide.sources.batches import AppendTable
+from epitide.study import Study
 from tests import odd_rows
-from tests.support import assert_same_table, by_sql, data_folder, deliver, notification, rows_of
+from tests.support import (
+    assert_same_table,
+    by_sql,
+    data_folder,
+    deliver,
+    frame,
+    notification,
+    rows_of,
+)
 
 # The plans of a group share one output folder.
 SHARING_A_FOLDER = [
@@ -80,6 +92,28 @@ def test_invalid_reports_are_quarantined_once(spark, tmp_path, out):
     assert rows_of(quarantined["report_id", "week", "reason"]) == [(2, "x", "week_unreadable")]
 
 
+def test_a_file_with_an_old_date_is_still_taken_in(spark, tmp_path, out):
+    deliver(tmp_path, "weekly_feed", [report(1, 1)])
+    season.stream_case_ingest(spark, str(tmp_path), out.path)
+    deliver(tmp_path, "weekly_feed", [report(2, 1)])
+    os.utime(tmp_path / "weekly_feed.parquet" / "1.parquet", (10**9, 10**9))
+    assert season.stream_case_ingest(spark, str(tmp_path), out.path).count() == 2
+
+
+def test_a_folder_refuses_to_mix_two_seasons(spark, tmp_path, out):
+    deliver(tmp_path, "weekly_feed", [report(1, 1)])
+    season.stream_case_ingest(spark, str(tmp_path), out.path)
+    with pytest.raises(OtherStudyError):
+        season.stream_case_ingest(spark, str(tmp_path), out.path, Study(last_year=2025))
+
+
+def test_a_feed_without_a_declared_column_is_refused(spark, tmp_path):
+    feed = frame(spark, "weekly_feed", [report(1, 1)]).withColumnRenamed("week", "semana")
+    feed.write.parquet(str(tmp_path / "weekly_feed.parquet"))
+    with pytest.raises(MissingColumnsError, match="week$"):
+        season.stream_case_ingest(spark, str(tmp_path))
+
+
 def test_late_reports_move_a_trigger_and_join_two_streaks(spark, tmp_path, out):
     def alerts():
         table = season.stream_district_alerts(spark, data_dir, out.path)
@@ -125,3 +159,14 @@ def test_triage_keeps_its_model_and_appends_each_visit_once(spark, tmp_path, out
     deliver(tmp_path, "clinic_visits", again)
     both = rows_of(PLANS["stream_triage"](spark, str(tmp_path), out.path))
     assert sorted(both) == sorted([*first, *((number + 1000, *rest) for number, *rest in first)])
+
+
+def test_triage_trains_as_soon_as_there_is_something_to_learn_from(spark, tmp_path, out):
+    def risks(visit_id, years):
+        visit = {"patient_id": 1, "adverse_outcome": 1}
+        visits = [{**visit, "visit_id": visit_id + y, "seen_at": datetime(y, 1, 1)} for y in years]
+        deliver(tmp_path, "clinic_visits", visits)
+        return rows_of(PLANS["stream_triage"](spark, str(tmp_path), out.path).select("risk"))
+
+    assert risks(0, [2024]) == [(None,)]
+    assert risks(100, [2022, 2024]) == [(1.0,), (None,)]
