@@ -9,8 +9,8 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 _NUMBER = r"^\s*+([+-]?[0-9]++)(?:\.[0-9]*+)?\s*+\z"
-_YEAR_FIRST_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_MONTH_FIRST_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+_YEAR_FIRST_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_MONTH_FIRST_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
 
 
 def tidy(text: Column | str) -> Column:

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitide.functions.labels import first_match
-from epitide.functions.parsing import finite
 from epitide.models.folds import fit_each, holdout_folds
 from epitide.models.kernels.arma import ERROR_TERMS, PERIOD, forecast_counts
 
 TOO_SHORT = "too few training months"
-DIVERGED = "the forecast is not finite"
+DIVERGED = "the forecast diverges"
+
+# A forecast beyond any 64-bit count has diverged, and squaring its error could overflow.
+_MOST_CASES = 2.0**63
 
 # Series fitted in one set of array operations. A block of this size stays in the CPU's cache.
 _BLOCK = 256
@@ -49,7 +51,7 @@ def forecast_seasonal_arima(
     error = first_match(
         [
             (F.col("train_rows") <= 2 * PERIOD + ERROR_TERMS + width, TOO_SHORT),
-            (F.exists(forecast, lambda value: finite(value).isNull()), DIVERGED),
+            (F.exists(forecast, lambda value: value.isNull() | (value >= _MOST_CASES)), DIVERGED),
         ]
     )
     months = F.arrays_zip("year_month", "actual", "year_before", "forecast")

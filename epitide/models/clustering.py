@@ -37,7 +37,9 @@ def cluster_points(
         return rows.withColumns({"cluster": F.lit(1), "distance": F.lit(0.0)})
 
     points = laid_out.withColumn("features", array_to_vector(F.col(point)))
-    starts = (KMeans(k=clusters, maxIter=_MAX_ITERATIONS, seed=seed + n) for n in range(RESTARTS))
+    # Unlike the default solver, this one copes with fewer distinct points than clusters.
+    settings = {"k": clusters, "maxIter": _MAX_ITERATIONS, "solver": "row"}
+    starts = (KMeans(**settings, seed=seed + n) for n in range(RESTARTS))
     models = run_together(rows.sparkSession, *(partial(start.fit, points) for start in starts))
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 

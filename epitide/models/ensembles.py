@@ -81,12 +81,14 @@ def _fit_groves(folds: DataFrame, keys: Sequence[str], models: Sequence[Ensemble
             rng = np.random.default_rng([model["seed"], fold.grove])
             if rate is None:
                 output, removed = bag(inputs, target, trees, depth, rng)
+                bounds = np.array([fold.history.min(), fold.history.max()], dtype=float)
             else:
                 output, removed = boost(inputs, target, trees, depth, rate, rng)
-            yield output * trees / model["trees"], list(model["inputs"]), removed
+                bounds = np.array([-np.inf, np.inf])
+            yield output * trees / model["trees"], bounds, removed, list(model["inputs"])
 
-    results = {"output": "array<double>", "feature": "array<string>", "removed": "array<double>"}
-    return fit_each(_deal_out(folds, keys, models), fit, **results)
+    numbers = dict.fromkeys(("output", "bounds", "removed"), "array<double>")
+    return fit_each(_deal_out(folds, keys, models), fit, **numbers, feature="array<string>")
 
 
 def fit_holdout(rows: DataFrame, keys: Sequence[str], models: Sequence[Ensemble]) -> DataFrame:
@@ -103,12 +105,17 @@ def fit_walk_forward(
 
 
 def predictions(fits: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per series, model and test month: the ``actual`` and ``predicted`` cases."""
+    """Per series, model and test month: the ``actual`` and ``predicted`` cases.
+
+    Rounding errors must not take a forest outside the ``bounds`` of its training cases.
+    """
     months = F.inline(F.arrays_zip("year_month", "actual", "output"))
+    cases, bounds = F.expm1(ordered_sum(F.col("output"))), F.col("bounds")
     return (
-        fits.select(*keys, "model", "train_rows", months)
-        .groupBy(*keys, "model", "year_month", "train_rows", "actual")
-        .agg(F.expm1(ordered_sum(F.col("output"))).alias("predicted"))
+        fits.select(*keys, "model", "train_rows", "bounds", months)
+        .groupBy(*keys, "model", "year_month", "train_rows", "actual", "bounds")
+        .agg(F.least(F.greatest(cases, bounds[0]), bounds[1]).alias("predicted"))
+        .drop("bounds")
     )
 
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,15 +44,21 @@ class Forest:
             seed=self.seed,
         )
         assembler = VectorAssembler(inputCols=list(self.inputs), outputCol="features")
+        train = rows.filter(is_train())
+        lowest, highest = train.agg(F.min("cases"), F.max("cases")).first()
+        # A tree whose bootstrap sample is empty predicts 0, which could pull the mean out of range.
+        in_range = f"least(greatest(expm1(prediction), {lowest}), {highest})"
+        to_cases = SQLTransformer(statement=f"SELECT *, {in_range} AS predicted FROM __THIS__")
         needed = dict.fromkeys([*row_key, *self.inputs])
-        train = rows.filter(is_train()).select(*needed, F.log1p("cases").alias("target"))
-        return fit_pipeline(Pipeline(stages=[assembler, regressor]), train, row_key)
+        examples = train.select(*needed, F.log1p("cases").alias("target"))
+        return fit_pipeline(Pipeline(stages=[assembler, regressor, to_cases]), examples, row_key)
 
     def importances(self, model: PipelineModel | None, digits: int) -> dict[str, float]:
         """Each input's share of the squared error that a fitted forest removed."""
         if model is None:
             return {}
-        shares = model.stages[-1].featureImportances.toArray().round(digits).tolist()
+        _, regressor, _ = model.stages
+        shares = regressor.featureImportances.toArray().round(digits).tolist()
         return dict(zip(self.inputs, shares, strict=True))
 
 
@@ -61,7 +67,7 @@ def predict_cases(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     rows = rows.withColumn("actual", F.col("cases"))
     if model is None:
         return rows.withColumn("predicted", F.lit(None).cast("double"))
-    return model.transform(rows).select(*rows.columns, F.expm1("prediction").alias("predicted"))
+    return model.transform(rows).select(*rows.columns, "predicted")
 
 
 def forecast_test_rows(model: PipelineModel | None, rows: DataFrame) -> DataFrame:

@@ -38,10 +38,11 @@ def fit_pipeline(
 
 
 def save_model(out: OutputFolder, name: str, model: PipelineModel | None) -> None:
-    """Publish a model, or the fact that there was nothing to train it on."""
+    """Publish a model, or the fact that there is none. A half-saved model counts as none."""
+    out.write_json(name, {"trained": False})
     if model is not None:
         model.write().overwrite().save(out.location(name))
-    out.write_json(name, {"trained": model is not None})
+        out.write_json(name, {"trained": True})
 
 
 def has_model(out: OutputFolder, name: str) -> bool:

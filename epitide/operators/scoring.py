@@ -24,7 +24,9 @@ def scores(rounded: bool = False, over: WindowSpec | None = None) -> list[Column
 
     error = (F.col("actual") - F.col("predicted")).cast("double")
     mean_square = pooled(F.avg(error * error))
-    variance = pooled(F.var_pop(F.when(error.isNotNull(), F.col("actual"))))
+    scored = F.when(error.isNotNull(), F.col("actual"))
+    # Merged from several tasks, the variance of equal values need not come out as exactly 0.
+    variance = F.when(pooled(F.min(scored)) < pooled(F.max(scored)), pooled(F.var_pop(scored)))
     values = {
         "rmse": F.sqrt(mean_square),
         "mae": pooled(F.avg(F.abs(error))),

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from epitide.jobs.clinical import RISK_MODEL, publish_profiles, publish_risk_model
-from epitide.models.clinical import MEASURES, fit_risk_model
+from epitide.models.clinical import MEASURES, OUTCOME, fit_risk_model, score_visits
 from epitide.models.training import has_model, load_model, save_model
-from epitide.plans.folders import outputs, stream, table
+from epitide.plans.folders import outputs, running_outputs, stream, table
 from epitide.streaming.triage import follow_visits
 from epitide.study import DEFAULT_STUDY, Study
 
@@ -24,9 +24,14 @@ def stream_triage(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Give arriving visits a priority by the saved risk model, trained first if there is none."""
-    out = outputs(spark, output_dir)
+    out = running_outputs(spark, output_dir, study)
     if not has_model(out, RISK_MODEL):
-        save_model(out, RISK_MODEL, fit_risk_model(table(spark, data_dir, "clinic_visits"), study))
+        so_far = table(spark, data_dir, "clinic_visits")
+        model = fit_risk_model(so_far, study)
+        if model is None:
+            # The stream does not start, so these visits are still scored once there is a model.
+            return score_visits(None, so_far, study).drop(OUTCOME)
+        save_model(out, RISK_MODEL, model)
     visits = stream(spark, data_dir, "clinic_visits")
     return follow_visits(visits, load_model(out, RISK_MODEL), out, study)
 

@@ -5,7 +5,8 @@ WITH parsed AS (
     FROM (SELECT DISTINCT * FROM road_accidents)
 )
 SELECT accident_id,
-       CASE WHEN regexp_full_match(day, '\d{4}-\d\d-\d\d') THEN try_strptime(day, '%Y-%m-%d')
+       CASE WHEN contains(day, '0000') THEN NULL
+            WHEN regexp_full_match(day, '\d{4}-\d\d-\d\d') THEN try_strptime(day, '%Y-%m-%d')
             WHEN regexp_full_match(day, '\d\d?/\d\d?/\d{4}') THEN try_strptime(day, '%m/%d/%Y')
        END::DATE AS accident_date,
        nullif(upper(trim(state_name, ' ')), '') AS state_name,

@@ -14,7 +14,7 @@ TRIAGE_TABLE = "triage"
 
 
 def follow_visits(
-    visits: DataFrame, model: PipelineModel | None, out: OutputFolder, study: Study = DEFAULT_STUDY
+    visits: DataFrame, model: PipelineModel, out: OutputFolder, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Append each recent visit with its risk and priority, and return the stored table.
 

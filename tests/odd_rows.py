@@ -148,6 +148,7 @@ def _visits(rng: Random) -> list[dict]:
 def _accidents(rng: Random) -> list[dict]:
     days = ["2022-07-04", " 7/4/2022 ", "12/31/2022", "01/02/2022", "2021-12-31", "2022-02-30"]
     days += ["13/1/2022", "7/4/22", "2022-7-4", "2022-07-04 10:00", "2022", "", None]
+    days += ["0000-01-01", "1/1/0000", "0001-01-01", "12/31/9999"]
     counts = ["0", " 2 ", "02", "2.0", "2147483647", "n/a", "-1", None]
     rows = [
         {

@@ -90,3 +90,9 @@ def test_scores_of_a_persistence_forecast(spark):
     rows = [*zip(cases[1:], cases[:-1], strict=True), (10**6, None)]
     forecasts = spark.createDataFrame(rows, "actual long, predicted long")
     assert rows_of(score_forecasts(forecasts, [], rounded=True)) == [(12, 24446.0, 15693.6, 0.323)]
+
+
+def test_r2_is_null_for_constant_actuals_from_several_tasks(spark):
+    parts = [spark.range(size, numPartitions=1) for size in (7, 5)]
+    forecasts = parts[0].union(parts[1]).selectExpr("29L AS actual", "30L AS predicted")
+    assert rows_of(score_forecasts(forecasts, [])) == [(12, 1.0, 1.0, None)]

@@ -88,7 +88,7 @@ def test_patients_are_profiled_on_their_latest_complete_visit(spark, data_dir, s
     [([5], [1]), ([9, 2, 2, 9], [1, 2, 2, 1]), ([0] * 200 + [1, 1, 900], [1] * 200 + [2, 2, 3])],
 )
 def test_there_are_as_many_clusters_as_distinct_points_allow(spark, values, clusters):
-    rows = [(key, [float(value)]) for key, value in enumerate(values)]
+    rows = [(key, [float(value)] * 12) for key, value in enumerate(values)]
     points = spark.createDataFrame(rows, "id int, point array<double>")
     found = cluster_points(points, "id", "point", 3).orderBy("id").collect()
     assert [(row.cluster, row.distance) for row in found] == [(number, 0) for number in clusters]

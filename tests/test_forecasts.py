@@ -284,6 +284,14 @@ def test_the_pooled_forest_is_repeatable_and_blind_to_the_test_year(series):
     assert_same_table(january(altered(series, "year_month > 202400")), january(series))
 
 
+def test_forests_stay_within_the_range_of_even_one_training_row(series):
+    steady = series.filter("geo_code = 'a' AND year_month >= 202212").withColumn("cases", F.lit(5))
+    rows = with_month_split(monthly_inputs(steady, DISTRICT), DEFAULT_STUDY)
+    own = ensembles.predictions(ensembles.fit_holdout(rows, DISTRICT, [monthly.FOREST]), DISTRICT)
+    for forecasts in (own, districts.pooled_forecast(steady)):
+        assert rows_of(forecasts.select("predicted")) == [(5.0,)] * 12
+
+
 def test_arima_records_a_failed_fit_and_goes_on(series):
     def forecast(months):
         rows = with_month_split(months, DEFAULT_STUDY)
@@ -294,8 +302,9 @@ def test_arima_records_a_failed_fit_and_goes_on(series):
     assert_same_table(forecast(altered(series, "year_month > 202400")), forecast(series))
 
 
-def test_arima_reports_a_forecast_that_overflows(series):
-    runaway = F.expr("if(year_month > 202400 AND geo_code = 'a', 1e300, ln(1 + cases))")
+@pytest.mark.parametrize("reading", [600, 1e300])
+def test_arima_reports_a_forecast_that_runs_away(series, reading):
+    runaway = F.expr(f"if(year_month > 202400 AND geo_code = 'a', {reading}, ln(1 + cases))")
     rows = with_month_split(series.filter("geo_code <> 'short'"), DEFAULT_STUDY)
     forecasts = arima.forecast_seasonal_arima(rows.withColumn("x", runaway), DISTRICT, ["x"])
     outcomes = forecasts.groupBy("geo_code", "error").agg(F.count("predicted"))

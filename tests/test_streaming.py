@@ -169,4 +169,4 @@ def test_triage_trains_as_soon_as_there_is_something_to_learn_from(spark, tmp_pa
         return rows_of(PLANS["stream_triage"](spark, str(tmp_path), out.path).select("risk"))
 
     assert risks(0, [2024]) == [(None,)]
-    assert risks(100, [2022, 2024]) == [(1.0,), (None,)]
+    assert risks(100, [2022, 2024]) == [(1.0,), (1.0,)]
