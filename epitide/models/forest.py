@@ -14,6 +14,14 @@ from pyspark.sql import functions as F
 from epitide.models import SEED
 from epitide.models.training import fit_pipeline
 from epitide.operators.features import is_test, is_train
+from epitide.runtime import materialize
+
+
+def _merged_examples(train: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    # Decimals add up alike in any order, which keeps the fit repeatable.
+    target = F.avg(F.log1p("cases").cast("decimal(14, 12)")).cast("double")
+    merged = train.groupBy(*inputs).agg(target.alias("target"), F.count("*").alias("weight"))
+    return materialize(merged)
 
 
 @dataclass(frozen=True)
@@ -23,6 +31,9 @@ class Forest:
     Attributes:
         inputs_per_split: The share of the inputs that each split may choose from, in MLlib's terms.
         bins: How many thresholds are tried per input.
+        merge_equal_inputs: Whether rows with equal inputs are learned as one, with their mean
+            target and their number as its weight. Most periods of small places look alike, so
+            this shrinks a pooled training set many times over and leaves its means as they are.
     """
 
     name: str
@@ -31,6 +42,7 @@ class Forest:
     depth: int
     inputs_per_split: str = "onethird"
     bins: int = 32
+    merge_equal_inputs: bool = False
     seed: int = SEED
 
     def fit(self, rows: DataFrame, row_key: Sequence[str]) -> PipelineModel | None:
@@ -49,8 +61,12 @@ class Forest:
         # A tree whose bootstrap sample is empty predicts 0, which could pull the mean out of range.
         in_range = f"least(greatest(expm1(prediction), {lowest}), {highest})"
         to_cases = SQLTransformer(statement=f"SELECT *, {in_range} AS predicted FROM __THIS__")
-        needed = dict.fromkeys([*row_key, *self.inputs])
-        examples = train.select(*needed, F.log1p("cases").alias("target"))
+        if self.merge_equal_inputs:
+            examples, row_key = _merged_examples(train, self.inputs), self.inputs
+            regressor.setWeightCol("weight")
+        else:
+            needed = dict.fromkeys([*row_key, *self.inputs])
+            examples = train.select(*needed, F.log1p("cases").alias("target"))
         return fit_pipeline(Pipeline(stages=[assembler, regressor, to_cases]), examples, row_key)
 
     def importances(self, model: PipelineModel | None, digits: int) -> dict[str, float]:

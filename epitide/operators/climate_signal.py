@@ -82,7 +82,10 @@ def best_district_leads(
     measures: Sequence[str] = ("precipitation", "humidity"),
     leads: Sequence[int] = (1, 2, 3),
 ) -> DataFrame:
-    """Per district and measure, the lead at which its region's weather signals cases best."""
+    """Per district and measure, the lead at which its region's weather signals cases best.
+
+    The cases are summed once by name and once by month. That is cheaper than summing them by both.
+    """
     regions = conformed_geography(fact).select("geo_code", "region")
     series = _case_anomalies(fact, DISTRICT, study).join(regions, "geo_code")
     strongest = F.max_by(
