@@ -40,7 +40,7 @@ def publish_weekly_forecast(
     features = national_features(out.read_fact(study.years), study)
 
     def out_of_time() -> tuple[PipelineModel | None, DataFrame]:
-        model = forest.fit(features, WEEK)
+        model = forest.fit(features)
         return model, materialize(forecast_test_rows(model, features))
 
     (model, forecasts), interpolation = run_together(
@@ -67,7 +67,7 @@ def publish_weekly_model(
     fact: DataFrame, out: OutputFolder, study: Study = DEFAULT_STUDY, forest: Forest = WEEKLY_FOREST
 ) -> None:
     """Fit the forest to the years before the study's last, and save it."""
-    save_model(out, MODEL, forest.fit(national_features(fact, study), WEEK))
+    save_model(out, MODEL, forest.fit(national_features(fact, study)))
 
 
 def publish_season_forecast(fact: DataFrame, out: OutputFolder, season: Study) -> DataFrame:

@@ -41,6 +41,12 @@ MIN_ARIMA_MONTHS = 36
 MAX_HORIZONS = {**BASELINE_LAGS, POOLED_FOREST.name: 1, "sarima": MONTHS_PER_YEAR}
 
 
+def fit_and_forecast(features: DataFrame, forest: Forest) -> DataFrame:
+    """The ``test`` rows with their predictions, from one forest fitted to all ``train`` rows."""
+    features = materialize(features)
+    return forecast_test_rows(forest.fit(features), features)
+
+
 def pooled_forecast(
     series: DataFrame, study: Study = DEFAULT_STUDY, forest: Forest = POOLED_FOREST
 ) -> DataFrame:
@@ -49,14 +55,7 @@ def pooled_forecast(
     Pooling lets a district with few cases borrow what the others teach about the season.
     """
     months = series.select(*DISTRICT, "year_month", "cases")
-    features = materialize(with_month_split(monthly_inputs(months, DISTRICT), study))
-    return forecast_test_rows(forest.fit(features, [*DISTRICT, "year_month"]), features)
-
-
-def pooled_weekly_forecast(features: DataFrame, forest: Forest = POOLED_WEEKLY_FOREST) -> DataFrame:
-    """The test weeks' inputs and predictions, from one forest trained on all districts."""
-    features = materialize(features)
-    return forecast_test_rows(forest.fit(features, [*DISTRICT, "year", "week"]), features)
+    return fit_and_forecast(with_month_split(monthly_inputs(months, DISTRICT), study), forest)
 
 
 def arima_forecast(series: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:

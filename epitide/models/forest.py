@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -17,13 +16,6 @@ from epitide.operators.features import is_test, is_train
 from epitide.runtime import materialize
 
 
-def _merged_examples(train: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    # Decimals add up alike in any order, which keeps the fit repeatable.
-    target = F.avg(F.log1p("cases").cast("decimal(14, 12)")).cast("double")
-    merged = train.groupBy(*inputs).agg(target.alias("target"), F.count("*").alias("weight"))
-    return materialize(merged)
-
-
 @dataclass(frozen=True)
 class Forest:
     """A forest that learns ``ln(1 + cases)``, so that epidemic peaks do not swamp the error.
@@ -45,29 +37,38 @@ class Forest:
     merge_equal_inputs: bool = False
     seed: int = SEED
 
-    def fit(self, rows: DataFrame, row_key: Sequence[str]) -> PipelineModel | None:
-        """Fit to the rows whose ``split`` is ``train``; None if there are none."""
+    def _examples(self, train: DataFrame) -> DataFrame:
+        target = F.log1p("cases")
+        if not self.merge_equal_inputs:
+            return train.select(*self.inputs, target.alias("target"), F.lit(1).alias("weight"))
+        # Decimals add up alike in any order, which keeps the fit repeatable.
+        mean = F.avg(target.cast("decimal(14, 12)")).cast("double").alias("target")
+        return materialize(train.groupBy(*self.inputs).agg(mean, F.count("*").alias("weight")))
+
+    def _pipeline(self, lowest: int, highest: int) -> Pipeline:
+        assembler = VectorAssembler(inputCols=list(self.inputs), outputCol="features")
         regressor = RandomForestRegressor(
             labelCol="target",
+            weightCol="weight",
             numTrees=self.trees,
             maxDepth=self.depth,
             featureSubsetStrategy=self.inputs_per_split,
             maxBins=self.bins,
             seed=self.seed,
         )
-        assembler = VectorAssembler(inputCols=list(self.inputs), outputCol="features")
-        train = rows.filter(is_train())
-        lowest, highest = train.agg(F.min("cases"), F.max("cases")).first()
         # A tree whose bootstrap sample is empty predicts 0, which could pull the mean out of range.
         in_range = f"least(greatest(expm1(prediction), {lowest}), {highest})"
         to_cases = SQLTransformer(statement=f"SELECT *, {in_range} AS predicted FROM __THIS__")
-        if self.merge_equal_inputs:
-            examples, row_key = _merged_examples(train, self.inputs), self.inputs
-            regressor.setWeightCol("weight")
-        else:
-            needed = dict.fromkeys([*row_key, *self.inputs])
-            examples = train.select(*needed, F.log1p("cases").alias("target"))
-        return fit_pipeline(Pipeline(stages=[assembler, regressor, to_cases]), examples, row_key)
+        return Pipeline(stages=[assembler, regressor, to_cases])
+
+    def fit(self, rows: DataFrame) -> PipelineModel | None:
+        """Fit to the rows whose ``split`` is ``train``; None if there are none."""
+        train = rows.filter(is_train())
+        lowest, highest = train.agg(F.min("cases"), F.max("cases")).first()
+        if lowest is None:
+            return None
+        examples = self._examples(train)
+        return fit_pipeline(self._pipeline(lowest, highest), examples, examples.columns)
 
     def importances(self, model: PipelineModel | None, digits: int) -> dict[str, float]:
         """Each input's share of the squared error that a fitted forest removed."""

@@ -45,6 +45,6 @@ def random_holdout(
     well the forest has learned the dynamics, not how well it foresees a new year.
     """
     rows = features.withColumn("split", random_split(WEEK, test_share, seed))
-    return predict_cases(forest.fit(rows, WEEK), rows).select(
+    return predict_cases(forest.fit(rows), rows).select(
         *WEEK, "actual", "split", F.when(is_test(), F.col("predicted")).alias("predicted")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitide.jobs import monthly_study, weekly_forecast
@@ -30,6 +30,10 @@ def _holdout(months: DataFrame, models: Sequence[ensembles.Ensemble]) -> DataFra
     return ensembles.predictions(fits, NATION).drop("train_rows")
 
 
+def _persistence() -> Column:
+    return F.col("lag1").alias("persistence")
+
+
 def weekly_forecast_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
@@ -103,7 +107,7 @@ def feature_importances(
     fact, forest = regional_weeks(spark, data_dir, study), weekly.WEEKLY_FOREST
 
     def of_weeks() -> DataFrame:
-        model = forest.fit(weekly_forecast.national_features(fact, study), weekly.WEEK)
+        model = forest.fit(weekly_forecast.national_features(fact, study))
         shares = forest.importances(model, weekly.IMPORTANCE_DIGITS)
         rows = [(forest.name, feature, share) for feature, share in shares.items()]
         return spark.createDataFrame(rows, "model string, feature string, importance double")
@@ -169,17 +173,16 @@ def district_pooled_forecast(
 ) -> DataFrame:
     """Predict each district's months one step ahead by one forest trained on all districts."""
     forecasts = districts.pooled_forecast(district_monthly_series(spark, data_dir, study), study)
-    persistence = F.col("lag1").alias("persistence")
-    return forecasts.select(*DISTRICT, "year_month", "actual", persistence, "predicted")
+    return forecasts.select(*DISTRICT, "year_month", "actual", _persistence(), "predicted")
 
 
 def district_weekly_forecast(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Predict each district's weeks one step ahead by one forest trained on all districts."""
-    forecasts = districts.pooled_weekly_forecast(district_weekly_features(spark, data_dir, study))
-    persistence = F.col("lag1").alias("persistence")
-    return forecasts.select(*DISTRICT, "year", "week", "actual", persistence, "predicted")
+    weeks = district_weekly_features(spark, data_dir, study)
+    forecasts = districts.fit_and_forecast(weeks, districts.POOLED_WEEKLY_FOREST)
+    return forecasts.select(*DISTRICT, "year", "week", "actual", _persistence(), "predicted")
 
 
 def district_seasonal_arima(
