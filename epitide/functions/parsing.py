@@ -14,8 +14,12 @@ _MONTH_FIRST_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
 
 
 def tidy(text: Column | str) -> Column:
-    """Strip outer spaces and upper-case. Tabs and nulls stay as they are."""
-    return F.upper(F.trim(text))
+    """Strip outer spaces and upper-case. Tabs and nulls stay as they are.
+
+    Spelling out the null case lets Catalyst turn a null check on the result into one on the raw
+    text. Otherwise every such check, as joins add them, would upper-case each row once more.
+    """
+    return F.when(F.isnotnull(text), F.coalesce(F.upper(F.trim(text)), F.lit("")))
 
 
 def parse_int(text: Column, usual: range = range(100)) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitide.functions.periods import week_to_month
+from epitide.operators.relational import stop_filters
 from epitide.runtime import materialize
 
 NATION: tuple[str, ...] = ()
@@ -31,7 +32,9 @@ def cases_where(condition: Column) -> Column:
 
 def located(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The cases that belong to a series, which are those with a value in each of its keys."""
-    return fact.dropna(subset=list(keys)) if keys else fact
+    for key in keys:
+        fact = fact.filter(F.col(key).isNotNull())
+    return fact
 
 
 def case_counts(fact: DataFrame, *by: str | Column) -> DataFrame:
@@ -50,7 +53,7 @@ def weekly_counts(fact: DataFrame, keys: Sequence[str] = NATION) -> DataFrame:
 
 def monthly_counts(fact: DataFrame, keys: Sequence[str] = NATION) -> DataFrame:
     """Counts per series and ``year_month``. Months without cases are absent."""
-    return case_counts(located(fact, keys), *keys, case_month())
+    return stop_filters(case_counts(located(fact, keys), *keys, case_month()), "year_month")
 
 
 def case_month() -> Column:

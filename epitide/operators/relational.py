@@ -140,3 +140,8 @@ def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
     others = df.colRegex(f"`(?!(?:{'|'.join(columns)})$).*`")
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
     return df.select(others, F.inline(F.array(values)))
+
+
+def stop_filters(counts: DataFrame, derived: str) -> DataFrame:
+    """Have later filters on a derived grouping column test the groups, not each row behind them."""
+    return compute_once(counts, **{derived: F.col(derived)}).select(*counts.columns)

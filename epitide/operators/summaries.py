@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from epitide.functions.labels import band_order
 from epitide.functions.numeric import trend_ratio
 from epitide.operators.counts import REGION, case_counts
-from epitide.operators.relational import join_null_safe
+from epitide.operators.relational import join_null_safe, stop_filters
 from epitide.operators.series import along, yearly_series
 from epitide.runtime import materialize, shuffle_width
 from epitide.schemas import FACT
@@ -165,10 +165,11 @@ def age_quartiles(fact: DataFrame, by: Sequence[str]) -> DataFrame:
     that merges like a sketch. It is several times faster than one and has no error.
     """
     group = Window.partitionBy(*by)
-    histogram = case_counts(fact.filter(F.col("age_years").isNotNull()), *by, "age_years")
+    histogram = stop_filters(case_counts(fact, *by, "age_years"), "age_years")
     reached = F.sum("cases").over(group.orderBy("age_years")) / F.sum("cases").over(group)
     return (
-        histogram.withColumn("reached", reached)
+        histogram.filter(F.col("age_years").isNotNull())
+        .withColumn("reached", reached)
         .groupBy(*by)
         .agg(
             F.sum("cases").alias("cases"),

@@ -42,3 +42,11 @@ def test_cases_are_scanned_once_and_summed_before_any_shuffle(
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"} & set(steps)
     if "geo_code" in columns:
         assert "SinglePartition" not in plan
+
+
+@pytest.mark.parametrize("name", ["regional_features", "climate_pivot", "age_quartiles_approx"])
+def test_no_filter_repeats_the_cleaning_of_a_case(spark, small_dir, capsys, name):
+    PLANS[name](spark, small_dir).explain("formatted")
+    conditions = re.findall(r"^Condition : (.*)", capsys.readouterr().out, re.MULTILINE)
+    assert conditions
+    assert not [text for text in conditions if re.search("upper|make_date|try_cast", text)]
