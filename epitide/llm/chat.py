@@ -135,13 +135,16 @@ def format_conversations(
             no task collects an endless one. Its parts, joined in order, are a valid whole. Turns
             without a number are in a last part, which is null.
     """
-    role, text = (template.escape(F.coalesce(turns[name], F.lit(""))) for name in ("role", "text"))
-    turn = F.struct("turn", role.alias("role"), text.alias("text"))
+    said = ("role", "text")
+    turn = F.struct("turn", *(F.coalesce(turns[name], F.lit("")).alias(name) for name in said))
     part = F.call_function("div", turns["turn"].cast("long"), F.lit(turns_per_part))
     collected = turns.groupBy("conv_id", part.alias("part")).agg(
         F.sort_array(F.collect_list(turn)).alias("turns")
     )
-    return compute_once(collected, turns=_merge_neighbours(F.col("turns"))).select(
+    escaped = F.transform(
+        "turns", lambda turn: F.struct(*(template.escape(turn[name]).alias(name) for name in said))
+    )
+    return compute_once(collected, turns=_merge_neighbours(escaped)).select(
         "conv_id",
         "part",
         _render(F.col("turns"), template).alias("formatted"),
