@@ -9,6 +9,7 @@ from __future__ import annotations
 import io
 import operator
 import uuid
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
@@ -142,7 +143,7 @@ class WarcReader(ds.DataSourceReader):
             try:
                 for row in filter(None, map(self._row, read_records(file))):
                     yield row | {"file": path}
-            except WarcError as error:
+            except (WarcError, EOFError, zlib.error) as error:
                 raise WarcError(f"{path}: {error}") from error
 
     def read(self, partition: _Files) -> Iterator[pa.RecordBatch]:
