@@ -1,7 +1,7 @@
 """A toxicity classifier that is trained to ignore which group a sentence mentions.
 
-The model is a sparse logistic regression on which words and word stems a text contains. Presence
-is not diluted by length, so an insult counts as much in a book as in a line.
+The model is a sparse logistic regression on which words and word stems a text contains. Its
+weights are never negative, so no amount of harmless text around an insult can hide it.
 
 Labelled data tends to name some groups mostly in abuse, and a plain classifier then flags every
 mention of them. So each labelled sentence with an identity term is paired with copies that name
@@ -28,8 +28,10 @@ from epitide.runtime import broadcast_if_small
 
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 
-# A feature is a candidate if its G statistic is significant at 1%.
+# A feature is a candidate if its G statistic is significant at 1%. The prior of its weight widens
+# with that evidence, and has a standard deviation of 1 where it is significant at 0.1%.
 MIN_EVIDENCE = 6.63
+UNIT_EVIDENCE = 10.83
 
 # Terms for groups of people. Within a line, any term can take the place of any other.
 IDENTITY_TERMS = (
@@ -134,8 +136,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.record_batch([coded.dictionary, *counts], ["feature", "texts", "toxic"])
 
 
-def _select_features(examples: DataFrame, max_features: int) -> pa.StringArray:
-    """The features that tell most about the label, by the log-likelihood ratio G."""
+def _select_features(examples: DataFrame, max_features: int) -> pa.Table:
+    """The features that speak most for toxicity, by the log-likelihood ratio G."""
     total, all_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
 
     def log_likelihood(toxic: Column, texts: Column) -> Column:
@@ -145,15 +147,15 @@ def _select_features(examples: DataFrame, max_features: int) -> pa.StringArray:
     toxic, texts = F.sum("toxic"), F.sum("texts")
     apart = log_likelihood(toxic, texts) + log_likelihood(all_toxic - toxic, total - texts)
     evidence = 2 * (apart - log_likelihood(F.lit(all_toxic), F.lit(total)))
-    best = (
+    return (
         examples.mapInArrow(_count_features, "feature string, texts long, toxic long")
         .groupBy("feature")
-        .agg(evidence.alias("evidence"))
+        .agg(F.when(toxic * total > texts * all_toxic, evidence).alias("evidence"))
         .filter(F.col("evidence") >= MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "feature")
         .limit(max_features)
+        .toArrow()
     )
-    return pa.array([row.feature for row in best.collect()], pa.string())
 
 
 def counterfactual_sentences(
@@ -182,22 +184,22 @@ def counterfactual_sentences(
 
 
 def _fit(
-    texts: pa.Table, swaps: pa.Table, width: int, pairing: float, sparsity: float, steps: int
+    texts: pa.Table, swaps: pa.Table, ridge: np.ndarray, pairing: float, steps: int
 ) -> tuple[np.ndarray, float]:
-    """Minimise log loss, pairing penalty and an elastic net by accelerated proximal descent."""
+    """Minimise log loss, pairing penalty and each weight's ridge by accelerated descent."""
+    width = len(ridge)
     design = _Design(texts["features"], width)
     lost, gained = _Design(swaps["lost"], width), _Design(swaps["gained"], width)
     counts, toxic = texts["texts"].to_numpy(), texts["toxic"].to_numpy()
-    pull, ridge = 2 * pairing * swaps["count"].to_numpy(), sparsity / 50
+    pull, ridge = 2 * pairing * swaps["count"].to_numpy(), np.append(ridge, 0)
 
     # Row sums of a bound on the Hessian give every weight a step that cannot overshoot.
     ones = np.ones(width)
     reach = counts / 4 * (design.times(ones) + 1)
     swap_reach = pull * (lost.times(ones) + gained.times(ones))
-    curvature = design.transposed_times(reach) + ridge
+    curvature = design.transposed_times(reach)
     curvature += lost.transposed_times(swap_reach) + gained.transposed_times(swap_reach)
-    step = 1 / np.append(curvature, reach.sum() + ridge)
-    shrink = step * np.append(np.full(width, sparsity), 0)
+    step = 1 / (np.append(curvature, reach.sum()) + ridge)
 
     def gradient(point: np.ndarray) -> np.ndarray:
         errors = counts * _sigmoid(design.times(point) + point[-1]) - toxic
@@ -208,7 +210,7 @@ def _fit(
     point = ahead = np.zeros(width + 1)
     for number in range(steps):
         moved = ahead - step * gradient(ahead)
-        moved = np.sign(moved) * np.maximum(np.abs(moved) - shrink, 0)
+        moved[:-1] = np.maximum(moved[:-1], 0)
         point, ahead = moved, moved + number / (number + 3) * (moved - point)
     return point[:-1], float(point[-1])
 
@@ -221,10 +223,9 @@ def train_toxicity(
     label_column: str = "toxic",
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     pairing: float = 1.0,
-    sparsity: float = 0.5,
     max_examples: int = 25_000,
     max_features: int = 1_000,
-    steps: int = 1_500,
+    steps: int = 600,
 ) -> ToxicityModel:
     """Fit the classifier on a bounded sample of the labelled documents.
 
@@ -238,7 +239,6 @@ def train_toxicity(
     Args:
         labels: The label of each id. Nothing but the text is an input of the model.
         pairing: The weight of each swapped sentence's squared change in logit.
-        sparsity: The L1 penalty on each weight, against the summed log loss.
         max_examples: The size of the sample, which is drawn by a hash of the ids.
     """
     texts = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
@@ -259,7 +259,8 @@ def train_toxicity(
         )
         if examples.filter("label = 1").isEmpty():
             return ToxicityModel({}, -np.inf)
-        known = _select_features(examples, max_features)
+        selected = _select_features(examples, max_features)
+        known = pa.array(selected["feature"].to_pylist(), pa.string())
 
         def features(text: str) -> Column:
             found = partial(_known_features, known=known)
@@ -283,7 +284,8 @@ def train_toxicity(
             .orderBy("lost", "gained")
             .toArrow()
         )
-    weights, bias = _fit(patterns, swaps, len(known), pairing, sparsity, steps)
+    ridge = (UNIT_EVIDENCE / selected["evidence"].to_numpy()) ** 2
+    weights, bias = _fit(patterns, swaps, ridge, pairing, steps)
     named = zip(known.to_pylist(), weights.tolist(), strict=True)
     return ToxicityModel({name: weight for name, weight in named if weight}, bias)
 
