@@ -52,7 +52,11 @@ def _model_inputs(visits: DataFrame) -> DataFrame:
 
 
 def fit_risk_model(
-    visits: DataFrame, study: Study = DEFAULT_STUDY, trees: int = 24, depth: int = 6
+    visits: DataFrame,
+    study: Study = DEFAULT_STUDY,
+    trees: int = 24,
+    depth: int = 6,
+    partitions: int | None = None,
 ) -> PipelineModel | None:
     """A forest that learns the outcome from the labelled visits before the current year."""
     train = _model_inputs(visits.filter(~_is_recent(study) & _is_labelled())).select(
@@ -62,7 +66,7 @@ def fit_risk_model(
         VectorAssembler(inputCols=list(MEASURES), outputCol="features"),
         RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=10, seed=SEED),
     ]
-    return fit_pipeline(Pipeline(stages=stages), train, ["visit_id"])
+    return fit_pipeline(Pipeline(stages=stages), train, ["visit_id"], partitions)
 
 
 def score_visits(

@@ -20,7 +20,12 @@ _MAX_ITERATIONS = 100
 
 
 def cluster_points(
-    rows: DataFrame, key: str, point: str, clusters: int, seed: int = SEED
+    rows: DataFrame,
+    key: str,
+    point: str,
+    clusters: int,
+    seed: int = SEED,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add each row's ``cluster`` and its ``distance`` from the mean of that cluster's members.
 
@@ -28,11 +33,11 @@ def cluster_points(
     only if there are fewer distinct points.
 
     Args:
-        rows: The rows to cluster. They are read twice, so they should be cheap to compute.
         key: The column that tells the rows apart.
         point: The column of coordinates, an array of doubles.
+        partitions: How many tasks share a fit, by default one per core of the cluster.
     """
-    laid_out = lay_out(rows, [key])
+    laid_out = lay_out(rows, [key], partitions)
     if laid_out is None:
         return rows.withColumns({"cluster": F.lit(1), "distance": F.lit(0.0)})
 

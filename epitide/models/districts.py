@@ -26,13 +26,7 @@ from epitide.runtime import materialize
 from epitide.study import DEFAULT_STUDY, Study
 
 POOLED_FOREST = Forest(
-    "pooled_forest",
-    BASE_INPUTS,
-    trees=16,
-    depth=8,
-    inputs_per_split="0.5",
-    bins=128,
-    merge_equal_inputs=True,
+    "pooled_forest", BASE_INPUTS, trees=16, depth=8, inputs_per_split="0.5", bins=128
 )
 POOLED_WEEKLY_FOREST = replace(POOLED_FOREST, name="pooled_weekly_forest", inputs=WEEKLY_INPUTS)
 MIN_ARIMA_MONTHS = 36

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from epitide.models import SEED
 from epitide.models.training import fit_pipeline
 from epitide.operators.features import is_test, is_train
-from epitide.runtime import materialize
 
 
 @dataclass(frozen=True)
@@ -23,9 +22,7 @@ class Forest:
     Attributes:
         inputs_per_split: The share of the inputs that each split may choose from, in MLlib's terms.
         bins: How many thresholds are tried per input.
-        merge_equal_inputs: Whether rows with equal inputs are learned as one, with their mean
-            target and their number as its weight. Most periods of small places look alike, so
-            this shrinks a pooled training set many times over and leaves its means as they are.
+        partitions: How many tasks share a fit, by default one per core of the cluster.
     """
 
     name: str
@@ -34,22 +31,13 @@ class Forest:
     depth: int
     inputs_per_split: str = "onethird"
     bins: int = 32
-    merge_equal_inputs: bool = False
+    partitions: int | None = None
     seed: int = SEED
 
-    def _examples(self, train: DataFrame) -> DataFrame:
-        target = F.log1p("cases")
-        if not self.merge_equal_inputs:
-            return train.select(*self.inputs, target.alias("target"), F.lit(1).alias("weight"))
-        # Decimals add up alike in any order, which keeps the fit repeatable.
-        mean = F.avg(target.cast("decimal(14, 12)")).cast("double").alias("target")
-        return materialize(train.groupBy(*self.inputs).agg(mean, F.count("*").alias("weight")))
-
     def _pipeline(self, lowest: int, highest: int) -> Pipeline:
         assembler = VectorAssembler(inputCols=list(self.inputs), outputCol="features")
         regressor = RandomForestRegressor(
             labelCol="target",
-            weightCol="weight",
             numTrees=self.trees,
             maxDepth=self.depth,
             featureSubsetStrategy=self.inputs_per_split,
@@ -62,13 +50,13 @@ class Forest:
         return Pipeline(stages=[assembler, regressor, to_cases])
 
     def fit(self, rows: DataFrame) -> PipelineModel | None:
-        """Fit to the rows whose ``split`` is ``train``; None if there are none."""
+        """Fit to all rows whose ``split`` is ``train``; None if there are none."""
         train = rows.filter(is_train())
-        lowest, highest = train.agg(F.min("cases"), F.max("cases")).first()
-        if lowest is None:
+        span = train.agg(F.min("cases"), F.max("cases")).first()
+        if None in span:
             return None
-        examples = self._examples(train)
-        return fit_pipeline(self._pipeline(lowest, highest), examples, examples.columns)
+        examples, pipeline = train.withColumn("target", F.log1p("cases")), self._pipeline(*span)
+        return fit_pipeline(pipeline, examples, train.columns, self.partitions)
 
     def importances(self, model: PipelineModel | None, digits: int) -> dict[str, float]:
         """Each input's share of the squared error that a fitted forest removed."""

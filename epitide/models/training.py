@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -12,27 +11,28 @@ from epitide.runtime import materialize
 from epitide.sources.outputs import IncompleteOutputError, OutputFolder
 
 
-def lay_out(rows: DataFrame, row_key: Sequence[str]) -> DataFrame | None:
-    """Partition and order training rows in a way that depends on nothing but the rows.
+def lay_out(
+    rows: DataFrame, row_key: Sequence[str], partitions: int | None = None
+) -> DataFrame | None:
+    """Partition and order all training rows by their key; None if there are no rows.
 
     MLlib draws its random numbers per partition, so a seed repeats a fit only on the same
-    layout. Each partition also sends its own statistics to be merged. A number of partitions
-    that grows with the square root of the rows balances that cost against the work per task.
-    The layout is checkpointed, since a fit plans its input several times.
+    layout. The layout is checkpointed, since a fit plans its input several times.
 
-    Returns None if there are no rows.
+    Args:
+        partitions: The width of the fit, by default one task per core of the cluster. State it to
+            get the same model on clusters of any size.
     """
-    partitions = math.ceil(math.sqrt(rows.count()) / 32)
-    if not partitions:
-        return None
-    return materialize(rows.repartition(partitions, *row_key).sortWithinPartitions(*row_key))
+    width = partitions or rows.sparkSession.sparkContext.defaultParallelism
+    laid_out = materialize(rows.repartition(width, *row_key).sortWithinPartitions(*row_key))
+    return None if laid_out.isEmpty() else laid_out
 
 
 def fit_pipeline(
-    pipeline: Pipeline, rows: DataFrame, row_key: Sequence[str]
+    pipeline: Pipeline, rows: DataFrame, row_key: Sequence[str], partitions: int | None = None
 ) -> PipelineModel | None:
     """Fit repeatably to rows that ``row_key`` tells apart; None if there are no rows."""
-    laid_out = lay_out(rows, row_key)
+    laid_out = lay_out(rows, row_key, partitions)
     # The copy lacks the training summary, which holds the session and cannot be sent to tasks.
     return None if laid_out is None else pipeline.fit(laid_out).copy()
 

@@ -10,7 +10,8 @@ from epitide.models.forest import Forest, predict_cases
 from epitide.operators.features import WEEKLY_INPUTS, is_test, random_split
 from epitide.operators.scoring import score_forecasts
 
-WEEKLY_FOREST = Forest("weekly_forest", WEEKLY_INPUTS, trees=150, depth=8)
+# The nation has one row per week at any data size, which two tasks are plenty for.
+WEEKLY_FOREST = Forest("weekly_forest", WEEKLY_INPUTS, trees=150, depth=8, partitions=2)
 HOLDOUT_SHARE = 0.2
 IMPORTANCE_DIGITS = 4
 
