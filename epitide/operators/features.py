@@ -94,19 +94,10 @@ def monthly_inputs(
 
 
 def national_monthly_inputs(
-    fact: DataFrame,
-    panel: DataFrame,
-    study: Study = DEFAULT_STUDY,
-    weights_until: int | None = None,
+    fact: DataFrame, panel: DataFrame, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """National monthly cases with the case-weighted climate, and lags of both.
-
-    Args:
-        weights_until: The last year whose cases choose and weigh the regions. By default all
-            years do, so the test year has a slight say in the climate of the training rows.
-    """
-    weighing = fact if weights_until is None else fact.filter(F.col("year") <= weights_until)
-    climate = blended_climate(panel, region_weights(weighing, study.leading_regions))
+    """National monthly cases with the case-weighted climate, and lags of both."""
+    climate = blended_climate(panel, region_weights(fact, study.leading_regions))
     series = monthly_counts(fact).join(climate, "year_month")
     lagged = ("precipitation", "temperature", "humidity")
     return monthly_inputs(series, NATION, **dict.fromkeys(lagged, (1, 2))).select(
@@ -120,6 +111,34 @@ def national_monthly_inputs(
     )
 
 
+def lagged_climate_inputs(
+    fact: DataFrame, panel: DataFrame, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """National months with only what is known before each begins, and the ``split``.
+
+    The calendar has no gaps, so lags count months. Only the training years choose and weigh the
+    regions. Where readings are missing, the regions that have one stand in, or else the mean of
+    that calendar month in the training years. So a month needs no climate of its own.
+    """
+    weights = region_weights(fact.filter(F.col("year") < study.last_year), study.leading_regions)
+    months = (
+        with_month_split(monthly_series(fact, NATION, study), study)
+        .join(blended_climate(panel, weights, rescale=True), "year_month", "left")
+        .withColumns(_filled_with_normals(NATION))
+    )
+    lagged = with_lags(months, along(NATION, "year_month"), dict.fromkeys(CLIMATE_MEASURES, (1, 2)))
+    known = [name for name in LAGGED_CLIMATE_INPUTS if name not in BASE_INPUTS]
+    return monthly_inputs(lagged.select("year_month", "cases", "split", *known), NATION)
+
+
+def _filled_with_normals(keys: Sequence[str]) -> dict[str, Column]:
+    same_month = Window.partitionBy(*keys, month_of(F.col("year_month")))
+    return {
+        name: F.coalesce(name, F.avg(F.when(is_train(), F.col(name))).over(same_month))
+        for name in CLIMATE_MEASURES
+    }
+
+
 def regional_monthly_inputs(
     fact: DataFrame, panel: DataFrame, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
@@ -141,16 +160,11 @@ def gap_free_regional_inputs(
     A missing reading is filled with the region's mean for that calendar month in the training
     years, and stays null if there is none.
     """
-    same_month = Window.partitionBy("region", month_of(F.col("year_month")))
-    filled = {
-        name: F.coalesce(name, F.avg(F.when(is_train(), F.col(name))).over(same_month))
-        for name in CLIMATE_MEASURES
-    }
     months = (
         with_month_split(monthly_series(fact, REGION, study, whole_study=True), study)
         .join(panel.select("region").distinct(), "region", "left_semi")
         .join(panel, ["region", "year_month"], "left")
-        .withColumns(filled)
+        .withColumns(_filled_with_normals(REGION))
     )
     return with_lags(months, along(REGION, "year_month"), {"precipitation": (1, 2)})
 

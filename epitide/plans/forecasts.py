@@ -83,10 +83,10 @@ def monthly_boosted_forecast(
 def monthly_lagged_climate_forecast(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Predict and score the nation's months using only the climate known before each begins."""
+    """Show whether climate still helps when only that of earlier months is known."""
     fact, climate = regional_weeks(spark, data_dir, study), panel(spark, data_dir)
-    months = features.national_monthly_inputs(fact, climate, study, study.last_year - 1)
-    forecasts = _holdout(features.with_month_split(months, study), monthly.LAGGED_CLIMATE_MODELS)
+    models = (monthly.FOREST, monthly.BOOSTED, *monthly.LAGGED_CLIMATE_MODELS)
+    forecasts = _holdout(features.lagged_climate_inputs(fact, climate, study), models)
     return with_scores(forecasts, ["model"])
 
 

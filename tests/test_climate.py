@@ -3,7 +3,7 @@
 import pytest
 
 from epitide.operators.climate import blended_climate, climate_panel
-from epitide.operators.features import national_monthly_inputs
+from epitide.operators.features import lagged_climate_inputs, national_monthly_inputs
 from tests.support import fact_of, frame, notification, rows_of
 
 MONTHS = [year * 100 + month for year in (2023, 2024) for month in range(1, 13)]
@@ -40,6 +40,14 @@ def test_a_missing_reading_drops_its_month_and_the_two_after_it(spark):
 def test_the_test_year_can_be_kept_out_of_the_weights(spark):
     fact = fact_of(spark, weekly_cases("A", [2023]) + weekly_cases("B", [2024]))
     panel = panel_of(spark, [(r, m, t) for r, t in (("A", 10.0), ("B", 30.0)) for m in MONTHS])
-    for weights_until, temperature in ((None, 20.0), (2023, 10.0)):
-        inputs = national_monthly_inputs(fact, panel, weights_until=weights_until)
-        assert rows_of(inputs.select("temperature").distinct()) == [(temperature,)]
+    for inputs, temperature in ((national_monthly_inputs, 20.0), (lagged_climate_inputs, 10.0)):
+        assert {row.temperature_lag1 for row in inputs(fact, panel).collect()} == {temperature}
+
+
+def test_a_month_needs_no_climate_of_its_own_to_be_forecast(spark):
+    readings = [("A", month, float(month)) for month in MONTHS if month not in (202404, 202412)]
+    fact = fact_of(spark, weekly_cases("A", [2023, 2024]))
+    inputs = lagged_climate_inputs(fact, panel_of(spark, readings))
+    month_before = dict(zip(MONTHS[12:], MONTHS[11:], strict=False))
+    found = dict(inputs["year_month", "temperature_lag1"].collect())
+    assert found == month_before | {202405: 202304}

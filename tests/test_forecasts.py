@@ -1,15 +1,26 @@
 """Fitted forecasts: held-out accuracy, agreement between plans, repeatability and no leakage."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
+from epitide.jobs.weekly_forecast import national_features
 from epitide.models import arima, districts, ensembles, monthly, projection
 from epitide.models.ensembles import Ensemble
-from epitide.models.forest import Forest
+from epitide.models.forest import Forest, forecast_test_rows
+from epitide.models.weekly import WEEKLY_FOREST
 from epitide.operators.counts import DISTRICT, NATION
-from epitide.operators.features import BASE_INPUTS, monthly_inputs, with_month_split
+from epitide.operators.features import (
+    BASE_INPUTS,
+    EXOGENOUS_INPUTS,
+    monthly_inputs,
+    with_month_split,
+)
+from epitide.plans import folders
 from epitide.study import DEFAULT_STUDY, Study
 from tests.support import assert_same_table, by_sql, fact_of, notification, rows_of, run_plans
 
@@ -85,6 +96,46 @@ def test_weekly_forecasts_beat_the_mean(result, exact):
     assert pd.concat([tested, season]).predicted.between(train.cases.min(), train.cases.max()).all()
 
 
+def test_a_refit_repeats_the_weekly_predictions_and_their_scores(spark, sample_dir, result):
+    weeks = national_features(folders.cases(spark, sample_dir, DEFAULT_STUDY).repartition(5))
+    again = forecast_test_rows(WEEKLY_FOREST.fit(weeks), weeks).sort("week").toPandas()
+    published = result("weekly_forecast_job").sort_values("week")
+    assert published.predicted.tolist() == np.floor(again.predicted + 0.5).tolist()
+    assert shown_scores(published) == reported_scores(again)
+
+
+def plain_seasonal_arima(months, regressors, known):
+    """Forecasts from a least-squares fit by plain loops and numerical derivatives."""
+    level = np.log1p(months.cases.to_numpy())
+    changes, inputs = level[12:] - level[:-12], months[list(regressors)].diff(12)[12:].to_numpy()
+
+    def run(coefficients):
+        (ar, seasonal, ma), explained = coefficients[:3], inputs @ coefficients[3:]
+        errors, shocks = [0.0] * 13, [0.0]
+        for step, error in enumerate(changes - explained):
+            last_year = errors[-12] - ar * errors[-13]
+            expected = ar * errors[-1] + seasonal * last_year + ma * shocks[-1]
+            errors.append(error if step < known - 12 else expected)
+            shocks.append(errors[-1] - expected)
+        return np.array(shocks), level[:-12] + explained + errors[13:]
+
+    fitted = np.append(0.5, np.zeros(2 + len(regressors)))
+    for _ in range(60):
+        shocks = run(fitted)[0]
+        slopes = [(run(fitted + step)[0] - shocks) / 1e-6 for step in 1e-6 * np.eye(len(fitted))]
+        fitted -= np.linalg.lstsq(np.transpose(slopes), shocks)[0] / 2
+    return np.expm1(run(fitted)[1][known - 12 :])
+
+
+@pytest.mark.parametrize(("model", "regressors"), [("sarima", ()), ("sarimax", EXOGENOUS_INPUTS)])
+def test_the_arima_scores_equal_those_of_a_plain_fit(result, exact, model, regressors):
+    months = exact("monthly_features").sort_values("year_month")
+    known = (months.year < 2024).sum()
+    expected = scores(months.cases[known:], plain_seasonal_arima(months, regressors, known))
+    shown = shown_scores(result("monthly_model_comparison").query("model == @model"))
+    assert shown == pytest.approx(expected, rel=0.01, abs=0.01)
+
+
 def test_the_new_season_takes_its_lags_from_the_archive_and_the_reports(result, exact):
     cases = pd.concat([exact("case_fact"), exact("reports")]).groupby(["year", "week"]).size()
     season = result("weekly_forecast_update").sort_values("week")
@@ -126,7 +177,8 @@ def test_monthly_trees_beat_the_mean_and_agree_across_plans(result, exact):
 def test_lagged_climate_alone_still_beats_the_mean(result, exact):
     level = np.log1p(exact("monthly_features").query("year < 2024").cases).mean()
     forecasts = result("monthly_lagged_climate_forecast")
-    assert forecasts.groupby("model").size().tolist() == [12, 12]
+    models = ["boosted", "boosted_lagged_climate", "forest", "forest_lagged_climate"]
+    assert forecasts.groupby("model").size().to_dict() == dict.fromkeys(models, 12)
     for _, rows in forecasts.groupby("model"):
         assert shown_scores(rows) == reported_scores(rows)
         assert error_ratio(rows, level) < 0.6
@@ -284,6 +336,18 @@ def test_the_pooled_forest_is_repeatable_and_blind_to_the_test_year(series):
     assert_same_table(january(altered(series, "year_month > 202400")), january(series))
 
 
+def test_every_training_row_reaches_the_pooled_fit_at_the_declared_width(series, monkeypatch):
+    def note_and_fit(pipeline, rows):
+        seen.append((rows.count(), rows.select(F.spark_partition_id()).distinct().count()))
+        return fit(pipeline, rows)
+
+    seen, fit = [], Pipeline.fit
+    monkeypatch.setattr(Pipeline, "fit", note_and_fit)
+    forest = replace(districts.POOLED_FOREST, partitions=3)
+    districts.pooled_forecast(series.withColumn("cases", F.lit(0)), forest=forest)
+    assert seen == [(2 * 48, 3)] and forest.trees == 16
+
+
 def test_forests_stay_within_the_range_of_even_one_training_row(series):
     steady = series.filter("geo_code = 'a' AND year_month >= 202212").withColumn("cases", F.lit(5))
     rows = with_month_split(monthly_inputs(steady, DISTRICT), DEFAULT_STUDY)
