@@ -40,7 +40,9 @@ def zone(cases: Column) -> Column:
 
 def _week_profiles(fact: DataFrame, keys: Sequence[str], years: Sequence[int]) -> DataFrame:
     """A row for every series and week 1-52, whose ``counts`` are its cases in the given years."""
-    weekly = weekly_counts(fact, keys)
+    # Other years only show that a series exists, so all their weeks are summed to one row.
+    periods = {name: F.when(F.col("year").isin(*years), F.col(name)) for name in ("year", "week")}
+    weekly = weekly_counts(fact.withColumns(periods).fillna(0, list(periods)), keys)
     counts = F.array(*(cases_where(F.col("year") == year) for year in years))
     no_cases = F.array_repeat(F.lit(0).cast("long"), len(years))
     return (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import product
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,10 +13,19 @@ from pyspark.sql import functions as F
 from epitide.functions.numeric import drop_noise, whole_quotient
 from epitide.functions.periods import month_of, month_ordinal, year_of
 from epitide.operators.climate import anomalies
-from epitide.operators.counts import DISTRICT, REGION, cases_where
+from epitide.operators.counts import (
+    DISTRICT,
+    REGION,
+    case_counts,
+    case_month,
+    cases_where,
+    located,
+    monthly_counts,
+)
 from epitide.operators.dimensions import conformed_geography
-from epitide.operators.series import monthly_series
-from epitide.schemas import CLIMATE_MEASURES
+from epitide.operators.series import fill_months, monthly_series
+from epitide.runtime import materialize
+from epitide.schemas import CLIMATE_MEASURES, PLACE
 from epitide.study import DEFAULT_STUDY, Study
 
 MIN_PAIRS = 3
@@ -23,11 +33,11 @@ OUTBREAK_QUANTILE = 0.75
 _Z_95 = 1.96
 
 
-def _case_anomalies(fact: DataFrame, keys: Sequence[str], study: Study) -> DataFrame:
+def _case_anomalies(months: DataFrame, keys: Sequence[str], study: Study) -> DataFrame:
     """Log cases less their mean for that calendar month, for every month of the study."""
     level = F.log1p("cases")
     normal = F.avg(level).over(Window.partitionBy(*keys, month_of(F.col("year_month"))))
-    return monthly_series(fact, keys, study, whole_study=True).select(
+    return fill_months(months, keys, study, whole_study=True).select(
         *keys,
         month_ordinal(F.col("year_month")).alias("case_month"),
         drop_noise(level - normal).alias("case_anomaly"),
@@ -43,22 +53,40 @@ def _lead_correlations(
 ) -> DataFrame:
     """Per series, measure and lead: the correlation with the region's earlier weather.
 
-    The join key includes the month, so a region with most of the districts is no hot key.
+    The earlier anomalies are laid side by side on the small climate table, so a series brings
+    one row per month to the join. Its key includes the month, so a large region is no hot key.
     """
-    weather = anomalies(panel).select(
-        "region", "measure", month_ordinal(F.col("year_month")).alias("weather_month"), "anomaly"
+    signals = {f"{measure}_{lead}": (measure, lead) for measure, lead in product(measures, leads)}
+
+    def earlier(name: str) -> Column:
+        measure, lead = signals[name]
+        is_meant = (F.col("measure") == measure) & (F.col("lead") == lead)
+        return F.max(F.when(is_meant, F.col("anomaly"))).alias(name)
+
+    def correlation(name: str) -> Column:
+        x, (measure, lead) = F.col(name), signals[name]
+        y = F.when(x.isNotNull(), F.col("case_anomaly"))
+        defined = (F.count(x) >= MIN_PAIRS) & (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+        pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+        return F.struct(
+            F.lit(measure).alias("measure"),
+            F.lit(lead).alias("lead_months"),
+            F.count(x).alias("pairs"),
+            F.when(defined, drop_noise(pearson)).alias("correlation"),
+        )
+
+    signalled = (month_ordinal(F.col("year_month")) + F.col("lead")).alias("case_month")
+    weather = (
+        anomalies(panel)
+        .withColumn("lead", F.explode(F.lit(list(leads))))
+        .groupBy("region", signalled)
+        .agg(*map(earlier, signals))
     )
-    x = F.col("anomaly")
-    y = F.when(x.isNotNull(), F.col("case_anomaly"))
-    defined = (F.count(x) >= MIN_PAIRS) & (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     return (
-        case_anomalies.withColumn("measure", F.explode(F.lit(list(measures))))
-        .withColumn("lead_months", F.explode(F.lit(list(leads))))
-        .withColumn("weather_month", F.col("case_month") - F.col("lead_months"))
-        .join(weather, ["region", "measure", "weather_month"], "left")
-        .groupBy(*keys, "measure", "lead_months")
-        .agg(F.count(x).alias("pairs"), F.when(defined, drop_noise(pearson)).alias("correlation"))
+        case_anomalies.join(weather, ["region", "case_month"], "left")
+        .groupBy(*keys)
+        .agg(F.array(*map(correlation, signals)).alias("signals"))
+        .select(*keys, F.inline("signals"))
     )
 
 
@@ -69,7 +97,7 @@ def regional_signal(
     leads: Sequence[int] = (0, 1, 2, 3),
 ) -> DataFrame:
     """Per region with climate, how each measure's anomaly correlates with later cases."""
-    covered = _case_anomalies(fact, REGION, study).join(
+    covered = _case_anomalies(monthly_counts(fact, REGION), REGION, study).join(
         panel.select("region").distinct(), "region", "left_semi"
     )
     return _lead_correlations(covered, panel, REGION, CLIMATE_MEASURES, leads)
@@ -82,12 +110,12 @@ def best_district_leads(
     measures: Sequence[str] = ("precipitation", "humidity"),
     leads: Sequence[int] = (1, 2, 3),
 ) -> DataFrame:
-    """Per district and measure, the lead at which its region's weather signals cases best.
-
-    The cases are summed once by name and once by month. That is cheaper than summing them by both.
-    """
-    regions = conformed_geography(fact).select("geo_code", "region")
-    series = _case_anomalies(fact, DISTRICT, study).join(regions, "geo_code")
+    """Per district and measure, the lead at which its region's weather signals cases best."""
+    spelled = case_counts(located(fact.drop("is_severe"), DISTRICT), *PLACE, case_month())
+    spelled = materialize(spelled)
+    regions = conformed_geography(spelled).select("geo_code", "region")
+    months = case_counts(spelled, *DISTRICT, "year_month")
+    series = _case_anomalies(months, DISTRICT, study).join(regions, "geo_code")
     strongest = F.max_by(
         F.struct("lead_months", "pairs", "correlation"),
         F.struct("correlation", (-F.col("lead_months")).alias("shortness")),
