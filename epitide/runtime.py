@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -30,18 +29,28 @@ def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("epitide").config(map=chosen).getOrCreate()
 
 
+def _warehouse_scratch(spark: SparkSession) -> str:
+    """A new folder in the warehouse, which is removed when the application ends."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(warehouse, f"scratch-{uuid.uuid4().hex}")
+    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    system.mkdirs(folder)
+    system.deleteOnExit(folder)
+    return folder.toString()
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``.
+    """This application's folder under ``spark.checkpoint.dir``, or else in the warehouse.
 
-    Only a local session may go without the setting, because executors on other machines
-    could not see a temporary folder made here.
+    A cluster whose warehouse is a local folder needs the setting, because executors on other
+    machines could not see that folder.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        if shared is None and context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="epitide-"))
+        shared = spark.conf.get(CHECKPOINT_SETTING, None) or _warehouse_scratch(spark)
+        context.setCheckpointDir(shared)
     return context.getCheckpointDir()
 
 
