@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from epitide.models.projection import project_by_arima, projection_summary
 from epitide.operators.channel import EPIDEMIC, channel_zones, weeks_in
-from epitide.operators.counts import NATION, condense
+from epitide.operators.counts import NATION, condense, in_years
 from epitide.operators.indicators import case_share
 from epitide.operators.risk import rank_regions
 from epitide.operators.seasons import peak_season
@@ -37,13 +37,18 @@ HEADLINE_COLUMNS = {
 }
 
 
-def publish_decision_report(out: OutputFolder, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Report on the fact table in ``out``, and return the headline figures as published.
+def publish_decision_report(
+    out: OutputFolder, study: Study = DEFAULT_STUDY, fact: DataFrame | None = None
+) -> DataFrame:
+    """Report on the cases, scanning them once, and return the headline figures as published.
 
     Each figure that summarises a table is taken from the written file, so the two always agree.
+
+    Args:
+        fact: The cases, by default the fact table in ``out``.
     """
-    cases = out.read_fact(study.years)
-    fact = condense(cases, "region", "year", "week", severity=True)
+    cases = in_years(out.read_fact() if fact is None else fact, study.years)
+    fact = condense(cases, "region", "year", "week", "age_band", severity=True)
 
     def channel() -> dict[str, Any]:
         table = out.write_csv(CHANNEL, channel_zones(fact, NATION, study), ["week"])
@@ -52,8 +57,8 @@ def publish_decision_report(out: OutputFolder, study: Study = DEFAULT_STUDY) ->
 
     def ranking() -> dict[str, Any]:
         table = out.write_csv(RANKING, rank_regions(fact, study), ["risk_rank"])
-        ranked = records(table, ["risk_rank"])
-        top_regions = [row["region"] for row in ranked[:PRIORITY_REGIONS]]
+        ranked = table.orderBy("risk_rank")
+        top_regions = [row.region for row in ranked.take(PRIORITY_REGIONS)]
         return {"top_regions": top_regions, RANKING: ranked}
 
     def projection() -> dict[str, Any]:
@@ -63,7 +68,7 @@ def publish_decision_report(out: OutputFolder, study: Study = DEFAULT_STUDY) ->
     is_young_adult = F.col("age_band").isin(*YOUNG_ADULT_BANDS)
     sections = run_together(
         out.spark,
-        lambda: record(case_share(cases, is_young_adult, "age_18_44_pct")),
+        lambda: record(case_share(fact, is_young_adult, "age_18_44_pct")),
         lambda: record(peak_season(fact).select("season_start", "season_end")),
         channel,
         ranking,

@@ -1,67 +1,94 @@
-"""Load delivered notification files into a fact table, each file once."""
+"""Load delivered notification files into a fact table, each line once."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from epitide import schemas
 from epitide.operators import exports
-from epitide.runtime import broadcast_if_small, materialize, run_together
+from epitide.runtime import broadcast_if_small, materialize
+from epitide.sources import deliveries
 from epitide.sources.batches import AppendTable
 from epitide.sources.outputs import OutputFolder
 from epitide.study import DEFAULT_STUDY, Study
 
-_TABLES = {
-    "export_cases": {"file_id": "bigint", "line_no": "int", **schemas.FACT},
-    "export_quarantine": {**schemas.EXPORT_LINE, "reason": "string"},
-    "export_files": {"file_id": "bigint", "accepted": "boolean", "bad_columns": "array<string>"},
+_FILES = {
+    "file_id": "bigint",
+    "accepted": "boolean",
+    "bad_columns": "array<string>",
+    "last_line": "int",
 }
 
 
 @dataclass(frozen=True)
 class ExportLoad:
-    """The cases, the quarantine and the list of files loaded so far.
+    """The cases, the quarantine and the lists of the files and deliveries seen so far.
 
-    A load enters its files in the list last, and only listed loads are read. One that was cut
+    A load enters its files in their list last, and only listed loads are read. One that was cut
     short therefore stays invisible until the next load takes its place.
     """
 
     out: OutputFolder
     study: Study = DEFAULT_STUDY
 
-    def _table(self, name: str) -> AppendTable:
-        return AppendTable(self.out.spark, self.out.location(name), _TABLES[name])
+    @property
+    def _lines(self) -> AppendTable:
+        path = self.out.location("exports")
+        return AppendTable(self.out.spark, path, exports.OUTCOME_COLUMNS, ["outcome"])
 
-    def _read(self, name: str) -> DataFrame:
-        return self._table(name).read_batches(self._table("export_files").batch_ids()).drop("batch")
+    @property
+    def _files(self) -> AppendTable:
+        return AppendTable(self.out.spark, self.out.location("export_files"), _FILES)
+
+    @property
+    def _deliveries(self) -> AppendTable:
+        path = self.out.location("export_deliveries")
+        return AppendTable(self.out.spark, path, deliveries.DELIVERY_COLUMNS)
+
+    def _with_outcome(self, outcome: str) -> DataFrame:
+        return self._lines.read_batches(self._files.batch_ids()).filter(F.col("outcome") == outcome)
 
     def cases(self) -> DataFrame:
         """The valid cases, with the file and line that each came from."""
-        return self._read("export_cases")
+        return self._with_outcome(exports.CASE).select("file_id", "line_no", *schemas.FACT)
 
     def quarantine(self) -> DataFrame:
         """The lines of rejected files and the discarded records of the others, with the reason."""
-        return self._read("export_quarantine")
+        return self._with_outcome(exports.QUARANTINED).select(*schemas.EXPORT_LINE, "reason")
 
     def files(self) -> DataFrame:
-        """Every file seen, and what was wrong with its header if it was rejected."""
-        return self._read("export_files")
+        """Every file per load: what was wrong with its header, and the last line taken from it."""
+        return self._files.read()
+
+    def deliveries(self) -> DataFrame:
+        """Every file ever found in a folder, with its ``file_id`` and what became of it."""
+        return self._deliveries.read()
+
+    def last_load_id(self) -> int:
+        """The number of the latest load that added lines, or -1."""
+        return self._files.last_batch_id()
 
     def load(self, lines: DataFrame) -> None:
-        """Load those of the files in ``lines`` that were not loaded before."""
-        cases, quarantine, listed = map(self._table, _TABLES)
-        load_id = listed.last_batch_id() + 1
+        """Load the new files in ``lines``, and of known files the lines past those loaded."""
+        load_id, laid_out = self.last_load_id() + 1, exports.attach_layouts(lines)
         if load_id > 0:
-            seen = broadcast_if_small(self.files().select("file_id"))
-            lines = materialize(lines.join(seen, "file_id", "left_anti"))
-            if lines.isEmpty():
-                return
-        laid_out = exports.attach_layouts(lines)
-        run_together(
-            self.out.spark,
-            lambda: cases.write(load_id, exports.export_cases(laid_out, self.study)),
-            lambda: quarantine.write(load_id, exports.export_rejects(laid_out, self.study)),
-        )
-        listed.write(load_id, exports.header_verdicts(laid_out))
+            known = self.files().groupBy("file_id").agg(F.max("last_line").alias("last_line"))
+            laid_out = laid_out.join(broadcast_if_small(known), "file_id", "left")
+            laid_out = laid_out.filter("last_line IS NULL OR line_no > last_line")
+        self._lines.write(load_id, exports.line_outcomes(laid_out, self.study))
+        verdicts = exports.file_verdicts(self._lines.read_batches([load_id]))
+        if load_id == 0 or not verdicts.isEmpty():
+            self._files.write(load_id, verdicts)
+
+    def load_folder(self, folder: str) -> None:
+        """Load what is new in a folder and its subfolders. Unchanged files are not even opened."""
+        known = self.deliveries()
+        found = deliveries.list_files(self.out.spark, folder)
+        changed = materialize(found.join(known, ["path", "bytes", "modified"], "left_anti"))
+        if not changed.isEmpty():
+            delivered, lines = deliveries.read_new_content(changed, known)
+            self.load(lines)
+            self._deliveries.write(self._deliveries.last_batch_id() + 1, delivered)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from epitide.jobs.climate_load import read_climate_panel
 from epitide.models import ensembles, monthly
-from epitide.operators.counts import NATION, condense
+from epitide.operators.counts import NATION, condense, in_years
 from epitide.operators.features import national_monthly_inputs, with_month_split
 from epitide.operators.leaders import region_weights
 from epitide.operators.scoring import SCORE_DIGITS
@@ -39,10 +39,17 @@ def _scores_by(forecasts: DataFrame, label: str) -> list[dict[str, Any]]:
     return records(forecasts.select(label, *SCORE_DIGITS).distinct(), [label])
 
 
-def publish_monthly_study(out: OutputFolder, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Study the fact table and climate panel in ``out``, and return the model comparison."""
+def publish_monthly_study(
+    out: OutputFolder, study: Study = DEFAULT_STUDY, fact: DataFrame | None = None
+) -> DataFrame:
+    """Study the cases with the climate panel in ``out``, and return the model comparison.
+
+    Args:
+        fact: The cases, by default the fact table in ``out``.
+    """
     panel = read_climate_panel(out)
-    fact = condense(out.read_fact(study.years), "region", "year", "week")
+    cases = in_years(out.read_fact() if fact is None else fact, study.years)
+    fact = condense(cases, "region", "year", "week")
     features = publish_features(national_monthly_inputs(fact, panel, study), out)
     features = with_month_split(features, study)
 

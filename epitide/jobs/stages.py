@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import uuid
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitide.jobs import star_schema, weekly_forecast
@@ -26,38 +27,55 @@ _log = logging.getLogger(__name__)
 
 
 def _run_stage(
-    receipts: OutputFolder, stage: str, basis: str, work: Callable[[], object], redo: bool = False
+    receipts: OutputFolder,
+    stage: str,
+    basis: dict[str, str],
+    work: Callable[[], object],
+    redo: bool = False,
 ) -> str:
     """Do a stage's work unless it was finished on the same ``basis``; return the id of that run."""
     receipt = receipts.read_json(f"_{stage}_finished")
-    if receipt and receipt["basis"] == basis and not redo:
+    if receipt and basis.items() <= receipt.items() and not redo:
         _log.info("Stage %s is already finished", stage)
     else:
         work()
-        receipt = {"basis": basis, "run": uuid.uuid4().hex}
+        receipt = {**basis, "run": uuid.uuid4().hex}
         receipts.write_json(f"_{stage}_finished", receipt)
     return receipt["run"]
 
 
+def _edition(spark: SparkSession, source: str, file_format: str | None) -> dict[str, str]:
+    """What tells one state of the input from another. An input that is gone tells nothing."""
+    if file_format == "table":
+        found = sorted(spark.read.table(source).inputFiles())
+    else:
+        found = files.list_files(spark, source)
+    return {"files": hashlib.sha256(repr(found).encode()).hexdigest()} if found else {}
+
+
 def run_stages(
     source: str,
     out: OutputFolder,
     study: Study = DEFAULT_STUDY,
     stop_after: str = FORECAST,
     redo: bool = False,
+    file_format: str | None = None,
+    **csv_options: str | bool,
 ) -> None:
     """Run the stages that are not finished yet.
 
-    The load is repeated for another source or study, or if its fact table was damaged or
-    replaced. The forecast is repeated after every new load.
+    The load is repeated for another source or study, if the names, sizes or times of the source's
+    files have changed, or if its fact table was damaged or replaced. The forecast is repeated
+    after every new load.
 
     Args:
         source: Where the raw notifications are.
-        redo: Load again in any case, as when the notifications have changed in place.
+        redo: Load again in any case.
     """
 
     def load() -> None:
-        star_schema.publish_star_schema(read_notifications(out.spark, source), out, study)
+        raw = read_notifications(out.spark, source, file_format, **csv_options)
+        star_schema.publish_star_schema(raw, out, study)
 
     def forecast() -> None:
         weekly_forecast.publish_weekly_forecast(out, study)
@@ -65,9 +83,11 @@ def run_stages(
     # The load's receipt lies inside the fact table, so it goes when any job replaces the table.
     fact = OutputFolder(out.spark, out.location(FACT_TABLE))
     damaged = not files.is_complete(out.spark, fact.path)
-    loaded = _run_stage(fact, ETL, f"{source} {study}", load, redo or damaged)
+    basis = {"settings": f"{source} {file_format} {csv_options} {study}"}
+    basis |= _edition(out.spark, source, file_format)
+    loaded = _run_stage(fact, ETL, basis, load, redo or damaged)
     if stop_after != ETL:
-        _run_stage(out, FORECAST, loaded, forecast)
+        _run_stage(out, FORECAST, {"load": loaded}, forecast)
 
 
 def inventory(out: OutputFolder) -> DataFrame:

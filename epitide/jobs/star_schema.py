@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from epitide.operators import dimensions
-from epitide.operators.cleaning import build_fact
-from epitide.operators.counts import condense
+from epitide.operators.counts import roll_up
 from epitide.operators.indicators import KPI_COLUMNS, national_indicators
-from epitide.operators.quality import load_audit
+from epitide.operators.quality import audited_fact
 from epitide.operators.summaries import SUMMARIES
-from epitide.runtime import run_together
+from epitide.runtime import materialize, run_together
 from epitide.schemas import PLACE, PLACE_NAMES
 from epitide.sources.outputs import OutputFolder, record
 from epitide.study import DEFAULT_STUDY, Study
@@ -31,10 +30,9 @@ _log = logging.getLogger(__name__)
 
 def publish_fact(raw: DataFrame, out: OutputFolder, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Store the fact table, and report how many rows were read, kept and discarded."""
-    cleaned = build_fact(raw, study)
-    fact, audit = run_together(
-        out.spark, lambda: out.write_fact(cleaned), lambda: record(load_audit(raw, study))
-    )
+    counted = Observation()
+    fact = out.write_fact(audited_fact(raw, counted, study))
+    audit = counted.get
     out.write_json(AUDIT, audit)
     _log.info("Read %(rows_read)d rows: %(rows_kept)d kept, %(rows_discarded)d discarded", audit)
     return fact
@@ -70,18 +68,27 @@ def _publish_summary(name: str, fact: DataFrame, out: OutputFolder) -> None:
     out.write_csv(f"cases_by_{name}", summary.of(fact), summary.order())
 
 
-def publish_star_schema(raw: DataFrame, out: OutputFolder, study: Study = DEFAULT_STUDY) -> None:
-    """Publish the fact table, its dimensions, the seven summaries and the indicators.
+def totals(fact: DataFrame) -> dict[str, DataFrame]:
+    """The three small tables that all other outputs come from.
 
-    The notifications are cleaned once. The stored fact is then summed to three small tables,
-    which share no column but the year, and all other outputs are made from those.
+    They share no stored column but the measure, so together they read the fact about once.
     """
-    fact = publish_fact(raw, out, study)
+    return {
+        "weeks": roll_up(fact, "year", "week"),
+        "places": roll_up(fact, "year", *PLACE, severity=True),
+        "patients": roll_up(fact, "severity", "age_band", "sex"),
+    }
+
+
+def publish_star_schema(raw: DataFrame, out: OutputFolder, study: Study = DEFAULT_STUDY) -> None:
+    """Publish the fact table and all that describes it, from one pass over the notifications."""
+    publish_totals(totals(publish_fact(raw, out, study)), out, study)
+
+
+def publish_totals(sums: Mapping[str, DataFrame], out: OutputFolder, study: Study) -> None:
+    """Publish the dimensions, the seven summaries and the indicators from :func:`totals`."""
     weeks, places, patients = run_together(
-        out.spark,
-        partial(condense, fact, "year", "week"),
-        partial(condense, fact, "year", *PLACE, severity=True),
-        partial(condense, fact, "severity", "age_band", "sex"),
+        out.spark, *(partial(materialize, sums[name]) for name in ("weeks", "places", "patients"))
     )
     summaries = (
         (name, next(df for df in (places, weeks, patients) if set(summary.by) <= set(df.columns)))

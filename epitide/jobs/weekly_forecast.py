@@ -11,7 +11,7 @@ from epitide.models import weekly
 from epitide.models.forest import Forest, forecast_test_rows
 from epitide.models.training import load_model, save_model
 from epitide.models.weekly import WEEK, WEEKLY_FOREST
-from epitide.operators.counts import NATION, weekly_counts
+from epitide.operators.counts import NATION, in_years, weekly_counts
 from epitide.operators.features import weekly_inputs
 from epitide.operators.scoring import SCORE_DIGITS, scores, with_scores
 from epitide.runtime import materialize, run_together
@@ -31,13 +31,20 @@ def national_features(fact: DataFrame, study: Study = DEFAULT_STUDY) -> DataFram
 
 
 def publish_weekly_forecast(
-    out: OutputFolder, study: Study = DEFAULT_STUDY, forest: Forest = WEEKLY_FOREST
+    out: OutputFolder,
+    study: Study = DEFAULT_STUDY,
+    forest: Forest = WEEKLY_FOREST,
+    fact: DataFrame | None = None,
 ) -> DataFrame:
-    """Test the forest on the last year of the fact table in ``out``, and on random weeks.
+    """Test the forest on the study's last year, and on random weeks.
 
     Returns the published predictions with their scores.
+
+    Args:
+        fact: The cases, by default the fact table in ``out``.
     """
-    features = national_features(out.read_fact(study.years), study)
+    cases = in_years(out.read_fact() if fact is None else fact, study.years)
+    features = national_features(cases, study)
 
     def out_of_time() -> tuple[PipelineModel | None, DataFrame]:
         model = forest.fit(features)

@@ -30,6 +30,11 @@ def cases_where(condition: Column) -> Column:
     return total(F.when(condition, F.col("cases")))
 
 
+def in_years(fact: DataFrame, years: range) -> DataFrame:
+    """The cases of some years. A stored fact then has only their partitions read."""
+    return fact.filter(F.col("year").between(years[0], years[-1]))
+
+
 def located(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The cases that belong to a series, which are those with a value in each of its keys."""
     for key in keys:

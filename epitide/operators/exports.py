@@ -10,16 +10,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitide.functions.parsing import BYTE_ORDER_MARK, split_fields
-from epitide.operators.cleaning import build_fact, discard_reason, has_valid_period, parse_periods
+from epitide.operators.cleaning import discard_reason, has_valid_period, parse_periods, standardize
 from epitide.operators.relational import compute_once
 from epitide.runtime import BROADCAST_ROW_LIMIT, fits_broadcast, materialize
-from epitide.schemas import EXPORT_LINE, REQUIRED_FIELDS, require_columns
+from epitide.schemas import EXPORT_LINE, FACT, REQUIRED_FIELDS, require_columns
 from epitide.study import DEFAULT_STUDY, Study
 
 HEADER_LINE = 1
 LINES_PER_BLOCK = 250_000
 REJECTED_FILE = "file_rejected"
 
+CASE, QUARANTINED, HEADER = "case", "quarantined", "header"
+OUTCOME_COLUMNS = {
+    **EXPORT_LINE,
+    **FACT,
+    "reason": "string",
+    "bad_columns": "array<string>",
+    "outcome": "string",
+}
+
 
 def _layouts(headers: DataFrame) -> DataFrame:
     """Per header: its ``width`` and the ``positions`` of the required fields, in their order.
@@ -89,26 +98,35 @@ def _bad_columns() -> Column:
     return F.sort_array(unplaced).alias("bad_columns")
 
 
-def export_cases(laid_out: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """The valid cases of accepted files, as fact rows that tell their file and line."""
-    records = _with_fields(laid_out.filter(F.col("accepted") & _is_record()))
-    return build_fact(records, study, carry=["file_id", "line_no"])
-
+def line_outcomes(laid_out: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Parse each line once, and tell its ``outcome``. Blank lines of accepted files have none.
 
-def export_rejects(laid_out: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """All lines of rejected files and the records that yield no case, with the ``reason``."""
-    reason = F.when(F.col("accepted"), discard_reason(study)).otherwise(REJECTED_FILE)
-    return (
-        parse_periods(_with_fields(laid_out.filter(_is_record() | ~F.col("accepted"))))
-        .select(*EXPORT_LINE, reason.alias("reason"))
-        .filter(F.col("reason").isNotNull())
+    A ``case`` has the fact columns. All lines of rejected files, and the records that yield no
+    case, are ``quarantined`` with their text and a ``reason``. What is left is a ``header``.
+    """
+    accepted = F.col("accepted")
+    reason = F.when(~accepted, REJECTED_FILE).when(_is_body(), discard_reason(study))
+    parsed = parse_periods(_with_fields(laid_out.filter(_is_record() | ~_is_body() | ~accepted)))
+    is_rejected = F.col("reason").isNotNull()
+    judged = parsed.withColumn("reason", reason).withColumns(
+        {
+            "outcome": F.when(is_rejected, QUARANTINED).when(_is_body(), CASE).otherwise(HEADER),
+            "line_text": F.when(is_rejected, F.col("line_text")),
+            "bad_columns": F.when(~accepted, _bad_columns()),
+        }
     )
+    return standardize(judged, [name for name in OUTCOME_COLUMNS if name not in FACT])
 
 
-def header_verdicts(laid_out: DataFrame) -> DataFrame:
-    """One row per file: whether it is ``accepted``, and the ``bad_columns`` of its header."""
-    files = laid_out.select("file_id", "accepted", "positions").distinct()
-    return files.select("file_id", "accepted", _bad_columns())
+def file_verdicts(outcomes: DataFrame) -> DataFrame:
+    """Per file: whether it is ``accepted``, its header's ``bad_columns`` and its ``last_line``."""
+    return (
+        outcomes.groupBy("file_id", "bad_columns")
+        .agg(F.max("line_no").alias("last_line"))
+        .withColumns(
+            {"accepted": F.isnull("bad_columns"), "bad_columns": F.nvl("bad_columns", F.array())}
+        )
+    )
 
 
 def export_audit(laid_out: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:

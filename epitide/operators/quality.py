@@ -2,31 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from epitide.functions import labels
 from epitide.functions.parsing import is_code, tidy
-from epitide.operators.cleaning import DISCARD_REASONS, discard_reason, parse_periods
+from epitide.operators.cleaning import DISCARD_REASONS, discard_reason, parse_periods, standardize
 from epitide.operators.dimensions import has_intact_names
 from epitide.study import DEFAULT_STUDY, Study
 
 GEO_CODE_DIGITS = 6
 
 
+def audit_counts() -> list[Column]:
+    """Aggregates of the discard ``reason``: rows read, kept, and discarded for each reason."""
+    reason = F.col("reason")
+    return [
+        F.count("*").alias("rows_read"),
+        F.count_if(reason.isNull()).alias("rows_kept"),
+        F.count(reason).alias("rows_discarded"),
+        *(F.count_if(reason == name).alias(name) for name in DISCARD_REASONS),
+    ]
+
+
 def load_audit(raw: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """One row: how many notifications were read, kept and discarded for each reason."""
-    reason = F.col("reason")
-    return (
-        parse_periods(raw)
-        .select(discard_reason(study).alias("reason"))
-        .agg(
-            F.count("*").alias("rows_read"),
-            F.count_if(reason.isNull()).alias("rows_kept"),
-            F.count(reason).alias("rows_discarded"),
-            *(F.count_if(reason == name).alias(name) for name in DISCARD_REASONS),
-        )
-    )
+    return parse_periods(raw).select(discard_reason(study).alias("reason")).agg(*audit_counts())
+
+
+def audited_fact(raw: DataFrame, audit: Observation, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The fact rows, whose first action fills ``audit`` with the figures of :func:`load_audit`."""
+    judged = parse_periods(raw).withColumn("reason", discard_reason(study))
+    return standardize(judged.observe(audit, *audit_counts()).filter(F.isnull("reason")))
 
 
 def office_quality(fact: DataFrame) -> DataFrame:

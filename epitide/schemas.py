@@ -23,7 +23,7 @@ REQUIRED_FIELDS = (
     "sex",
 )
 
-# Column names used by Spanish-language exports of notifications and of climate readings.
+# Column names used by Spanish-language exports of notifications, cases and climate readings.
 HEADER_ALIASES = {
     "departamento": "region",
     "provincia": "province",
@@ -37,6 +37,12 @@ HEADER_ALIASES = {
     "edad": "age",
     "tipo_edad": "age_unit",
     "sexo": "sex",
+    "id_tiempo": "period_key",
+    "severidad": "severity",
+    "es_grave": "is_severe",
+    "edad_anios": "age_years",
+    "grupo_edad": "age_band",
+    "casos": "cases",
     "aniomes": "year_month",
     "t2m": "temperature",
     "rh2m": "humidity",
@@ -75,6 +81,15 @@ FACT = {
     "cases": "int",
 }
 
+# A case of an export tells its file and line, and a case of the feed its report.
+SOURCED_FACT = {
+    "source": "string",
+    "file_id": "bigint",
+    "line_no": "int",
+    "report_id": "bigint",
+    **FACT,
+}
+
 CLIMATE = {"region": "string", "year_month": "int", **dict.fromkeys(CLIMATE_MEASURES, "double")}
 
 CLIMATE_PANEL = {**CLIMATE, "source_rows": "bigint"}

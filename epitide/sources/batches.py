@@ -9,84 +9,114 @@ One writer at a time is assumed, as with a streaming checkpoint.
 from __future__ import annotations
 
 import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitide import schemas
-from epitide.operators.relational import latest_rows, matching_rows, overlay
+from epitide.operators.relational import join_null_safe, latest_rows, matching_rows, overlay
+from epitide.runtime import materialize
 from epitide.sources import files
+from epitide.sources.outputs import OutputFolder
 from epitide.sources.readers import read_stream
 
 LATEST = sys.maxsize
 
 
+def _numbered(spark: SparkSession, folder: str, column: str) -> list[int]:
+    """The values of the subfolders ``<column>=<number>``, ascending."""
+    names = (name.partition("=") for name in files.child_names(spark, folder))
+    return sorted(int(value) for name, _, value in names if name == column)
+
+
 @dataclass(frozen=True)
 class AppendTable:
-    """A table to which each batch adds rows exactly once."""
+    """A table to which each batch adds rows exactly once. Batches are written in order."""
 
     spark: SparkSession
     path: str
     columns: Mapping[str, str]
+    partition_by: Sequence[str] = ()
 
-    def _folder(self, batch_id: int) -> str:
+    def folder(self, batch_id: int) -> str:
+        """Where a batch lies."""
         return f"{self.path}/batch={batch_id}"
 
-    def _started(self) -> list[int]:
-        names = files.child_names(self.spark, self.path)
-        return sorted(int(n.removeprefix("batch=")) for n in names if n.startswith("batch="))
-
     def has_batch(self, batch_id: int) -> bool:
         """Whether the batch was written to its end."""
-        return files.is_complete(self.spark, self._folder(batch_id))
+        return files.is_complete(self.spark, self.folder(batch_id))
 
     def batch_ids(self, after: int = -1, as_of: int = LATEST) -> list[int]:
-        """The finished batches later than ``after`` and up to ``as_of``, ascending."""
-        return [n for n in self._started() if after < n <= as_of and self.has_batch(n)]
+        """The batches later than ``after``, up to the last finished one as of ``as_of``."""
+        started = [n for n in _numbered(self.spark, self.path, "batch") if after < n <= as_of]
+        while started and not self.has_batch(started[-1]):
+            started.pop()
+        return started
 
     def last_batch_id(self, as_of: int = LATEST) -> int:
         """The latest finished batch up to ``as_of``, or -1 if there is none."""
-        return next((n for n in reversed(self._started()) if n <= as_of and self.has_batch(n)), -1)
+        return max(self.batch_ids(as_of=as_of), default=-1)
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Write a batch, in place of any earlier attempt at it."""
-        files.write_parquet(rows.select(*self.columns), self._folder(batch_id))
+        files.write_parquet(rows.select(*self.columns), self.folder(batch_id), self.partition_by)
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Write a batch unless it is already there."""
         if not self.has_batch(batch_id):
             self.write(batch_id, rows)
 
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows of some batches or of their partitions, with their number as ``batch``."""
+        columns = {**self.columns, "batch": "bigint"}
+        if not folders:
+            return self.spark.createDataFrame([], schemas.ddl(columns)).limit(0)
+        reader = self.spark.read.schema(schemas.ddl(columns)).option("basePath", self.path)
+        return reader.parquet(*folders).select(*columns)
+
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of some batches, with their number as ``batch``."""
-        schema = schemas.ddl({**self.columns, "batch": "bigint"})
-        if not batch_ids:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batch_ids))
+        return self.read_folders([self.folder(batch_id) for batch_id in batch_ids])
 
     def read(self) -> DataFrame:
         """All rows of the finished batches."""
         return self.read_batches(self.batch_ids()).drop("batch")
 
-    def read_stream(self) -> DataFrame:
-        """The rows as a stream. Run it between the writer's runs, when every batch is finished."""
-        return read_stream(self.spark, f"{self.path}/batch=*", self.columns, batch_bytes=None)
+
+@dataclass(frozen=True)
+class Ranges:
+    """Partitions by runs of ``width`` values of an integer column.
+
+    Their numbers wrap around after ``count``, so scattered values cannot make a folder each.
+    """
+
+    column: str
+    width: int = 1
+    count: int = 256
+
+    def number(self) -> Column:
+        """The partition of a row."""
+        run = F.call_function("div", F.col(self.column).cast("long"), F.lit(self.width))
+        return F.coalesce(F.pmod(run, F.lit(self.count)).cast("int"), F.lit(0))
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one current row per key, which batches insert, update and delete.
 
-    Readers take the latest snapshot and lay the later changes over it. After ``compact_every``
-    batches of changes a new snapshot is written, which keeps reads short. Folders older than
-    the latest snapshot are left to the storage's retention rules.
+    Readers take each partition's latest snapshot and lay the later changes over it, and a lookup
+    opens only the partitions of its keys. After ``compact_every`` batches, the partitions that
+    they touched get a new snapshot, which notes where the others still lie. Superseded folders
+    are left to the storage's retention rules.
 
     Attributes:
         version: Columns whose highest values mark a key's current row, whenever it was merged.
             Among equals, or without any, the latest batch wins.
+        ranges: How to partition by one of the key columns. Small tables need none.
+        insert_only: Whether rows come through :meth:`insert_new` alone, so that a reader has no
+            versions to choose among.
     """
 
     spark: SparkSession
@@ -95,10 +125,12 @@ class KeyedTable:
     key: Sequence[str]
     version: Sequence[str] = ()
     compact_every: int = 16
+    ranges: Ranges | None = None
+    insert_only: bool = False
 
     def _log(self, name: str) -> AppendTable:
-        columns = {**self.columns, "deleted": "boolean"}
-        return AppendTable(self.spark, f"{self.path}/{name}", columns)
+        columns = {**self.columns, "deleted": "boolean", "part": "int"}
+        return AppendTable(self.spark, f"{self.path}/{name}", columns, ["part"])
 
     @property
     def changes(self) -> AppendTable:
@@ -109,13 +141,23 @@ class KeyedTable:
     def _snapshots(self) -> AppendTable:
         return self._log("snapshots")
 
+    @property
+    def _carried_over(self) -> OutputFolder:
+        return OutputFolder(self.spark, f"{self.path}/carried_over")
+
+    def _partitioned(self, rows: DataFrame) -> DataFrame:
+        if self.ranges is None:
+            return rows.withColumn("part", F.lit(0))
+        return rows.withColumn("part", self.ranges.number()).hint("rebalance", "part")
+
     def last_batch_id(self) -> int:
         """The latest batch applied, or -1 for a new table."""
         return max(self._snapshots.last_batch_id(), self.changes.last_batch_id())
 
     def replace(self, batch_id: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, unless the batch is already applied."""
-        self._snapshots.append(batch_id, rows.withColumn("deleted", F.lit(False)))
+        rows = self._partitioned(rows.withColumn("deleted", F.lit(False)))
+        self._snapshots.append(batch_id, rows)
 
     def merge(self, batch_id: int, rows: DataFrame, delete_when: Column | None = None) -> None:
         """Upsert ``rows``, one per key, unless the batch is already applied.
@@ -125,33 +167,97 @@ class KeyedTable:
         if batch_id <= self.last_batch_id():
             return
         deleted = F.lit(False) if delete_when is None else delete_when
-        self.changes.write(batch_id, rows.withColumn("deleted", deleted))
-        if len(self.changes.batch_ids(self._snapshots.last_batch_id())) >= self.compact_every:
-            # A versioned deletion stays, to outrank older versions that are yet to arrive.
-            rows = self._current(None, batch_id)
-            self._snapshots.write(batch_id, rows if self.version else rows.filter("NOT deleted"))
+        self.changes.write(batch_id, self._partitioned(rows.withColumn("deleted", deleted)))
+        pending = self.changes.batch_ids(self._snapshots.last_batch_id())
+        if len(pending) >= self.compact_every:
+            self._compact(pending)
+
+    def upsert(self, rows: DataFrame, delete_when: Column | None = None) -> None:
+        """Merge ``rows`` as the next batch. For rows whose repetition does no harm."""
+        self.merge(self.last_batch_id() + 1, rows, delete_when)
+
+    def insert_new(self, rows: DataFrame) -> None:
+        """Add one row for each key of ``rows`` that the table does not have yet."""
+        rows = latest_rows(rows, self.key, self.key)
+        if self.last_batch_id() >= 0:
+            rows = materialize(rows)
+            known = self.read(only=rows.select(*self.key)).select(*self.key)
+            rows = join_null_safe(rows, known, self.key, "left_anti")
+        self.upsert(rows)
 
     def read(self, only: DataFrame | None = None, as_of: int = LATEST) -> DataFrame:
         """The current rows, or those that were current after the batch ``as_of``.
 
         Args:
-            only: Values of some key columns. Stored rows are matched with them before their
-                versions are compared, so a lookup for a small batch shuffles only what it finds.
+            only: Values of some columns that never change for a key. Stored rows are matched with
+                them before their versions are compared, so a lookup shuffles only what it finds.
         """
-        return self._current(only, as_of).filter("NOT deleted").select(*self.columns)
+        rows = self._current(None, as_of) if only is None else self._look_up(only, as_of)
+        return self._live(rows)
+
+    def transitions(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the keys that a batch touched, as they were before it and after it."""
+        batch = self.changes.read_batches([batch_id])
+        before = materialize(self._look_up(batch.select(*self.key), batch_id - 1))
+        after = latest_rows(before.unionByName(batch), self.key, [*self.version, "batch"])
+        return self._live(before), self._live(after)
+
+    def read_inserts(self) -> DataFrame:
+        """The rows as a stream. Run it between the writer's runs, when every batch is finished."""
+        path = f"{self.changes.path}/batch=*/part=*"
+        return read_stream(self.spark, path, self.columns, batch_bytes=None)
+
+    def _live(self, rows: DataFrame) -> DataFrame:
+        return rows.filter("NOT deleted").select(*self.columns)
+
+    def _snapshot_ids(self, snapshot_id: int) -> dict[int, int]:
+        """For each partition, the snapshot that holds it as of the given one."""
+        carried = self._carried_over.read_json(str(snapshot_id)) or {}
+        own = _numbered(self.spark, self._snapshots.folder(snapshot_id), "part")
+        return {int(part): held for part, held in carried.items()} | dict.fromkeys(own, snapshot_id)
+
+    def _layers(self, parts: Collection[int] | None, as_of: int) -> list[DataFrame]:
+        """Rows with one per key, and then the later changes to them if there are any."""
+
+        def folders(log: AppendTable, batch_ids: Mapping[int, int]) -> list[str]:
+            wanted = (part for part in batch_ids if parts is None or part in parts)
+            return [f"{log.folder(batch_ids[part])}/part={part}" for part in wanted]
+
+        def changed(batch_id: int) -> list[str]:
+            touched = _numbered(self.spark, self.changes.folder(batch_id), "part")
+            return folders(self.changes, dict.fromkeys(touched, batch_id))
 
-    def _current(self, only: DataFrame | None, as_of: int) -> DataFrame:
         snapshot_id = self._snapshots.last_batch_id(as_of)
-        later = self.changes.batch_ids(snapshot_id, as_of)
-        if snapshot_id >= 0:
-            base = self._snapshots.read_batches([snapshot_id])
-        elif later:
-            base = self.changes.read_batches([later.pop(0)])
+        later = [*filter(None, map(changed, self.changes.batch_ids(snapshot_id, as_of)))]
+        if snapshot := folders(self._snapshots, self._snapshot_ids(snapshot_id)):
+            base = self._snapshots.read_folders(snapshot)
         else:
-            return self.changes.read_batches([])
-
-        changes, order = self.changes.read_batches(later), [*self.version, "batch"]
-        if only is None:
-            return overlay(base, changes, self.key, order) if later else base
-        found = matching_rows(base.union(changes), only)
-        return latest_rows(found, self.key, order) if later else found
+            base = self.changes.read_folders(later.pop(0) if later else [])
+        return [base, self.changes.read_folders(sum(later, []))] if later else [base]
+
+    def _current(self, parts: Collection[int] | None, as_of: int) -> DataFrame:
+        base, *changes = self._layers(parts, as_of)
+        if changes and not self.insert_only:
+            return overlay(base, *changes, self.key, [*self.version, "batch"])
+        return base.union(*changes) if changes else base
+
+    def _look_up(self, only: DataFrame, as_of: int) -> DataFrame:
+        parts = None
+        if self.ranges is not None and self.ranges.column in only.columns:
+            parts = {part for (part,) in only.select(self.ranges.number()).distinct().collect()}
+        base, *changes = self._layers(parts, as_of)
+        found = matching_rows(base.union(*changes) if changes else base, only)
+        if changes and not self.insert_only:
+            return latest_rows(found, self.key, [*self.version, "batch"])
+        return found
+
+    def _compact(self, pending: Sequence[int]) -> None:
+        folders = map(self.changes.folder, pending)
+        touched = {part for folder in folders for part in _numbered(self.spark, folder, "part")}
+        held = self._snapshot_ids(self._snapshots.last_batch_id())
+        untouched = {part: snapshot for part, snapshot in held.items() if part not in touched}
+        self._carried_over.write_json(str(pending[-1]), untouched)
+        # A versioned deletion stays, to outrank older versions that are yet to arrive.
+        rows = self._current(touched, pending[-1])
+        rows = rows if self.version else rows.filter("NOT deleted")
+        self._snapshots.write(pending[-1], self._partitioned(rows))

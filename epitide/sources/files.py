@@ -2,33 +2,45 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import islice
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_PIECES_PER_WRITE = 4096
+
+
+class ListedFile(NamedTuple):
+    """A file's qualified path, its size, and when it last changed, in milliseconds."""
+
+    path: str
+    size: int
+    modified: int
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
-def url_path(spark: SparkSession, path: str) -> str:
-    """The absolute path as it appears in a file's URL, without scheme or host."""
-    system, located = _locate(spark, path)
-    return system.makeQualified(located).toUri().getRawPath()
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and host, so that it means the same on every machine."""
     system, located = _locate(spark, path)
     return system.makeQualified(located).toString()
 
 
+def as_pattern(path: str) -> str:
+    """The pattern that matches just this path, for Spark's readers take every path as one."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, located = _locate(spark, path)
@@ -63,6 +75,35 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(located)]
 
 
+def list_files(spark: SparkSession, pattern: str) -> list[ListedFile] | None:
+    """All files at or under the paths that match, by path; None if nothing matches."""
+    system, located = _locate(spark, pattern)
+    unvisited, found = list(system.globStatus(located) or ()), []
+    if not unvisited:
+        return None
+    while unvisited:
+        status = unvisited.pop()
+        if status.isDirectory():
+            unvisited.extend(system.listStatus(status.getPath()))
+        else:
+            path = status.getPath().toString()
+            found.append(ListedFile(path, status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a UTF-8 file, which may be compressed."""
+    java, (system, located) = spark._jvm, _locate(spark, path)
+    codecs = java.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf())
+    codec, stream = codecs.getCodec(located), system.open(located)
+    try:
+        plain = codec.createInputStream(stream) if codec else stream
+        reader = java.java.io.BufferedReader(java.java.io.InputStreamReader(plain, "UTF-8"))
+        return reader.readLine() or ""
+    finally:
+        stream.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, located = _locate(spark, path)
@@ -73,13 +114,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Publish a small UTF-8 file. Readers never see it half-written."""
+def write_text(spark: SparkSession, folder: str, name: str, text: str | Iterable[str]) -> None:
+    """Publish a UTF-8 file, whole or piece by piece. Readers never see it half-written."""
+    pieces = iter([text] if isinstance(text, str) else text)
     with staging_folder(spark, folder) as staging:
         system, located = _locate(spark, f"{staging}/{name}")
         stream = system.create(located)
         try:
-            stream.write(text.encode("utf-8"))
+            while some := list(islice(pieces, _PIECES_PER_WRITE)):
+                stream.write("".join(some).encode("utf-8"))
         finally:
             stream.close()
         publish_file(spark, f"{staging}/{name}", f"{folder}/{name}")

@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epitide import schemas
+from epitide.runtime import run_together
 from epitide.sources import files
+from epitide.sources.readers import EXACT_CSV
 
 FACT_TABLE = "fact"
-DOCUMENT_ROW_LIMIT = 100_000
+ARCHIVE = "archive"
+
+_REFRESH = "_refresh"
 
 # Outer spaces are data (they tell two district codes apart), and quotes are doubled as
 # spreadsheets expect.
@@ -23,9 +29,6 @@ _CSV_WRITE = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Null is written as nothing and empty text as "". They stay apart on reading only if the null
-# marker is something other than empty text.
-_CSV_READ = {"header": True, "escape": '"', "multiLine": True, "nullValue": "\0"}
 
 
 class IncompleteOutputError(RuntimeError):
@@ -33,11 +36,11 @@ class IncompleteOutputError(RuntimeError):
 
 
 def records(df: DataFrame, order: Sequence[str | Column] = ()) -> list[dict[str, Any]]:
-    """The rows of a small report table, for a document. A larger table fails; it is never cut."""
-    rows = (df.orderBy(*order) if order else df).limit(DOCUMENT_ROW_LIMIT + 1).collect()
-    if len(rows) > DOCUMENT_ROW_LIMIT:
-        raise ValueError(f"A table of over {DOCUMENT_ROW_LIMIT} rows does not fit in a document")
-    return [row.asDict(recursive=True) for row in rows]
+    """The rows of a table with one per model, feature or period, for a document.
+
+    A table that can grow with the data goes into :meth:`OutputFolder.write_json` as it is.
+    """
+    return [row.asDict(recursive=True) for row in (df.orderBy(*order) if order else df).collect()]
 
 
 def record(df: DataFrame) -> dict[str, Any]:
@@ -46,6 +49,24 @@ def record(df: DataFrame) -> dict[str, Any]:
     return only
 
 
+def _json_pieces(document: Mapping[str, Any]) -> Iterator[str]:
+    def dumped(value: Any, depth: int) -> str:
+        text = json.dumps(value, ensure_ascii=False, indent=2, allow_nan=False)
+        return text.replace("\n", "\n" + "  " * depth)
+
+    yield "{"
+    for number, (name, value) in enumerate(document.items()):
+        yield f"{',' if number else ''}\n  {dumped(str(name), 1)}: "
+        if isinstance(value, DataFrame):
+            yield "["
+            for place, row in enumerate(value.toLocalIterator()):
+                yield f"{',' if place else ''}\n    {dumped(row.asDict(recursive=True), 2)}"
+            yield "\n  ]"
+        else:
+            yield dumped(value, 1)
+    yield "\n}\n"
+
+
 @dataclass(frozen=True)
 class OutputFolder:
     """Named outputs under one path. Writing a name again replaces that output and no other."""
@@ -75,14 +96,36 @@ class OutputFolder:
         stored = self.spark.read.schema(schemas.ddl(columns)).parquet(self.location(name))
         return stored.select(*columns)
 
-    def write_fact(self, fact: DataFrame) -> DataFrame:
-        """Store the fact table by year, so that a slice of years reads only their files."""
-        return self.write_table(FACT_TABLE, fact, partition_by=["year"])
+    @property
+    def _fact(self) -> OutputFolder:
+        return OutputFolder(self.spark, self.location(FACT_TABLE))
 
-    def read_fact(self, years: range | None = None) -> DataFrame:
-        """The stored fact table, or only some of its years."""
-        fact = self.read_table(FACT_TABLE, schemas.FACT)
-        return fact if years is None else fact.filter(fact["year"].between(years[0], years[-1]))
+    def write_fact(self, fact: DataFrame) -> DataFrame:
+        """Make the archive's cases the whole fact table, which is stored by source and year."""
+        sourced = fact.withColumn("source", F.lit(ARCHIVE))
+        return self.write_table(FACT_TABLE, sourced, ["source", "year"]).drop("source")
+
+    def write_fact_sources(self, sources: Mapping[str, DataFrame]) -> None:
+        """Replace the cases of some sources. Until all are written, the fact is not readable."""
+        fact = self._fact
+        fact.write_json(_REFRESH, {"finished": False})
+        write = partial(fact.write_table, partition_by=["year"])
+        run_together(self.spark, *(partial(write, f"source={s}", df) for s, df in sources.items()))
+        fact.write_json(_REFRESH, {"finished": True})
+
+    def read_archive(self) -> DataFrame:
+        """The cases of the stored fact table that came from the archive."""
+        if not files.is_complete(self.spark, self._fact.path):
+            raise IncompleteOutputError(f"{self._fact.path} is missing or half-written")
+        path, schema = self._fact.location(f"source={ARCHIVE}"), schemas.ddl(schemas.FACT)
+        paths = [path] if files.exists(self.spark, path) else []
+        return self.spark.read.schema(schema).parquet(*paths).select(*schemas.FACT)
+
+    def read_fact(self, columns: Mapping[str, str] = schemas.FACT) -> DataFrame:
+        """The stored fact table, with the cases of all sources."""
+        if self._fact.read_json(_REFRESH) == {"finished": False}:
+            raise IncompleteOutputError(f"{self._fact.path} is half-refreshed; refresh it again")
+        return self.read_table(FACT_TABLE, columns)
 
     def write_csv(self, name: str, df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
         """Write a report with a row per period or label as one headed file; return it as stored."""
@@ -101,12 +144,15 @@ class OutputFolder:
     def read_csv(self, name: str, columns: Mapping[str, str]) -> DataFrame:
         """Read a CSV report back with declared types."""
         path = self.location(f"{name}.csv")
-        return self.spark.read.csv(path, schema=schemas.ddl(columns), **_CSV_READ)
+        return self.spark.read.csv(path, schema=schemas.ddl(columns), **EXACT_CSV)
 
     def write_json(self, name: str, document: Mapping[str, Any]) -> None:
-        """Write ``<name>.json`` as one indented UTF-8 document."""
-        text = json.dumps(document, ensure_ascii=False, indent=2, allow_nan=False)
-        files.write_text(self.spark, self.path, f"{name}.json", text + "\n")
+        """Write ``<name>.json`` as one indented UTF-8 document.
+
+        A value that is a DataFrame becomes a list of its rows. They are streamed into the file,
+        so the table may have any size.
+        """
+        files.write_text(self.spark, self.path, f"{name}.json", _json_pieces(document))
 
     def read_json(self, name: str) -> dict[str, Any] | None:
         """The document ``<name>.json``, or None if there is none."""

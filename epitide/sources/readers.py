@@ -2,28 +2,41 @@
 
 from __future__ import annotations
 
+import csv
+import re
+import uuid
+from collections import defaultdict
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitide import schemas
 from epitide.functions.parsing import BYTE_ORDER_MARK
-from epitide.runtime import broadcast_if_small, materialize
 from epitide.sources import files
 
 _CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2", ".txt")
 _HEADED_CSV = {"header": True, "escape": '"', "enforceSchema": False}
 
+# Null is written as nothing and empty text as "". They stay apart on reading only if the null
+# marker is something else, and a random one cannot be mistaken for data.
+EXACT_CSV = {"header": True, "escape": '"', "multiLine": True, "nullValue": uuid.uuid4().hex}
+
 # A backlog is taken in pieces of this size, so that a stop loses the work of one piece at most.
 MICRO_BATCH_BYTES = 32 * 1024**3
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where an input lies in a data folder: at ``<name>.parquet``, or else at ``<name>.csv``."""
-    parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
-    return csv if not files.exists(spark, parquet) and files.exists(spark, csv) else parquet
+    parquet, text = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
+    return text if not files.exists(spark, parquet) and files.exists(spark, text) else parquet
+
+
+def _declared_name(header: str) -> str:
+    name = header.lstrip(BYTE_ORDER_MARK).lower()
+    return schemas.HEADER_ALIASES.get(name, name)
 
 
 def read_declared(
@@ -50,8 +63,7 @@ def read_declared(
         raw = spark.read.table(path)
     else:
         raw = spark.read.format(file_format).load(path)
-    names = [name.lstrip(BYTE_ORDER_MARK).lower() for name in raw.columns]
-    named = raw.toDF(*(schemas.HEADER_ALIASES.get(name, name) for name in names))
+    named = raw.toDF(*map(_declared_name, raw.columns))
     found = dict(schemas.require_columns(named, columns, path).dtypes)
     casts = {c: F.col(c).try_cast(kind) for c, kind in columns.items() if found[c] != kind}
     return named.withColumns(casts) if casts else named
@@ -70,44 +82,39 @@ def read_climate(spark: SparkSession, path: str, file_format: str | None = None)
     return read_declared(spark, path, schemas.CLIMATE, file_format).select(*schemas.CLIMATE)
 
 
-def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of UTF-8 text files as ``file_id``, ``line_no`` and ``line_text``.
+def read_exact_csv(
+    spark: SparkSession, path: str, columns: Mapping[str, str], multi_line: bool = True
+) -> DataFrame:
+    """Declared columns of a headed, comma-separated UTF-8 file, or of a folder of such files.
 
-    ``file_id`` is a hash of a file's header and of its path inside the folder. It stays the same
-    if the folder moves, and changes if a rejected file comes again with a mended header.
+    Each file may have a column order of its own. Text is taken as written, and an empty field is
+    null while ``""`` is empty text. A missing column fails at once, and an unreadable number
+    fails the job.
 
-    A large file is read in several splits. Lines are counted inside each split and shifted by
-    the lines of the splits before it, so they need no shuffle and no task holds a whole file.
+    Args:
+        multi_line: Whether quoted fields may hold line breaks. If not, large files can be split.
     """
-    inside = F.substring_index("_metadata.file_path", f"{files.url_path(spark, folder)}/", -1)
-    lines = materialize(
-        spark.read.text(folder).select(
-            inside.alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("read_order"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    in_file = Window.partitionBy("file").orderBy("split")
-    first_line_no = F.sum("lines").over(in_file) - F.col("lines") + 1
-    splits = materialize(
-        lines.groupBy("file", "split")
-        .agg(
-            F.count("*").alias("lines"),
-            F.min("read_order").alias("start"),
-            F.min_by(F.xxhash64("line_text"), "read_order").alias("first_line"),
-        )
-        .select(
-            "file",
-            "split",
-            F.xxhash64("file", F.first("first_line").over(in_file)).alias("file_id"),
-            (first_line_no - F.col("start")).alias("shift"),
-        )
-    )
-    line_no = (F.col("read_order") + F.col("shift")).cast("int")
-    return lines.join(broadcast_if_small(splits), ["file", "split"]).select(
-        "file_id", line_no.alias("line_no"), "line_text"
-    )
+    root, by_header = files.qualified(spark, path), defaultdict(list)
+    for file in files.list_files(spark, path) or ():
+        if file.size and not re.search("/[_.]", file.path.removeprefix(root)):
+            header = files.first_line(spark, file.path).lstrip(BYTE_ORDER_MARK)
+            by_header[header].append(file.path)
+    if not by_header:
+        raise FileNotFoundError(f"There is no CSV file at {path}")
+
+    def typed(field: Column, kind: str) -> Column:
+        return field if kind == "string" else F.nullif(field, F.lit("")).cast("double").cast(kind)
+
+    def read(header: str, paths: list[str]) -> DataFrame:
+        names = [*map(_declared_name, next(csv.reader([header])))]
+        if missing := [name for name in columns if names.count(name) != 1]:
+            raise schemas.MissingColumnsError(f"Not once in {paths[0]}: {', '.join(missing)}")
+        fields = schemas.ddl({str(number): "string" for number in range(len(names))})
+        reader = spark.read.schema(fields).options(**{**EXACT_CSV, "multiLine": multi_line})
+        raw = reader.csv([*map(files.as_pattern, paths)])
+        return raw.select(*(typed(raw[names.index(c)], t).alias(c) for c, t in columns.items()))
+
+    return reduce(DataFrame.union, (read(*group) for group in by_header.items()))
 
 
 def require_stream_columns(spark: SparkSession, path: str, columns: Mapping[str, str]) -> None:

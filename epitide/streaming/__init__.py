@@ -2,6 +2,7 @@
 
 Every stream here takes in what has arrived since its last run and then stops, so a scheduler
 can run it as often as the bulletin needs. Its progress is stored beside its table, and a run
-that was cut short is simply started again. The archive is closed, so whatever a stream needs
-from it is stored by the first run, and later runs do not scan it.
+that was cut short is simply started again. If the progress or a table is lost, the stream
+replays its files, which never counts anything twice. The archive is closed, so whatever a stream
+needs from it is stored by the first run, and later runs do not scan it.
 """

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from epitide.functions.periods import WEEKS_PER_YEAR
 from epitide.operators.channel import channel_zones
 from epitide.operators.counts import DISTRICT, located
-from epitide.operators.relational import latest_rows, matching_rows, rows_past_limit
+from epitide.operators.relational import latest_rows, rows_past_limit
 from epitide.operators.series import run_id
 from epitide.runtime import materialize
-from epitide.sources.batches import KeyedTable
+from epitide.sources.batches import KeyedTable, Ranges
 from epitide.sources.outputs import OutputFolder
 from epitide.streaming.ingest import store_once
 from epitide.streaming.progress import catch_up
@@ -62,22 +62,34 @@ def follow_district_alerts(
     """Keep one current row per alert of the new season, from a stream of cleaned reports.
 
     A late report can move a week's trigger or join two streaks. Each batch therefore judges
-    the weeks that it touches again from their stored reports, and renumbers the streaks of
-    their districts. Holding those reports as stream state would put a whole outbreak in one task.
+    the weeks that it touches again, from their filings in a table partitioned by week, and
+    renumbers the streaks of their districts. Holding those filings as stream state would put a
+    whole outbreak in one task.
     """
     table = KeyedTable(out.spark, out.location("district_alerts"), ALERT_COLUMNS, _DISTRICT_WEEK)
     thresholds = out.write_table_once("archive_thresholds", epidemic_thresholds(archive, study))
+    stored = store_once(reports, out)
     in_season = (F.col("year") == study.last_year + 1) & (F.col("week") <= WEEKS_PER_YEAR)
-    watched = located(reports, DISTRICT).filter(in_season).select(*_DISTRICT_WEEK, *_FILING_ORDER)
-    stored = store_once(watched, out, "district_alerts_reports")
+    watched = located(stored.read_inserts(), DISTRICT).filter(in_season)
+    watched = watched.select(*_DISTRICT_WEEK, *_FILING_ORDER)
+    filings = KeyedTable(
+        out.spark,
+        out.location("district_filings"),
+        dict(watched.dtypes),
+        key=["week", "report_id"],
+        ranges=Ranges("week"),
+        insert_only=True,
+    )
 
-    def revise(batch: DataFrame, batch_id: int) -> None:
+    def revise(batch: DataFrame, _: int) -> None:
+        filings.insert_new(batch)
         touched = materialize(batch.select(*_DISTRICT_WEEK).distinct())
-        alerts = raise_alerts(matching_rows(stored.read(), touched), thresholds)
+        alerts = raise_alerts(filings.read(only=touched), thresholds)
         standing = table.read(only=touched.select(*DISTRICT).distinct()).drop("streak")
         # Reports are only ever added, so of two rows for a week the fuller one is the newer.
         current = latest_rows(alerts.unionByName(standing), _DISTRICT_WEEK, ["cases"])
-        table.merge(batch_id, with_streaks(current))
+        table.upsert(with_streaks(current))
 
-    catch_up(stored.read_stream().writeStream.foreachBatch(revise), out, "district_alerts")
+    writer = watched.writeStream.foreachBatch(revise)
+    catch_up(writer, out, "district_alerts", stored, filings, table)
     return table

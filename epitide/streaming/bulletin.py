@@ -11,6 +11,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from epitide.operators.channel import QUARTILES, channel_zones, zone
 from epitide.operators.counts import NATION, case_counts, roll_up
@@ -30,39 +31,34 @@ REPORTING_DELAYS = "reporting_delays"
 RISK_RANKING = "risk_ranking"
 
 
-def _once_each(reports: DataFrame, out: OutputFolder, name: str, *columns: str) -> DataFrame:
-    """Some columns of the reports as a stream without copies, for the aggregate ``name``.
+def _arrivals(stored: KeyedTable) -> DataFrame:
+    """The stored reports as a stream without copies.
 
     Spark keeps one state store per shuffle partition and commits them all with every batch. At
     a cluster's usual width that would be thousands of stores for a few hundred groups, so the
     stream gets a session of its own.
     """
-    stored = store_once(reports.select("report_id", *columns), out, f"{name}_reports")
-    session = out.spark.newSession()
+    session = stored.spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", STATE_STORES)
-    return replace(stored, spark=session).read_stream()
+    return replace(stored, spark=session).read_inserts()
 
 
-def _follow(
-    totals: DataFrame,
-    mode: str,
-    store: Callable[[int, DataFrame], None],
-    out: OutputFolder,
-    name: str,
-) -> None:
+def _writer(totals: DataFrame, mode: str, store: Callable[[DataFrame], None]) -> DataStreamWriter:
     """Pass each batch of a streaming aggregate to ``store``.
 
-    The batch is computed first. A table skips a batch that is replayed after a stop, but Spark
-    commits the aggregate's state only for a batch that was computed in full.
+    The batch is computed first, because Spark commits the aggregate's state only for a batch that
+    was computed in full, and once. Its rows are totals, so storing them again does no harm.
     """
     writer = totals.writeStream.outputMode(mode)
-    catch_up(writer.foreachBatch(lambda rows, number: store(number, materialize(rows))), out, name)
+    return writer.foreachBatch(lambda rows, _: store(materialize(rows)))
 
 
-def _keep_current(totals: DataFrame, out: OutputFolder, name: str, key: list[str]) -> KeyedTable:
-    """Upsert the groups of a streaming aggregate into a table whenever they change."""
+def _keep_current(
+    totals: DataFrame, stored: KeyedTable, out: OutputFolder, name: str, key: list[str]
+) -> KeyedTable:
+    """Upsert the groups of an aggregate of stored reports into a table whenever they change."""
     table = KeyedTable(out.spark, out.location(name), dict(totals.dtypes), key)
-    _follow(totals, "update", table.merge, out, name)
+    catch_up(_writer(totals, "update", table.upsert), out, name, stored, table)
     return table
 
 
@@ -72,20 +68,19 @@ def follow_weekly_zones(
     """Keep the new season's national weeks counted and placed in the archive's endemic channel."""
     quartiles = channel_zones(archive, NATION, study).select("week", *QUARTILES)
     channel = out.write_table_once("archive_channel", quartiles)
-    in_season = reports.filter(F.col("year") == study.last_year + 1)
-    arrivals = _once_each(in_season, out, WEEKLY_ZONES, "year", "week", "cases", "is_severe")
-    weeks = case_counts(arrivals, "year", "week")
+    stored = store_once(reports, out)
+    in_season = _arrivals(stored).filter(F.col("year") == study.last_year + 1)
+    weeks = case_counts(in_season, "year", "week")
     zones = weeks.join(F.broadcast(channel), "week", "left").select(
         *weeks.columns, *QUARTILES, zone(F.col("cases")).alias("zone")
     )
-    return _keep_current(zones, out, WEEKLY_ZONES, ["year", "week"])
+    return _keep_current(zones, stored, out, WEEKLY_ZONES, ["year", "week"])
 
 
 def follow_reporting_delays(reports: DataFrame, out: OutputFolder) -> KeyedTable:
     """Keep the punctual and the late reports of each region and week counted."""
-    key = ["region", "year", "week"]
-    arrivals = _once_each(reports, out, REPORTING_DELAYS, *key, "reported_at")
-    return _keep_current(reporting_delays(arrivals), out, REPORTING_DELAYS, key)
+    stored, key = store_once(reports, out), ["region", "year", "week"]
+    return _keep_current(reporting_delays(_arrivals(stored)), stored, out, REPORTING_DELAYS, key)
 
 
 def follow_risk_ranking(
@@ -101,12 +96,13 @@ def follow_risk_ranking(
     history = out.write_table_once("archive_region_years", past_years)
     season = study.next_season()
 
-    def publish(batch_id: int, reported: DataFrame) -> None:
-        table.replace(batch_id + 1, rank_regions(reported.unionByName(history), season))
+    def publish(reported: DataFrame) -> None:
+        ranking = rank_regions(reported.unionByName(history), season)
+        table.replace(table.last_batch_id() + 1, ranking)
 
-    arrivals = _once_each(reports, out, RISK_RANKING, *history.columns)
-    totals = roll_up(arrivals, "region", "year", severity=True)
-    _follow(totals, "complete", publish, out, RISK_RANKING)
+    stored = store_once(reports, out)
+    totals = roll_up(_arrivals(stored), "region", "year", severity=True)
+    catch_up(_writer(totals, "complete", publish), out, RISK_RANKING, stored, table)
     if table.last_batch_id() < 0:
         table.replace(0, rank_regions(history, season))
     return table

@@ -6,29 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitide import schemas
-from epitide.operators.cleaning import discard_reason, parse_periods, standardize
 from epitide.operators.counts import case_counts
 from epitide.operators.relational import latest_rows
+from epitide.operators.revisions import VERSION, report_versions
 from epitide.runtime import materialize
-from epitide.sources.batches import KeyedTable
-from epitide.sources.outputs import OutputFolder
-from epitide.streaming.progress import catch_up
+from epitide.sources.batches import KeyedTable, Ranges
+from epitide.sources.outputs import IncompleteOutputError, OutputFolder
+from epitide.streaming.ingest import IDS_PER_PARTITION
+from epitide.streaming.progress import catch_up, identity
 from epitide.study import Study
 
-WITHDRAWAL = "WITHDRAW"
-
-# A first report has neither column. Null is lowest, so every correction outranks it.
-_VERSION = {"corrected_at": "timestamp_ntz", "correction_id": "bigint"}
-
 _SUMMARY_KEY = {"geo_code": "string", "year": "int", "week": "int"}
 _SUMMARY_MEASURES = dict.fromkeys(("cases", "severe_cases", "feed_cases"), "bigint")
 
 
 def current_reports(out: OutputFolder) -> KeyedTable:
     """The deciding version of every report that is valid and not withdrawn."""
-    columns = {"report_id": "bigint", **_VERSION, **schemas.FACT}
-    path = out.location("current_reports")
-    return KeyedTable(out.spark, path, columns, ["report_id"], version=list(_VERSION))
+    columns = {"report_id": "bigint", **VERSION, **schemas.FACT}
+    path, ranges = out.location("current_reports"), Ranges("report_id", IDS_PER_PARTITION)
+    return KeyedTable(out.spark, path, columns, ["report_id"], list(VERSION), ranges=ranges)
 
 
 def merge_versions(table: KeyedTable, batch: DataFrame, season: Study) -> None:
@@ -36,12 +32,8 @@ def merge_versions(table: KeyedTable, batch: DataFrame, season: Study) -> None:
 
     Versions decide, not batches, so the order of batches and any repeats of one do not matter.
     """
-    change = {**_VERSION, "change_kind": "string"}
-    absent = {c: F.lit(None).cast(kind) for c, kind in change.items() if c not in batch.columns}
-    versions = standardize(parse_periods(batch.withColumns(absent)), ["report_id", *change])
-    gone = F.col("change_kind").eqNullSafe(WITHDRAWAL) | discard_reason(season).isNotNull()
-    newest = latest_rows(versions, ["report_id"], list(_VERSION))
-    table.merge(table.last_batch_id() + 1, newest, delete_when=gone)
+    newest = latest_rows(report_versions(batch, season), ["report_id"], list(VERSION))
+    table.upsert(newest, delete_when=F.col("gone"))
 
 
 def follow_corrections(
@@ -53,15 +45,15 @@ def follow_corrections(
     def merge(batch: DataFrame, _: int) -> None:
         merge_versions(table, batch, season)
 
-    catch_up(feed.writeStream.foreachBatch(merge), out, "first_reports")
-    catch_up(corrections.writeStream.foreachBatch(merge), out, "corrections")
+    catch_up(feed.writeStream.foreachBatch(merge), out, "first_reports", table)
+    catch_up(corrections.writeStream.foreachBatch(merge), out, "corrections", table)
     return table
 
 
 def district_week_summary(out: OutputFolder, archive: DataFrame) -> KeyedTable:
     """The stored cases per district and week. The archive is read only to start a new table."""
-    columns = {**_SUMMARY_KEY, **_SUMMARY_MEASURES}
-    table = KeyedTable(out.spark, out.location("district_weeks"), columns, list(_SUMMARY_KEY))
+    path, columns = out.location("district_weeks"), {**_SUMMARY_KEY, **_SUMMARY_MEASURES}
+    table = KeyedTable(out.spark, path, columns, list(_SUMMARY_KEY), ranges=Ranges("year"))
     counts = case_counts(archive, *_SUMMARY_KEY)
     table.replace(0, counts.withColumn("feed_cases", F.lit(0).cast("long")))
     return table
@@ -84,10 +76,13 @@ def refresh_summary(summary: KeyedTable, reports: KeyedTable) -> None:
     they are in after it. The summary's batch ``n + 1`` is the reports' batch ``n``, so none is
     counted twice, wherever a run stops.
     """
+    notes, source = OutputFolder(summary.spark, summary.path), {"id": identity(reports)}
+    if summary.last_batch_id() == 0:
+        notes.write_json("_follows", source)
+    elif notes.read_json("_follows") != source:
+        raise IncompleteOutputError(f"{summary.path} counts reports that are lost; start it anew")
     for batch_id in reports.changes.batch_ids(after=summary.last_batch_id() - 1):
-        touched = reports.changes.read_batches([batch_id]).select("report_id")
-        leaving = _contribution(reports.read(only=touched, as_of=batch_id - 1), -1)
-        entering = _contribution(reports.read(only=touched, as_of=batch_id), 1)
-        shifts = materialize(_add_up(leaving.union(entering)))
+        before, after = reports.transitions(batch_id)
+        shifts = materialize(_add_up(_contribution(before, -1).union(_contribution(after, 1))))
         groups = _add_up(summary.read(only=shifts.select(*_SUMMARY_KEY)).union(shifts))
         summary.merge(batch_id + 1, groups, delete_when=F.col("cases") == 0)

@@ -47,12 +47,13 @@ def merge_places(table: KeyedTable, reports: DataFrame) -> None:
         .otherwise("updated")
     )
     latest = latest_rows(usable, DISTRICT, list(_SOURCE)).join(start, "geo_code", "left")
-    table.merge(table.last_batch_id() + 1, latest.withColumn("status", status))
+    table.upsert(latest.withColumn("status", status))
 
 
 def follow_geography(reports: DataFrame, archive: DataFrame, out: OutputFolder) -> KeyedTable:
     """Bring the dimension up to date with a stream of cleaned reports, which may hold copies."""
     table = geography_table(out, archive)
     places = reports.select("report_id", "reported_at", *PLACE).writeStream
-    catch_up(places.foreachBatch(lambda rows, _: merge_places(table, rows)), out, "geography")
+    writer = places.foreachBatch(lambda rows, _: merge_places(table, rows))
+    catch_up(writer, out, "geography", table)
     return table

@@ -2,22 +2,26 @@
 
 A copy may be delivered any time later, so no watermark could bound the state of a streaming
 ``dropDuplicates``, which would also send all copies of a report to one task. Copies are instead
-merged before the shuffle, and the stored table itself remembers the ids already seen.
+merged before the shuffle, and the stored table itself remembers the ids already seen. It is
+partitioned by ranges of ids, so a batch looks only where it has ids. All streams of a folder
+share this one table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from epitide.operators.cleaning import build_fact, rejected_rows
-from epitide.operators.relational import latest_rows, matching_rows
-from epitide.runtime import materialize, run_together
-from epitide.sources.batches import AppendTable
+from epitide.runtime import run_together
+from epitide.sources.batches import KeyedTable, Ranges
 from epitide.sources.outputs import OutputFolder
 from epitide.streaming.progress import catch_up
 from epitide.study import Study
 
+REPORTS = "reports"
+QUARANTINED_REPORTS = "quarantined_reports"
+IDS_PER_PARTITION = 2**22
+
 
 def clean_reports(feed: DataFrame, season: Study) -> DataFrame:
     """The valid reports as fact rows with their id and filing time. Copies are still among them.
@@ -28,34 +32,29 @@ def clean_reports(feed: DataFrame, season: Study) -> DataFrame:
     return build_fact(feed, season, carry=["report_id", "reported_at"])
 
 
-def _unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    rows = materialize(rows)
-    # Where ids rise over time, their range lets the scan skip most of the stored files.
-    lowest, highest = rows.agg(F.min("report_id"), F.max("report_id")).first()
-    in_range = stored.select("report_id").filter(F.col("report_id").between(lowest, highest))
-    return rows.join(matching_rows(in_range, rows.select("report_id")), "report_id", "left_anti")
-
-
-def store_once(reports: DataFrame, out: OutputFolder, name: str) -> AppendTable:
-    """Bring the table ``name`` up to date with a stream, keeping one row per ``report_id``."""
-    table = AppendTable(out.spark, out.location(name), dict(reports.dtypes))
+def once_only_table(rows: DataFrame, out: OutputFolder, name: str, key: str) -> KeyedTable:
+    """The table ``name``, which has the columns of ``rows`` and each id once."""
+    path, ranges = out.location(name), Ranges(key, IDS_PER_PARTITION)
+    return KeyedTable(out.spark, path, dict(rows.dtypes), [key], ranges=ranges, insert_only=True)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        if not table.has_batch(batch_id):
-            rows = latest_rows(batch, ["report_id"], ["report_id"])
-            table.write(batch_id, _unseen(rows, table.read()) if batch_id else rows)
 
-    catch_up(reports.writeStream.foreachBatch(store), out, name)
+def store_once(
+    rows: DataFrame, out: OutputFolder, name: str = REPORTS, key: str = "report_id"
+) -> KeyedTable:
+    """Bring the table ``name`` up to date with a stream, keeping one row per id."""
+    table = once_only_table(rows, out, name, key)
+    writer = rows.writeStream.foreachBatch(lambda batch, _: table.insert_new(batch))
+    catch_up(writer, out, name, table)
     return table
 
 
-def ingest_reports(feed: DataFrame, out: OutputFolder, season: Study) -> list[AppendTable]:
+def ingest_reports(feed: DataFrame, out: OutputFolder, season: Study) -> list[KeyedTable]:
     """Store the valid reports and, as delivered and with a ``reason``, the invalid ones.
 
     Returns those two tables.
     """
     return run_together(
         out.spark,
-        lambda: store_once(clean_reports(feed, season), out, "reports"),
-        lambda: store_once(rejected_rows(feed, season), out, "quarantined_reports"),
+        lambda: store_once(clean_reports(feed, season), out),
+        lambda: store_once(rejected_rows(feed, season), out, QUARANTINED_REPORTS),
     )

@@ -2,14 +2,34 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql.streaming import DataStreamWriter
 
+from epitide.sources import files
+from epitide.sources.batches import KeyedTable
 from epitide.sources.outputs import OutputFolder
 
+_IDENTITY = "_identity"
+
+
+def identity(table: KeyedTable) -> str:
+    """An id that lies inside the table, so that a table which is started again has a new one."""
+    folder = OutputFolder(table.spark, table.path)
+    if (stored := folder.read_json(_IDENTITY)) is None:
+        folder.write_json(_IDENTITY, stored := {"id": uuid.uuid4().hex})
+    return stored["id"]
+
+
+def catch_up(writer: DataStreamWriter, out: OutputFolder, name: str, *tables: KeyedTable) -> None:
+    """Process all that arrived since the stream ``name`` last ran on these very ``tables``.
 
-def catch_up(writer: DataStreamWriter, out: OutputFolder, name: str) -> None:
-    """Process all that arrived since the stream ``name`` last ran into ``out``."""
-    checkpoint = out.location(f"_progress/{name}")
+    If its progress or one of the tables is lost, or if they have moved, the stream starts over
+    from its first file. So the writer must not rely on Spark's batch numbers, and must take a
+    replay without harm.
+    """
+    bound_to = [(files.qualified(out.spark, table.path), identity(table)) for table in tables]
+    checkpoint = out.location(f"_progress/{name}-{uuid.uuid5(uuid.NAMESPACE_URL, repr(bound_to))}")
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()

@@ -7,20 +7,30 @@ from pyspark.sql import DataFrame
 
 from epitide.models.clinical import OUTCOME, score_visits
 from epitide.sources.outputs import OutputFolder
-from epitide.streaming.progress import catch_up
+from epitide.streaming.ingest import once_only_table, store_once
 from epitide.study import DEFAULT_STUDY, Study
 
 TRIAGE_TABLE = "triage"
+PENDING_TABLE = "pending_visits"
 
 
 def follow_visits(
-    visits: DataFrame, model: PipelineModel, out: OutputFolder, study: Study = DEFAULT_STUDY
+    visits: DataFrame, model: PipelineModel | None, out: OutputFolder, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Append each recent visit with its risk and priority, and return the stored table.
 
-    Scoring needs neither state nor a shuffle, and Spark's file sink commits each batch once.
+    While there is no model, visits wait in a pending table and are returned without a risk. The
+    first run with a model scores them, even if their files have been cleared away since.
     """
-    scored = score_visits(model, visits, study).drop(OUTCOME)
-    path = out.location(TRIAGE_TABLE)
-    catch_up(scored.writeStream.format("parquet").option("path", path), out, TRIAGE_TABLE)
-    return out.spark.read.schema(scored.schema).parquet(path)
+
+    def scored(rows: DataFrame) -> DataFrame:
+        return score_visits(model, rows, study).drop(OUTCOME)
+
+    if model is None:
+        return scored(store_once(visits, out, PENDING_TABLE, "visit_id").read())
+    arriving = scored(visits)
+    pending = once_only_table(visits, out, PENDING_TABLE, "visit_id")
+    table = once_only_table(arriving, out, TRIAGE_TABLE, "visit_id")
+    if table.last_batch_id() < 0 <= pending.last_batch_id():
+        table.insert_new(scored(pending.read()))
+    return store_once(arriving, out, TRIAGE_TABLE, "visit_id").read()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -53,6 +54,20 @@ def notification(**fields: object) -> dict[str, str | None]:
     return {**PLAIN_CASE, **{k: None if v is None else str(v) for k, v in fields.items()}}
 
 
+def report(report_id: int, day: int, **fields: object) -> dict:
+    """A report of the new season, filed on a day of March."""
+    case = notification(**{"year": 2025, **fields})
+    return {"report_id": report_id, "reported_at": datetime(2025, 3, day), **case}
+
+
+def correction(
+    correction_id: int, report_id: int, day: int, kind: str = "AMEND", **fields: object
+) -> dict:
+    """A change to a report, made on a day of April."""
+    change = {"correction_id": correction_id, "corrected_at": datetime(2025, 4, day)}
+    return {**report(report_id, 1, **fields), **change, "change_kind": kind}
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows in the shape of an input table. Columns that a row leaves out are null."""
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in COLUMNS[name].items()})

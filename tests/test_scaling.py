@@ -5,6 +5,8 @@ import re
 import pytest
 
 from epitide.plans.catalog import PLANS
+from epitide.sources import readers
+from epitide.sources.outputs import OutputFolder
 
 # Plan, the notification columns that it may read, and the most shuffles that it may need.
 BUDGETS = [
@@ -50,3 +52,29 @@ def test_no_filter_repeats_the_cleaning_of_a_case(spark, small_dir, capsys, name
     conditions = re.findall(r"^Condition : (.*)", capsys.readouterr().out, re.MULTILINE)
     assert conditions
     assert not [text for text in conditions if re.search("upper|make_date|try_cast", text)]
+
+
+@pytest.mark.parametrize(
+    ("name", "owner", "reader"),
+    [
+        ("star_schema_etl", readers, "read_notifications"),
+        ("case_fact", readers, "read_notifications"),
+        ("district_climate_lead", readers, "read_notifications"),
+        ("decision_report_job", OutputFolder, "read_fact"),
+    ],
+)
+def test_a_job_passes_over_its_input_once(spark, small_dir, monkeypatch, name, owner, reader):
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def read_and_count(*args):
+        table = read(*args)
+        sizes.append(table.count())
+        return table.mapInArrow(count_rows, table.schema)
+
+    read, sizes, rows_read = getattr(owner, reader), [], spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(owner, reader, read_and_count)
+    PLANS[name](spark, small_dir).collect()
+    assert sizes == [rows_read.value]

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from epitide import schemas
 from epitide.runtime import scratch_folder
-from epitide.sources import readers
-from epitide.sources.batches import AppendTable, KeyedTable
-from epitide.sources.outputs import DOCUMENT_ROW_LIMIT, IncompleteOutputError, records
+from epitide.sources import deliveries, readers
+from epitide.sources.batches import AppendTable, KeyedTable, Ranges
+from epitide.sources.outputs import IncompleteOutputError
 from tests.support import PLAIN_CASE, assert_same_table, fact_of, notification, rows_of
 
 # Made-up labels that a careless CSV writer or reader would alter.
@@ -52,9 +52,15 @@ def test_a_document_is_readable_utf8(out):
     assert rows_of(out.read_json_row("report", {"level": "string"})) == [("Crítico",)]
 
 
-def test_a_large_table_is_never_cut_to_fit_a_document(spark):
-    with pytest.raises(ValueError, match="does not fit"):
-        records(spark.range(DOCUMENT_ROW_LIMIT + 1))
+def test_a_large_table_is_streamed_whole_into_a_document(spark, out):
+    out.write_json("report", {"none": spark.range(0), "rows": spark.range(120_000), "after": [1]})
+    rows = [{"id": number} for number in range(120_000)]
+    assert out.read_json("report") == {"none": [], "rows": rows, "after": [1]}
+
+
+def test_a_lone_nul_character_is_not_read_as_null(spark, out):
+    table = spark.createDataFrame(enumerate(["\0", None]), "n int, label string")
+    assert_same_table(out.write_csv("report", table, ["n"]), table)
 
 
 @pytest.mark.parametrize(("encoding", "start"), [("UTF-8", "\ufeff"), ("ISO-8859-1", "")])
@@ -94,11 +100,11 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
     (tmp_path / "short.csv").write_text("1\n2")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     try:
-        lines = rows_of(readers.read_export_folder(spark, str(tmp_path)))
+        lines = rows_of(deliveries.read_numbered_lines(spark, [*map(str, tmp_path.iterdir())]))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(lines) == 2002
-    assert len({file_id for file_id, _, _ in lines}) == 2
+    assert len({path for path, _, _ in lines}) == 2
     assert all(text == str(number) for _, number, text in lines)
 
 
@@ -124,9 +130,10 @@ def merge(spark):
     return run
 
 
+@pytest.mark.parametrize("ranges", [None, Ranges("id")])
 @pytest.mark.parametrize("compact_every", [2, 16])
-def test_batches_insert_update_and_delete(spark, out, merge, compact_every):
-    table = KeyedTable(spark, out.path, VERSIONED, ["id"], compact_every=compact_every)
+def test_batches_insert_update_and_delete(spark, out, merge, compact_every, ranges):
+    table = KeyedTable(spark, out.path, VERSIONED, ["id"], (), compact_every, ranges)
     merge(table, [(1, 0, "a"), (2, 0, "b"), (None, 0, "c")], [(1, 0, "A"), (2, 0, None)])
     merge(table, [(3, 0, "d"), (None, 0, "C")])
     assert rows_of(table.read().select("text")) == [("A",), ("C",), ("d",)]
@@ -144,11 +151,30 @@ def test_an_older_version_overrides_neither_an_update_nor_a_deletion(
     assert rows_of(table.read()) == [(1, 5, "new")]
 
 
+def test_compaction_rewrites_only_the_partitions_that_changed(spark, out, merge):
+    table = KeyedTable(spark, out.path, VERSIONED, ["id"], compact_every=2, ranges=Ranges("id", 10))
+    merge(table, [(1, 0, "a"), (11, 0, "b")], [(21, 0, "c")], [(12, 0, "d")], [(21, 0, None)])
+    rewritten = Path(out.path, "snapshots/batch=3").glob("part=*")
+    assert [folder.name for folder in rewritten] == ["part=1"]
+    assert rows_of(table.read().select("text")) == [("a",), ("b",), ("d",)]
+
+
 def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "outputs")
 
 
 def test_a_cluster_must_name_a_shared_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    settings = {"spark.sql.warehouse.dir": "file:/home/someone/spark-warehouse"}
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "outputs")
+        scratch_folder(SimpleNamespace(sparkContext=context, conf=settings), "outputs")
+
+
+def test_without_the_setting_scratch_space_lies_in_the_warehouse(spark):
+    chosen, warehouse = [None], spark.conf.get("spark.sql.warehouse.dir")
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    settings = {"spark.sql.warehouse.dir": warehouse}
+    session = SimpleNamespace(sparkContext=context, conf=settings, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert scratch_folder(session, "outputs").startswith(f"{warehouse}/scratch-")

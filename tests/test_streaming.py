@@ -1,6 +1,7 @@
 """Streams end where a recount ends, whatever the deliveries, repeats and stops in between."""
 
 import os
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
@@ -11,16 +12,20 @@ from epitide.plans import season
 from epitide.plans.catalog import PLANS
 from epitide.plans.folders import OtherStudyError
 from epitide.schemas import MissingColumnsError
-from epitide.sources.batches import AppendTable
+from epitide.sources.batches import AppendTable, KeyedTable, Ranges
+from epitide.sources.outputs import IncompleteOutputError
+from epitide.streaming.ingest import IDS_PER_PARTITION
 from epitide.study import Study
 from tests import odd_rows
 from tests.support import (
     assert_same_table,
     by_sql,
+    correction,
     data_folder,
     deliver,
     frame,
     notification,
+    report,
     rows_of,
 )
 
@@ -32,16 +37,6 @@ SHARING_A_FOLDER = [
 ]
 
 
-def report(report_id, day, **fields):
-    case = notification(**{"year": 2025, **fields})
-    return {"report_id": report_id, "reported_at": datetime(2025, 3, day), **case}
-
-
-def correction(correction_id, report_id, day, kind="AMEND", **fields):
-    change = {"correction_id": correction_id, "corrected_at": datetime(2025, 4, day)}
-    return {**report(report_id, 1, **fields), **change, "change_kind": kind}
-
-
 def test_tables_equal_a_recount_after_every_delivery(spark, tmp_path):
     rows, data_dir = odd_rows.tables(), tmp_path / "data"
     deliver(data_dir, "notifications", rows["notifications"])
@@ -61,7 +56,8 @@ def test_tables_equal_a_recount_after_every_delivery(spark, tmp_path):
 @pytest.mark.parametrize(
     ("name", "stop_at"),
     [
-        ("stream_case_ingest", "/reports"),
+        ("stream_case_ingest", "/reports/changes"),
+        ("stream_district_alerts", "/district_filings/changes"),
         ("stream_late_reports", "/reporting_delays/changes"),
         ("summary_incremental_refresh", "/current_reports/changes"),
         ("summary_incremental_refresh", "/district_weeks/changes"),
@@ -84,11 +80,59 @@ def test_a_stop_right_after_a_write_neither_loses_nor_repeats(
     assert_same_table(PLANS[name](spark, odd_dir, out.path), by_sql(name, odd_dir))
 
 
+@pytest.mark.parametrize("lost", [["_progress"], ["reports"], ["weekly_zones", "district_*"]])
+def test_streams_rebuild_whatever_is_lost_of_their_folder(spark, tmp_path, lost):
+    def run_all(folder):
+        names = [*SHARING_A_FOLDER[0], "stream_district_alerts"]
+        return {name: PLANS[name](spark, data_dir, str(folder)) for name in names}
+
+    data_dir = data_folder(tmp_path, notifications=[notification()], weekly_feed=[report(1, 1)])
+    run_all(tmp_path / "out")
+    shutil.copytree(tmp_path / "out", tmp_path / "copy", ignore=shutil.ignore_patterns(*lost))
+    deliver(tmp_path, "weekly_feed", [report(2, 2), report(3, 2, week=8)])
+    for name, table in run_all(tmp_path / "copy").items():
+        assert_same_table(table, by_sql(name, data_dir))
+
+
+def test_a_summary_refuses_reports_that_were_started_anew(spark, tmp_path):
+    data_dir = data_folder(tmp_path, weekly_feed=[report(1, 1)])
+    season.summary_incremental_refresh(spark, data_dir, str(tmp_path / "out"))
+    lost = shutil.ignore_patterns("current_reports")
+    shutil.copytree(tmp_path / "out", tmp_path / "copy", ignore=lost)
+    with pytest.raises(IncompleteOutputError, match="lost"):
+        season.summary_incremental_refresh(spark, data_dir, str(tmp_path / "copy"))
+
+
+@pytest.mark.parametrize("name", ["stream_case_ingest", "summary_incremental_refresh"])
+def test_after_twenty_deliveries_a_late_one_reads_only_its_partitions(
+    spark, tmp_path, out, monkeypatch, name
+):
+    data_dir = data_folder(tmp_path, notifications=[notification(year=y) for y in (2001, 2024)])
+    for number in range(20):
+        reports = [report(number * IDS_PER_PARTITION + n, 1, week=1 + number) for n in range(3)]
+        deliver(tmp_path, "weekly_feed", reports)
+        PLANS[name](spark, data_dir, out.path)
+
+    def note_and_read(table, folders):
+        opened.update(folder.rpartition("part=")[2] for folder in folders if "part=" in folder)
+        return read(table, folders)
+
+    opened, read = set(), AppendTable.read_folders
+    deliver(tmp_path, "weekly_feed", [report(0, 1, week=1), report(19 * IDS_PER_PARTITION + 5, 2)])
+    deliver(tmp_path, "feed_corrections", [correction(1, 1, 5, week=9)])
+    with monkeypatch.context() as patch:
+        patch.setattr(AppendTable, "read_folders", note_and_read)
+        patch.setattr(KeyedTable, "_current", lambda table, *_: table.changes.read_batches([]))
+        PLANS[name](spark, data_dir, out.path)
+    assert opened - {str(2025 % Ranges.count)} == {"0", "19"}
+    assert_same_table(PLANS[name](spark, data_dir, out.path), by_sql(name, data_dir))
+
+
 def test_invalid_reports_are_quarantined_once(spark, tmp_path, out):
     for _ in range(2):
         deliver(tmp_path, "weekly_feed", [report(1, 1), *[report(2, 1, week="x")] * 2])
         assert season.stream_case_ingest(spark, str(tmp_path), out.path).count() == 1
-    quarantined = spark.read.parquet(out.location("quarantined_reports"))
+    quarantined = spark.read.parquet(out.location("quarantined_reports/changes"))
     assert rows_of(quarantined["report_id", "week", "reason"]) == [(2, "x", "week_unreadable")]
 
 
@@ -169,4 +213,15 @@ def test_triage_trains_as_soon_as_there_is_something_to_learn_from(spark, tmp_pa
         return rows_of(PLANS["stream_triage"](spark, str(tmp_path), out.path).select("risk"))
 
     assert risks(0, [2024]) == [(None,)]
+    assert spark.read.parquet(out.location("pending_visits/changes")).count() == 1
     assert risks(100, [2022, 2024]) == [(1.0,), (1.0,)]
+
+
+def test_pending_visits_are_scored_even_if_their_files_are_gone(spark, tmp_path, out):
+    for year in (2024, 2022):
+        visit = {"visit_id": year, "patient_id": 1, "seen_at": datetime(year, 1, 1)}
+        for file in tmp_path.glob("clinic_visits.parquet/*"):
+            file.unlink()
+        deliver(tmp_path, "clinic_visits", [{**visit, "adverse_outcome": 1}])
+        triaged = PLANS["stream_triage"](spark, str(tmp_path), out.path)
+    assert rows_of(triaged) == [(2024, 1, 1.0, "high")]
