@@ -10,29 +10,48 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 
+from epitide import schemas
 from epitide.jobs import stages
 from epitide.jobs.climate_load import publish_climate_panel
 from epitide.jobs.decision_report import publish_decision_report
 from epitide.jobs.export_load import ExportLoad
 from epitide.jobs.monthly_study import publish_monthly_study
+from epitide.jobs.refresh import refresh_star_schema
 from epitide.jobs.star_schema import publish_star_schema
 from epitide.jobs.weekly_forecast import publish_weekly_forecast
 from epitide.plans.catalog import PLANS
 from epitide.plans.folders import OtherStudyError
+from epitide.plans.updates import updated_data_run
 from epitide.runtime import open_session
-from epitide.schemas import MissingColumnsError
 from epitide.sources import readers
 from epitide.sources.outputs import IncompleteOutputError, OutputFolder
 from epitide.study import DEFAULT_STUDY, Study
 
-_USER_ERRORS = (AnalysisException, IncompleteOutputError, MissingColumnsError, OtherStudyError)
+_USER_ERRORS = (
+    AnalysisException,
+    FileNotFoundError,
+    IncompleteOutputError,
+    OtherStudyError,
+    schemas.MissingColumnsError,
+)
+
+
+def _input_options(args: Namespace) -> dict[str, str | bool | None]:
+    csv_options = {"sep": args.separator, "encoding": args.encoding, "multiLine": args.multi_line}
+    return {"file_format": args.format, **csv_options}
+
+
+def _fact(args: Namespace, out: OutputFolder) -> DataFrame:
+    if args.fact_csv is None:
+        return out.read_fact()
+    return readers.read_exact_csv(out.spark, args.fact_csv, schemas.FACT, not args.single_line)
 
 
 def etl(args: Namespace, out: OutputFolder, study: Study) -> None:
     """Publish raw notifications as a star schema with summaries and indicators."""
-    csv_options = {"sep": args.separator, "encoding": args.encoding, "multiLine": args.multi_line}
-    raw = readers.read_notifications(out.spark, args.input, args.format, **csv_options)
+    raw = readers.read_notifications(out.spark, args.input, **_input_options(args))
     publish_star_schema(raw, out, study)
 
 
@@ -43,27 +62,43 @@ def load_climate(args: Namespace, out: OutputFolder, _: Study) -> None:
 
 def load_exports(args: Namespace, out: OutputFolder, study: Study) -> None:
     """Load the new ones among a folder of delivered notification files."""
-    ExportLoad(out, study).load(readers.read_export_folder(out.spark, args.input))
+    ExportLoad(out, study).load_folder(args.input)
+
 
+def refresh(args: Namespace, out: OutputFolder, study: Study) -> None:
+    """Republish the star schema with all loaded exports and reports, and any given here."""
+    if args.exports:
+        ExportLoad(out, study).load_folder(args.exports)
+    reports, corrections = (
+        readers.read_declared(out.spark, path, columns) if path else None
+        for path, columns in ((args.reports, schemas.FEED), (args.corrections, schemas.CORRECTION))
+    )
+    refresh_star_schema(out, reports=reports, corrections=corrections, study=study)
 
-def weekly_forecast(_: Namespace, out: OutputFolder, study: Study) -> None:
+
+def weekly_forecast(args: Namespace, out: OutputFolder, study: Study) -> None:
     """Train, test and publish the weekly forecast from the folder's fact table."""
-    publish_weekly_forecast(out, study)
+    publish_weekly_forecast(out, study, fact=_fact(args, out))
 
 
-def monthly_study(_: Namespace, out: OutputFolder, study: Study) -> None:
+def monthly_study(args: Namespace, out: OutputFolder, study: Study) -> None:
     """Compare the monthly forecasters on the folder's fact table and climate panel."""
-    publish_monthly_study(out, study).orderBy("rmse").show(truncate=False)
+    publish_monthly_study(out, study, _fact(args, out)).orderBy("rmse").show(truncate=False)
 
 
-def decision_report(_: Namespace, out: OutputFolder, study: Study) -> None:
+def decision_report(args: Namespace, out: OutputFolder, study: Study) -> None:
     """Publish the channel, ranking and projection of the folder's fact table."""
-    publish_decision_report(out, study).show(truncate=False, vertical=True)
+    publish_decision_report(out, study, _fact(args, out)).show(truncate=False, vertical=True)
 
 
 def etl_and_forecast(args: Namespace, out: OutputFolder, study: Study) -> None:
     """Run etl and then weekly-forecast, keeping what an earlier run finished."""
-    stages.run_stages(args.input, out, study, redo=args.redo)
+    stages.run_stages(args.input, out, study, redo=args.redo, **_input_options(args))
+
+
+def update(args: Namespace, out: OutputFolder, study: Study) -> None:
+    """Refresh the star schema from a data folder, and rerun all three jobs on all its cases."""
+    updated_data_run(out.spark, args.input, out.path, study, args.current_year)
 
 
 def plan(args: Namespace, out: OutputFolder, study: Study) -> None:
@@ -102,18 +137,27 @@ def _parser() -> argparse.ArgumentParser:
         )
         return command
 
-    load = add(etl, "the raw notifications")
-    load.add_argument("--separator", default=";", help="of a CSV input")
-    load.add_argument("--encoding", default="UTF-8", help="of a CSV input")
-    load.add_argument("--multi-line", action="store_true", help="quoted CSV fields span lines")
-    for command in (load, add(load_climate, "the climate readings")):
+    load, both = (add(job, "the raw notifications") for job in (etl, etl_and_forecast))
+    both.add_argument("--redo", action="store_true", help="load again even if it was finished")
+    for command in (load, both):
+        command.add_argument("--separator", default=";", help="of a CSV input")
+        command.add_argument("--encoding", default="UTF-8", help="of a CSV input")
+        command.add_argument("--multi-line", action="store_true", help="quoted fields span lines")
+    for command in (load, both, add(load_climate, "the climate readings")):
         command.add_argument("--format", help="csv, parquet or table; by default told by the path")
     add(load_exports, "the folder of delivered files")
-    add(weekly_forecast)
-    add(monthly_study)
-    add(decision_report)
-    both = add(etl_and_forecast, "the raw notifications")
-    both.add_argument("--redo", action="store_true", help="load again even if it was finished")
+    command = add(refresh)
+    command.add_argument("--exports", help="a folder of delivered files")
+    command.add_argument("--reports", help="a table of new reports")
+    command.add_argument("--corrections", help="a table of amendments and withdrawals")
+    for command in map(add, (weekly_forecast, monthly_study, decision_report)):
+        command.add_argument("--fact-csv", help="take the cases from this file or folder instead")
+        command.add_argument(
+            "--single-line", action="store_true", help="no field spans lines, so files can be split"
+        )
+    add(update, "the folder of input tables").add_argument(
+        "--current-year", type=int, help="by default the year after --last-year"
+    )
     add(plan, "the folder of input tables").add_argument("name", choices=PLANS, metavar="NAME")
     return parser
 

@@ -16,10 +16,11 @@ from epitide.plans import (
     features,
     forecasts,
     season,
+    updates,
     warehouse,
 )
 
-_SURVEILLANCE = (warehouse, dashboard, climate, features, forecasts, decisions, season)
+_SURVEILLANCE = (warehouse, dashboard, climate, features, forecasts, decisions, season, updates)
 
 PLANS: dict[str, Callable[..., DataFrame]] = {
     name: plan

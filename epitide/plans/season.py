@@ -13,7 +13,8 @@ from epitide.jobs import weekly_forecast
 from epitide.models.training import has_model
 from epitide.operators.counts import roll_up
 from epitide.operators.delays import nowcast
-from epitide.plans.folders import cases, running_outputs, stream, table
+from epitide.operators.revisions import bulletin_history
+from epitide.plans.folders import cases, outputs, running_outputs, stream, table
 from epitide.sources.batches import KeyedTable
 from epitide.sources.outputs import OutputFolder
 from epitide.streaming import alerts, bulletin, corrections, geography, ingest
@@ -94,6 +95,15 @@ def summary_incremental_refresh(
     return summary.read()
 
 
+def bulletin_revisions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Store what each weekly bulletin said of a district's week, and when it was revised."""
+    reports, changes = (table(spark, data_dir, n) for n in ("weekly_feed", "feed_corrections"))
+    history = bulletin_history(reports, changes, study.next_season())
+    return outputs(spark, output_dir).write_table("bulletin_revisions", history)
+
+
 def dim_geography_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:

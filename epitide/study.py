@@ -17,6 +17,7 @@ class Study:
         baseline_length: How many ordinary years form the baseline of an endemic channel.
         backtest_length: How many years, ending with the current one, a backtest walks through.
         leading_regions: How many of the most affected regions stand for the nation's climate.
+        baseline_before: The current baseline ends before this year, by default the current one.
     """
 
     first_year: int = 2000
@@ -25,6 +26,7 @@ class Study:
     baseline_length: int = 7
     backtest_length: int = 6
     leading_regions: int = 5
+    baseline_before: int | None = None
 
     def __post_init__(self) -> None:
         if self.first_year > self.last_year:
@@ -48,11 +50,15 @@ class Study:
         return self.last_year - self.backtest_length + 1
 
     def baseline_years(self, year: int | None = None) -> list[int]:
-        """The latest ordinary years before ``year`` (by default the current one), ascending."""
-        year = self.last_year if year is None else year
+        """The latest ordinary years before ``year``, ascending. By default the current ones."""
+        year = year or self.baseline_before or self.last_year
         earlier = range(year - self.baseline_length - len(self.outbreak_years), year)
         return [y for y in earlier if y not in self.outbreak_years][-self.baseline_length :]
 
+    def moved_to(self, year: int) -> Study:
+        """The same study with another current year, which is judged by the same baseline."""
+        return replace(self, last_year=year, baseline_before=self.baseline_before or self.last_year)
+
     def next_season(self) -> Study:
         """The same study, extended by the year whose reports are still arriving."""
         return replace(self, last_year=self.last_year + 1)

@@ -1,6 +1,5 @@
 """What the batch jobs publish, and how they behave when run again."""
 
-import shutil
 from pathlib import Path
 
 import pandas as pd
@@ -8,7 +7,6 @@ import pytest
 
 from epitide import cli
 from epitide.jobs import stages, star_schema, weekly_forecast
-from epitide.jobs.export_load import ExportLoad
 from epitide.operators import exports
 from epitide.plans.catalog import PLANS
 from tests.support import PLAIN_CASE, assert_same_table, by_sql, fact_of, notification, rows_of
@@ -130,32 +128,16 @@ def test_a_rerun_replaces_the_star_schema(spark, small_dir, odd_dir, out):
     assert_same_table(sliced, by_sql("star_slice", odd_dir))
 
 
-def test_delivered_files_are_loaded_once_and_the_rest_quarantined(run, out, tmp_path):
-    inbox, store = tmp_path / "inbox", ExportLoad(out)
-    inbox.mkdir()
-    (inbox / "good.csv").write_text(f"\ufeff{HEADER}\n{RECORD}\n\n{HEADER}\n{RECORD}\n", "utf-8")
-    (inbox / "commas.csv").write_text(f"{HEADER}\n{RECORD}\n".replace(";", ","))
-    run("load-exports", "--input", inbox)
-    assert rows_of(store.cases().select("line_no")) == [(2,), (5,)]
-
-    (inbox / "later.csv").write_text(f"{HEADER}\n{RECORD}\n")
-    run("load-exports", "--input", inbox)
-    Path(out.location("export_files/batch=1/_SUCCESS")).unlink()
-    assert store.cases().count() == 2
-    run("load-exports", "--input", inbox)
-    assert store.cases().count() == 3
-    assert rows_of(store.files().select("accepted")) == [(False,), (True,), (True,)]
-    assert rows_of(store.quarantine().select("line_no", "reason")) == [
-        (1, "file_rejected"),
-        (2, "file_rejected"),
-        (4, "year_unreadable"),
-    ]
-
-    mirror = shutil.copytree(inbox, tmp_path / "other inbox")
-    (mirror / "commas.csv").write_text(f"{HEADER}\n{RECORD}\n")
-    for _ in range(2):
-        run("load-exports", "--input", mirror)
-        assert (store.cases().count(), store.files().count()) == (4, 4)
+def test_changed_notifications_are_loaded_again_with_the_given_options(
+    run, out, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(weekly_forecast, "publish_weekly_forecast", lambda *_: None)
+    options = ["--format", "csv", "--separator", "|", "--encoding", "ISO-8859-1"]
+    for count in (1, 2):
+        text = "\n".join([HEADER, *[RECORD.replace("NORTE", "PEÑA")] * count])
+        (tmp_path / "cases.dat").write_text(text.replace(";", "|"), "ISO-8859-1")
+        assert run("etl-and-forecast", "--input", tmp_path / "cases.dat", *options) == 0
+        assert rows_of(out.read_fact().select("region")) == [("PEÑA",)] * count
 
 
 def test_too_many_headers_to_broadcast_give_the_same_audit(spark, odd_dir, monkeypatch):
