@@ -47,7 +47,8 @@ def read_warc(
 def _record_id(page_id: Column, digest: Column, date: str) -> Column:
     """A UUID of version 8 that is derived from its record, so that a retried task repeats it."""
     name = F.sha2(F.concat_ws("/", F.lit(date), digest, page_id.cast("string")), 256)
-    return F.regexp_replace(name, "^(.{8})(.{4})(.{3})(.{3})(.{12}).*", "<urn:uuid:$1-$2-8$3-8$4-$5>")
+    groups = "^(.{8})(.{4})(.{3})(.{3})(.{12}).*"
+    return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-8$3-8$4-$5>")
 
 
 def write_pages(
