@@ -4,10 +4,10 @@ Every n-gram is counted and none is pruned. The model is a folder of Elias-Fano
 size, and their number grows with the corpus. No task loads the whole model: n-grams are sent to
 the shard of their previous word, and a frequent word is split over as many shards as it needs.
 
-Word ids have 20 bits. The most frequent words get one each, and the others share the rest by a
-hash. An id's probability is divided among its words by their exact counts, which stay in a
-distributed table, with one count set aside for unseen words. So the probabilities add up to one,
-and what goes to all executors is bounded by the number of ids.
+Word ids have 20 bits. The most frequent words of ordinary length get one each, and the others share
+the rest by a hash. An id's probability is divided among its words by their exact counts, which stay
+in a distributed table, with one count set aside for unseen words. So the probabilities add up to
+one, and what goes to all executors is bounded by the number of ids.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from epitide.runtime import scratch_folder
 from epitide.sources import files
 
 OWN_IDS = 2**18
+OWN_ID_MAX_BYTES = 128
 SHARD_TOKENS = 500_000
 
 # This id stands before a text's first word, and is the token that ends it.
@@ -81,17 +82,25 @@ class _Layout:
         self.splits = np.maximum(-(-mass[self.first_ids] // shard_tokens), 1)
         self.first_shards = arrays.offsets_of(self.splits)
 
-    def _shards(self, keys: np.ndarray, salts: np.ndarray) -> np.ndarray:
+    def _shards_of(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         runs = np.searchsorted(self.first_ids, keys >> 2 * ID_BITS, "right") - 1
-        return self.first_shards[runs] + salts % self.splits[runs]
+        return self.first_shards[runs], self.splits[runs]
 
     def counting_shards(self, keys: np.ndarray) -> np.ndarray:
-        """Where each key is summed. The keys of a frequent pair of words are spread out."""
-        return self._shards(keys, (arrays.scramble(keys) >> 1).astype(np.int64))
+        """Where each key is summed.
+
+        The trigrams that end in one bigram go to the square root of their word's shards. That
+        spreads a frequent bigram out, and still leaves few partial counts of it to add up.
+        """
+        first, splits = self._shards_of(keys)
+        lane = (keys >> ID_BITS & ID_MASK) % np.ceil(np.sqrt(splits)).astype(np.int64)
+        salt = (arrays.scramble(lane << ID_BITS | keys & ID_MASK) >> 1).astype(np.int64)
+        return first + salt % splits
 
     def trie_shards(self, keys: np.ndarray) -> np.ndarray:
         """Where each key is stored, beside the others of its context: one per id at most."""
-        return self._shards(keys, keys >> ID_BITS & ID_MASK)
+        first, splits = self._shards_of(keys)
+        return first + (keys >> ID_BITS & ID_MASK) % splits
 
 
 @dataclass(frozen=True)
@@ -115,13 +124,15 @@ def _open(spark: SparkSession, folder: str, settings: dict) -> LanguageModel:
     words = counts.filter(F.col("word") != "")
 
     # There are fewer distinct counts than the root of twice the number of tokens.
-    histogram = words.groupBy("count").agg(F.count("*").alias("words")).toArrow()
+    is_short = F.octet_length("word") <= OWN_ID_MAX_BYTES
+    histogram = words.filter(is_short).groupBy("count").agg(F.count("*").alias("words")).toArrow()
     histogram = histogram.sort_by([("count", "descending")])
     fitting = np.cumsum(histogram["words"].to_numpy()) <= settings["own_ids"]
-    is_own = F.col("count") > int(histogram["count"].to_numpy()[~fitting].max(initial=0))
+    too_rare = int(histogram["count"].to_numpy()[~fitting].max(initial=0))
+    is_own = is_short & (F.col("count") > too_rare)
     own = words.filter(is_own).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
 
-    n_rare = int(histogram["words"].to_numpy()[~fitting].sum())
+    n_rare = n_types - bool(n_ends) - len(own)
     shared = np.ones(min(n_rare + 1, ID_MASK + 1 - _FIRST_WORD - len(own)), np.int64)
     slot = (F.crc32(F.col("word").cast("binary")) % len(shared)).cast("int").alias("slot")
     slots = words.filter(~is_own).groupBy(slot).agg(F.sum(F.col("count") + 1)).toArrow()

@@ -14,13 +14,19 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from epitide.llm import elias_fano, ngram_trie, queries
-from epitide.llm.language_model import load_language_model, score_texts, train_language_model
+from epitide.llm.language_model import (
+    OWN_ID_MAX_BYTES,
+    load_language_model,
+    score_texts,
+    train_language_model,
+)
 from epitide.llm.ngram_trie import NgramTrie, Smoothing
 from tests.llm.support import documents, prose, with_clashes, words_of
 
 END = ""
 FINE = Smoothing(bits=16)
 ODD_TEXTS = [None, "", " \t\n", "É é É\xa0x", "</s> <s> </S>", "w1 " * 30_000, "w1 w2", "w1 w2"]
+ODD_TEXTS += [f"{'x' * (OWN_ID_MAX_BYTES + 1)} " * 50]
 
 
 class PlainModel:
@@ -28,9 +34,10 @@ class PlainModel:
 
     def __init__(self, texts, own_ids):
         self.counts = Counter(token for text in texts for token in [*words_of(text), END])
-        ranked = sorted((n for word, n in self.counts.items() if word != END), reverse=True)
+        short = {w: n for w, n in self.counts.items() if 0 < len(w.encode()) <= OWN_ID_MAX_BYTES}
+        ranked = sorted(short.values(), reverse=True)
         floor = ranked[own_ids] if own_ids < len(ranked) else 0
-        self.own = {END} | {word for word, n in self.counts.items() if n > floor}
+        self.own = {END} | {word for word, n in short.items() if n > floor}
         self.slots = len(self.counts.keys() - self.own) + 1
         self.mass = Counter(range(self.slots))
         for word in self.counts.keys() | {END}:
