@@ -131,8 +131,8 @@ def _bundles(
     )
     return (
         points.select("scope", "cell", "point", "id", "weight", "vector")
-        .repartitionByRange("scope", "cell", "point")
-        .sortWithinPartitions("scope", "cell", "point")
+        .repartitionByRange("scope", "cell", "id", "point")
+        .sortWithinPartitions("scope", "cell", "id", "point")
         .mapInArrow(bundle, schema)
         .withColumn("bundle", F.col("points")[0])
     )
