@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from epitide import schemas
 from epitide.operators.cleaning import build_fact
 from epitide.operators.climate import climate_panel
-from epitide.operators.counts import condense
+from epitide.operators.counts import condense, in_years
 from epitide.runtime import scratch_folder
-from epitide.sources import readers
-from epitide.sources.outputs import OutputFolder
+from epitide.sources import files, readers
+from epitide.sources.outputs import FACT_TABLE, OutputFolder
 from epitide.study import Study
 
 INPUT_TABLES = {
@@ -43,8 +43,25 @@ def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return readers.read_stream(spark, path, INPUT_TABLES[name])
 
 
+def _published(spark: SparkSession, data_dir: str) -> OutputFolder | None:
+    """The data folder as an output folder, if it has a stored fact in place of notifications."""
+    folder = OutputFolder(spark, data_dir)
+    raw = readers.table_path(spark, data_dir, "notifications")
+    has_fact = not files.exists(spark, raw) and files.exists(spark, folder.location(FACT_TABLE))
+    return folder if has_fact else None
+
+
+def archive(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
+    """The archive as fact rows, for plans that add the new season's reports themselves."""
+    if published := _published(spark, data_dir):
+        return in_years(published.read_archive(), study.years)
+    return build_fact(table(spark, data_dir, "notifications"), study)
+
+
 def cases(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
-    """The archive of notifications as fact rows."""
+    """The cleaned notifications, or in the output folder of a load all its stored cases."""
+    if published := _published(spark, data_dir):
+        return in_years(published.read_fact(), study.years)
     return build_fact(table(spark, data_dir, "notifications"), study)
 
 

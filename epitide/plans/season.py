@@ -14,7 +14,7 @@ from epitide.models.training import has_model
 from epitide.operators.counts import roll_up
 from epitide.operators.delays import nowcast
 from epitide.operators.revisions import bulletin_history
-from epitide.plans.folders import cases, outputs, running_outputs, stream, table
+from epitide.plans.folders import archive, outputs, running_outputs, stream, table
 from epitide.sources.batches import KeyedTable
 from epitide.sources.outputs import OutputFolder
 from epitide.streaming import alerts, bulletin, corrections, geography, ingest
@@ -50,7 +50,8 @@ def stream_weekly_alerts(
 ) -> DataFrame:
     """Keep each national week of the new season counted and placed in its alert zone."""
     reports, out = _reports(spark, data_dir, study), running_outputs(spark, output_dir, study)
-    return bulletin.follow_weekly_zones(reports, cases(spark, data_dir, study), out, study).read()
+    past = archive(spark, data_dir, study)
+    return bulletin.follow_weekly_zones(reports, past, out, study).read()
 
 
 def stream_district_alerts(
@@ -58,7 +59,8 @@ def stream_district_alerts(
 ) -> DataFrame:
     """Keep one alert per district and week whose reports have passed its epidemic threshold."""
     reports, out = _reports(spark, data_dir, study), running_outputs(spark, output_dir, study)
-    return alerts.follow_district_alerts(reports, cases(spark, data_dir, study), out, study).read()
+    past = archive(spark, data_dir, study)
+    return alerts.follow_district_alerts(reports, past, out, study).read()
 
 
 def stream_late_reports(
@@ -74,7 +76,8 @@ def stream_risk_ranking(
 ) -> DataFrame:
     """Keep the regional risk ranking current through the new season."""
     reports, out = _reports(spark, data_dir, study), running_outputs(spark, output_dir, study)
-    return bulletin.follow_risk_ranking(reports, cases(spark, data_dir, study), out, study).read()
+    past = archive(spark, data_dir, study)
+    return bulletin.follow_risk_ranking(reports, past, out, study).read()
 
 
 def feed_corrections_merge(
@@ -90,7 +93,7 @@ def summary_incremental_refresh(
 ) -> DataFrame:
     """Keep the cases per district and week current without reading the archive again."""
     out = running_outputs(spark, output_dir, study)
-    summary = corrections.district_week_summary(out, cases(spark, data_dir, study))
+    summary = corrections.district_week_summary(out, archive(spark, data_dir, study))
     corrections.refresh_summary(summary, _corrected_reports(data_dir, out, study))
     return summary.read()
 
@@ -109,7 +112,7 @@ def dim_geography_merge(
 ) -> DataFrame:
     """Add new districts to the stored geography, and rename those whose reports say so."""
     reports, out = _reports(spark, data_dir, study), running_outputs(spark, output_dir, study)
-    places = geography.follow_geography(reports, cases(spark, data_dir, study), out)
+    places = geography.follow_geography(reports, archive(spark, data_dir, study), out)
     return places.read().drop("reported_at")
 
 
@@ -118,12 +121,12 @@ def weekly_forecast_update(
 ) -> DataFrame:
     """Predict each week of the new season with the saved forest, trained first if there is none."""
     out, season = running_outputs(spark, output_dir, study), study.next_season()
-    weeks = roll_up(cases(spark, data_dir, study), "year", "week")
-    archive = out.write_table_once("archive_weeks", weeks)
+    weeks = roll_up(archive(spark, data_dir, study), "year", "week")
+    weeks = out.write_table_once("archive_weeks", weeks)
     if not has_model(out, weekly_forecast.MODEL):
-        weekly_forecast.publish_weekly_model(archive, out, study)
-    reports = _reports_so_far(spark, data_dir, study, *archive.columns)
-    return weekly_forecast.publish_season_forecast(archive.union(reports), out, season)
+        weekly_forecast.publish_weekly_model(weeks, out, study)
+    reports = _reports_so_far(spark, data_dir, study, *weeks.columns)
+    return weekly_forecast.publish_season_forecast(weeks.union(reports), out, season)
 
 
 def weekly_nowcast(

@@ -203,7 +203,10 @@ class KeyedTable:
         return self._live(before), self._live(after)
 
     def read_inserts(self) -> DataFrame:
-        """The rows as a stream. Run it between the writer's runs, when every batch is finished."""
+        """The rows as a stream, for which all of :attr:`changes` must be kept.
+
+        Run it between the writer's runs, when every batch is finished.
+        """
         path = f"{self.changes.path}/batch=*/part=*"
         return read_stream(self.spark, path, self.columns, batch_bytes=None)
 

@@ -41,6 +41,8 @@ def test_a_loaded_export_counts_in_the_decision_report(out, tmp_path):
     run("decision-report")
     assert out.read_json("decision_report")["top_regions"] == ["SUR", "ESTE", "NORTE"]
     assert out.read_json("cases_by_source") == {"archive": 1, "export": 2, "feed": 1}
+    run("plan", "cases_by_year", "--input", out.path)
+    assert pd.read_parquet(out.location("results/cases_by_year")).cases.tolist() == [4]
 
 
 def test_a_refresh_revises_published_cases_and_survives_a_stop(spark, out, tmp_path, monkeypatch):
