@@ -190,7 +190,12 @@ def _fit(
     width = len(ridge)
     design = _Design(texts["features"], width)
     lost, gained = _Design(swaps["lost"], width), _Design(swaps["gained"], width)
-    counts, toxic = texts["texts"].to_numpy(), texts["toxic"].to_numpy()
+    toxic = texts["toxic"].to_numpy()
+    clean = texts["texts"].to_numpy() - toxic
+    # Toxic texts are rare. Weighing them up by the root of their rarity gains more recall than
+    # it costs precision, which full balance would not.
+    toxic = toxic * np.sqrt(max(clean.sum() / toxic.sum(), 1))
+    counts = clean + toxic
     pull, ridge = 2 * pairing * swaps["count"].to_numpy(), np.append(ridge, 0)
 
     # Row sums of a bound on the Hessian give every weight a step that cannot overshoot.
