@@ -20,8 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitide.llm import arrays
@@ -37,50 +36,67 @@ BLOCK_SHINGLES = 2**17
 _SET_OVERHEAD = 32
 
 
-def _cut_into_blocks(
-    batches: Iterator[pa.RecordBatch], block_shingles: int
-) -> Iterator[pa.RecordBatch]:
-    """Give sorted sets their ``block``. A set equal to the last becomes a ``copy_of`` it."""
-    first_block, filled = TaskContext.get().partitionId() << 32, 0
-    last_id = last_set = None
+def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make each set that equals the last a ``copy_of`` it, and sum the weights of the others."""
+    filled, last_id, last_set = 0, None, None
     for batch in batches:
         offsets, values = arrays.list_parts(batch["shingles"])
-        sizes, blocks, originals = batch["size"].to_numpy(), [], []
+        sizes, totals, originals = batch["size"].to_numpy(), [], []
         for row, doc_id in enumerate(batch["id"].to_pylist()):
             shingles = values[offsets[row] : offsets[row + 1]]
             is_whole = len(shingles) == sizes[row]
             is_copy = is_whole and np.array_equal(shingles, last_set)
-            blocks.append(None if is_copy else first_block + filled // block_shingles)
             originals.append(last_id if is_copy else None)
             if not is_copy:
                 filled += len(shingles) + _SET_OVERHEAD
                 last_id, last_set = doc_id, shingles if is_whole else None
-        block, copy_of = pa.array(blocks, pa.int64()), pa.array(originals, pa.int64())
-        kept = pc.if_else(block.is_valid(), batch["shingles"], None)
-        names = ["id", "size", "shingles", "block", "copy_of"]
-        yield pa.record_batch([batch["id"], batch["size"], kept, block, copy_of], names)
+            totals.append(filled)
+        copy_of = pa.array(originals, pa.int64())
+        kept = pc.if_else(copy_of.is_null(), batch["shingles"], None)
+        columns = {"shingles": kept, "copy_of": copy_of, "filled": totals}
+        yield pa.record_batch({"id": batch["id"], "size": batch["size"], **columns})
 
 
-def _lay_out(sets: DataFrame, block_shingles: int) -> DataFrame:
+def _lay_out(sets: DataFrame, block_shingles: int, keep: Store) -> tuple[DataFrame, DataFrame]:
+    """The distinct sets with their ``block``, and the links of their copies to them.
+
+    Blocks run on from one sorted range into the next, so they are full however many ranges there
+    are, and a group of similar sets lies in as few as possible.
+    """
     order = [F.array_min("shingles"), F.xxhash64("shingles"), "size", "id"]
-    return (
+    ranges = keep(
         sets.filter(F.col("id").isNotNull() & (F.size("shingles") > 0))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(
-            partial(_cut_into_blocks, block_shingles=block_shingles),
-            "id long, size long, shingles array<long>, block long, copy_of long",
-        )
+        .mapInArrow(_collapse, f"{sets.schema.toDDL()}, copy_of long, filled long")
+        .withColumn("range_id", F.spark_partition_id())
     )
+    shift = F.sum(F.max("filled")).over(Window.orderBy("range_id")) - F.max("filled")
+    shifts = broadcast_if_small(keep(ranges.groupBy("range_id").agg(shift.alias("shift"))))
+    block = F.expr(f"(shift + filled) div {block_shingles}").alias("block")
+    index = ranges.filter("copy_of is null").join(shifts, "range_id")
+    copies = ranges.filter("copy_of is not null")
+    return index.select("id", "size", "shingles", block), copies.select("id", "copy_of")
 
 
 def _rare_postings(index: DataFrame, threshold: Fraction, *carried: str) -> DataFrame:
-    """One row per set and shingle of its prefix. Unshared shingles would have come first."""
+    """One row per set and shingle of its prefix. Unshared shingles would have come first.
+
+    If that shingle is the first which two sets share, their overlap lies in what follows it. Its
+    ``reach`` is the size of the largest partner for which that could be enough.
+    """
     above, below = threshold.as_integer_ratio()
     least_overlap = F.expr(f"(size * {above} + {below - 1}) div {below}")
-    prefix = F.slice("shingles", 1, (F.size("shingles") - least_overlap + 1).cast("int"))
-    weighed = index.withColumn("weight", F.size("shingles") + _SET_OVERHEAD)
-    return weighed.select("id", "block", "weight", *carried, F.explode(prefix).alias("shingle"))
+    prefix = F.slice("shingles", 1, (F.col("shared") - least_overlap + 1).cast("int"))
+    return (
+        index.withColumn("shared", F.size("shingles").cast("long"))
+        .select("*", F.posexplode(prefix).alias("place", "shingle"))
+        .select(
+            *("id", "block", "size", "shingle", *carried),
+            (F.col("shared") + _SET_OVERHEAD).alias("weight"),
+            F.expr(f"(shared - place) * {above + below} div {above} - size").alias("reach"),
+        )
+    )
 
 
 def _first_routes(index: DataFrame, threshold: Fraction, keep: Store) -> DataFrame:
@@ -106,10 +122,21 @@ def _other_routes(index: DataFrame, threshold: Fraction, keep: Store) -> DataFra
         .filter("top > bottom")
     )
     postings = keep(postings.join(broadcast_if_small(contested), "shingle"))
-    targets = keep(postings.groupBy("shingle", "block").agg(F.max("rank").alias("best")))
-    askers = postings.filter("rank < top").drop("block")
-    routes = askers.join(targets, "shingle").filter("rank < best")
-    return routes.select("id", "weight", "block").distinct()
+    targets = keep(
+        postings.groupBy("shingle", "block").agg(
+            F.max("rank").alias("best"),
+            F.min("size").alias("least_size"),
+            F.max("reach").alias("most_reach"),
+        )
+    )
+    return (
+        postings.filter("rank < top")
+        .drop("block")
+        .join(targets, "shingle")
+        .filter("rank < best AND least_size <= reach AND size <= most_reach")
+        .select("id", "weight", "block")
+        .distinct()
+    )
 
 
 def _search_block(rows: pa.Table, threshold: Fraction) -> pa.Table:
@@ -196,9 +223,7 @@ def jaccard_components(
     with working_tables(docs.sparkSession) as keep:
         search = partial(_search, threshold=ratio, block_shingles=block_shingles, keep=keep)
         sets = keep(shared_shingles(texts, shingle_words, ratio))
-        laid_out = keep(_lay_out(sets, block_shingles))
-        index = laid_out.filter("block is not null").drop("copy_of")
-        copies = laid_out.filter("copy_of is not null").select("id", "copy_of")
+        index, copies = _lay_out(sets, block_shingles, keep)
 
         first_routes = keep(_first_routes(index, ratio, keep))
         links = search(index.withColumn("component", F.col("id")), first_routes)
