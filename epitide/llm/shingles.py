@@ -96,7 +96,11 @@ def _invert(batches: Iterator[pa.RecordBatch], size: int, buckets: int) -> Itera
 
 
 def _answer(asked: pa.Table) -> pa.Table:
-    """Tell each block the totals of its shared shingles. A block's own row passes through."""
+    """Tell each block the totals of its shared shingles. A block's own row passes through.
+
+    From here on a shingle is known by its bucket and its rank there. These numbers keep the order
+    of the hashes, and pack into a fraction of their bytes.
+    """
     if asked["holders"][0].is_valid:
         return asked
     offsets, shingles = packets.unpack(asked["shingles"], rising=True)
@@ -108,7 +112,7 @@ def _answer(asked: pa.Table) -> pa.Table:
     return _messages(
         block=asked["block"],
         counts=packets.pack(cuts, totals[shared]),
-        shingles=packets.pack(cuts, shingles[shared], rising=True),
+        shingles=packets.pack(cuts, asked["bucket"][0].as_py() << 32 | codes[shared], rising=True),
         places=packets.pack(cuts, places, rising=True),
     ).filter(np.diff(cuts) > 0)
 
@@ -137,8 +141,8 @@ def _assemble(messages: pa.Table, min_share: Fraction) -> pa.Table:
 def shared_shingles(docs: DataFrame, size: int, min_share: Fraction) -> DataFrame:
     """Per row of ``id`` and ``text``: the ``size`` of its set, and the ``shingles`` others have.
 
-    These are ordered by how many documents have them, rarest first, and then by hash. The list
-    is left empty where it would be less than ``min_share`` of the set.
+    These are numbers, ordered by how many documents have them, rarest first, and then by value.
+    The list is left empty where it would be less than ``min_share`` of the set.
     """
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(2 * shuffle_width(docs.sparkSession), math.ceil(text_bytes / BLOCK_BYTES))
