@@ -9,11 +9,12 @@
 Step 3 runs twice. First each document asks only the first block of each rare shingle, which ties
 up groups of near copies in linear time. Then it asks every other block in which it could still
 meet another component. No link between components is missed, and no pair inside one is listed.
+Counting every document's links takes a third, exhaustive run, and is done on request.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -139,51 +140,83 @@ def _other_routes(index: DataFrame, threshold: Fraction, keep: Store) -> DataFra
     )
 
 
-def _search_block(rows: pa.Table, threshold: Fraction) -> pa.Table:
-    """Run queries against a block, and return one link for each two components that they join."""
-    above, below = threshold.as_integer_ratio()
-    members, queries = rows.filter(pc.invert(rows["is_query"])), rows.filter(rows["is_query"])
-    index, sizes = InvertedIndex(members["shingles"]), members["size"].to_numpy()
-    offsets, shingles = arrays.list_parts(queries["shingles"])
-    labels = np.concatenate([members["component"].to_numpy(), queries["component"].to_numpy()])
-    member_labels, query_labels = np.split(labels, [len(members)])
+class _Block:
+    """The indexed sets of one task, and the queries that were sent to them."""
+
+    def __init__(self, rows: pa.Table, threshold: Fraction) -> None:
+        self.members = rows.filter(pc.invert(rows["is_query"]))
+        self.queries, self.threshold = rows.filter(rows["is_query"]), threshold
+
+    def both(self, name: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A column of all rows, with a view of the members' part and one of the queries'."""
+        values = np.concatenate([self.members[name].to_numpy(), self.queries[name].to_numpy()])
+        return values, *np.split(values, [len(self.members)])
+
+    def searches(self) -> Iterator[tuple[np.ndarray, Callable[[], np.ndarray]]]:
+        """Per query: the members still wanted, and a function that gives their next matches."""
+        above, below = self.threshold.as_integer_ratio()
+        index, sizes = InvertedIndex(self.members["shingles"]), self.members["size"].to_numpy()
+        offsets, shingles = arrays.list_parts(self.queries["shingles"])
+        for query, size in enumerate(self.queries["size"].to_pylist()):
+            lists = index.lists_of(shingles[offsets[query] : offsets[query + 1]])
+            needed = -(-above * (size + sizes) // (above + below))
+            wanted = needed <= np.minimum(index.set_sizes, len(lists))
+            yield wanted, partial(index.next_matches, lists, needed, wanted)
+
+
+def _join_components(block: _Block) -> tuple[list[int], list[int]]:
+    """The two ends of one link for each two components that the queries join."""
+    labels, member_labels, query_labels = block.both("component")
     nodes, others = [], []
-    for query, size in enumerate(queries["size"].to_pylist()):
-        lists = index.lists_of(shingles[offsets[query] : offsets[query + 1]])
-        needed = -(-above * (size + sizes) // (above + below))
-        wanted = needed <= np.minimum(index.set_sizes, len(lists))
-        while True:
-            wanted &= member_labels != query_labels[query]
-            matches = index.next_matches(lists, needed, wanted)
-            if len(matches) == 0:
-                break
+    for query, (wanted, next_matches) in enumerate(block.searches()):
+        wanted &= member_labels != query_labels[query]
+        while len(matches := next_matches()):
             lowest, *joined = sorted({query_labels[query], *member_labels[matches]})
             labels[np.isin(labels, joined)] = lowest
+            wanted &= member_labels != lowest
             nodes += joined
             others += [lowest] * len(joined)
-    return pa.table({"node": pa.array(nodes, pa.int64()), "other": pa.array(others, pa.int64())})
+    return nodes, others
+
+
+def _count_links(block: _Block) -> tuple[np.ndarray, np.ndarray]:
+    """Ids, and the links that each gains here. A pair is counted where the lower id asks."""
+    ids, member_ids, query_ids = block.both("id")
+    _, member_copies, query_copies = block.both("copies")
+    gains = np.zeros(len(ids), np.int64)
+    for query, (wanted, next_matches) in enumerate(block.searches()):
+        wanted &= member_ids > query_ids[query]
+        while len(matches := next_matches()):
+            gains[matches] += query_copies[query]
+            gains[len(member_ids) + query] += member_copies[matches].sum()
+    return ids[gains > 0], gains[gains > 0]
 
 
 def _search(
-    index: DataFrame, routes: DataFrame, threshold: Fraction, block_shingles: int, keep: Store
+    index: DataFrame,
+    routes: DataFrame,
+    report: Callable[[_Block], tuple],
+    threshold: Fraction,
+    block_shingles: int,
+    keep: Store,
 ) -> DataFrame:
-    """Links between components. A block with many queries is copied for each share of them."""
+    """The pairs that ``report`` gives. A block is copied for each share of its queries."""
     shares = F.ceil(F.sum("weight") / (2 * block_shingles)).alias("shares")
     asked = broadcast_if_small(keep(routes.groupBy("block").agg(shares)))
-    columns = ["block", "size", "shingles", "component"]
     members = index.join(asked, "block").select(
-        *columns,
+        *index.columns,
         F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"),
         F.lit(False).alias("is_query"),
     )
     queries = (
         routes.join(asked, "block")
         .join(index.drop("block"), "id")
-        .select(*columns, F.pmod(F.xxhash64("id"), "shares"), F.lit(True))
+        .select(*index.columns, F.pmod(F.xxhash64("id"), "shares"), F.lit(True))
     )
 
     def search_block(rows: pa.Table) -> pa.Table:
-        return _search_block(rows, threshold)
+        found = (pa.array(column, pa.int64()) for column in report(_Block(rows, threshold)))
+        return pa.table([*found], ["node", "other"])
 
     groups = spread(members.union(queries), "block", "share").groupBy("block", "share")
     return groups.applyInArrow(search_block, "node long, other long")
@@ -194,12 +227,26 @@ def _with_component(sets: DataFrame, components: DataFrame) -> DataFrame:
     return sets.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
+def _link_counts(
+    index: DataFrame, copies: DataFrame, search: Callable, threshold: Fraction, keep: Store
+) -> DataFrame:
+    """The ``n_links`` of each indexed id and of its copies, without listing a pair."""
+    classes = keep(copies.union(index.select("id", "id")))
+    sizes = keep(classes.groupBy(F.col("copy_of").alias("id")).agg(F.count("*").alias("copies")))
+    routes = keep(_other_routes(index.withColumn("rank", F.col("id")), threshold, keep))
+    gains = search(index.join(sizes, "id"), routes, _count_links)
+    gains = gains.union(sizes.select("id", F.col("copies") - 1)).toDF("copy_of", "gain")
+    totals = keep(gains.groupBy("copy_of").agg(F.sum("gain").alias("n_links")))
+    return classes.join(totals, "copy_of").groupBy("id").agg(F.max("n_links").alias("n_links"))
+
+
 def jaccard_components(
     docs: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
     id_column: str = "doc_id",
     text_column: str = "text",
+    count_links: bool = False,
     block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """Per row: its id, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
@@ -214,6 +261,9 @@ def jaccard_components(
 
     Args:
         id_column: An integer column.
+        count_links: Add ``n_links``, the number of other rows that each links with directly. This
+            compares all distinct near copies in a group, so its time grows with their square. It
+            is exact unless different texts share an id.
         block_shingles: The size of an index block. It bounds a task's memory, not the result.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
@@ -226,7 +276,7 @@ def jaccard_components(
         index, copies = _lay_out(sets, block_shingles, keep)
 
         first_routes = keep(_first_routes(index, ratio, keep))
-        links = search(index.withColumn("component", F.col("id")), first_routes)
+        links = search(index.withColumn("component", F.col("id")), first_routes, _join_components)
         components = connected_components(links.union(copies), keep)
 
         sizes = broadcast_if_small(keep(components.groupBy("component").count()))
@@ -236,12 +286,17 @@ def jaccard_components(
         routes = keep(
             _other_routes(ranked, ratio, keep).join(first_routes, ["id", "block"], "anti")
         )
-        links = keep(search(ranked, routes))
+        links = keep(search(_with_component(index, components), routes, _join_components))
         if not links.isEmpty():
             components = connected_components(links.union(components), keep)
 
-        result = store(_with_component(sets, components).select("id", "size", "component"))
-    return result.toDF(id_column, "n_shingles", "component_id")
+        result = _with_component(sets, components).select(
+            "id", F.col("size").alias("n_shingles"), F.col("component").alias("component_id")
+        )
+        if count_links:
+            counts = _link_counts(index, copies, search, ratio, keep)
+            result = result.join(counts, "id", "left").fillna(0, "n_links")
+        return store(result.withColumnRenamed("id", id_column))
 
 
 def drop_near_duplicates(

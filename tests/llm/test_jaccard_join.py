@@ -21,11 +21,12 @@ def plain_components(rows, size, percent):
         return {tuple(words[at : at + size]) for at in starts}
 
     sets = {doc_id: shingles(words_of(text)) for doc_id, text in rows}
-    groups = {doc_id: {doc_id} for doc_id in sets}
+    groups, links = {doc_id: {doc_id} for doc_id in sets}, Counter()
     for (a, left), (b, right) in combinations(sets.items(), 2):
         if left and 100 * len(left & right) >= percent * len(left | right):
             groups |= dict.fromkeys(joined := groups[a] | groups[b], joined)
-    return sorted((doc_id, len(sets[doc_id]), min(groups[doc_id])) for doc_id in sets)
+            links.update((a, b))
+    return sorted((n, len(sets[n]), min(groups[n]), links[n]) for n in sets)
 
 
 def drifting_corpus(seed):
@@ -52,10 +53,11 @@ def test_merge_skip_finds_all_values_on_enough_lists(lists, threshold):
 @pytest.mark.parametrize(
     ("size", "percent", "block"), [(4, 85, 300), (5, 80, 10**6), (1, 50, 1_000), (2, 100, 100)]
 )
-def test_components_equal_brute_force(spark, size, percent, block):
+def test_components_and_link_counts_equal_brute_force(spark, size, percent, block):
     docs = documents(spark, rows := drifting_corpus(size))
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "40"):
-        found = jaccard_components(docs, size, percent / 100, block_shingles=block)
+        options = {"count_links": True, "block_shingles": block}
+        found = jaccard_components(docs, size, percent / 100, **options)
     assert sorted(found.collect()) == plain_components(rows, size, percent)
 
 
