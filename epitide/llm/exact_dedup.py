@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -42,6 +43,13 @@ def _digit(text: Column, offset: int, width: int, fold_case: bool) -> Column:
     return compared_bytes(F.substring(text.cast("binary"), offset + 1, width), fold_case)
 
 
+def _head(text: Column, width: int, fold_case: bool) -> Column:
+    """The first digit, with a character for each byte. It is short enough to fold in the JVM."""
+    data = F.substring(compared_bytes(text, fold_case=False), 1, width)
+    head = F.decode(data, "ISO-8859-1")
+    return F.translate(head, ascii_uppercase, ascii_lowercase) if fold_case else head
+
+
 def _split(members: DataFrame, keep: Store) -> DataFrame:
     """Split each ``group`` by ``digit``. A new group is named after the row that would stay."""
     last = F.max(F.struct("id", "row"))
@@ -98,7 +106,7 @@ def mark_exact_duplicates(
         fold_case: Whether A-Z equal a-z. No other letters are folded.
         first_digit_bytes: Only this much of a text is shuffled, unless another starts alike.
     """
-    head = _digit(docs[text_column], 0, first_digit_bytes, fold_case).alias("head")
+    head = _head(docs[text_column], first_digit_bytes, fold_case).alias("head")
     shared_heads = broadcast_if_small(
         store(docs.select(head).groupBy("head").count().filter("count > 1").select("head"))
     )

@@ -183,6 +183,19 @@ def counterfactual_sentences(
     )
 
 
+def _as_features(batches: Iterator[pa.RecordBatch], known: pa.Array) -> Iterator[pa.RecordBatch]:
+    """Replace every column of texts by their known features, all in one Python worker."""
+
+    def convert(column: pa.Array) -> pa.Array:
+        if pa.types.is_integer(column.type):
+            return column
+        blocks = arrays.text_blocks(column)
+        return pa.concat_arrays([_known_features(texts, known) for _, texts in blocks])
+
+    for batch in batches:
+        yield pa.record_batch([*map(convert, batch.columns)], batch.schema.names)
+
+
 def _fit(
     texts: pa.Table, swaps: pa.Table, ridge: np.ndarray, pairing: float, steps: int
 ) -> tuple[np.ndarray, float]:
@@ -260,19 +273,16 @@ def train_toxicity(
         examples = keep(
             texts.join(broadcast_if_small(keep(sample)), "id")
             .groupBy("id", "label")
-            .agg(F.max("text").alias("text"))
+            .agg(F.make_valid_utf8(F.max("text")).alias("text"))
         )
         if examples.filter("label = 1").isEmpty():
             return ToxicityModel({}, -np.inf)
         selected = _select_features(examples, max_features)
         known = pa.array(selected["feature"].to_pylist(), pa.string())
-
-        def features(text: str) -> Column:
-            found = partial(_known_features, known=known)
-            return arrays.map_texts(found, "array<int>", F.col(text))
-
+        as_features = partial(_as_features, known=known)
         patterns = (
-            examples.select(features("text").alias("features"), "label")
+            examples.select(F.col("text").alias("features"), "label")
+            .mapInArrow(as_features, "features array<int>, label int")
             .groupBy("features")
             .agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
             .orderBy("features")
@@ -280,10 +290,10 @@ def train_toxicity(
         )
         swaps = (
             counterfactual_sentences(examples, "text", identity_terms)
-            .select(features("sentence").alias("old"), features("swapped").alias("new"))
+            .mapInArrow(as_features, "sentence array<int>, swapped array<int>")
             .groupBy(
-                F.array_except("old", "new").alias("lost"),
-                F.array_except("new", "old").alias("gained"),
+                F.array_except("sentence", "swapped").alias("lost"),
+                F.array_except("swapped", "sentence").alias("gained"),
             )
             .count()
             .orderBy("lost", "gained")
