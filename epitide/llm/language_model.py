@@ -41,6 +41,10 @@ _FIRST_WORD = 2
 _NO_ID = -(2**63)
 _BLOCK_BYTES = 6 * 1024**2
 _COUNTS = "shard long, keys binary, counts binary"
+_TOKENS_PER_SUM = 500_000
+
+# Costs are summed as whole multiples of this, so that the order of the sums does not matter.
+_COST_UNIT = 2.0**-24
 
 
 @dataclass(frozen=True)
@@ -275,8 +279,9 @@ def _weigh_words(batches: Iterator[pa.RecordBatch], lexicon: _Lexicon) -> Iterat
         )
 
 
-def _trigram_scores(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """Parts of each ``id``'s ``trigram_score``, one from each task that holds its trigrams."""
+def _trigram_scores(texts: DataFrame, model: LanguageModel, n_tokens: int) -> DataFrame:
+    """Each ``id``'s ``trigram_score``. Requests and their answers both travel in packets."""
+    buckets = 1 + n_tokens // _TOKENS_PER_SUM
     folder, lexicon, layout, smoothing = model.folder, model.lexicon, model.layout, model.smoothing
     unigram, roles = lexicon.mass / lexicon.mass.sum(), ["earlier", "previous", "word"]
 
@@ -298,8 +303,8 @@ def _trigram_scores(texts: DataFrame, model: LanguageModel) -> DataFrame:
         trigrams, of_token = np.unique(keys, return_inverse=True)
         bigrams, of_trigram = np.unique(bigram_keys(trigrams), return_inverse=True)
         shorter = interpolate(bigrams, unigram[bigrams & ID_MASK])[of_trigram]
-        scores = np.log10(interpolate(trigrams, shorter))[of_token]
-        return arrays.sum_by_key(packets.unpack(asked["ids"], rising=True)[1], scores)
+        costs = np.rint(-np.log10(interpolate(trigrams, shorter)) / _COST_UNIT).astype(np.int64)
+        return arrays.sum_by_key(packets.unpack(asked["ids"], rising=True)[1], costs[of_token])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -309,8 +314,12 @@ def _trigram_scores(texts: DataFrame, model: LanguageModel) -> DataFrame:
                 for shard in (batch[start:end] for start, end in pairwise(runs))
                 for rows in arrays.block_slices(pc.binary_length(shard["ids"]).to_numpy(), 2**20)
             ]
-            ids, scores = arrays.sum_by_key(*map(np.concatenate, zip(*parts, strict=True)))
-            yield pa.record_batch({"id": ids, "trigram_score": scores})
+            ids, costs = arrays.sum_by_key(*map(np.concatenate, zip(*parts, strict=True)))
+            yield _count_packets(arrays.scramble(ids) % buckets, ids, costs)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, costs = _summed(batches)
+        yield pa.record_batch({"id": ids, "trigram_score": -costs * _COST_UNIT})
 
     # Any task can read any shard, so Spark may split the requests for a popular one.
     request = "shard long, ids binary, earlier binary, previous binary, word binary"
@@ -318,7 +327,9 @@ def _trigram_scores(texts: DataFrame, model: LanguageModel) -> DataFrame:
         texts.mapInArrow(ask, request)
         .hint("rebalance", "shard")
         .sortWithinPartitions("shard")
-        .mapInArrow(answer, "id long, trigram_score double")
+        .mapInArrow(answer, _COUNTS)
+        .groupBy("shard")
+        .applyInArrow(add_up, "id long, trigram_score double")
     )
 
 
@@ -359,8 +370,8 @@ def score_texts(
                 F.sum(F.log10(F.col("count") + 1)).alias("rare_log_count"),
             )
         )
-        parts = weighed.drop("rare_words")
-        for more in (rare, _trigram_scores(texts, model)):
+        parts, n_tokens = weighed.drop("rare_words"), weighed.agg(total("n_tokens")).first()[0]
+        for more in (rare, _trigram_scores(texts, model, n_tokens)):
             parts = parts.unionByName(more, allowMissingColumns=True)
         log_counts = total("own_log_count") + total("rare_log_count")
         scores = parts.groupBy(F.nullif("id", F.lit(_NO_ID))).agg(
