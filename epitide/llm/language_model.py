@@ -39,7 +39,6 @@ SHARD_TOKENS = 500_000
 _BOUNDARY = 1
 _FIRST_WORD = 2
 _NO_ID = -(2**63)
-_BLOCK_BYTES = 6 * 1024**2
 _COUNTS = "shard long, keys binary, counts binary"
 _TOKENS_PER_SUM = 500_000
 
@@ -152,7 +151,7 @@ def _blocks(
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[tuple[pa.RecordBatch, pa.StringArray]]:
     for batch in batches:
-        for rows, texts in arrays.text_blocks(batch["text"], _BLOCK_BYTES):
+        for rows, texts in arrays.text_blocks(batch["text"]):
             yield batch[rows], texts
 
 
@@ -312,7 +311,7 @@ def _trigram_scores(texts: DataFrame, model: LanguageModel, n_tokens: int) -> Da
             parts = [
                 look_up(shard[rows])
                 for shard in (batch[start:end] for start, end in pairwise(runs))
-                for rows in arrays.block_slices(pc.binary_length(shard["ids"]).to_numpy(), 2**20)
+                for rows in arrays.block_slices(pc.binary_length(shard["ids"]).to_numpy(), 2**19)
             ]
             ids, costs = arrays.sum_by_key(*map(np.concatenate, zip(*parts, strict=True)))
             yield _count_packets(arrays.scramble(ids) % buckets, ids, costs)
