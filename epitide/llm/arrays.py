@@ -106,11 +106,17 @@ def map_batches(
     return F.arrow_udf(over_batches, result_type)(column)
 
 
-def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:
+def map_texts(
+    function: Callable[[pa.Array], pa.Array],
+    result_type: str,
+    text: Column,
+    block_bytes: int = BLOCK_BYTES,
+) -> Column:
     """Apply a function to blocks of texts. Null is empty, and broken UTF-8 becomes U+FFFD."""
 
     def over_blocks(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
-        return (function(block) for batch in batches for _, block in text_blocks(batch))
+        for batch in batches:
+            yield from (function(block) for _, block in text_blocks(batch, block_bytes))
 
     return map_batches(over_blocks, result_type, F.make_valid_utf8(text.cast("string")))
 

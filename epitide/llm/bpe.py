@@ -7,22 +7,33 @@ to the executors.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from epitide.llm import arrays
 
 # A task remembers the tokens of this many distinct segments. Frequent ones come early.
-CACHED_SEGMENTS = 600_000
+CACHED_SEGMENTS = 400_000
 CACHED_BYTES = 16 * 1024**2
 
+# The columns that encoding can add.
+OUTPUTS = {
+    "token_ids": "array<int>",
+    "token_starts": "array<int>",
+    "token_ends": "array<int>",
+    "packed_ids": "binary",
+    "decoded_bytes": "binary",
+}
+
+_BLOCK_BYTES = 2 * 1024**2
 _BYTES_PER_CALL = 16 * 1024
 _TOKENS_PER_BLOCK = 1024**2
 _REPLACEMENT = "�".encode()
@@ -86,11 +97,24 @@ def _segments(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     return arrays.binary_array(cuts, data).view(pa.string()), np.searchsorted(cuts, offsets)
 
 
+class _Decoder:
+    """Joins the bytes of lists of ids. An id outside the vocabulary reads as U+FFFD."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.pieces = pa.concat_arrays([token_bytes(tokenizer), pa.array([_REPLACEMENT])])
+
+    def __call__(self, offsets: np.ndarray, ids: np.ndarray) -> pa.BinaryArray:
+        unknown = len(self.pieces) - 1
+        chosen = self.pieces.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
+        byte_offsets, data = arrays.binary_parts(chosen)
+        return arrays.binary_array(byte_offsets[offsets], data)
+
+
 class _Encoder:
     """Encodes blocks of texts inside one task, handing each distinct segment over only once."""
 
-    def __init__(self, tokenizer: Tokenizer, with_offsets: bool) -> None:
-        self.tokenizer, self.with_offsets = tokenizer, with_offsets
+    def __init__(self, tokenizer: Tokenizer, outputs: Sequence[str]) -> None:
+        self.tokenizer, self.outputs, self.decoder = tokenizer, outputs, _Decoder(tokenizer)
         offsets, data = arrays.binary_parts(token_bytes(tokenizer))
         opens_character = np.append((data & 0xC0) != 0x80, True)
         self.byte_lengths = np.diff(offsets)
@@ -125,19 +149,25 @@ class _Encoder:
     def __call__(self, texts: pa.StringArray) -> pa.StructArray:
         segments, first_segments = _segments(texts)
         segment_offsets, ids = arrays.list_parts(self._ids_of(segments))
-        offsets = segment_offsets[first_segments]
-        columns = {"token_ids": ids}
-        if self.with_offsets:
-            opened = self.characters[ids]
-            so_far = arrays.offsets_of(opened).astype(np.int32)
-            ends = so_far[1:] - np.repeat(so_far[offsets[:-1]], np.diff(offsets))
-            columns |= {"token_starts": ends - opened - self.starts_inside[ids], "token_ends": ends}
-        lists = [arrays.list_array(offsets, values) for values in columns.values()]
-        return pa.StructArray.from_arrays(lists, list(columns))
+        offsets, opened = segment_offsets[first_segments], self.characters[ids]
+        so_far = np.cumsum(np.insert(opened, 0, 0), dtype=np.int32)
+        ends = so_far[1:] - np.repeat(so_far[offsets[:-1]], np.diff(offsets))
+        starts = ends - opened - self.starts_inside[ids]
+        makers = {
+            "token_ids": partial(arrays.list_array, offsets, ids),
+            "token_starts": partial(arrays.list_array, offsets, starts),
+            "token_ends": partial(arrays.list_array, offsets, ends),
+            "packed_ids": partial(arrays.binary_array, 4 * offsets, np.asarray(ids, "<i4")),
+            "decoded_bytes": partial(self.decoder, offsets, ids),
+        }
+        return pa.StructArray.from_arrays([makers[name]() for name in self.outputs], self.outputs)
 
 
 def encode(
-    docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text", with_offsets: bool = True
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    text_column: str = "text",
+    outputs: Sequence[str] = ("token_ids", "token_starts", "token_ends"),
 ) -> DataFrame:
     """Add the ``token_ids`` of each whole text, and their ``token_starts`` and ``token_ends``.
 
@@ -149,20 +179,15 @@ def encode(
 
     Args:
         tokenizer: The result of :func:`tokenizer_from_ranks`.
+        outputs: The columns to add, all in one pass. ``packed_ids`` are the ids as little-endian
+            32-bit integers, the layout that training loaders map. ``decoded_bytes`` is what
+            :func:`decode` makes of the ids, for checking them.
     """
-    names = ["token_ids", "token_starts", "token_ends"] if with_offsets else ["token_ids"]
-    result_type = ", ".join(f"{name} array<int>" for name in names)
-    encoded = arrays.map_texts(_Encoder(tokenizer, with_offsets), result_type, docs[text_column])
-    fields = {name: F.col("token_ids")[name] for name in names}
-    return docs.withColumn("token_ids", encoded).withColumns(fields)
-
-
-def _id_blocks(batches: Iterable[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Runs of whole id lists as offsets and ids. A null list is empty, and a null id is -1."""
-    for lists in batches:
-        lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-        for rows in arrays.block_slices(lengths, _TOKENS_PER_BLOCK):
-            yield arrays.offsets_of(lengths[rows]), lists[rows].flatten().fill_null(-1).to_numpy()
+    result_type = ", ".join(f"{name} {OUTPUTS[name]}" for name in outputs)
+    encoder = _Encoder(tokenizer, outputs)
+    encoded = arrays.map_texts(encoder, result_type, docs[text_column], _BLOCK_BYTES)
+    fields = {name: F.col(outputs[0])[name] for name in outputs}
+    return docs.withColumn(outputs[0], encoded).withColumns(fields)
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer, ids_column: str = "token_ids") -> DataFrame:
@@ -173,25 +198,15 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer, ids_column: str = "token_id
     shows U+FFFD. So does an id that is null or outside the vocabulary. A null or empty list
     gives an empty text. Repeated rows stay, and input columns with the added names are replaced.
     """
-    pieces = pa.concat_arrays([token_bytes(tokenizer), pa.array([_REPLACEMENT])])
-    unknown = len(pieces) - 1
+    decoder = _Decoder(tokenizer)
 
     def join_pieces(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
-        for offsets, ids in _id_blocks(batches):
-            chosen = pieces.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
-            byte_offsets, data = arrays.binary_parts(chosen)
-            yield arrays.binary_array(byte_offsets[offsets], data)
+        for lists in batches:
+            lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+            for rows in arrays.block_slices(lengths, _TOKENS_PER_BLOCK):
+                ids = lists[rows].flatten().fill_null(-1).to_numpy()
+                yield decoder(arrays.offsets_of(lengths[rows]), ids)
 
     joined = arrays.map_batches(join_pieces, "binary", encoded[ids_column])
     text = F.make_valid_utf8(F.col("decoded_bytes").cast("string"))
     return encoded.withColumn("decoded_bytes", joined).withColumn("decoded_text", text)
-
-
-def packed_ids(ids: Column) -> Column:
-    """Ids as little-endian unsigned 32-bit integers, the layout that training loaders map."""
-
-    def pack(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
-        for offsets, values in _id_blocks(batches):
-            yield arrays.binary_array(4 * offsets, values.astype("<u4").view(np.uint8))
-
-    return arrays.map_batches(pack, "binary", ids)

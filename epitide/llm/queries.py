@@ -45,12 +45,15 @@ def round_trip(docs: DataFrame, tokenizer: Tokenizer, *carried: str) -> DataFram
     """Encode and decode each text, and give the digests of its ids and of the decoded bytes.
 
     ``covered_chars`` is the offset at which the last token ends.
+
+    Args:
+        carried: Further columns to return, of the documents or of the encoding.
     """
-    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
-    return decoded.select(
+    outputs = ["packed_ids", "token_ends", "decoded_bytes", *sorted(bpe.OUTPUTS.keys() & carried)]
+    return bpe.encode(docs, tokenizer, outputs=list(dict.fromkeys(outputs))).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed_ids(F.col("token_ids")), 256).alias("ids_sha256"),
+        (F.length("packed_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
         F.coalesce(F.try_element_at("token_ends", F.lit(-1)), F.lit(0)).alias("covered_chars"),
         *carried,
@@ -108,7 +111,9 @@ def shingle_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_components(_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
 
 
-def warc_round_trip(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+def warc_round_trip(
+    spark: SparkSession, data_dir: str, archive_dir: str | None = None
+) -> DataFrame:
     """Archive all pages in a new folder, and list what the archives then hold for each."""
     folder = archive_dir or scratch_folder(spark, "archives")
     warc.write_pages(_table(spark, data_dir, "pages"), folder)
