@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitide.operators.relational import compute_once
@@ -120,10 +120,10 @@ def format_conversations(
     loss_role: str = "assistant",
     turns_per_part: int = 512,
 ) -> DataFrame:
-    """One row per ``conv_id`` and ``part``, with its ``formatted`` text and its ``loss_spans``.
+    """Per ``conv_id``, ``part`` and ``piece``: its ``formatted`` text and its ``loss_spans``.
 
     The spans cover each text of the loss role and no marker. They count code points from the
-    start of the part, and their ends are exclusive.
+    start of the row's text, and their ends are exclusive.
 
     Turns are ordered by ``turn``, null last, and those that tie by role and text. Repeated rows
     are separate turns. A null role or text is empty, and rows without a ``conv_id`` form one
@@ -131,15 +131,26 @@ def format_conversations(
 
     Args:
         turns: Rows of ``conv_id``, ``turn`` (an integer), ``role`` and ``text``.
-        turns_per_part: A conversation goes on in a new row after this many turn numbers, so that
-            no task collects an endless one. Its parts, joined in order, are a valid whole. Turns
-            without a number are in a last part, which is null.
+        turns_per_part: A conversation goes on in a new part after this many turn numbers, which
+            spreads an endless one over tasks. Turns without a number are in a last part, which
+            is null. A part that has more rows than this, because they tie, is sorted with spills
+            to disk and cut into pieces, so no row ever holds more turns. The rows, joined in the
+            order of part and piece, are a valid whole.
     """
+    if turns_per_part < 1:
+        raise ValueError("A part must hold at least one turn")
+
+    def run_of(number: Column) -> Column:
+        return F.call_function("div", number.cast("long"), F.lit(turns_per_part))
+
     said = ("role", "text")
     turn = F.struct("turn", *(F.coalesce(turns[name], F.lit("")).alias(name) for name in said))
-    part = F.call_function("div", turns["turn"].cast("long"), F.lit(turns_per_part))
-    collected = turns.groupBy("conv_id", part.alias("part")).agg(
-        F.sort_array(F.collect_list(turn)).alias("turns")
+    in_part = Window.partitionBy("conv_id", "part").orderBy("turn")
+    collected = (
+        turns.select("conv_id", run_of(turns["turn"]).alias("part"), turn.alias("turn"))
+        .withColumn("piece", run_of(F.row_number().over(in_part) - 1))
+        .groupBy("conv_id", "part", "piece")
+        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     )
     escaped = F.transform(
         "turns", lambda turn: F.struct(*(template.escape(turn[name]).alias(name) for name in said))
@@ -147,6 +158,7 @@ def format_conversations(
     return compute_once(collected, turns=_merge_neighbours(escaped)).select(
         "conv_id",
         "part",
+        "piece",
         _render(F.col("turns"), template).alias("formatted"),
         _loss_spans(F.col("turns"), template, loss_role).alias("loss_spans"),
     )

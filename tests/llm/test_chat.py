@@ -46,7 +46,8 @@ def test_any_turns_are_read_back_exactly(spark, template):
         expected[conv_id].append((turn is None, turn or 0, role or "", said or ""))
 
     turns = with_clashes(turns_of(spark, rows), "part", "turns", "formatted")
-    parts = format_conversations(turns, template, turns_per_part=4).sort(F.asc_nulls_last("part"))
+    parts = format_conversations(turns, template, turns_per_part=4)
+    parts = parts.sort(F.asc_nulls_last("part"), "piece")
     formatted, spans = F.col("formatted"), F.col("loss_spans")
     read, loss = defaultdict(list), defaultdict(str)
     read_back = parse_turns(formatted, template), loss_text(formatted, spans, template)
@@ -65,6 +66,22 @@ def test_an_endless_conversation_is_split_without_python(spark, capsys):
     assert "Python" not in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("number", [7, None])
+def test_a_crowd_of_tied_turns_is_cut_into_bounded_pieces_by_one_shuffle(spark, capsys, number):
+    texts = [f"{n % 30_000:05d}" for n in range(50_000)]
+    pieces = format_conversations(turns_of(spark, [(1, number, "assistant", x) for x in texts]))
+    pieces.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    read = sorted(pieces.select("piece", parse_turns(F.col("formatted"))["text"]).collect())
+    assert max(len(said) for _, said in read) == 512
+    assert [text for _, said in read for text in said] == sorted(texts)
+
+
+def test_a_part_must_hold_a_turn(spark):
+    with pytest.raises(ValueError, match="at least one turn"):
+        format_conversations(turns_of(spark, []), turns_per_part=0)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert format_conversations(turns_of(spark, [])).collect() == []
 
