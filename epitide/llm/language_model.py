@@ -1,19 +1,17 @@
 """Train a trigram language model on a whole corpus, and score texts with it.
 
-Every n-gram is counted and none is pruned. The model is a folder of Elias-Fano tries of bounded
-size, and their number grows with the corpus. No task loads the whole model: n-grams are sent to
-the shard of their previous word, and a frequent word is split over as many shards as it needs.
-
-Word ids have 20 bits. The most frequent words of ordinary length get one each, and the others share
-the rest by a hash. An id's probability is divided among its words by their exact counts, which stay
-in a distributed table, with one count set aside for unseen words. So the probabilities add up to
-one, and what goes to all executors is bounded by the number of ids.
+Every n-gram is counted and none is pruned. The model is a folder of Elias-Fano tries, and their
+number grows with the corpus. No task loads the whole model: n-grams are sent to the shard of their
+previous word, and the contexts of a frequent word are split over as many shards as it needs.
+
+Every training word has an id of its own, its rank by count in a distributed table. Tasks carry a
+lexicon of the most frequent words, and the ids of all others are joined in. Unseen words get an id
+that is in no n-gram, with one count set aside for it, so the probabilities add up to one.
 """
 
 from __future__ import annotations
 
 import json
-import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -22,25 +20,36 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitide.llm import arrays, ngram_trie, packets, storage
-from epitide.llm.ngram_trie import ID_BITS, ID_MASK, NgramTrie, Smoothing, bigram_keys, trigram_keys
-from epitide.llm.scratch import store, working_tables
+from epitide.llm.ngram_trie import (
+    KEY,
+    NgramTrie,
+    Smoothing,
+    bigram_keys,
+    distinct_keys,
+    trigram_keys,
+)
+from epitide.llm.prefix_sums import with_total_before
+from epitide.llm.scratch import Store, store, working_tables
 from epitide.runtime import scratch_folder
 from epitide.sources import files
 
-OWN_IDS = 2**18
-OWN_ID_MAX_BYTES = 128
+LEXICON_WORDS = 2**18
+LEXICON_WORD_MAX_BYTES = 128
 SHARD_TOKENS = 500_000
 
-# This id stands before a text's first word, and is the token that ends it.
-_BOUNDARY = 1
-_FIRST_WORD = 2
+_UNSEEN = 1
+# This id stands before a text's first word, and is the token that ends it. The words follow it.
+_BOUNDARY = 2
 _NO_ID = -(2**63)
-_COUNTS = "shard long, keys binary, counts binary"
+_KEYS = "shard long, previous binary, earlier binary, word binary"
+_COUNTS = f"{_KEYS}, counts binary"
 _TOKENS_PER_SUM = 500_000
+_TOKEN_BLOCK_BYTES = 2**20
 
 # Costs are summed as whole multiples of this, so that the order of the sums does not matter.
 _COST_UNIT = 2.0**-24
@@ -48,45 +57,62 @@ _COST_UNIT = 2.0**-24
 
 @dataclass(frozen=True)
 class _Lexicon:
-    """The words with ids of their own, and each id's mass: the sum of its words' counts plus 1."""
+    """The frequent words and their ids, which spare most tokens a join."""
 
     words: pa.StringArray
-    mass: np.ndarray
+    ids: pa.Int64Array
 
     @property
-    def first_shared(self) -> int:
-        return _FIRST_WORD + len(self.words)
-
-    def ids_of(self, words: pa.StringArray) -> np.ndarray:
-        places = pc.index_in(words, self.words)
-        ids = places.fill_null(-1).to_numpy().astype(np.int64) + _FIRST_WORD
-        rare = words.filter(places.is_null()).view(pa.binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(zlib.crc32, rare), np.int64, len(rare))
-        ids[ids < _FIRST_WORD] = self.first_shared + hashes % (len(self.mass) - self.first_shared)
-        return ids
-
-    def trigrams(self, texts: pa.StringArray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The row of every token, and the ids of the two tokens before it and of itself."""
-        words = arrays.split_words(texts)
-        ids = self.ids_of(words.vocabulary)[words.codes]
-        tokens = np.insert(ids, np.cumsum(words.per_text), _BOUNDARY)
-        previous = np.roll(tokens, 1)
-        earlier = np.where(previous == _BOUNDARY, _BOUNDARY, np.roll(tokens, 2))
-        return arrays.owners_of(words.per_text + 1), [earlier, previous, tokens]
+    def first_stand_in(self) -> int:
+        """Numbers from here on are free to mark the other words until their ids are joined in."""
+        return int(self.ids.to_numpy().max(initial=_BOUNDARY)) + 1
+
+
+class _RunFinder:
+    """Tells which run each id lies in. Most tokens have low ids, which a table spares a search."""
+
+    def __init__(self, first_ids: np.ndarray) -> None:
+        self.first_ids = first_ids
+        self.table = np.searchsorted(first_ids, np.arange(2**16), "right").astype(np.int32) - 1
+
+    def __call__(self, ids: np.ndarray) -> np.ndarray:
+        runs, high = self.table.take(ids, mode="clip"), np.flatnonzero(ids >= len(self.table))
+        runs[high] = np.searchsorted(self.first_ids, ids[high], "right") - 1
+        return runs.astype(np.int64)
+
+
+class _Masses:
+    """Each id's count plus 1. Ids are ranks by count, so a few runs of equals describe them all."""
+
+    def __init__(self, masses: np.ndarray, lengths: np.ndarray) -> None:
+        self.masses, self.first_ids = masses, arrays.offsets_of(lengths)
+        self.total = int(masses @ lengths)
+        self.runs_of = _RunFinder(self.first_ids[:-1])
+
+    def of(self, ids: np.ndarray) -> np.ndarray:
+        return self.masses[self.runs_of(ids)]
+
+    def chunks(self, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first id and the mass of runs that weigh at most ``most``, or are a single id."""
+        steps = np.maximum(most // np.maximum(self.masses, 1), 1)
+        starts = np.concatenate([*map(np.arange, self.first_ids, self.first_ids[1:], steps)])
+        return starts, self.of(starts) * np.diff(starts, append=self.first_ids[-1])
 
 
 class _Layout:
     """Deals runs of ids out to shards, and gives each id that fills more than one its own."""
 
-    def __init__(self, mass: np.ndarray, shard_tokens: int) -> None:
+    def __init__(self, masses: _Masses, shard_tokens: int) -> None:
+        starts, mass = masses.chunks(shard_tokens // 8)
         is_hot = mass > shard_tokens
         filled = np.cumsum(np.where(is_hot, 0, mass)) // shard_tokens
-        self.first_ids = arrays.run_offsets(filled + 2 * np.cumsum(is_hot) - is_hot)[:-1]
-        self.splits = np.maximum(-(-mass[self.first_ids] // shard_tokens), 1)
+        firsts = arrays.run_offsets(filled + 2 * np.cumsum(is_hot) - is_hot)[:-1]
+        self.runs_of = _RunFinder(starts[firsts])
+        self.splits = np.maximum(-(-mass[firsts] // shard_tokens), 1)
         self.first_shards = arrays.offsets_of(self.splits)
 
     def _shards_of(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        runs = np.searchsorted(self.first_ids, keys >> 2 * ID_BITS, "right") - 1
+        runs = self.runs_of(keys["previous"])
         return self.first_shards[runs], self.splits[runs]
 
     def counting_shards(self, keys: np.ndarray) -> np.ndarray:
@@ -96,14 +122,14 @@ class _Layout:
         spreads a frequent bigram out, and still leaves few partial counts of it to add up.
         """
         first, splits = self._shards_of(keys)
-        lane = (keys >> ID_BITS & ID_MASK) % np.ceil(np.sqrt(splits)).astype(np.int64)
-        salt = (arrays.scramble(lane << ID_BITS | keys & ID_MASK) >> 1).astype(np.int64)
-        return first + salt % splits
+        lanes = np.ceil(np.sqrt(splits)).astype(np.int64)
+        salt = arrays.scramble(keys["word"] * lanes + keys["earlier"] % lanes) >> 1
+        return first + salt.astype(np.int64) % splits
 
     def trie_shards(self, keys: np.ndarray) -> np.ndarray:
         """Where each key is stored, beside the others of its context: one per id at most."""
         first, splits = self._shards_of(keys)
-        return first + (keys >> ID_BITS & ID_MASK) % splits
+        return first + keys["earlier"] % splits
 
 
 @dataclass(frozen=True)
@@ -116,35 +142,31 @@ class LanguageModel:
     n_types: int
     word_counts: DataFrame
     lexicon: _Lexicon
+    masses: _Masses
     layout: _Layout
 
 
 def _open(spark: SparkSession, folder: str, settings: dict) -> LanguageModel:
-    """Derive ids and shards from the stored counts, in which the empty word is a text's end."""
-    counts = spark.read.schema("word string, count long").parquet(f"{folder}/words")
+    """Derive lexicon and shards from the stored words, of which the empty one is a text's end."""
+    counts = spark.read.schema("word string, count long, word_id long").parquet(f"{folder}/words")
     ends = F.sum(F.when(F.col("word") == "", F.col("count")))
     n_tokens, n_types, n_ends = counts.agg(F.sum("count"), F.count("*"), ends).first()
     words = counts.filter(F.col("word") != "")
 
     # There are fewer distinct counts than the root of twice the number of tokens.
-    is_short = F.octet_length("word") <= OWN_ID_MAX_BYTES
-    histogram = words.filter(is_short).groupBy("count").agg(F.count("*").alias("words")).toArrow()
-    histogram = histogram.sort_by([("count", "descending")])
-    fitting = np.cumsum(histogram["words"].to_numpy()) <= settings["own_ids"]
-    too_rare = int(histogram["count"].to_numpy()[~fitting].max(initial=0))
-    is_own = is_short & (F.col("count") > too_rare)
-    own = words.filter(is_own).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-
-    n_rare = n_types - bool(n_ends) - len(own)
-    shared = np.ones(min(n_rare + 1, ID_MASK + 1 - _FIRST_WORD - len(own)), np.int64)
-    slot = (F.crc32(F.col("word").cast("binary")) % len(shared)).cast("int").alias("slot")
-    slots = words.filter(~is_own).groupBy(slot).agg(F.sum(F.col("count") + 1)).toArrow()
-    shared[slots[0].to_numpy()] += slots[1].to_numpy()
-
-    mass = np.concatenate([[0, (n_ends or 0) + 1], own["count"].to_numpy() + 1, shared])
-    lexicon = _Lexicon(own["word"].combine_chunks().cast(pa.string()), mass)
-    layout, smoothing = _Layout(mass, settings["shard_tokens"]), Smoothing(**settings["smoothing"])
-    return LanguageModel(folder, smoothing, n_tokens or 0, n_types, words, lexicon, layout)
+    is_short = F.octet_length("word") <= LEXICON_WORD_MAX_BYTES
+    sizes = F.count("*").alias("words"), F.count_if(is_short).alias("short")
+    histogram = words.groupBy("count").agg(*sizes).toArrow().sort_by([("count", "descending")])
+    count, n_words, n_short = (column.to_numpy() for column in histogram.columns)
+    too_rare = int(count[np.cumsum(n_short) > settings["lexicon_words"]].max(initial=0))
+    frequent = words.filter(is_short & (F.col("count") > too_rare)).toArrow()
+    spelled = frequent["word"].combine_chunks().cast(pa.string())
+    lexicon = _Lexicon(spelled, frequent["word_id"].combine_chunks())
+
+    masses = _Masses(np.append([0, 1, (n_ends or 0) + 1], count + 1), np.append([1, 1, 1], n_words))
+    layout = _Layout(masses, settings["shard_tokens"])
+    smoothing = Smoothing(**settings["smoothing"])
+    return LanguageModel(folder, smoothing, n_tokens or 0, n_types, words, lexicon, masses, layout)
 
 
 def _blocks(
@@ -162,18 +184,121 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": [""], "count": [len(texts)]})
 
 
-def _count_packets(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+def _write_words(texts: DataFrame, path: str) -> None:
+    """Count the words and number them: the end of a text first, and then by falling count."""
+    partial_counts = texts.mapInArrow(_count_words, "word string, count long")
+    order = {"is_word": F.col("word") != "", "rarity": -F.col("count")}
+    with working_tables(texts.sparkSession) as keep:
+        counts = keep(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
+        counts = counts.withColumns(order | {"one": F.lit(1)})
+        ranked = with_total_before(counts, "one", [], [*order, "word"], keep)
+        word_id = (F.col("total_before") + _BOUNDARY).alias("word_id")
+        store(ranked.select("word", "count", word_id), path)
+
+
+def _draft_tokens(batches: Iterator[pa.RecordBatch], lexicon: _Lexicon) -> Iterator[pa.RecordBatch]:
+    """Per block: a row for each text, and one for each word that a stand-in marks in them."""
+    names = ["block", "id", "n_tokens", "tokens", "word"]
+    first_block = TaskContext.get().partitionId() << 32
+    for block, (batch, texts) in enumerate(_blocks(batches), first_block):
+        words = arrays.split_words(texts)
+        known = lexicon.ids.take(pc.index_in(words.vocabulary, lexicon.words))
+        rare = words.vocabulary.filter(known.is_null())
+        stand_ins = lexicon.first_stand_in + np.arange(len(rare))
+        ids = known.fill_null(_UNSEEN).to_numpy().copy()
+        ids[ids == _UNSEEN] = stand_ins
+
+        lengths = words.per_text + 1
+        tokens = np.insert(ids[words.codes], np.cumsum(words.per_text), _BOUNDARY)
+        cells = packets.pack(arrays.offsets_of(lengths), tokens)
+        for columns in (
+            [batch["id"], lengths, cells, pa.nulls(len(texts), pa.string())],
+            [stand_ins, pa.nulls(len(rare), pa.int64()), pa.nulls(len(rare), pa.binary()), rare],
+        ):
+            yield pa.record_batch([np.full(len(columns[0]), block), *columns], names)
+
+
+def _replace_stand_ins(texts: pa.Table, found: pa.Table, first_stand_in: int) -> pa.Table:
+    offsets, tokens = packets.unpack(texts["tokens"])
+    ids = np.arange(tokens.max() + 1)
+    ids[first_stand_in:] = _UNSEEN
+    ids[found["stand_in"].to_numpy()] = found["word_id"].to_numpy()
+    cells = packets.pack(offsets, ids[tokens])
+    return pa.table({"id": texts["id"], "n_tokens": texts["n_tokens"], "tokens": cells})
+
+
+def _encode(texts: DataFrame, model: LanguageModel, keep: Store) -> DataFrame:
+    """Each text's ``id``, ``n_tokens`` and ``tokens``: the packed ids of its words and its end.
+
+    A block asks for each word outside the lexicon once, however often it has it. The blocks are
+    stored first, so that both sides of the join see the same ones.
+    """
+    first_stand_in = model.lexicon.first_stand_in
+    encoded = "id long, n_tokens long, tokens binary"
+    with working_tables(texts.sparkSession) as keep_briefly:
+        draft = partial(_draft_tokens, lexicon=model.lexicon)
+        drafts = keep_briefly(texts.mapInArrow(draft, f"block long, {encoded}, word string"))
+        asked = drafts.select(F.col("block").alias("asker"), F.col("id").alias("stand_in"), "word")
+        found = asked.join(model.word_counts, "word").select("asker", "stand_in", "word_id")
+        blocks = drafts.filter(F.isnotnull("tokens")).drop("word").groupBy("block")
+        return keep(
+            blocks.cogroup(found.groupBy("asker")).applyInArrow(
+                lambda block, ids: _replace_stand_ins(block, ids, first_stand_in), encoded
+            )
+        )
+
+
+def _token_blocks(
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Blocks of encoded texts, with the offsets and the ids of their tokens."""
+    for batch in batches:
+        sizes = pc.binary_length(batch["tokens"]).to_numpy()
+        for rows in arrays.block_slices(sizes, _TOKEN_BLOCK_BYTES):
+            yield batch[rows], *packets.unpack(batch["tokens"][rows])
+
+
+def _trigrams(tokens: np.ndarray) -> np.ndarray:
+    """The key of the trigram that ends in each token of whole texts."""
+    previous = np.roll(tokens, 1)
+    earlier = np.where(previous == _BOUNDARY, _BOUNDARY, np.roll(tokens, 2))
+    return trigram_keys(earlier, previous, tokens)
+
+
+def _key_packets(
+    shards: np.ndarray, keys: np.ndarray, name: str, values: np.ndarray, rising: str
+) -> pa.RecordBatch:
+    """A row per shard with its keys and their values. The column ``rising`` is packed as steps."""
     order, offsets, names = packets.by_destination(shards)
-    cells = [packets.pack(offsets, keys[order], rising=True), packets.pack(offsets, counts[order])]
-    return pa.record_batch([names, *cells], ["shard", "keys", "counts"])
+    keys = keys.take(order)
+    columns = {role: keys[role] for role in KEY.names} | {name: values[order]}
+    cells = {c: packets.pack(offsets, x, rising=c == rising) for c, x in columns.items()}
+    return pa.record_batch({"shard": names} | cells)
+
+
+def _unpack_keys(batch: pa.RecordBatch, name: str, rising: str) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and the values that :func:`_key_packets` was given."""
+    columns = {c: packets.unpack(batch[c], rising=c == rising)[1] for c in (*KEY.names, name)}
+    values = columns.pop(name)
+    return trigram_keys(**columns), values
+
+
+def _count_packets(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    return _key_packets(shards, keys, "counts", counts, rising="previous")
+
+
+def _counted(keys: np.ndarray, counts: np.ndarray | int = 1) -> tuple[np.ndarray, np.ndarray]:
+    keys, places = distinct_keys(keys)
+    totals = np.zeros(len(keys), np.int64)
+    np.add.at(totals, places, counts)
+    return keys, totals
 
 
 def _summed(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    keys = counts = np.empty(0, np.int64)
+    keys, counts = np.empty(0, KEY), np.empty(0, np.int64)
     for batch in batches:
-        keys = np.append(keys, packets.unpack(batch["keys"], rising=True)[1])
-        counts = np.append(counts, packets.unpack(batch["counts"])[1])
-        keys, counts = arrays.sum_by_key(keys, counts)
+        more_keys, more_counts = _unpack_keys(batch, "counts", rising="previous")
+        keys, counts = _counted(np.append(keys, more_keys), np.append(counts, more_counts))
     return keys, counts
 
 
@@ -181,19 +306,19 @@ def _shard_path(folder: str, shard: int) -> str:
     return f"{folder}/tries/{shard:08d}.arrow"
 
 
-def _write_tries(texts: DataFrame, model: LanguageModel) -> None:
+def _write_tries(encoded: DataFrame, model: LanguageModel) -> None:
     """Sum the trigrams per block and then per shard, and build the tries from the totals."""
-    folder, lexicon, layout, smoothing = model.folder, model.lexicon, model.layout, model.smoothing
+    folder, layout, smoothing = model.folder, model.layout, model.smoothing
 
     def count_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, block in _blocks(batches):
-            keys, counts = np.unique(trigram_keys(*lexicon.trigrams(block)[1]), return_counts=True)
+        for _, _, tokens in _token_blocks(batches):
+            keys, counts = _counted(_trigrams(tokens))
             yield _count_packets(layout.counting_shards(keys), keys, counts)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trigrams = _summed(batches)
         # A bigram counts once for each distinct word that it has followed.
-        bigrams = np.unique(bigram_keys(trigrams[0]), return_counts=True)
+        bigrams = _counted(bigram_keys(trigrams[0]))
         for keys, counts in (trigrams, bigrams):
             yield _count_packets(layout.trie_shards(keys), keys, counts)
 
@@ -207,9 +332,9 @@ def _write_tries(texts: DataFrame, model: LanguageModel) -> None:
 
     # Every shard gets a file, even an empty one, so that a missing file is always an error.
     n_shards, nothing = int(layout.first_shards[-1]), F.lit(b"")
-    all_shards = texts.sparkSession.range(n_shards).select("id", nothing, nothing)
+    all_shards = encoded.sparkSession.range(n_shards).select("id", *[nothing] * 4)
     manifest = (
-        texts.mapInArrow(count_in_blocks, _COUNTS)
+        encoded.mapInArrow(count_in_blocks, _COUNTS)
         .groupBy("shard")
         .applyInArrow(add_up, _COUNTS)
         .union(all_shards)
@@ -224,7 +349,7 @@ def train_language_model(
     folder: str | None = None,
     text_column: str = "text",
     smoothing: Smoothing = Smoothing(),
-    own_ids: int = OWN_IDS,
+    lexicon_words: int = LEXICON_WORDS,
     shard_tokens: int = SHARD_TOKENS,
 ) -> LanguageModel:
     """Count all words and trigrams of all whole texts, and store the model in a new folder.
@@ -234,18 +359,18 @@ def train_language_model(
 
     Args:
         folder: A path that all executors share. By default it lies in the checkpoint folder.
-        own_ids: How many words may have an id to themselves. Words that tie go together.
+        lexicon_words: How many words every task knows without a join. Scores do not depend on it.
         shard_tokens: How many training tokens a shard stands for. Scores do not depend on it.
     """
-    if not 0 <= own_ids <= ID_MASK - _FIRST_WORD:
-        raise ValueError(f"own_ids must lie from 0 to {ID_MASK - _FIRST_WORD}")
-    spark, texts = docs.sparkSession, docs.select(docs[text_column].alias("text"))
+    spark = docs.sparkSession
+    texts = docs.select(F.lit(_NO_ID).alias("id"), docs[text_column].alias("text"))
     folder = files.qualified(spark, folder or scratch_folder(spark, "language-model"))
-    words = texts.mapInArrow(_count_words, "word string, count long")
-    store(words.groupBy("word").agg(F.sum("count").alias("count")), f"{folder}/words")
-    settings = {"smoothing": asdict(smoothing), "own_ids": own_ids, "shard_tokens": shard_tokens}
+    _write_words(texts, f"{folder}/words")
+    sizes = {"lexicon_words": lexicon_words, "shard_tokens": shard_tokens}
+    settings = {"smoothing": asdict(smoothing), **sizes}
     model = _open(spark, folder, settings)
-    _write_tries(texts, model)
+    with working_tables(spark) as keep:
+        _write_tries(_encode(texts, model, keep), model)
     files.write_text(spark, folder, "settings.json", json.dumps(settings))
     return model
 
@@ -256,54 +381,43 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     return _open(spark, files.qualified(spark, folder), settings)
 
 
-def _weigh_words(batches: Iterator[pa.RecordBatch], lexicon: _Lexicon) -> Iterator[pa.RecordBatch]:
-    """Per text: sums over the tokens that the lexicon has, and a list of the other words."""
-    log_mass, end_is_known = np.log10(np.maximum(lexicon.mass, 1)), lexicon.mass[_BOUNDARY] > 1
-    for batch, texts in _blocks(batches):
-        words = arrays.split_words(texts)
-        ids, rows = lexicon.ids_of(words.vocabulary)[words.codes], arrays.owners_of(words.per_text)
-        is_rare = ids >= lexicon.first_shared
-        n_rare = np.bincount(rows[is_rare], minlength=len(texts))
-        sums = np.bincount(2 * rows + is_rare, log_mass[ids], 2 * len(texts)).astype(float)
-        rare_words = words.vocabulary.take(words.codes[is_rare])
+def _weigh_words(batches: Iterator[pa.RecordBatch], masses: _Masses) -> Iterator[pa.RecordBatch]:
+    """Per text: how many of its tokens were seen in training, and the sum of their log masses."""
+    log_masses = np.log10(np.maximum(masses.masses, 1))
+    for batch, offsets, tokens in _token_blocks(batches):
+        runs = masses.runs_of(tokens)
         yield pa.record_batch(
             {
                 "id": batch["id"],
-                "n_tokens": words.per_text + 1,
-                "n_own": words.per_text - n_rare + end_is_known,
-                "own_log_count": sums[::2] + log_mass[_BOUNDARY],
-                "shared_log_mass": sums[1::2],
-                "rare_words": arrays.list_array(arrays.offsets_of(n_rare), rare_words),
+                "n_tokens": batch["n_tokens"],
+                "n_known": np.add.reduceat(masses.masses[runs] > 1, offsets[:-1], dtype=np.int64),
+                "log_mass": np.add.reduceat(log_masses[runs], offsets[:-1]),
             }
         )
 
 
-def _trigram_scores(texts: DataFrame, model: LanguageModel, n_tokens: int) -> DataFrame:
+def _trigram_scores(encoded: DataFrame, model: LanguageModel, n_tokens: int) -> DataFrame:
     """Each ``id``'s ``trigram_score``. Requests and their answers both travel in packets."""
     buckets = 1 + n_tokens // _TOKENS_PER_SUM
-    folder, lexicon, layout, smoothing = model.folder, model.lexicon, model.layout, model.smoothing
-    unigram, roles = lexicon.mass / lexicon.mass.sum(), ["earlier", "previous", "word"]
+    folder, masses, layout, smoothing = model.folder, model.masses, model.layout, model.smoothing
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, block in _blocks(batches):
-            rows, trigrams = lexicon.trigrams(block)
-            shards = layout.trie_shards(trigram_keys(*trigrams))
-            order, offsets, names = packets.by_destination(shards)
-            ids = packets.pack(offsets, batch["id"].to_numpy()[rows[order]], rising=True)
-            cells = [packets.pack(offsets, words[order]) for words in trigrams]
-            yield pa.record_batch([names, ids, *cells], ["shard", "ids", *roles])
-
-    def interpolate(keys: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        file = storage.map_file(_shard_path(folder, layout.trie_shards(keys[:1])[0]))
-        return NgramTrie(file, smoothing).interpolate(keys, shorter)
+        for batch, offsets, tokens in _token_blocks(batches):
+            keys, ids = _trigrams(tokens), np.repeat(batch["id"].to_numpy(), np.diff(offsets))
+            yield _key_packets(layout.trie_shards(keys), keys, "ids", ids, rising="ids")
 
     def look_up(asked: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        keys = trigram_keys(*(packets.unpack(asked[role])[1] for role in roles))
-        trigrams, of_token = np.unique(keys, return_inverse=True)
-        bigrams, of_trigram = np.unique(bigram_keys(trigrams), return_inverse=True)
-        shorter = interpolate(bigrams, unigram[bigrams & ID_MASK])[of_trigram]
-        costs = np.rint(-np.log10(interpolate(trigrams, shorter)) / _COST_UNIT).astype(np.int64)
-        return arrays.sum_by_key(packets.unpack(asked["ids"], rising=True)[1], costs[of_token])
+        keys, ids = _unpack_keys(asked, "ids", rising="ids")
+        trigrams, of_token = distinct_keys(keys)
+        bigrams, of_trigram = distinct_keys(bigram_keys(trigrams))
+        file = storage.map_file(_shard_path(folder, asked["shard"][0].as_py()))
+        trie = bigram_trie = NgramTrie(file, smoothing)
+        if (home := layout.trie_shards(bigrams[:1])[0]) != asked["shard"][0].as_py():
+            bigram_trie = NgramTrie(storage.map_file(_shard_path(folder, home)), smoothing)
+        shorter = bigram_trie.interpolate(bigrams, masses.of(bigrams["word"]) / masses.total)
+        chances = trie.interpolate(trigrams, shorter[of_trigram])
+        costs = np.rint(-np.log10(chances) / _COST_UNIT).astype(np.int64)
+        return arrays.sum_by_key(ids, costs[of_token])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -314,19 +428,24 @@ def _trigram_scores(texts: DataFrame, model: LanguageModel, n_tokens: int) -> Da
                 for rows in arrays.block_slices(pc.binary_length(shard["ids"]).to_numpy(), 2**19)
             ]
             ids, costs = arrays.sum_by_key(*map(np.concatenate, zip(*parts, strict=True)))
-            yield _count_packets(arrays.scramble(ids) % buckets, ids, costs)
+            order, offsets, names = packets.by_destination(arrays.scramble(ids) % buckets)
+            cells = packets.pack(offsets, ids[order], True), packets.pack(offsets, costs[order])
+            yield pa.record_batch([names, *cells], ["shard", "ids", "costs"])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, costs = _summed(batches)
+        ids = costs = np.empty(0, np.int64)
+        for batch in batches:
+            ids = np.append(ids, packets.unpack(batch["ids"], rising=True)[1])
+            costs = np.append(costs, packets.unpack(batch["costs"])[1])
+            ids, costs = arrays.sum_by_key(ids, costs)
         yield pa.record_batch({"id": ids, "trigram_score": -costs * _COST_UNIT})
 
     # Any task can read any shard, so Spark may split the requests for a popular one.
-    request = "shard long, ids binary, earlier binary, previous binary, word binary"
     return (
-        texts.mapInArrow(ask, request)
+        encoded.mapInArrow(ask, f"{_KEYS}, ids binary")
         .hint("rebalance", "shard")
         .sortWithinPartitions("shard")
-        .mapInArrow(answer, _COUNTS)
+        .mapInArrow(answer, "shard long, ids binary, costs binary")
         .groupBy("shard")
         .applyInArrow(add_up, "id long, trigram_score double")
     )
@@ -353,30 +472,18 @@ def score_texts(
         return F.coalesce(F.sum(name), F.lit(0))
 
     with working_tables(docs.sparkSession) as keep:
-        weighed = keep(
-            texts.mapInArrow(
-                partial(_weigh_words, lexicon=model.lexicon),
-                "id long, n_tokens long, n_own long, own_log_count double,"
-                " shared_log_mass double, rare_words array<string>",
-            )
-        )
-        rare = keep(
-            weighed.select("id", F.explode("rare_words").alias("word"))
-            .join(model.word_counts, "word")
-            .groupBy("id")
-            .agg(
-                F.count("*").alias("n_rare"),
-                F.sum(F.log10(F.col("count") + 1)).alias("rare_log_count"),
-            )
+        encoded = _encode(texts, model, keep)
+        weighed = encoded.mapInArrow(
+            partial(_weigh_words, masses=model.masses),
+            "id long, n_tokens long, n_known long, log_mass double",
         )
-        parts, n_tokens = weighed.drop("rare_words"), weighed.agg(total("n_tokens")).first()[0]
-        for more in (rare, _trigram_scores(texts, model, n_tokens)):
-            parts = parts.unionByName(more, allowMissingColumns=True)
-        log_counts = total("own_log_count") + total("rare_log_count")
+        in_context = _trigram_scores(encoded, model, encoded.agg(total("n_tokens")).first()[0])
+        parts = weighed.unionByName(in_context, allowMissingColumns=True)
+        log_size = float(np.log10(model.n_tokens + model.n_types + 1))
         scores = parts.groupBy(F.nullif("id", F.lit(_NO_ID))).agg(
             total("n_tokens"),
-            total("n_own") + total("n_rare"),
-            log_counts - total("n_tokens") * float(np.log10(model.n_tokens + model.n_types + 1)),
-            total("trigram_score") + total("rare_log_count") - total("shared_log_mass"),
+            total("n_known"),
+            total("log_mass") - total("n_tokens") * log_size,
+            total("trigram_score"),
         )
         return store(scores.toDF(id_column, "n_tokens", "n_known", "base_score", "score"))

@@ -19,21 +19,51 @@ import pyarrow as pa
 
 from epitide.llm import arrays, elias_fano
 
-ID_BITS = 20
-ID_MASK = (1 << ID_BITS) - 1
 ANY = 0
 
+# The fields stand in the order of the trie's levels.
+KEY = np.dtype([("previous", np.int64), ("earlier", np.int64), ("word", np.int64)])
+
 _LOWEST_LOG10 = -16
 
 
 def trigram_keys(earlier: np.ndarray, previous: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Three ids as one integer that sorts in the order of the trie."""
-    return (previous << ID_BITS | earlier) << ID_BITS | word
+    """Three ids as one record that sorts in the order of the trie."""
+    keys = np.empty(len(word), KEY)
+    keys["previous"], keys["earlier"], keys["word"] = previous, earlier, word
+    return keys
 
 
 def bigram_keys(keys: np.ndarray) -> np.ndarray:
     """The keys with ``ANY`` for their earlier word."""
-    return keys & ~(ID_MASK << ID_BITS)
+    return trigram_keys(ANY, keys["previous"], keys["word"])
+
+
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in rising order, and the place of each given key among them.
+
+    Records sort slowly, so their fields are folded into one integer of the same order. Where that
+    would overflow, ranks stand in for the values.
+    """
+    folded = keys["previous"] - keys["previous"].min(initial=2**62)
+    for ids in (keys["earlier"], keys["word"]):
+        width = int(ids.max(initial=0)) + 1
+        if width * len(keys) >= 2**63:
+            ids, width = np.unique(ids, return_inverse=True)[1], len(keys)
+        if width * (int(folded.max(initial=0)) + 1) >= 2**63:
+            folded = np.unique(folded, return_inverse=True)[1]
+        folded = folded * width + ids
+    order = np.argsort(folded)
+    runs, places = arrays.run_offsets(folded[order]), np.empty(len(keys), np.int64)
+    places[order] = arrays.owners_of(np.diff(runs))
+    return keys.take(order[runs[:-1]]), places
+
+
+def _context_offsets(keys: np.ndarray) -> np.ndarray:
+    """Where the keys of each context start, and where the last ones end."""
+    previous, earlier, is_edge = keys["previous"], keys["earlier"], np.ones(len(keys) + 1, bool)
+    is_edge[1:-1] = (previous[1:] != previous[:-1]) | (earlier[1:] != earlier[:-1])
+    return np.flatnonzero(is_edge)
 
 
 @dataclass(frozen=True)
@@ -64,19 +94,25 @@ class Smoothing:
 
 def build(keys: np.ndarray, counts: np.ndarray, smoothing: Smoothing) -> pa.Buffer:
     """The trie of distinct rising keys, as an Arrow file with one row per level."""
-    children = arrays.run_offsets(keys >> ID_BITS)
+    children = _context_offsets(keys)
     totals = np.add.reduceat(counts, children[:-1]) + smoothing.strength
     kept = (counts - smoothing.discount) / np.repeat(totals, np.diff(children))
     left_over = (smoothing.strength + smoothing.discount * np.diff(children)) / totals
 
-    levels, paths = [], keys
-    for probabilities in (kept, left_over, np.empty(0)):
-        pointers, steps = arrays.run_offsets(paths >> ID_BITS), (paths & ID_MASK) + 1
+    contexts = keys.take(children[:-1])
+    siblings = arrays.run_offsets(contexts["previous"])
+    roots = contexts["previous"][siblings[:-1]]
+    levels = []
+    for pointers, ids, probabilities in (
+        (children, keys["word"], kept),
+        (siblings, contexts["earlier"], left_over),
+        (arrays.run_offsets(np.zeros_like(roots)), roots, np.empty(0)),
+    ):
+        steps = ids + 1
         bases = arrays.offsets_of(steps[pointers[1:] - 1])[:-1]
         words = np.append(0, np.repeat(bases, np.diff(pointers)) + steps)
         level = {"pointers": elias_fano.encode(pointers), "words": elias_fano.encode(words)}
         levels.append(level | {"codes": smoothing.quantise(probabilities).tobytes()})
-        paths = paths[pointers[:-1]] >> ID_BITS
 
     table, sink = pa.Table.from_pylist(levels[::-1]), pa.BufferOutputStream()
     with pa.ipc.new_file(sink, table.schema) as file:
@@ -120,9 +156,9 @@ class NgramTrie:
 
     def interpolate(self, keys: np.ndarray, shorter: np.ndarray) -> np.ndarray:
         """The probability of each rising key, given that of its word in the shorter context."""
-        runs = arrays.run_offsets(keys >> ID_BITS)
-        contexts = keys[runs[:-1]] >> ID_BITS
-        roots = self.previous.find(np.zeros_like(contexts), contexts >> ID_BITS)
-        nodes = np.repeat(self.earlier.find(roots, contexts & ID_MASK), np.diff(runs))
-        own = self.next.probabilities(self.next.find(nodes, keys & ID_MASK), missing=0.0)
+        runs = _context_offsets(keys)
+        contexts = keys.take(runs[:-1])
+        roots = self.previous.find(np.zeros(len(contexts), np.int64), contexts["previous"])
+        nodes = np.repeat(self.earlier.find(roots, contexts["earlier"]), np.diff(runs))
+        own = self.next.probabilities(self.next.find(nodes, keys["word"]), missing=0.0)
         return own + self.earlier.probabilities(nodes, missing=1.0) * shorter

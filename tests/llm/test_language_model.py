@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 
 from epitide.llm import elias_fano, ngram_trie, queries
 from epitide.llm.language_model import (
-    OWN_ID_MAX_BYTES,
+    LEXICON_WORD_MAX_BYTES,
     load_language_model,
     score_texts,
     train_language_model,
@@ -26,46 +26,35 @@ from tests.llm.support import documents, prose, with_clashes, words_of
 END = ""
 FINE = Smoothing(bits=16)
 ODD_TEXTS = [None, "", " \t\n", "É é É\xa0x", "</s> <s> </S>", "w1 " * 30_000, "w1 w2", "w1 w2"]
-ODD_TEXTS += [f"{'x' * (OWN_ID_MAX_BYTES + 1)} " * 50]
+ODD_TEXTS += [f"{'x' * (LEXICON_WORD_MAX_BYTES + 1)} " * 50]
 
 
 class PlainModel:
-    """The same model by brute force. Words outside ``own`` share ids by their CRC-32."""
+    """The same model by brute force, over the words themselves."""
 
-    def __init__(self, texts, own_ids):
+    def __init__(self, texts):
         self.counts = Counter(token for text in texts for token in [*words_of(text), END])
-        short = {w: n for w, n in self.counts.items() if 0 < len(w.encode()) <= OWN_ID_MAX_BYTES}
-        ranked = sorted(short.values(), reverse=True)
-        floor = ranked[own_ids] if own_ids < len(ranked) else 0
-        self.own = {END} | {word for word, n in short.items() if n > floor}
-        self.slots = len(self.counts.keys() - self.own) + 1
-        self.mass = Counter(range(self.slots))
-        for word in self.counts.keys() | {END}:
-            self.mass[self.id_of(word)] += self.counts[word] + 1
+        self.size = self.counts.total() + len(self.counts) + 1
         self.after = defaultdict(Counter)
         for text in texts:
             for earlier, previous, word in self.trigrams(text):
                 self.after[(previous,)][word] += word not in self.after[earlier, previous]
                 self.after[earlier, previous][word] += 1
 
-    def id_of(self, word):
-        return word if word in self.own else zlib.crc32(word.encode()) % self.slots
-
     def trigrams(self, text):
-        ids = [END, END, *map(self.id_of, words_of(text)), END]
-        return zip(ids, ids[1:], ids[2:], strict=False)
+        tokens = [END, END, *words_of(text), END]
+        return zip(tokens, tokens[1:], tokens[2:], strict=False)
 
     def scores(self, text):
-        tokens, score, all_mass = [*words_of(text), END], 0, self.mass.total()
-        for token, (earlier, previous, word) in zip(tokens, self.trigrams(text), strict=True):
-            chance = self.mass[word] / all_mass
+        tokens, score = [*words_of(text), END], 0
+        for earlier, previous, word in self.trigrams(text):
+            chance = (self.counts[word] + 1) / self.size
             for seen in (self.after[(previous,)], self.after[earlier, previous]):
                 left = (FINE.strength + FINE.discount * len(seen)) * chance
                 kept = max(seen[word] - FINE.discount, 0)
                 chance = (kept + left) / (seen.total() + FINE.strength)
-            score += math.log10(chance * (self.counts[token] + 1) / self.mass[word])
-        size = self.counts.total() + len(self.counts) + 1
-        base = sum(math.log10((self.counts[token] + 1) / size) for token in tokens)
+            score += math.log10(chance)
+        base = sum(math.log10((self.counts[token] + 1) / self.size) for token in tokens)
         known = sum(token in self.counts for token in tokens)
         return len(tokens), known, pytest.approx(base), pytest.approx(score, abs=2e-4 * len(tokens))
 
@@ -93,21 +82,48 @@ def test_a_trie_is_compact_and_each_context_adds_up_to_one():
         assert chances.sum() == pytest.approx(1, abs=0.03)
 
 
-@pytest.mark.parametrize(("own_ids", "shard_tokens"), [(10_000, 10**6), (40, 2_000)])
-def test_scores_equal_brute_force_for_any_sharding(spark, tmp_path, own_ids, shard_tokens):
+@pytest.mark.parametrize("shift", [20, 40, 58])
+def test_keys_of_wide_ids_stay_distinct_and_ordered(shift):
+    keys = ngram_trie.trigram_keys(*np.random.default_rng(1).integers(1, 9, (3, 900)) << shift)
+    distinct, places = ngram_trie.distinct_keys(keys)
+    assert distinct.tolist() == sorted(set(keys.tolist()))
+    assert distinct[places].tolist() == keys.tolist()
+
+
+def test_a_trie_answers_alike_for_narrow_and_wide_ids():
+    def chances(ids):
+        keys = ngram_trie.trigram_keys(*ids)
+        stored = ngram_trie.build(*np.unique(keys[:500], return_counts=True), FINE)
+        return NgramTrie(stored, FINE).interpolate(np.unique(keys), 0.01).tolist()
+
+    ids = np.random.default_rng(1).integers(1, 12, (3, 900))
+    assert chances(ids << 33) == chances(ids)
+
+
+@pytest.mark.parametrize(("lexicon_words", "shard_tokens"), [(10_000, 10**6), (40, 2_000)])
+def test_scores_equal_brute_force_for_any_sharding(spark, tmp_path, lexicon_words, shard_tokens):
     dice, folder = random.Random(2), str(tmp_path / "a model")
     training = [" ".join(prose(dice, dice.randrange(80), 400)) for _ in range(150)] + ODD_TEXTS
     scored = training + [" ".join(prose(dice, 60, 900)) for _ in range(30)]
-    settings = {"smoothing": FINE, "own_ids": own_ids, "shard_tokens": shard_tokens}
+    settings = {"smoothing": FINE, "lexicon_words": lexicon_words, "shard_tokens": shard_tokens}
     train_language_model(documents(spark, enumerate(training)), folder, **settings)
 
     docs = documents(spark, (((n - 50) * 10**15, text) for n, text in enumerate(scored)))
     docs = with_clashes(docs, "id", "word", "score", "shard")
     found = sorted(score_texts(docs, load_language_model(spark, folder)).collect())
-    assert [row[1:] for row in found] == [*map(PlainModel(training, own_ids).scores, scored)]
+    assert [row[1:] for row in found] == [*map(PlainModel(training).scores, scored)]
     assert (len([*Path(folder, "tries").iterdir()]) > 15) == (shard_tokens == 2_000)
 
 
+def test_words_beyond_the_lexicon_keep_their_own_ngrams(spark):
+    training = [" ".join(f"w{n}" for n in range(at, at + 300)) for at in range(0, 270_000, 300)]
+    scored = [*training[::30], " ".join(f"unseen{n}" for n in range(300)), "w7 unseen w8 w9"]
+    model = train_language_model(documents(spark, enumerate(training)), smoothing=FINE)
+    found = sorted(score_texts(documents(spark, enumerate(scored)), model).collect())
+    assert [row[1:] for row in found] == [*map(PlainModel(training).scores, scored)]
+    assert model.word_counts.select("word_id").distinct().count() == 270_000
+
+
 def test_empty_tables_and_repeated_or_missing_ids(spark):
     model = train_language_model(documents(spark, []))
     assert score_texts(documents(spark, []), model).collect() == []
