@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epitide.llm.scratch import store
 from epitide.operators.relational import compute_once
 
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
@@ -81,15 +82,21 @@ def _merge_neighbours(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast(_MESSAGES), add)
 
 
-def _render(messages: Column, template: ChatTemplate) -> Column:
-    def render(message: Column) -> Column:
-        body = F.concat_ws(template.text, message["role"], message["texts"])
-        return F.concat(F.lit(template.turn), body, F.lit(template.end))
+def _render(messages: Column, template: ChatTemplate, continues: Column, goes_on: Column) -> Column:
+    """The messages as text, without the markers at an edge that a run of one role crosses."""
+
+    def render(message: Column, place: Column) -> Column:
+        header = F.concat(F.lit(template.turn), message["role"])
+        header = F.when(continues & (place == 0), "").otherwise(header)
+        end = F.when(goes_on & (place == F.size(messages) - 1), "").otherwise(template.end)
+        return F.concat(F.concat_ws(template.text, header, message["texts"]), end)
 
     return F.array_join(F.transform(messages, render), "")
 
 
-def _loss_spans(messages: Column, template: ChatTemplate, loss_role: str) -> Column:
+def _loss_spans(
+    messages: Column, template: ChatTemplate, loss_role: str, continues: Column
+) -> Column:
     """Walk through the rendered messages by their lengths, noting where the role's texts lie."""
 
     def state(position: Column, spans: Column) -> Column:
@@ -110,10 +117,26 @@ def _loss_spans(messages: Column, template: ChatTemplate, loss_role: str) -> Col
             lambda now: state(now["position"] + len(template.end), now["spans"]),
         )
 
-    start = state(F.lit(0), F.array().cast(_SPANS))
+    first_header = len(template.turn) + F.length(messages[0]["role"])
+    start = state(F.when(continues, -first_header).otherwise(0), F.array().cast(_SPANS))
     return F.aggregate(messages, start, pass_message, lambda now: now["spans"])
 
 
+def _neighbours(turns: DataFrame) -> DataFrame:
+    """For each part, the ``role`` that speaks just before it (``side`` -1) and after it (1)."""
+    edge = F.struct("turn", "role")
+    edges = turns.groupBy("conv_id", "part").agg(
+        F.min(edge)["role"].alias("first"), F.max(edge)["role"].alias("last")
+    )
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("part"))
+    before, after = F.lag("last").over(in_order), F.lead("first").over(in_order)
+    return (
+        edges.withColumn("roles", F.create_map(F.lit(-1), before, F.lit(1), after))
+        .select("conv_id", "part", F.explode("roles").alias("side", "role"))
+        .filter(F.isnotnull("role"))
+    )
+
+
 def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
@@ -125,6 +148,10 @@ def format_conversations(
     The spans cover each text of the loss role and no marker. They count code points from the
     start of the row's text, and their ends are exclusive.
 
+    A run of one role has one header and one end marker, however many rows it crosses. A row that
+    begins inside a run names its role in ``continued_role``, which is null otherwise. The roles
+    at the edges of parts are found first, by a pass that reads no text, and are stored.
+
     Turns are ordered by ``turn``, null last, and those that tie by role and text. Repeated rows
     are separate turns. A null role or text is empty, and rows without a ``conv_id`` form one
     conversation. Other input columns are ignored.
@@ -135,7 +162,7 @@ def format_conversations(
             spreads an endless one over tasks. Turns without a number are in a last part, which
             is null. A part that has more rows than this, because they tie, is sorted with spills
             to disk and cut into pieces, so no row ever holds more turns. The rows, joined in the
-            order of part and piece, are a valid whole.
+            order of part and piece, are the same whole for any value of this.
     """
     if turns_per_part < 1:
         raise ValueError("A part must hold at least one turn")
@@ -144,28 +171,54 @@ def format_conversations(
         return F.call_function("div", number.cast("long"), F.lit(turns_per_part))
 
     said = ("role", "text")
-    turn = F.struct("turn", *(F.coalesce(turns[name], F.lit("")).alias(name) for name in said))
-    in_part = Window.partitionBy("conv_id", "part").orderBy("turn")
+    filled = (F.coalesce(turns[name], F.lit("")).alias(name) for name in said)
+    own = turns.select("conv_id", run_of(turns["turn"]).alias("part"), "turn", *filled)
+    neighbours = store(_neighbours(own))
+    rows = own.withColumn("side", F.lit(0)).unionByName(neighbours, allowMissingColumns=True)
+
+    is_own, role = F.col("side") == 0, F.col("role")
+    in_part = Window.partitionBy("conv_id", "part").orderBy("side", "turn", *said)
+    so_far = in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = rows.select(
+        "*",
+        (F.count_if(is_own).over(so_far) - 1).alias("place"),
+        F.when(F.lag(role).over(in_part) == role, role).alias("continued_role"),
+        F.lead(role).over(in_part).eqNullSafe(role).alias("goes_on"),
+    )
     collected = (
-        turns.select("conv_id", run_of(turns["turn"]).alias("part"), turn.alias("turn"))
-        .withColumn("piece", run_of(F.row_number().over(in_part) - 1))
-        .groupBy("conv_id", "part", "piece")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+        placed.filter(is_own)
+        .groupBy("conv_id", "part", run_of(F.col("place")).alias("piece"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("turn", *said))).alias("turns"),
+            F.min_by("continued_role", "place").alias("continued_role"),
+            F.max_by("goes_on", "place").alias("goes_on"),
+        )
     )
     escaped = F.transform(
         "turns", lambda turn: F.struct(*(template.escape(turn[name]).alias(name) for name in said))
     )
+    messages, continues = F.col("turns"), F.isnotnull("continued_role")
     return compute_once(collected, turns=_merge_neighbours(escaped)).select(
         "conv_id",
         "part",
         "piece",
-        _render(F.col("turns"), template).alias("formatted"),
-        _loss_spans(F.col("turns"), template, loss_role).alias("loss_spans"),
+        _render(messages, template, continues, F.col("goes_on")).alias("formatted"),
+        _loss_spans(messages, template, loss_role, continues).alias("loss_spans"),
+        "continued_role",
     )
 
 
-def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
-    """The ``role`` and ``text`` of every turn that went into a formatted text, in order."""
+def parse_turns(
+    formatted: Column, template: ChatTemplate = ChatTemplate(), continued_role: Column | None = None
+) -> Column:
+    """The ``role`` and ``text`` of every turn that went into a formatted text, in order.
+
+    Args:
+        continued_role: The role of the turns before the first header. A single row of
+            :func:`format_conversations` needs it, and a whole conversation does not.
+    """
+    if continued_role is not None:
+        formatted = F.concat(F.coalesce(template.escape(continued_role), F.lit("")), formatted)
 
     def fields_of(message: Column) -> Column:
         return F.split(F.substring_index(message, template.turn, -1), re.escape(template.text))

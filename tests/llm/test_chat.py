@@ -50,7 +50,8 @@ def test_any_turns_are_read_back_exactly(spark, template):
     parts = parts.sort(F.asc_nulls_last("part"), "piece")
     formatted, spans = F.col("formatted"), F.col("loss_spans")
     read, loss = defaultdict(list), defaultdict(str)
-    read_back = parse_turns(formatted, template), loss_text(formatted, spans, template)
+    own_turns = parse_turns(formatted, template, F.col("continued_role"))
+    read_back = own_turns, loss_text(formatted, spans, template)
     for conv_id, parsed, masked, whole in parts.select("conv_id", *read_back, formatted).collect():
         read[conv_id] += parsed
         loss[conv_id] += masked
@@ -59,6 +60,22 @@ def test_any_turns_are_read_back_exactly(spark, template):
     assert loss == {k: "".join(t.text for t in read[k] if t.role == "assistant") for k in read}
 
 
+@pytest.mark.parametrize("turns_per_part", [1, 2, 512])
+def test_a_run_across_parts_and_pieces_has_one_header(spark, turns_per_part):
+    numbered = zip([511, 512, 512, 512, 9_000, None], "abcdef", strict=True)
+    rows = [(1, number, "assistant", text) for number, text in numbered]
+    turns = turns_of(spark, [(1, 0, "user", "Hi"), *rows, (1, None, "user", "Bye")])
+    parts = format_conversations(turns, turns_per_part=turns_per_part)
+    parts = parts.sort(F.asc_nulls_last("part"), "piece").collect()
+    assert "".join(row.formatted for row in parts) == (
+        "<|turn|>user<|text|>Hi<|end|>"
+        "<|turn|>assistant<|text|>a<|text|>b<|text|>c<|text|>d<|text|>e<|text|>f<|end|>"
+        "<|turn|>user<|text|>Bye<|end|>"
+    )
+    masked = [row.formatted[start:end] for row in parts for start, end in row.loss_spans]
+    assert masked == [*"abcdef"]
+
+
 def test_an_endless_conversation_is_split_without_python(spark, capsys):
     parts = format_conversations(turns_of(spark, [(1, n, "user", "x") for n in range(2_000)]))
     parts.explain()
