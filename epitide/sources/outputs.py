@@ -19,6 +19,9 @@ from epitide.sources.readers import EXACT_CSV
 FACT_TABLE = "fact"
 ARCHIVE = "archive"
 
+# A CSV file whose fields may hold line breaks cannot be split, so one task reads all of it.
+CSV_FILE_ROWS = 250_000
+
 _REFRESH = "_refresh"
 
 # Outer spaces are data (they tell two district codes apart), and quotes are doubled as
@@ -137,8 +140,9 @@ class OutputFolder:
         return self.read_csv(name, dict(df.dtypes))
 
     def write_csv_parts(self, name: str, df: DataFrame) -> DataFrame:
-        """Write a table of any size as a folder of headed files, and return it as stored."""
-        df.write.csv(self.location(f"{name}.csv"), mode="overwrite", **_CSV_WRITE)
+        """Write any table as a folder of headed files of bounded size, and return it as stored."""
+        writer = df.write.option("maxRecordsPerFile", CSV_FILE_ROWS)
+        writer.csv(self.location(f"{name}.csv"), mode="overwrite", **_CSV_WRITE)
         return self.read_csv(name, dict(df.dtypes))
 
     def read_csv(self, name: str, columns: Mapping[str, str]) -> DataFrame:

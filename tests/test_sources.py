@@ -178,3 +178,14 @@ def test_without_the_setting_scratch_space_lies_in_the_warehouse(spark):
     settings = {"spark.sql.warehouse.dir": warehouse}
     session = SimpleNamespace(sparkContext=context, conf=settings, _jvm=spark._jvm, _jsc=spark._jsc)
     assert scratch_folder(session, "outputs").startswith(f"{warehouse}/scratch-")
+
+
+def test_the_csv_rows_of_one_large_task_are_read_back_by_several(spark, out):
+    label = F.concat(F.lit("line\n"), "id").alias("label")
+    table = spark.range(600_000, numPartitions=1).select("id", label)
+    stored = out.write_csv_parts("cases", table)
+    per_task = [rows for _, rows in rows_of(stored.groupBy(F.spark_partition_id()).count())]
+    assert len(stored.inputFiles()) == 3
+    assert len(per_task) >= min(2, spark.sparkContext.defaultParallelism)
+    assert sum(per_task) == 600_000
+    assert table.exceptAll(stored).isEmpty()
