@@ -141,6 +141,14 @@ def test_the_jobs_give_the_same_figures_from_csv(spark, small_dir):
     assert found["projection"].entry.tolist() == [*range(202501, 202513)]
 
 
+def test_the_fact_is_handed_over_in_files_of_bounded_size(spark, small_dir, out, monkeypatch):
+    monkeypatch.setattr("epitide.sources.outputs.CSV_FILE_ROWS", 1_000)
+    updates.fact_csv_jobs_run(spark, small_dir, out.path)
+    sizes = [len(pd.read_csv(part)) for part in Path(out.location("fact.csv")).glob("part-*")]
+    assert max(sizes) == 1_000
+    assert sum(sizes) == by_sql("case_fact", small_dir).num_rows
+
+
 def test_the_update_moves_on_a_year_and_keeps_the_baseline(spark, sample_dir):
     found = tables_of(updates.updated_data_run(spark, sample_dir))
     weeks = by_sql("star_schema_refresh", sample_dir).to_pandas().groupby(["year", "week"]).size()
