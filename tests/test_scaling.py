@@ -5,8 +5,9 @@ import re
 import pytest
 
 from epitide.plans.catalog import PLANS
+from epitide.runtime import OPEN_FILES_PER_TASK, OPEN_FILES_SETTING, unsorted_writes
 from epitide.sources import readers
-from epitide.sources.outputs import OutputFolder
+from epitide.sources.outputs import FACT_TABLE, OutputFolder
 
 # Plan, the notification columns that it may read, and the most shuffles that it may need.
 BUDGETS = [
@@ -78,3 +79,45 @@ def test_a_job_passes_over_its_input_once(spark, small_dir, monkeypatch, name, o
     monkeypatch.setattr(owner, reader, read_and_count)
     PLANS[name](spark, small_dir).collect()
     assert sizes == [rows_read.value]
+
+
+def plans_that_wrote(spark, path):
+    """The physical plans with which the session wrote a table."""
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (executions.apply(n).physicalPlanDescription() for n in range(executions.size()))
+    return [plan for plan in plans if f"Arguments: file:{path}," in plan]
+
+
+FACT_WRITERS = [
+    "star_slice",
+]
+
+
+@pytest.mark.parametrize("name", FACT_WRITERS)
+def test_the_fact_is_stored_by_year_without_a_sort_or_shuffle(spark, small_dir, out, name):
+    PLANS[name](spark, small_dir, out.path).collect()
+    (plan,) = plans_that_wrote(spark, out.location(FACT_TABLE))
+    steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+
+    assert "WriteFiles" in steps
+    assert not {"Sort", "Exchange"} & set(steps)
+    assert all("/source=archive/year=" in file for file in out.read_fact().inputFiles())
+    assert spark.conf.get(OPEN_FILES_SETTING, None) is None
+
+
+def test_overlapping_writes_stay_unsorted_until_the_last_one_ends(spark):
+    session = spark.newSession()
+    first = unsorted_writes(session)
+    first.__enter__()
+    with unsorted_writes(session):
+        first.__exit__(None, None, None)
+        assert session.conf.get(OPEN_FILES_SETTING) == str(OPEN_FILES_PER_TASK)
+    assert session.conf.get(OPEN_FILES_SETTING, None) is None
+
+
+def test_a_sessions_own_limit_on_open_files_is_kept(spark):
+    session = spark.newSession()
+    session.conf.set(OPEN_FILES_SETTING, "3")
+    with unsorted_writes(session):
+        assert session.conf.get(OPEN_FILES_SETTING) == "3"
+    assert session.conf.get(OPEN_FILES_SETTING) == "3"
