@@ -91,6 +91,7 @@ def plans_that_wrote(spark, path):
 FACT_WRITERS = [
     "star_slice",
     "decision_report_job",
+    "star_schema_etl",
 ]
 
 
