@@ -35,7 +35,7 @@ def cluster_points(
     Args:
         key: The column that tells the rows apart.
         point: The column of coordinates, an array of doubles.
-        partitions: How many tasks share a fit, by default one per core of the cluster.
+        partitions: How many tasks share a fit, by default one per core, or more for many rows.
     """
     laid_out = lay_out(rows, [key], partitions)
     if laid_out is None:

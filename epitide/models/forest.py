@@ -22,7 +22,7 @@ class Forest:
     Attributes:
         inputs_per_split: The share of the inputs that each split may choose from, in MLlib's terms.
         bins: How many thresholds are tried per input.
-        partitions: How many tasks share a fit, by default one per core of the cluster.
+        partitions: How many tasks share a fit, by default one per core, or more for many rows.
     """
 
     name: str

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -10,6 +11,15 @@ from pyspark.sql import DataFrame
 from epitide.runtime import materialize
 from epitide.sources.outputs import IncompleteOutputError, OutputFolder
 
+# MLlib caches a task's training rows as one block, and reads all of it in every pass.
+ROWS_PER_TASK = 500_000
+
+
+def _fit_width(rows: DataFrame) -> int:
+    """The fewest tasks, equally many for each core, that keep to :data:`ROWS_PER_TASK`."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(rows.count() / (cores * ROWS_PER_TASK)))
+
 
 def lay_out(
     rows: DataFrame, row_key: Sequence[str], partitions: int | None = None
@@ -20,10 +30,10 @@ def lay_out(
     layout. The layout is checkpointed, since a fit plans its input several times.
 
     Args:
-        partitions: The width of the fit, by default one task per core of the cluster. State it to
-            get the same model on clusters of any size.
+        partitions: The width of the fit, by default one task per core of the cluster, or more if
+            the rows need them. State it to get the same model on clusters of any size.
     """
-    width = partitions or rows.sparkSession.sparkContext.defaultParallelism
+    width = partitions or _fit_width(rows)
     laid_out = materialize(rows.repartition(width, *row_key).sortWithinPartitions(*row_key))
     return None if laid_out.isEmpty() else laid_out
 

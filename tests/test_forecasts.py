@@ -348,6 +348,20 @@ def test_every_training_row_reaches_the_pooled_fit_at_the_declared_width(series,
     assert seen == [(2 * 48, 3)] and forest.trees == 16
 
 
+def test_a_fit_takes_more_tasks_than_cores_when_its_rows_need_them(spark, monkeypatch):
+    def note_and_fit(pipeline, rows):
+        per_task.extend(n for _, n in rows_of(rows.groupBy(F.spark_partition_id()).count()))
+        return fit(pipeline, rows)
+
+    per_task, fit, cores = [], Pipeline.fit, spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(Pipeline, "fit", note_and_fit)
+    monkeypatch.setattr("epitide.models.training.ROWS_PER_TASK", 500)
+    rows = spark.range(1_100 * cores).selectExpr("id AS lag1", "id AS cases", "'train' AS split")
+    Forest("forest", ("lag1",), trees=2, depth=2).fit(rows)
+    assert (len(per_task), sum(per_task)) == (3 * cores, 1_100 * cores)
+    assert max(per_task) <= 500
+
+
 def test_forests_stay_within_the_range_of_even_one_training_row(series):
     steady = series.filter("geo_code = 'a' AND year_month >= 202212").withColumn("cases", F.lit(5))
     rows = with_month_split(monthly_inputs(steady, DISTRICT), DEFAULT_STUDY)
