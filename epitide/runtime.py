@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -26,10 +24,6 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# The session of each block that is now inside :func:`unsorted_writes`, in any thread.
-_unsorted_sessions: list[SparkSession] = []
-_unsorted_lock = threading.Lock()
-
 
 def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width come from ``spark-submit``."""
@@ -73,26 +67,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-@contextmanager
-def unsorted_writes(spark: SparkSession) -> Iterator[None]:
-    """Let each task of a partitioned write keep one file open per partition.
+def allow_unsorted_writes(spark: SparkSession) -> None:
+    """Let tasks keep one file open per partition, unless the session has its own setting.
 
     By default a task sorts its rows by partition first, and spills them at several times their
-    stored size. This suits tables of few partitions. A session's own setting is left in force.
+    stored size. The setting is never taken back: a write that another thread has planned without
+    a sort would then fail.
     """
-    with _unsorted_lock:
-        ours = spark in _unsorted_sessions or spark.conf.get(OPEN_FILES_SETTING, None) is None
-        if ours:
-            spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES_PER_TASK)
-            _unsorted_sessions.append(spark)
-    try:
-        yield
-    finally:
-        if ours:
-            with _unsorted_lock:
-                _unsorted_sessions.remove(spark)
-                if spark not in _unsorted_sessions:
-                    spark.conf.unset(OPEN_FILES_SETTING)
+    if spark.conf.get(OPEN_FILES_SETTING, None) is None:
+        spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES_PER_TASK)
 
 
 def shuffle_width(spark: SparkSession) -> int:

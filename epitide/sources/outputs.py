@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitide import schemas
-from epitide.runtime import run_together, unsorted_writes
+from epitide.runtime import allow_unsorted_writes, run_together
 from epitide.sources import files
 from epitide.sources.readers import EXACT_CSV
 
@@ -106,16 +106,16 @@ class OutputFolder:
     def write_fact(self, fact: DataFrame) -> DataFrame:
         """Make the archive's cases the whole fact table, which is stored by source and year."""
         sourced = fact.withColumn("source", F.lit(ARCHIVE))
-        with unsorted_writes(fact.sparkSession):
-            return self.write_table(FACT_TABLE, sourced, ["source", "year"]).drop("source")
+        allow_unsorted_writes(fact.sparkSession)
+        return self.write_table(FACT_TABLE, sourced, ["source", "year"]).drop("source")
 
     def write_fact_sources(self, sources: Mapping[str, DataFrame]) -> None:
         """Replace the cases of some sources. Until all are written, the fact is not readable."""
         fact = self._fact
 
         def write(source: str, cases: DataFrame) -> None:
-            with unsorted_writes(cases.sparkSession):
-                fact.write_table(f"source={source}", cases, ["year"])
+            allow_unsorted_writes(cases.sparkSession)
+            fact.write_table(f"source={source}", cases, ["year"])
 
         fact.write_json(_REFRESH, {"finished": False})
         run_together(self.spark, *(partial(write, *source) for source in sources.items()))

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from epitide.plans.catalog import PLANS
-from epitide.runtime import OPEN_FILES_PER_TASK, OPEN_FILES_SETTING, unsorted_writes
+from epitide.runtime import OPEN_FILES_PER_TASK, OPEN_FILES_SETTING, allow_unsorted_writes
 from epitide.sources import readers
 from epitide.sources.outputs import FACT_TABLE, OutputFolder
 
@@ -105,22 +105,18 @@ def test_the_fact_is_stored_by_year_without_a_sort_or_shuffle(spark, small_dir,
     assert "WriteFiles" in steps
     assert not {"Sort", "Exchange"} & set(steps)
     assert all("/source=archive/year=" in file for file in out.read_fact().inputFiles())
-    assert spark.conf.get(OPEN_FILES_SETTING, None) is None
+    assert spark.conf.get(OPEN_FILES_SETTING) == str(OPEN_FILES_PER_TASK)
 
 
-def test_overlapping_writes_stay_unsorted_until_the_last_one_ends(spark):
+def test_overlapping_writes_stay_unsorted_until_the_last_one_ends(spark, out):
     session = spark.newSession()
-    first = unsorted_writes(session)
-    first.__enter__()
-    with unsorted_writes(session):
-        first.__exit__(None, None, None)
+    for _ in range(2):
+        OutputFolder(session, out.path).write_fact(session.sql("SELECT 2024 AS year, 1 AS cases"))
         assert session.conf.get(OPEN_FILES_SETTING) == str(OPEN_FILES_PER_TASK)
-    assert session.conf.get(OPEN_FILES_SETTING, None) is None
 
 
 def test_a_sessions_own_limit_on_open_files_is_kept(spark):
     session = spark.newSession()
     session.conf.set(OPEN_FILES_SETTING, "3")
-    with unsorted_writes(session):
-        assert session.conf.get(OPEN_FILES_SETTING) == "3"
+    allow_unsorted_writes(session)
     assert session.conf.get(OPEN_FILES_SETTING) == "3"
