@@ -36,6 +36,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toString()
 
 
+def from_uri(spark: SparkSession, uri: str) -> str:
+    """The path of a file that Spark names by its percent-encoded URI."""
+    return spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri)).toString()
+
+
 def as_pattern(path: str) -> str:
     """The pattern that matches just this path, for Spark's readers take every path as one."""
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
@@ -91,11 +96,20 @@ def list_files(spark: SparkSession, pattern: str) -> list[ListedFile] | None:
     return sorted(found)
 
 
+def _codec(spark: SparkSession, system: JavaObject, located: JavaObject) -> JavaObject | None:
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf())
+    return codecs.getCodec(located)
+
+
+def is_compressed(spark: SparkSession, path: str) -> bool:
+    """Whether Spark's readers decompress the file, which they tell by its name."""
+    return _codec(spark, *_locate(spark, path)) is not None
+
+
 def first_line(spark: SparkSession, path: str) -> str:
     """The first line of a UTF-8 file, which may be compressed."""
     java, (system, located) = spark._jvm, _locate(spark, path)
-    codecs = java.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf())
-    codec, stream = codecs.getCodec(located), system.open(located)
+    codec, stream = _codec(spark, system, located), system.open(located)
     try:
         plain = codec.createInputStream(stream) if codec else stream
         reader = java.java.io.BufferedReader(java.java.io.InputStreamReader(plain, "UTF-8"))

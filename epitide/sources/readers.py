@@ -24,6 +24,14 @@ _HEADED_CSV = {"header": True, "escape": '"', "enforceSchema": False}
 # marker is something else, and a random one cannot be mistaken for data.
 EXACT_CSV = {"header": True, "escape": '"', "multiLine": True, "nullValue": uuid.uuid4().hex}
 
+# A larger CSV file is worth a pass of its own to learn whether several tasks can share it.
+LARGE_CSV_BYTES = 128 * 1024**2
+
+# A line that is one whole record. Spark skips a line of white space only in a file that it may
+# split, so such a line does not count as one.
+_FIELD = r'(?:"(?:[^"\r]++|"")*+"|(?!")[^,\r]*+)'
+_WHOLE_RECORD = rf"^(?![\x00-\x20&&[^\r]]++\r?\z){_FIELD}(?:,{_FIELD})*+\r?\z"
+
 # A backlog is taken in pieces of this size, so that a stop loses the work of one piece at most.
 MICRO_BATCH_BYTES = 32 * 1024**3
 
@@ -82,6 +90,21 @@ def read_climate(spark: SparkSession, path: str, file_format: str | None = None)
     return read_declared(spark, path, schemas.CLIMATE, file_format).select(*schemas.CLIMATE)
 
 
+def _splittable(spark: SparkSession, paths: list[str]) -> set[str]:
+    """The CSV files that give the same rows when they are cut at any line end."""
+    plain = [path for path in paths if not files.is_compressed(spark, path)]
+    if not plain:
+        return set()
+    line = F.col("value")
+    has_return = line.endswith("\r")
+    # After a header that ends without a carriage return, one at the end of a line is data.
+    header_has_return = F.first(F.when(F.col("_metadata.file_block_start") == 0, has_return), True)
+    is_safe = F.bool_and(line.rlike(_WHOLE_RECORD)) & (header_has_return | ~F.bool_or(has_return))
+    lines = spark.read.text([*map(files.as_pattern, plain)], lineSep="\n")
+    checked = lines.groupBy("_metadata.file_path").agg(is_safe.alias("is_safe"))
+    return {files.from_uri(spark, row.file_path) for row in checked.filter("is_safe").collect()}
+
+
 def read_exact_csv(
     spark: SparkSession, path: str, columns: Mapping[str, str], multi_line: bool = True
 ) -> DataFrame:
@@ -91,27 +114,39 @@ def read_exact_csv(
     null while ``""`` is empty text. A missing column fails at once, and an unreadable number
     fails the job.
 
+    Several tasks share a large file, unless it is compressed or not each of its lines is one
+    well-formed record.
+
     Args:
-        multi_line: Whether quoted fields may hold line breaks. If not, large files can be split.
+        multi_line: Whether quoted fields may hold line breaks. If not, large files are split
+            without the pass that checks their lines.
     """
-    root, by_header = files.qualified(spark, path), defaultdict(list)
+    root, by_header, large = files.qualified(spark, path), defaultdict(list), set()
     for file in files.list_files(spark, path) or ():
         if file.size and not re.search("/[_.]", file.path.removeprefix(root)):
             header = files.first_line(spark, file.path).lstrip(BYTE_ORDER_MARK)
             by_header[header].append(file.path)
+            if file.size > LARGE_CSV_BYTES:
+                large.add(file.path)
     if not by_header:
         raise FileNotFoundError(f"There is no CSV file at {path}")
 
     def typed(field: Column, kind: str) -> Column:
         return field if kind == "string" else F.nullif(field, F.lit("")).cast("double").cast(kind)
 
+    def scan(fields: str, paths: list[str], whole: bool) -> DataFrame:
+        reader = spark.read.schema(fields).options(**{**EXACT_CSV, "multiLine": whole})
+        return reader.csv([*map(files.as_pattern, paths)])
+
     def read(header: str, paths: list[str]) -> DataFrame:
         names = [*map(_declared_name, next(csv.reader([header])))]
         if missing := [name for name in columns if names.count(name) != 1]:
             raise schemas.MissingColumnsError(f"Not once in {paths[0]}: {', '.join(missing)}")
         fields = schemas.ddl({str(number): "string" for number in range(len(names))})
-        reader = spark.read.schema(fields).options(**{**EXACT_CSV, "multiLine": multi_line})
-        raw = reader.csv([*map(files.as_pattern, paths)])
+        split = _splittable(spark, [p for p in paths if p in large]) if multi_line else set(paths)
+        groups = {True: [p for p in paths if p not in split], False: sorted(split)}
+        scans = (scan(fields, group, whole) for whole, group in groups.items() if group)
+        raw = reduce(DataFrame.union, scans)
         return raw.select(*(typed(raw[names.index(c)], t).alias(c) for c, t in columns.items()))
 
     return reduce(DataFrame.union, (read(*group) for group in by_header.items()))

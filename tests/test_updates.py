@@ -112,6 +112,42 @@ def test_a_fact_csv_is_read_by_each_files_own_header(spark, out):
         read_exact_csv(spark, out.path, schemas.FACT)
 
 
+def read_as_small_and_as_large(spark, path, monkeypatch):
+    session, columns = spark.newSession(), {"region": "string", "district": "string"}
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    small = read_exact_csv(session, str(path), columns)
+    monkeypatch.setattr("epitide.sources.readers.LARGE_CSV_BYTES", 1_024, raising=False)
+    return small, read_exact_csv(session, str(path), columns)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_large_csv_file_is_shared_by_several_tasks(spark, tmp_path, monkeypatch, line_end):
+    # Made-up names that a careless CSV reader would alter.
+    names = ["", '""', "\tA ", '"B,""C"""', 'D"E', ' "G', "Ñ", "\0", "#F", "\\", "007"]
+    lines = [f"{name},{week},{name}" for week in range(50) for name in names]
+    file = tmp_path / "año [1] 5%+.csv"
+    file.write_bytes(line_end.join(["region,week,district", "", "SHORT", *lines]).encode())
+    small, large = read_as_small_and_as_large(spark, tmp_path, monkeypatch)
+
+    assert large.rdd.getNumPartitions() >= file.stat().st_size / 1_024 > 4
+    assert large.count() == len(lines) + 1
+    assert_same_table(large, small)
+
+
+# Made-up records that a cut at line ends could alter.
+@pytest.mark.parametrize(
+    "record", ['"A\nB,1,C\nD",1,E', '"A\rB",1,C', "A\rB,1,C", "A,1,B\r", 'A",1,"B\nC"', "  "]
+)
+def test_only_files_with_one_record_a_line_are_split(spark, tmp_path, monkeypatch, record):
+    plain = "region,week,district\n" + "NORTE,1,CENTRO\n" * 200
+    (tmp_path / "plain.csv").write_bytes(plain.encode())
+    (tmp_path / "odd.csv").write_bytes(f"{plain}{record}\n".encode())
+    small, large = read_as_small_and_as_large(spark, tmp_path, monkeypatch)
+
+    assert (small.rdd.getNumPartitions(), large.rdd.getNumPartitions()) == (2, 4)
+    assert_same_table(large, small)
+
+
 def test_a_job_takes_a_fact_csv_from_the_command_line(spark, out, tmp_path):
     fact_of(spark, [notification(age=None)]).toPandas().to_csv(tmp_path / "fact.csv")
     arguments = ["decision-report", "--fact-csv", str(tmp_path / "fact.csv"), "--folder", out.path]
