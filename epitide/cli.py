@@ -153,7 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     for command in map(add, (weekly_forecast, monthly_study, decision_report)):
         command.add_argument("--fact-csv", help="take the cases from this file or folder instead")
         command.add_argument(
-            "--single-line", action="store_true", help="no field spans lines, so files can be split"
+            "--single-line", action="store_true", help="no field spans lines, so skip that check"
         )
     add(update, "the folder of input tables").add_argument(
         "--current-year", type=int, help="by default the year after --last-year"

@@ -22,7 +22,14 @@ _HEADED_CSV = {"header": True, "escape": '"', "enforceSchema": False}
 
 # Null is written as nothing and empty text as "". They stay apart on reading only if the null
 # marker is something else, and a random one cannot be mistaken for data.
-EXACT_CSV = {"header": True, "escape": '"', "multiLine": True, "nullValue": uuid.uuid4().hex}
+EXACT_CSV = {
+    "header": True,
+    "escape": '"',
+    # By default this is NUL, which the parser then drops from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+    "multiLine": True,
+    "nullValue": uuid.uuid4().hex,
+}
 
 # A larger CSV file is worth a pass of its own to learn whether several tasks can share it.
 LARGE_CSV_BYTES = 128 * 1024**2
@@ -91,7 +98,7 @@ def read_climate(spark: SparkSession, path: str, file_format: str | None = None)
 
 
 def _splittable(spark: SparkSession, paths: list[str]) -> set[str]:
-    """The CSV files that give the same rows when they are cut at any line end."""
+    """The CSV files that can be cut at any line end without damage to a record."""
     plain = [path for path in paths if not files.is_compressed(spark, path)]
     if not plain:
         return set()

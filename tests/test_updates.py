@@ -134,6 +134,19 @@ def test_one_large_csv_file_is_shared_by_several_tasks(spark, tmp_path, monkeypa
     assert_same_table(large, small)
 
 
+def test_a_split_csv_file_keeps_nul_characters_in_quoted_text(spark, tmp_path, monkeypatch):
+    # Made-up names, damaged on purpose.
+    names = ["\0", "A,\0B", "C\0", 'D\0"E'] * 100
+    quoted = [name.replace('"', '""') for name in names]
+    lines = ["region,district", *(f'"{name}","{name}"' for name in quoted)]
+    (tmp_path / "places.csv").write_text("\n".join(lines))
+    small, large = read_as_small_and_as_large(spark, tmp_path, monkeypatch)
+
+    assert large.rdd.getNumPartitions() > 1
+    assert sorted(rows_of(large)) == sorted((name, name) for name in names)
+    assert_same_table(large, small)
+
+
 # Made-up records that a cut at line ends could alter.
 @pytest.mark.parametrize(
     "record", ['"A\nB,1,C\nD",1,E', '"A\rB",1,C', "A\rB,1,C", "A,1,B\r", 'A",1,"B\nC"', "  "]
