@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -134,7 +134,10 @@ class _Layout:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. ``n_tokens`` and ``n_types`` count the end of a text as a token."""
+    """A trained model. ``n_tokens`` and ``n_types`` count the end of a text as a token.
+
+    ``training_texts`` are its texts as word ids, if training was asked to keep them.
+    """
 
     folder: str
     smoothing: Smoothing
@@ -144,6 +147,7 @@ class LanguageModel:
     lexicon: _Lexicon
     masses: _Masses
     layout: _Layout
+    training_texts: DataFrame | None = None
 
 
 def _open(spark: SparkSession, folder: str, settings: dict) -> LanguageModel:
@@ -344,6 +348,12 @@ def _write_tries(encoded: DataFrame, model: LanguageModel) -> None:
     store(manifest, f"{folder}/shards")
 
 
+def _texts(docs: DataFrame, id_column: str | None, text_column: str) -> DataFrame:
+    doc_id = docs[id_column].cast("long") if id_column else F.lit(None)
+    text = docs[text_column].alias("text")
+    return docs.select(F.coalesce(doc_id, F.lit(_NO_ID)).alias("id"), text)
+
+
 def train_language_model(
     docs: DataFrame,
     folder: str | None = None,
@@ -351,6 +361,8 @@ def train_language_model(
     smoothing: Smoothing = Smoothing(),
     lexicon_words: int = LEXICON_WORDS,
     shard_tokens: int = SHARD_TOKENS,
+    keep_texts: Store | None = None,
+    id_column: str = "doc_id",
 ) -> LanguageModel:
     """Count all words and trigrams of all whole texts, and store the model in a new folder.
 
@@ -361,18 +373,22 @@ def train_language_model(
         folder: A path that all executors share. By default it lies in the checkpoint folder.
         lexicon_words: How many words every task knows without a join. Scores do not depend on it.
         shard_tokens: How many training tokens a shard stands for. Scores do not depend on it.
+        keep_texts: Where to keep the encoded texts, so that :func:`score_texts` can score them
+            without looking their words up again.
+        id_column: The ids of the kept texts. It is read only with ``keep_texts``.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.lit(_NO_ID).alias("id"), docs[text_column].alias("text"))
+    texts = _texts(docs, id_column if keep_texts else None, text_column)
     folder = files.qualified(spark, folder or scratch_folder(spark, "language-model"))
     _write_words(texts, f"{folder}/words")
     sizes = {"lexicon_words": lexicon_words, "shard_tokens": shard_tokens}
     settings = {"smoothing": asdict(smoothing), **sizes}
     model = _open(spark, folder, settings)
     with working_tables(spark) as keep:
-        _write_tries(_encode(texts, model, keep), model)
+        encoded = _encode(texts, model, keep_texts or keep)
+        _write_tries(encoded, model)
     files.write_text(spark, folder, "settings.json", json.dumps(settings))
-    return model
+    return replace(model, training_texts=encoded) if keep_texts else model
 
 
 def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
@@ -452,7 +468,11 @@ def _trigram_scores(encoded: DataFrame, model: LanguageModel, n_tokens: int) ->
 
 
 def score_texts(
-    docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    model: LanguageModel,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    with_training: bool = False,
 ) -> DataFrame:
     """Per id: ``n_tokens``, ``n_known`` (seen in training), ``base_score`` and ``score``.
 
@@ -464,15 +484,19 @@ def score_texts(
 
     Args:
         id_column: An integer column. The lowest 64-bit value counts as null.
+        with_training: Also score the texts that training kept, as if they were rows of ``docs``.
     """
-    doc_id = F.coalesce(docs[id_column].cast("long"), F.lit(_NO_ID))
-    texts = docs.select(doc_id.alias("id"), docs[text_column].alias("text"))
+    if with_training and model.training_texts is None:
+        raise ValueError("with_training needs a model that was trained with keep_texts")
+    texts = _texts(docs, id_column, text_column)
 
     def total(name: str) -> Column:
         return F.coalesce(F.sum(name), F.lit(0))
 
     with working_tables(docs.sparkSession) as keep:
         encoded = _encode(texts, model, keep)
+        if with_training:
+            encoded = model.training_texts.unionByName(encoded)
         weighed = encoded.mapInArrow(
             partial(_weigh_words, masses=model.masses),
             "id long, n_tokens long, n_known long, log_mass double",

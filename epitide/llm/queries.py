@@ -17,7 +17,7 @@ from epitide.llm.embedding_dedup import embedding_duplicates
 from epitide.llm.exact_dedup import compared_bytes, mark_exact_duplicates
 from epitide.llm.jaccard_join import jaccard_components
 from epitide.llm.language_model import score_texts, train_language_model
-from epitide.llm.scratch import store
+from epitide.llm.scratch import store, working_tables
 from epitide.llm.secret_scan import SHAPES, find_secrets
 from epitide.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from epitide.runtime import scratch_folder
@@ -70,8 +70,10 @@ def bpe_round_trip(
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a trigram model that is trained on six sevenths of them."""
     docs, held_out = _table(spark, data_dir, "documents"), _in_fold(2, 7)
-    model = train_language_model(docs.filter(~held_out))
-    return score_texts(docs, model).select(
+    with working_tables(spark) as keep:
+        model = train_language_model(docs.filter(~held_out), keep_texts=keep)
+        scores = score_texts(docs.filter(held_out), model, with_training=True)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -13,7 +13,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from epitide.llm import elias_fano, ngram_trie, queries
+from epitide.llm import elias_fano, language_model, ngram_trie, queries
 from epitide.llm.language_model import (
     LEXICON_WORD_MAX_BYTES,
     load_language_model,
@@ -21,7 +21,9 @@ from epitide.llm.language_model import (
     train_language_model,
 )
 from epitide.llm.ngram_trie import NgramTrie, Smoothing
+from epitide.llm.scratch import store
 from tests.llm.support import documents, prose, with_clashes, words_of
+from tests.support import assert_same_table
 
 END = ""
 FINE = Smoothing(bits=16)
@@ -132,6 +134,34 @@ def test_empty_tables_and_repeated_or_missing_ids(spark):
     assert all(-math.inf < row.score < 0 for row in found)
 
 
+def test_kept_training_texts_score_as_if_they_were_given_again(spark):
+    training = [*enumerate(ODD_TEXTS), (1, "w2 w3"), (None, "w3 w1"), (None, None)]
+    others = [(1, "w1 unseen"), (None, "w2"), (50, "w1 w2 w3"), (51, None)]
+    model = train_language_model(documents(spark, training), lexicon_words=2, keep_texts=store)
+    found = score_texts(documents(spark, others), model, with_training=True)
+    assert_same_table(found, score_texts(documents(spark, training + others), model))
+
+    loaded = load_language_model(spark, model.folder)
+    with pytest.raises(ValueError, match="keep_texts"):
+        score_texts(documents(spark, others), loaded, with_training=True)
+
+
+def test_each_document_of_a_folder_is_encoded_once(spark, tmp_path, monkeypatch):
+    def count_and_encode(texts, *args):
+        encoded.append(texts.count())
+        return encode(texts, *args)
+
+    rows = [*((n, f"w{n} w{n % 3}") for n in range(30)), (3, None), (None, "w1")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    encode, encoded = language_model._encode, []
+    monkeypatch.setattr(language_model, "_encode", count_and_encode)
+    found = queries.language_model_scores(spark, str(tmp_path)).collect()
+    assert sum(encoded) == len(rows)
+    assert {row.held_out for row in found} == {True, False}
+    n_tokens = {row.doc_id: row.n_tokens for row in found}
+    assert n_tokens == dict.fromkeys(range(30), 3) | {3: 4, None: 2}
+
+
 def test_context_helps_on_held_out_documents(spark, sample_dir):
     found = queries.language_model_scores(spark, sample_dir).toPandas()
     docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
