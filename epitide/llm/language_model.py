@@ -115,6 +115,10 @@ class _Layout:
         runs = self.runs_of(keys["previous"])
         return self.first_shards[runs], self.splits[runs]
 
+    def is_split(self, shard: int) -> bool:
+        """Whether a shard is one of several that share the contexts of a frequent word."""
+        return self.splits[np.searchsorted(self.first_shards, shard, "right") - 1] > 1
+
     def counting_shards(self, keys: np.ndarray) -> np.ndarray:
         """Where each key is summed.
 
@@ -310,40 +314,67 @@ def _shard_path(folder: str, shard: int) -> str:
     return f"{folder}/tries/{shard:08d}.arrow"
 
 
+def _with_nulls(batch: pa.RecordBatch, names: Iterable[str], kind: pa.DataType) -> pa.RecordBatch:
+    for name in names:
+        batch = batch.append_column(name, pa.nulls(len(batch), kind))
+    return batch
+
+
 def _write_tries(encoded: DataFrame, model: LanguageModel) -> None:
-    """Sum the trigrams per block and then per shard, and build the tries from the totals."""
+    """Sum the trigrams per block and then per shard, and build the tries from the totals.
+
+    A shard that has all contexts of its words is built where it is summed, and passes on only its
+    size. The totals of the split words alone are shuffled again, to the shards of their contexts.
+    """
     folder, layout, smoothing = model.folder, model.layout, model.smoothing
+    sizes = ["ngrams", "bytes"]
 
     def count_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, tokens in _token_blocks(batches):
             keys, counts = _counted(_trigrams(tokens))
             yield _count_packets(layout.counting_shards(keys), keys, counts)
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trigrams = _summed(batches)
-        # A bigram counts once for each distinct word that it has followed.
-        bigrams = _counted(bigram_keys(trigrams[0]))
-        for keys, counts in (trigrams, bigrams):
-            yield _count_packets(layout.trie_shards(keys), keys, counts)
+    def build(shard: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        trie = ngram_trie.build(keys, counts, smoothing)
+        storage.publish(_shard_path(folder, shard), trie)
+        return pa.record_batch({"shard": [shard], "ngrams": [len(keys)], "bytes": [trie.size]})
 
-    def build(
+    def add_up(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         (keys, counts), shard = _summed(batches), key[0].as_py()
-        trie = ngram_trie.build(keys, counts, smoothing)
-        storage.publish(_shard_path(folder, shard), trie)
-        yield pa.record_batch({"shard": [shard], "ngrams": [len(keys)], "bytes": [trie.size]})
+        # A bigram counts once for each distinct word that it has followed.
+        bigrams, followed = _counted(bigram_keys(keys))
+        if layout.is_split(shard):
+            for ngrams, totals in ((keys, counts), (bigrams, followed)):
+                sent = _count_packets(layout.trie_shards(ngrams), ngrams, totals)
+                yield _with_nulls(sent, sizes, pa.int64())
+        else:
+            # In a trie, the bigrams of a previous word stand before its trigrams.
+            places = np.searchsorted(keys["previous"], bigrams["previous"])
+            keys, counts = np.insert(keys, places, bigrams), np.insert(counts, places, followed)
+            yield _with_nulls(build(shard, keys, counts), [*KEY.names, "counts"], pa.binary())
+
+    def finish(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        if layout.is_split(shard := key[0].as_py()):
+            yield build(shard, *_summed(batches))
+        else:
+            yield from (batch.select(["shard", *sizes]).drop_null() for batch in batches)
 
     # Every shard gets a file, even an empty one, so that a missing file is always an error.
-    n_shards, nothing = int(layout.first_shards[-1]), F.lit(b"")
-    all_shards = encoded.sparkSession.range(n_shards).select("id", *[nothing] * 4)
+    nothing = (F.lit(b"").alias(name) for name in (*KEY.names, "counts"))
+    numbers = encoded.sparkSession.range(int(layout.first_shards[-1]))
+    all_shards = numbers.select(F.col("id").alias("shard"), *nothing)
     manifest = (
         encoded.mapInArrow(count_in_blocks, _COUNTS)
+        .unionByName(all_shards)
         .groupBy("shard")
-        .applyInArrow(add_up, _COUNTS)
-        .union(all_shards)
+        .applyInArrow(add_up, f"{_COUNTS}, ngrams long, bytes long")
+        .unionByName(all_shards, allowMissingColumns=True)
         .groupBy("shard")
-        .applyInArrow(build, "shard long, ngrams long, bytes long")
+        .applyInArrow(finish, "shard long, ngrams long, bytes long")
     )
     store(manifest, f"{folder}/shards")
 

@@ -23,7 +23,7 @@ from epitide.llm.language_model import (
 from epitide.llm.ngram_trie import NgramTrie, Smoothing
 from epitide.llm.scratch import store
 from tests.llm.support import documents, prose, with_clashes, words_of
-from tests.support import assert_same_table
+from tests.support import assert_same_table, shuffles_of
 
 END = ""
 FINE = Smoothing(bits=16)
@@ -162,6 +162,22 @@ def test_each_document_of_a_folder_is_encoded_once(spark, tmp_path, monkeypatch)
     assert n_tokens == dict.fromkeys(range(30), 3) | {3: 4, None: 2}
 
 
+def test_ngrams_of_words_that_fit_one_shard_are_shuffled_once(spark, monkeypatch):
+    def write_and_measure(*args):
+        shuffles.extend(shuffles_of(spark, lambda: write(*args)))
+
+    write, shuffles, dice = language_model._write_tries, [], random.Random(4)
+    monkeypatch.setattr(language_model, "_write_tries", write_and_measure)
+    texts = [" ".join(prose(dice, 200)) for _ in range(200)] + ["often " * 30_000, None, ""]
+    model = train_language_model(documents(spark, enumerate(texts)), shard_tokens=10_000)
+    (_, to_be_summed), (_, to_be_built) = shuffles
+    assert to_be_built < to_be_summed / 10
+
+    shards = spark.read.parquet(f"{model.folder}/shards").sort("shard").collect()
+    assert [row.shard for row in shards] == [*range(model.layout.first_shards[-1])]
+    assert sum(row.ngrams for row in shards) == sum(map(len, PlainModel(texts).after.values()))
+
+
 def test_context_helps_on_held_out_documents(spark, sample_dir):
     found = queries.language_model_scores(spark, sample_dir).toPandas()
     docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()

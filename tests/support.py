@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
@@ -117,6 +118,25 @@ def run_plans(spark: SparkSession, names: Iterable[str], data_dir: str) -> dict[
         }
 
 
+def shuffles_of(spark: SparkSession, action: Callable[[], object]) -> list[tuple[int, int]]:
+    """Run an action, and give the rows and the bytes of each shuffle that it wrote, in order."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    planned = {number for job in jobs for number in job.stageIds}
+    # A long session forgets its skipped stages first.
+    numbers = sorted(filter(context.statusTracker().getStageInfo, planned))
+    stages = map(engine.statusStore().lastStageAttempt, numbers)
+    written = ((stage.shuffleWriteRecords(), stage.shuffleWriteBytes()) for stage in stages)
+    return [(rows, size) for rows, size in written if rows]
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in an order that floating-point noise does not change."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
