summary_incremental_refresh: compare versions on the summed columns only

Symptom: Refreshing the summary shuffled 129 MB for 0.07 GB of input.
Evidence: 38 MB of it compared each batch of reports with their earlier versions. It carried all fact columns, of which the summary uses five, and 29 MB went to a first batch that has no earlier versions.
Fix: KeyedTable.transitions takes the columns that its caller needs, and hands a table's first batch on without a lookup or a shuffle.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 594 -> 540 s, shuffle 1.44 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.39 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 235 -> 134 MB; at 6 GB of input CPU 1675 -> 1297 s, shuffle 8.77 -> 6.13 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 2.03 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 604 -> 470 MB; with hot keys, at 1 GB of input CPU 545 -> 541 s, shuffle 1.41 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.38 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 235 -> 118 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -150,9 +150,9 @@ class KeyedTable:
             return rows.withColumn("part", F.lit(0))
         return rows.withColumn("part", self.ranges.number()).hint("rebalance", "part")
 
-    def last_batch_id(self) -> int:
-        """The latest batch applied, or -1 for a new table."""
-        return max(self._snapshots.last_batch_id(), self.changes.last_batch_id())
+    def last_batch_id(self, as_of: int = LATEST) -> int:
+        """The latest batch applied up to ``as_of``, or -1 if there is none."""
+        return max(self._snapshots.last_batch_id(as_of), self.changes.last_batch_id(as_of))
 
     def replace(self, batch_id: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, unless the batch is already applied."""
@@ -195,12 +195,25 @@ class KeyedTable:
         rows = self._current(None, as_of) if only is None else self._look_up(only, as_of)
         return self._live(rows)
 
-    def transitions(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """The rows of the keys that a batch touched, as they were before it and after it."""
-        batch = self.changes.read_batches([batch_id])
-        before = materialize(self._look_up(batch.select(*self.key), batch_id - 1))
-        after = latest_rows(before.unionByName(batch), self.key, [*self.version, "batch"])
-        return self._live(before), self._live(after)
+    def transitions(
+        self, batch_id: int, columns: Collection[str] | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """The rows of the keys that a batch touched, as they were before it and after it.
+
+        The first batch has no earlier versions to be compared with, so it is not shuffled.
+
+        Args:
+            columns: What to read and shuffle besides key and version. By default, everything.
+        """
+        wanted = {*self.key, *self.version, *(self.columns if columns is None else columns)}
+        narrow = replace(self, columns={c: kind for c, kind in self.columns.items() if c in wanted})
+        batch = narrow.changes.read_batches([batch_id])
+        if self.last_batch_id(as_of=batch_id - 1) < 0:
+            before, after = batch.limit(0), batch
+        else:
+            before = materialize(narrow._look_up(batch.select(*self.key), batch_id - 1))
+            after = latest_rows(before.unionByName(batch), self.key, [*self.version, "batch"])
+        return narrow._live(before), narrow._live(after)
 
     def read_inserts(self) -> DataFrame:
         """The rows as a stream, for which all of :attr:`changes` must be kept.

@@ -17,7 +17,8 @@ from epitide.streaming.progress import catch_up, identity
 from epitide.study import Study
 
 _SUMMARY_KEY = {"geo_code": "string", "year": "int", "week": "int"}
-_SUMMARY_MEASURES = dict.fromkeys(("cases", "severe_cases", "feed_cases"), "bigint")
+_SUMMED_FROM = {"cases": "cases", "severe_cases": "is_severe", "feed_cases": "cases"}
+_SUMMARY_MEASURES = dict.fromkeys(_SUMMED_FROM, "bigint")
 
 
 def current_reports(out: OutputFolder) -> KeyedTable:
@@ -60,8 +61,7 @@ def district_week_summary(out: OutputFolder, archive: DataFrame) -> KeyedTable:
 
 
 def _contribution(reports: DataFrame, sign: int) -> DataFrame:
-    sources = {"cases": "cases", "severe_cases": "is_severe", "feed_cases": "cases"}
-    signed = ((F.col(sources[name]) * sign).alias(name) for name in _SUMMARY_MEASURES)
+    signed = ((F.col(_SUMMED_FROM[name]) * sign).alias(name) for name in _SUMMARY_MEASURES)
     return reports.select(*_SUMMARY_KEY, *signed)
 
 
@@ -82,7 +82,7 @@ def refresh_summary(summary: KeyedTable, reports: KeyedTable) -> None:
     elif notes.read_json("_follows") != source:
         raise IncompleteOutputError(f"{summary.path} counts reports that are lost; start it anew")
     for batch_id in reports.changes.batch_ids(after=summary.last_batch_id() - 1):
-        before, after = reports.transitions(batch_id)
+        before, after = reports.transitions(batch_id, [*_SUMMARY_KEY, *_SUMMED_FROM.values()])
         shifts = materialize(_add_up(_contribution(before, -1).union(_contribution(after, 1))))
         groups = _add_up(summary.read(only=shifts.select(*_SUMMARY_KEY)).union(shifts))
         summary.merge(batch_id + 1, groups, delete_when=F.col("cases") == 0)

@@ -11,7 +11,7 @@ from epitide.runtime import scratch_folder
 from epitide.sources import deliveries, readers
 from epitide.sources.batches import AppendTable, KeyedTable, Ranges
 from epitide.sources.outputs import IncompleteOutputError
-from tests.support import PLAIN_CASE, assert_same_table, fact_of, notification, rows_of
+from tests.support import PLAIN_CASE, assert_same_table, fact_of, notification, rows_of, shuffles_of
 
 # Made-up labels that a careless CSV writer or reader would alter.
 AWKWARD_LABELS = [None, "", " a ", "\tb", 'c,"d";', "e\nf", "#g", "Ñ\ufffd", "007", "\\", "null"]
@@ -159,6 +159,24 @@ def test_compaction_rewrites_only_the_partitions_that_changed(spark, out, merge)
     assert rows_of(table.read().select("text")) == [("a",), ("b",), ("d",)]
 
 
+def test_the_transitions_of_a_first_batch_need_no_shuffle(spark, out, merge):
+    table, found = KeyedTable(spark, out.path, VERSIONED, ["id"], ["version"]), []
+    merge(table, [(1, 5, "a"), (2, 5, None), (None, None, "c")], [(1, 6, "later")])
+    assert shuffles_of(spark, lambda: found.extend(map(rows_of, table.transitions(0)))) == []
+    assert found == [[], [(1, 5, "a"), (None, None, "c")]]
+
+
+@pytest.mark.parametrize("compact_every", [1, 16])
+def test_transitions_carry_only_the_columns_asked_for(spark, out, merge, compact_every):
+    table = KeyedTable(spark, out.path, VERSIONED, ["id"], ["version"], compact_every)
+    merge(table, [(1, 5, "a"), (2, 5, "b"), (None, None, "c")])
+    merge(table, [(1, 4, "older"), (2, 6, None), (3, 1, "new"), (None, 1, "C")], [])
+    before, after = map(rows_of, table.transitions(1, columns=[]))
+    assert before == [(1, 5), (2, 5), (None, None)]
+    assert after == [(1, 5), (3, 1), (None, 1)]
+    assert [*map(rows_of, table.transitions(2, columns=[]))] == [[], []]
+
+
 def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "outputs")
 
