summary_incremental_refresh: store a batch of reports with one shuffle

Symptom: Every report and correction crossed the network twice, with all its columns, before it was stored.
Evidence: On 0.07 GB, picking each report's latest version wrote 34 MB of shuffle, and gathering the same rows by partition wrote 30 MB more.
Fix: If a batch lies in at most 16 partitions, the tasks that pick its versions also write them, already in partition order. Finding that out costs one more pass over the batch. Scattered ids are still gathered, which avoids many small files.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 594 -> 540 s, shuffle 1.44 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.39 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 235 -> 134 MB; at 6 GB of input CPU 1675 -> 1297 s, shuffle 8.77 -> 6.13 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 2.03 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 604 -> 470 MB; with hot keys, at 1 GB of input CPU 545 -> 541 s, shuffle 1.41 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.38 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 235 -> 118 MB.

@@ -23,6 +23,7 @@ from epitide.sources.outputs import OutputFolder
 from epitide.sources.readers import read_stream
 
 LATEST = sys.maxsize
+FILES_PER_TASK = 16
 
 
 def _numbered(spark: SparkSession, folder: str, column: str) -> list[int]:
@@ -101,6 +102,10 @@ class Ranges:
         run = F.call_function("div", F.col(self.column).cast("long"), F.lit(self.width))
         return F.coalesce(F.pmod(run, F.lit(self.count)).cast("int"), F.lit(0))
 
+    def numbers_in(self, rows: DataFrame) -> set[int]:
+        """The partitions in which some rows lie."""
+        return {part for (part,) in rows.select(self.number()).distinct().collect()}
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -159,15 +164,29 @@ class KeyedTable:
         rows = self._partitioned(rows.withColumn("deleted", F.lit(False)))
         self._snapshots.append(batch_id, rows)
 
+    def latest_of(self, versions: DataFrame) -> DataFrame:
+        """Each key's highest version among some rows, ready for :meth:`merge`.
+
+        Picking them takes a shuffle. If they lie in few partitions they get their ``part`` here,
+        and the tasks that pick them also write them. Scattered rows are left to be gathered by a
+        second shuffle, or every task would write a small file into every partition.
+        """
+        if self.ranges is None or len(self.ranges.numbers_in(versions)) > FILES_PER_TASK:
+            return latest_rows(versions, self.key, self.version)
+        # Grouped by partition first, the rows come in the order that the writer needs.
+        placed = versions.withColumn("part", self.ranges.number())
+        return latest_rows(placed, ["part", *self.key], self.version)
+
     def merge(self, batch_id: int, rows: DataFrame, delete_when: Column | None = None) -> None:
         """Upsert ``rows``, one per key, unless the batch is already applied.
 
-        A row for which ``delete_when`` holds removes its key instead.
+        A row for which ``delete_when`` holds removes its key instead. Rows that have their ``part``
+        from :meth:`latest_of` are written without a further shuffle.
         """
         if batch_id <= self.last_batch_id():
             return
-        deleted = F.lit(False) if delete_when is None else delete_when
-        self.changes.write(batch_id, self._partitioned(rows.withColumn("deleted", deleted)))
+        rows = rows.withColumn("deleted", F.lit(False) if delete_when is None else delete_when)
+        self.changes.write(batch_id, rows if "part" in rows.columns else self._partitioned(rows))
         pending = self.changes.batch_ids(self._snapshots.last_batch_id())
         if len(pending) >= self.compact_every:
             self._compact(pending)
@@ -260,7 +279,7 @@ class KeyedTable:
     def _look_up(self, only: DataFrame, as_of: int) -> DataFrame:
         parts = None
         if self.ranges is not None and self.ranges.column in only.columns:
-            parts = {part for (part,) in only.select(self.ranges.number()).distinct().collect()}
+            parts = self.ranges.numbers_in(only)
         base, *changes = self._layers(parts, as_of)
         found = matching_rows(base.union(*changes) if changes else base, only)
         if changes and not self.insert_only:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from epitide import schemas
 from epitide.operators.counts import case_counts
-from epitide.operators.relational import latest_rows
 from epitide.operators.revisions import VERSION, report_versions
 from epitide.runtime import materialize
 from epitide.sources.batches import KeyedTable, Ranges
@@ -33,7 +32,7 @@ def merge_versions(table: KeyedTable, batch: DataFrame, season: Study) -> None:
 
     Versions decide, not batches, so the order of batches and any repeats of one do not matter.
     """
-    newest = latest_rows(report_versions(batch, season), ["report_id"], list(VERSION))
+    newest = table.latest_of(report_versions(batch, season))
     table.upsert(newest, delete_when=F.col("gone"))
 
 

@@ -7,7 +7,12 @@ import pytest
 from epitide.plans.catalog import PLANS
 from epitide.runtime import OPEN_FILES_PER_TASK, OPEN_FILES_SETTING, allow_unsorted_writes
 from epitide.sources import readers
+from epitide.sources.batches import FILES_PER_TASK
 from epitide.sources.outputs import FACT_TABLE, OutputFolder
+from epitide.streaming.corrections import current_reports, merge_versions
+from epitide.streaming.ingest import IDS_PER_PARTITION
+from epitide.study import DEFAULT_STUDY
+from tests.support import correction, frame, report, rows_of, shuffles_of
 
 # Plan, the notification columns that it may read, and the most shuffles that it may need.
 BUDGETS = [
@@ -108,6 +113,28 @@ def test_the_fact_is_stored_by_year_without_a_sort_or_shuffle(spark, small_dir,
     assert spark.conf.get(OPEN_FILES_SETTING) == str(OPEN_FILES_PER_TASK)
 
 
+def test_reports_with_neighbouring_ids_are_shuffled_once(spark, out):
+    ids, table = range(IDS_PER_PARTITION - 100, IDS_PER_PARTITION + 100), current_reports(out)
+    changes = [correction(n, n, 1) for n in ids] * 2
+    changes += [correction(1, ids[0], 2, "WITHDRAW"), correction(2, ids[1], 2, geo_code=None)]
+    batch, season = frame(spark, "feed_corrections", changes), DEFAULT_STUDY.next_season()
+    shuffles = shuffles_of(spark, lambda: merge_versions(table, batch, season))
+
+    assert len([rows for rows, _ in shuffles if rows >= len(ids)]) == 1
+    stored = rows_of(table.read().select("report_id", "geo_code"))
+    assert stored == [(ids[1], None), *((n, "010101") for n in ids[2:])]
+
+
+def test_reports_with_scattered_ids_get_one_file_per_partition(spark, out):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    parts, table = range(FILES_PER_TASK + 1), current_reports(OutputFolder(session, out.path))
+    reports = [report(part * IDS_PER_PARTITION + n, 1) for part in parts for n in range(20)]
+    merge_versions(table, frame(session, "weekly_feed", reports), DEFAULT_STUDY.next_season())
+    assert len(table.read().inputFiles()) == len(parts)
+    assert table.read().count() == len(reports)
+
+
 def test_overlapping_writes_stay_unsorted_until_the_last_one_ends(spark, out):
     session = spark.newSession()
     for _ in range(2):
