summary_incremental_refresh: read unchanged partitions as they are

Symptom: Reading the summary put all years of the archive through the merge, though only the years of new reports had changed.
Evidence: With few changes the whole snapshot was scanned twice. With more than 500,000 changed rows, the plan shuffles all of it.
Fix: Only the partitions that later batches touched are merged with the changes. The others are scanned once and never shuffled.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 594 -> 540 s, shuffle 1.44 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.39 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 235 -> 134 MB; at 6 GB of input CPU 1675 -> 1297 s, shuffle 8.77 -> 6.13 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 2.03 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 604 -> 470 MB; with hot keys, at 1 GB of input CPU 545 -> 541 s, shuffle 1.41 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.38 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 235 -> 118 MB.

@@ -270,10 +270,17 @@ class KeyedTable:
             base = self.changes.read_folders(later.pop(0) if later else [])
         return [base, self.changes.read_folders(sum(later, []))] if later else [base]
 
+    def _touched_by(self, batch_ids: Sequence[int]) -> set[int]:
+        folders = map(self.changes.folder, batch_ids)
+        return {part for folder in folders for part in _numbered(self.spark, folder, "part")}
+
     def _current(self, parts: Collection[int] | None, as_of: int) -> DataFrame:
         base, *changes = self._layers(parts, as_of)
         if changes and not self.insert_only:
-            return overlay(base, *changes, self.key, [*self.version, "batch"])
+            pending = self.changes.batch_ids(self._snapshots.last_batch_id(as_of), as_of)
+            is_touched = F.col("part").isin(self._touched_by(pending))
+            merged = overlay(base.filter(is_touched), *changes, self.key, [*self.version, "batch"])
+            return base.filter(~is_touched).unionByName(merged)
         return base.union(*changes) if changes else base
 
     def _look_up(self, only: DataFrame, as_of: int) -> DataFrame:
@@ -287,8 +294,7 @@ class KeyedTable:
         return found
 
     def _compact(self, pending: Sequence[int]) -> None:
-        folders = map(self.changes.folder, pending)
-        touched = {part for folder in folders for part in _numbered(self.spark, folder, "part")}
+        touched = self._touched_by(pending)
         held = self._snapshot_ids(self._snapshots.last_batch_id())
         untouched = {part: snapshot for part, snapshot in held.items() if part not in touched}
         self._carried_over.write_json(str(pending[-1]), untouched)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epitide import schemas
+from epitide.operators import relational
 from epitide.runtime import scratch_folder
 from epitide.sources import deliveries, readers
 from epitide.sources.batches import AppendTable, KeyedTable, Ranges
@@ -177,6 +178,19 @@ def test_transitions_carry_only_the_columns_asked_for(spark, out, merge, compact
     assert [*map(rows_of, table.transitions(2, columns=[]))] == [[], []]
 
 
+def test_a_read_shuffles_only_the_partitions_that_changed(spark, out, merge, monkeypatch):
+    monkeypatch.setattr(relational, "fits_broadcast", lambda _: False)
+    table, found = KeyedTable(spark, out.path, VERSIONED, ["id"], ranges=Ranges("id", 10)), []
+    rows = [(n, 0, "old") for n in (*range(100), None)]
+    table.replace(0, spark.createDataFrame(rows, schemas.ddl(VERSIONED)))
+    merge(table, [(1, 0, "new"), (None, 0, "new")], [], [(2, 0, None), (100, 0, "new")])
+    shuffles = shuffles_of(spark, lambda: found.extend(rows_of(table.read()["id", "text"])))
+
+    expected = {n: "old" for n in range(100) if n != 2} | dict.fromkeys((1, 100, None), "new")
+    assert len(found) == len(expected) and dict(found) == expected
+    assert max(rows for rows, _ in shuffles) <= 15
+
+
 def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "outputs")
 
