@@ -34,6 +34,13 @@ SEVERITY_CODES = {
     "Grave": "A97.2",
 }
 
+# The fact columns that hold a category, and the labels that cleaning gives each of them.
+CATEGORIES = {
+    "severity": (*SEVERITY_PHRASES.values(), UNKNOWN_SEVERITY),
+    "sex": (*SEX_LABELS.values(), UNKNOWN_SEX),
+    "age_band": (*AGE_BANDS, UNKNOWN_AGE),
+}
+
 
 def first_match(rules: Iterable[tuple[Column, object]], default: object = None) -> Column:
     """The value of the first rule whose condition holds, or ``default``."""
@@ -49,6 +56,18 @@ def recode(code: Column, mapping: Mapping[str, object], default: object = None)
     return first_match(((code == key, value) for key, value in mapping.items()), default)
 
 
+def abbreviate(label: Column, usual: Sequence[str]) -> Column:
+    """A usual label as its number in the list. Any other gets a leading ``=``; null stays null."""
+    numbers = {name: str(number) for number, name in enumerate(usual)}
+    return recode(label, numbers, F.concat(F.lit("="), label))
+
+
+def spell_out(code: Column, usual: Sequence[str]) -> Column:
+    """The label that :func:`abbreviate` was given."""
+    names = {str(number): name for number, name in enumerate(usual)}
+    return recode(code, names, F.substr(code, F.lit(2)))
+
+
 def grade(value: Column, floors: Sequence[tuple[str, float]], lowest: str) -> Column:
     """The first label, highest floor first, that ``value`` reaches. Null stays null."""
     reached = [(value >= floor, label) for label, floor in floors]

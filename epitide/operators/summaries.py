@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epitide.functions.labels import band_order
+from epitide.functions.labels import CATEGORIES, abbreviate, band_order, spell_out
 from epitide.functions.numeric import trend_ratio
 from epitide.operators.counts import REGION, case_counts
 from epitide.operators.relational import join_null_safe, stop_filters
@@ -68,8 +68,12 @@ def filter_cube(fact: DataFrame, filters: Sequence[str] = CUBE_FILTERS) -> DataF
 
     ``cube`` with a distinct count would shuffle one copy of each row per subset. Here districts
     are dealt into shards and packed, 64 to a number, as bits. Only the packed rows are copied,
-    their copies merge inside the shard's task, and only subtotals cross the network.
+    their copies merge inside the shard's task, and only subtotals cross the network. The labels
+    of categories are much of a row's width, so they travel abbreviated.
     """
+    texts = [name for name in filters if (name, "string") in fact.dtypes]
+    usual = {name: CATEGORIES[name] for name in texts if name in CATEGORIES}
+    abbreviated = fact.withColumns({name: abbreviate(F.col(name), usual[name]) for name in usual})
     subset = F.col("subset")
     chosen = {name: F.getbit(subset, F.lit(bit)) == 1 for bit, name in enumerate(filters)}
     names = F.concat_ws(",", *(F.when(is_chosen, name) for name, is_chosen in chosen.items()))
@@ -77,7 +81,7 @@ def filter_cube(fact: DataFrame, filters: Sequence[str] = CUBE_FILTERS) -> DataF
     number = F.dense_rank().over(Window.partitionBy("shard").orderBy("geo_code"))
     merged = [*_sums(), F.bit_or("bits").alias("bits")]
     return (
-        case_counts(fact, "geo_code", *filters)
+        case_counts(abbreviated, "geo_code", *filters)
         .withColumn("shard", F.pmod(F.hash("geo_code"), F.lit(shards)))
         .repartitionById(shards, "shard")
         .withColumn("number", number)
@@ -90,6 +94,7 @@ def filter_cube(fact: DataFrame, filters: Sequence[str] = CUBE_FILTERS) -> DataF
         .agg(*merged)
         .groupBy("subset", *filters)
         .agg(*_sums(), F.sum(F.bit_count("bits")).alias("districts"))
+        .withColumns({name: spell_out(F.col(name), usual[name]) for name in usual})
         .select(
             F.when(subset == 0, "total").otherwise(names).alias("grouped_by"),
             *filters,

@@ -3,8 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from epitide.operators.counts import case_counts
+from epitide.operators.summaries import CUBE_FILTERS, filter_cube
 from epitide.plans.catalog import PLANS
+from epitide.plans.folders import cases
 from epitide.runtime import OPEN_FILES_PER_TASK, OPEN_FILES_SETTING, allow_unsorted_writes
 from epitide.sources import readers
 from epitide.sources.batches import FILES_PER_TASK
@@ -86,6 +90,26 @@ def test_a_job_passes_over_its_input_once(spark, small_dir, monkeypatch, name, o
     assert sizes == [rows_read.value]
 
 
+def test_the_cube_shuffles_narrower_rows_than_the_counts_it_is_made_of(spark, sample_dir):
+    fact = cases(spark, sample_dir, DEFAULT_STUDY)
+    counts = case_counts(fact, "geo_code", *CUBE_FILTERS)
+    ((plain_rows, plain_bytes),) = shuffles_of(spark, counts.collect)
+    (rows, size), *_ = shuffles_of(spark, filter_cube(fact).collect)
+    assert rows == plain_rows
+    assert size < 0.8 * plain_bytes
+
+
+# Made-up labels, some of which look like abbreviations, and a column that holds no text.
+@pytest.mark.parametrize("sexes", [["Masculino", "0", "=0", "=", "", "=Masculino", "ñ"], [0, 1]])
+def test_the_cube_keeps_unusual_labels_apart(spark, sexes):
+    places = ["010101", "010101", "010101 ", None]
+    rows = [(place, sex, n, n % 2) for n, sex in enumerate([*sexes, None], 1) for place in places]
+    fact = spark.createDataFrame(rows, ["geo_code", "sex", "cases", "is_severe"])
+    plain = fact.cube("sex").agg(F.sum("cases"), F.sum("is_severe"), F.count_distinct("geo_code"))
+    assert rows_of(filter_cube(fact, ["sex"]).drop("grouped_by")) == rows_of(plain)
+    assert filter_cube(fact.limit(0), ["sex"]).isEmpty()
+
+
 def plans_that_wrote(spark, path):
     """The physical plans with which the session wrote a table."""
     executions = spark._jsparkSession.sharedState().statusStore().executionsList()
