summary_incremental_refresh: pick report versions by their id alone

Symptom: Storing a large batch with one shuffle took more memory and CPU in the scanning tasks.
Evidence: The partition number had become a second grouping key. It widened every sorted row and ruled out Spark's radix sort.
Fix: Versions are picked by id, and the partition is added afterwards. The writer keeps the batch's at most 16 files open instead of sorting, as it does for the fact table.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 594 -> 540 s, shuffle 1.44 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.39 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 235 -> 134 MB; at 6 GB of input CPU 1675 -> 1297 s, shuffle 8.77 -> 6.13 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 2.03 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 604 -> 470 MB; with hot keys, at 1 GB of input CPU 545 -> 541 s, shuffle 1.41 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.38 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 235 -> 118 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from epitide import schemas
 from epitide.operators.relational import join_null_safe, latest_rows, matching_rows, overlay
-from epitide.runtime import materialize
+from epitide.runtime import allow_unsorted_writes, materialize
 from epitide.sources import files
 from epitide.sources.outputs import OutputFolder
 from epitide.sources.readers import read_stream
@@ -171,11 +171,11 @@ class KeyedTable:
         and the tasks that pick them also write them. Scattered rows are left to be gathered by a
         second shuffle, or every task would write a small file into every partition.
         """
+        latest = latest_rows(versions, self.key, self.version)
         if self.ranges is None or len(self.ranges.numbers_in(versions)) > FILES_PER_TASK:
-            return latest_rows(versions, self.key, self.version)
-        # Grouped by partition first, the rows come in the order that the writer needs.
-        placed = versions.withColumn("part", self.ranges.number())
-        return latest_rows(placed, ["part", *self.key], self.version)
+            return latest
+        allow_unsorted_writes(versions.sparkSession)
+        return latest.withColumn("part", self.ranges.number())
 
     def merge(self, batch_id: int, rows: DataFrame, delete_when: Column | None = None) -> None:
         """Upsert ``rows``, one per key, unless the batch is already applied.
